@@ -1,0 +1,5 @@
+SELECT product_key, revenue, product_id, product_name, category
+FROM (
+    -- include plans/drilldown/sql/product_totals.sql
+)
+LEFT JOIN dim_products USING (product_key)
