@@ -1,9 +1,9 @@
 import pytest
 
+from tests import support
+from tests.odd_tables import odd_tables
 from tillstar import build_session
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,3 +19,24 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return support.write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return support.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def shop_dir():
+    return support.shared_tables("sf0.01")
+
+
+@pytest.fixture
+def like_a_cluster(spark):
+    with support.settings(spark, support.LIKE_A_CLUSTER):
+        yield

@@ -1,0 +1,88 @@
+"""Matching customers who were entered twice. All names are made up."""
+
+import random
+from itertools import combinations
+
+import pytest
+
+from tests.support import frame, line, tuples
+from tillstar.plans.customers.identity import likely_duplicates
+from tillstar.plans.customers.jobs import match_duplicate_customers
+from tillstar.schema import CUSTOMER_UPDATES, DIM_CUSTOMERS, FACT_SALES
+
+
+def kept_keys(spark, people, updates=()):
+    """Match (key, name, place, revenue, other columns) and map each member to its kept key."""
+    customers = [
+        {"customer_key": key, "customer_id": key, "customer_name": name, **others}
+        for key, name, _, _, others in people
+    ]
+    lines = [
+        line("2024-01-01", revenue, customer_key=key, location_key=place)
+        for key, _, place, revenue, _ in people
+        if place
+    ]
+    found = likely_duplicates(
+        frame(spark, DIM_CUSTOMERS, customers),
+        frame(spark, CUSTOMER_UPDATES, updates),
+        frame(spark, FACT_SALES, lines),
+    )
+    return dict(tuples(found, "customer_key", "keep_key"))
+
+
+def test_similar_names_match_only_with_further_evidence(spark):
+    opened = {"segment": "Trade", "first_order_date": "2023-05-05"}
+    people = [
+        ("a1", "Orla Vennick, Ltd.", "north", 10, {}),
+        ("a2", "  VENNICK órla", "north", 50, {}),
+        ("a3", "Orla Venick", "north", 5, {}),
+        ("namesake", "Orla Vennick", "south", 99, {}),
+        ("neighbour", "Orla Fenwicks", "north", 99, {}),
+        ("b1", "Quill and Daughters", None, 0, opened),
+        ("b2", "Quill and Daugthers", None, 0, {**opened, "segment": "Retail"}),
+        ("b3", "Quill and Daughter", "east", 1, opened),
+        ("short1", "Al Bo", "north", 1, {}),
+        ("short2", "Al Ba", "north", 1, {}),
+        ("same_id1", "Tamsin Rook", "west", 1, {"customer_id": "X"}),
+        ("same_id2", "Tamsin Rook", "west", 1, {"customer_id": " x"}),
+        ("nameless1", None, "north", 1, {}),
+        ("nameless2", " - ", "north", 1, {}),
+        ("c1", "Ines Marlow", "west", 2, {}),
+        ("c2", "Ines Marlow-Thake", "west", 1, {}),
+    ]
+    renamed = {"update_id": 1, "customer_key": "c1", "customer_name": "Ines Marlow Thake"}
+    assert kept_keys(spark, people, [renamed]) == {
+        **dict.fromkeys(["a1", "a2", "a3"], "a2"),
+        **dict.fromkeys(["b1", "b3"], "b3"),
+        **dict.fromkeys(["c1", "c2"], "c1"),
+    }
+
+
+def test_groups_equal_those_from_comparing_every_pair(spark):
+    def one_typo_apart(a, b):
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) <= 1
+        shorter, longer = sorted((a, b), key=len)
+        return any(longer[:at] + longer[at + 1 :] == shorter for at in range(len(longer)))
+
+    draw = random.Random(4)
+    people = [
+        (f"k{n:03}", "".join(draw.choices("xy", k=draw.randint(8, 10))), draw.choice("NS"), 1, {})
+        for n in range(150)
+    ]
+    groups = {person[0]: {person[0]} for person in people}
+    for first, second in combinations(people, 2):
+        if first[2] == second[2] and one_typo_apart(first[1], second[1]):
+            joined = groups[first[0]] | groups[second[0]]
+            groups.update(dict.fromkeys(joined, joined))
+    expected = {key: min(group) for key, group in groups.items() if len(group) > 1}
+    assert 20 < len(expected) < 150
+    assert kept_keys(spark, people) == expected
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
+def test_every_group_keeps_one_of_its_own_members(spark, request, folder):
+    found = match_duplicate_customers(spark, request.getfixturevalue(folder)).collect()
+    kept = {row.customer_key: row.keep_key for row in found}
+    assert len(kept) == len(found)
+    assert all(kept[key] == key for key in kept.values())

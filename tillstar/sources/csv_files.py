@@ -17,10 +17,11 @@ from tillstar.sources.stored import replacing, store
 
 CSV_NAMES = "*.{csv,txt}{,.gz,.bz2}"
 
-# Standard CSV: inner quotes are doubled, backslashes are ordinary and spaces are data.
+# Standard CSV: inner quotes are doubled, and backslashes, NULs and spaces are data.
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "encoding": "UTF-8",
     "timeZone": "UTC",
