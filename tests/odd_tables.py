@@ -28,7 +28,10 @@ GOOD_FACT_RECORD = "k,o,2023-01-31,,2023-01-31 09:05:00,c,p,g,Air,2,-12.5,0,1".s
 FIELD_VARIANTS = {
     0: ["", '""', '"k""1"', 'k"1', '"k"1', '"k', ' "k"', '"a,b"', '""""', "k "],
     2: ["", "2023-02-30", "0000-01-01", "2023-1-31", "2023-01-31 ", '"2023-01-31"'],
-    3: ["0001-01-01", "9999-12-31", "1582-10-10", "2023-01-31T00:00", "2023-01-31\u0085"],
+    3: [
+        *("0001-01-01", "9999-12-31", "1582-10-10", "2023-01-31T00:00", "2023-01-31\u0085"),
+        *("2024-02-29", "1900-02-29", "2023-04-31", "2023-11-31", "2023-13-01", "2023-01-00"),
+    ],
     4: ["2023-01-31 24:00:00", "2023-01-31 23:59:60", "2023-03-12 02:30:00", "2023-01-31"],
     9: ["9223372036854775807", "9223372036854775808", "-9223372036854775808", "+1", "1.0", "٣"],
     10: ["1.23456", "1.", ".5", "1e3", "-0", "99999999999999.9999", "100000000000000", "ten"],

@@ -100,10 +100,10 @@ def test_components_follow_long_chains_hubs_and_cycles(spark):
     assert_same_rows(tuples(found), expected)
 
 
-@pytest.mark.parametrize("min_support", [1, 4])
-def test_frequent_sets_equal_brute_force(spark, min_support):
+@pytest.mark.parametrize(("count", "min_support"), [(40, 1), (40, 4), (120, 8), (500, 42)])
+def test_frequent_sets_equal_brute_force(spark, count, min_support):
     draw = random.Random(min_support)
-    baskets = [set(draw.sample(range(14), draw.choice([1, 2, 2, 3, 5, 12]))) for _ in range(40)]
+    baskets = [set(draw.sample(range(14), draw.choice([1, 2, 2, 3, 5, 12]))) for _ in range(count)]
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     supports = Counter(
         items
@@ -112,7 +112,7 @@ def test_frequent_sets_equal_brute_force(spark, min_support):
         for items in combinations(sorted(basket), size)
     )
     expected = [
-        (list(items), support, support / 40 / prod(supports[(item,)] / 40 for item in items))
+        (list(items), support, support / count / prod(supports[(item,)] / count for item in items))
         for items, support in supports.items()
         if len(items) > 1 and support >= min_support
     ]

@@ -91,17 +91,12 @@ def test_a_month_without_amounts_is_flat_and_leaves_the_next_without_a_base(spar
 
 
 def test_customer_report(clean, like_a_cluster):
-    assert texts(REPORTS["customer_value_segmentation"].build(clean)) in [
-        [
-            ("Ada", "Retail", 2, "2828.50", "1414.25", 388, 1, 1, "VIP / Champion"),
-            ("Dee", "Trade", 2, "1280.00", "640.00", 335, 1, 1, "VIP / Champion"),
-            *[
-                ("Ben", "Retail", 2, "1100.00", "550.00", 321, 2, 2, "Loyal Customer"),
-                ("Cy", "Retail", 1, "1100.00", "1100.00", 0, 2, 3, "Developing Customer"),
-            ][::tie_order],
-            ("Eli", "Retail", 1, "990.00", "990.00", 0, 4, 4, "At-Risk / Low Engagement"),
-        ]
-        for tie_order in (1, -1)
+    assert texts(REPORTS["customer_value_segmentation"].build(clean)) == [
+        ("Ada", "Retail", 2, "2828.50", "1414.25", 388, 1, 1, "VIP / Champion"),
+        ("Dee", "Trade", 2, "1280.00", "640.00", 335, 1, 1, "VIP / Champion"),
+        ("Ben", "Retail", 2, "1100.00", "550.00", 321, 2, 2, "Loyal Customer"),
+        ("Cy", "Retail", 1, "1100.00", "1100.00", 0, 2, 3, "Developing Customer"),
+        ("Eli", "Retail", 1, "990.00", "990.00", 0, 4, 4, "At-Risk / Low Engagement"),
     ]
 
 

@@ -14,7 +14,7 @@ from tillstar.plans.maintenance import merges
 from tillstar.plans.maintenance.jobs import merge_line_updates, upsert_dim_customers
 from tillstar.plans.quality.gate import ValidationFailed
 from tillstar.schema import DIM_PRODUCTS, FACT_SALES, LINE_UPDATES
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, scratch_scope
 from tillstar.sources.stored import StoredTable
 
 LINES = [
@@ -170,4 +170,11 @@ def test_intermediate_results_go_to_the_folder_that_the_cluster_names(spark, tmp
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
-    assert all(str(tmp_path) in path for path in materialize(session.range(3)).inputFiles())
+    kept = materialize(session.range(3))
+    assert all(str(tmp_path) in path for path in kept.inputFiles())
+
+    with scratch_scope():
+        assert materialize(kept).count() == 3
+        assert len(list(tmp_path.iterdir())) == 2
+    assert len(list(tmp_path.iterdir())) == 1
+    assert kept.count() == 3

@@ -4,9 +4,10 @@ Spark's FP-growth cannot stop at a set size, and ten long baskets with forty ite
 would give it 2^40 sets. This grows sets one item at a time instead, and only from two sets that
 are both frequent (Agrawal and Srikant, "Fast Algorithms for Mining Association Rules", 1994).
 
-The longest baskets are never expanded. A set in ``min_support`` baskets must also be in one
-that is not among the ``min_support - 1`` longest, so it is found there. Each item carries one
-bit per long basket that holds it, and the bits common to a set complete its support.
+The longest baskets are counted without listing their subsets. Each item carries one bit per long
+basket that holds it, and the bits common to a set are its support among them. A set that occurs
+in long baskets only is proposed by the shortest of those, so a long basket contributes just the
+sets that ``min_support - 1`` longer ones hold too: sets that are part of the result.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from tillstar.operators.joins import lookup
 from tillstar.operators.reshape import union_all
 from tillstar.sources.scratch import materialize
 
-_BITS_IN_MASK = 63
+# As many as a positive 64-bit integer has bits.
+LONG_BASKETS = 63
 
 
 def frequent_sets(
@@ -32,66 +34,70 @@ def frequent_sets(
     if min_support < 1 or max_size < 2:
         raise ValueError("Frequent sets need min_support >= 1 and max_size >= 2")
     contents = materialize(
-        rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct()
+        rows.select(F.col(basket).alias("basket"), F.col(item).alias("item_1")).dropna().distinct()
     )
-    sizes = contents.groupBy("basket").count()
-    longest = sizes.orderBy(F.desc("count"), "basket").head(min(min_support - 1, _BITS_IN_MASK))
-    bit = _basket_bit([row.basket for row in longest])
+    sizes = materialize(contents.groupBy("basket").count())
     basket_count = max(sizes.count(), 1)
+    longest = sizes.orderBy(F.desc("count"), "basket").head(LONG_BASKETS)
+    contents = contents.withColumn("own_bit", _basket_bit([row.basket for row in longest]))
 
-    items = (
-        contents.groupBy("item")
-        .agg(F.count("*").alias("support"), F.bit_or(bit).alias("long_baskets"))
+    singles = materialize(
+        contents.groupBy("item_1")
+        .agg(F.count("*").alias("support"), F.bit_or("own_bit").alias("bits"))
         .where(F.col("support") >= min_support)
-        .select("item", "long_baskets", (F.col("support") / basket_count).alias("last_share"))
-    )
-    occurrences = lookup(contents.where(bit == 0), items, "item", "inner").select(
-        "basket",
-        F.array("item").alias("items"),
-        "long_baskets",
-        "last_share",
-        F.col("last_share").alias("chance"),
+        .select("item_1", "bits", (F.col("support") / basket_count).alias("last_share"))
     )
+    occurrences = lookup(contents, singles, "item_1", "inner")
+    occurrences = occurrences.withColumn("chance", F.col("last_share"))
+
+    in_short_basket = F.col("own_bit") == 0
+    longer_baskets = F.bit_count(F.col("bits").bitwiseAND(F.col("own_bit") - 1))
+    worth_growing = in_short_basket | (longer_baskets >= min_support - 1)
+    support = F.count_if(in_short_basket) + F.bit_count(F.min("bits"))
+    lift = support / basket_count / F.min("chance")
 
     levels = []
-    for _ in range(2, max_size + 1):
-        candidates = _one_item_longer(materialize(occurrences))
-        support = F.count("*") + F.bit_count(F.min("long_baskets"))
+    for size in range(2, max_size + 1):
+        members = [f"item_{place}" for place in range(1, size + 1)]
+        candidates = _one_item_longer(occurrences.where(worth_growing), members)
         frequent = materialize(
-            candidates.groupBy("items")
-            .agg(support.alias("support"), (support / basket_count / F.min("chance")).alias("lift"))
+            candidates.groupBy(*members)
+            .agg(support.alias("support"), lift.alias("lift"))
             .where(F.col("support") >= min_support)
         )
-        levels.append(frequent)
-        occurrences = lookup(candidates, frequent.select("items"), "items", "left_semi")
+        levels.append(frequent.select(F.array(*members).alias("items"), "support", "lift"))
+        if size < max_size:
+            as_key = F.struct(*members).alias("set")
+            kept = lookup(candidates.select("*", as_key), frequent.select(as_key), "set", "left_semi")
+            occurrences = materialize(kept.drop("set"))
     return union_all(levels)
 
 
-def _basket_bit(long_baskets: list) -> Column:
-    """A bit of its own for each of the long baskets, and 0 for all others."""
-    bit = F.lit(0).cast("long")
-    for place, basket in enumerate(long_baskets):
-        bit = F.when(F.col("basket") == basket, 1 << place).otherwise(bit)
-    return bit
+def _basket_bit(longest_first: list) -> Column:
+    """A bit of its own for each long basket, the lowest for the longest; 0 for all others."""
+    basket, no_bit = F.col("basket"), F.lit(0).cast("long")
+    if not longest_first:
+        return no_bit
+    place = (F.array_position(F.lit(longest_first), basket) - 1).cast("int")
+    bit = F.call_function("shiftleft", no_bit + 1, place)
+    return F.when(basket.isin(longest_first), bit).otherwise(no_bit)
 
 
-def _one_item_longer(occurrences: DataFrame) -> DataFrame:
+def _one_item_longer(occurrences: DataFrame, members: list[str]) -> DataFrame:
     """Merge frequent sets of one basket that differ in their last item only."""
-    stems = occurrences.withColumns(
-        {
-            "stem": F.slice("items", 1, F.size("items") - 1),
-            "last": F.element_at("items", -1),
-        }
-    )
+    *stem, last, added = members
     return (
-        stems.alias("low")
-        .join(stems.alias("high"), ["basket", "stem"])
-        .where(F.col("low.last") < F.col("high.last"))
+        occurrences.alias("low")
+        .join(occurrences.alias("high").hint("merge"), ["basket", *stem])
+        .where(F.col(f"low.{last}") < F.col(f"high.{last}"))
         .select(
             "basket",
-            F.array_append("low.items", F.col("high.last")).alias("items"),
-            F.col("low.long_baskets").bitwiseAND(F.col("high.long_baskets")).alias("long_baskets"),
-            F.col("high.last_share"),
+            "low.own_bit",
+            *stem,
+            f"low.{last}",
+            F.col(f"high.{last}").alias(added),
+            F.col("low.bits").bitwiseAND(F.col("high.bits")).alias("bits"),
+            "high.last_share",
             (F.col("low.chance") * F.col("high.last_share")).alias("chance"),
         )
     )

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.reshape import named
 from tillstar.session import shuffle_partitions
-from tillstar.sources.scratch import materialize
 
 # The share of rows inspected to find heavy keys. It affects balance only, never the result.
 SKEW_PROBE_FRACTION = 0.01
@@ -41,12 +41,18 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     """Join ``rows`` to a table with unique keys: left, inner, left_semi or left_anti."""
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-    if rows.isStreaming or fits_broadcast(rows):
-        # A micro-batch or a small table is of bounded size, and so is its heaviest key.
-        return rows.join(table, key, how)
-    return _salted_join(rows, table, key, how)
+    return _balanced_join(rows, table, key, how, source=rows)
+
+
+def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Left ``lookup`` in several tables, given by their key columns.
+
+    Heavy keys are sought in ``rows`` themselves, so that no join has to run twice.
+    """
+    joined = rows
+    for key, table in tables.items():
+        joined = _balanced_join(joined, table, key, "left", source=rows)
+    return joined
 
 
 def with_attributes(rows: DataFrame, dimension: DataFrame, key: str, *attributes: str) -> DataFrame:
@@ -79,24 +85,35 @@ def sum_by_attributes(
     return joined.groupBy(*attributes, *by).agg(*named(totals))
 
 
-def _heavy_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Keys that overfill one slice of the table, with the number of slices that each needs.
+def _heavy_keys(rows: DataFrame, key: str) -> pa.Table:
+    """Hashes of the keys that overfill one slice of the table, with the slices that each needs.
 
-    There are fewer such keys than slices, whatever the size of the table. They are stored so
-    that both sides of the join are sure to see the same ones.
+    There are fewer such keys than slices, whatever the size of the table. They are fetched once,
+    so that both sides of the join are sure to see the same ones.
     """
-    probe = rows.select(key).sample(SKEW_PROBE_FRACTION, seed=0).groupBy(key).count()
+    sample = rows.select(key).sample(SKEW_PROBE_FRACTION, seed=0)
+    probe = sample.groupBy(F.xxhash64(key).alias("_hash")).count()
     slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
     needed = F.ceil(F.col("count") * slices / probe.agg(F.sum("count")).scalar())
-    return materialize(probe.select(key, needed.alias("_slices")).where(F.col("_slices") > 1))
+    return probe.select("_hash", needed.alias("_slices")).where(F.col("_slices") > 1).toArrow()
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
-    heavy = F.broadcast(_heavy_keys(rows, key))
+def _balanced_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str, source: DataFrame
+) -> DataFrame:
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    if fits_broadcast(source) or not (heavy_keys := _heavy_keys(source, key)):
+        return rows.join(table, key, how)
+
+    heavy = F.broadcast(rows.sparkSession.createDataFrame(heavy_keys))
     slices = F.coalesce("_slices", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(heavy, F.xxhash64(key) == F.col("_hash"), "left")
+        return marked.withColumn("_salt", salt).drop("_hash", "_slices")
+
     # The input partition is a salt that a retried task repeats and that splits identical rows.
-    spread = rows.join(heavy, key, "left").withColumn("_salt", F.spark_partition_id() % slices)
-    repeated = table.join(heavy, key, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), slices - 1))
-    )
-    return spread.drop("_slices").join(repeated.drop("_slices"), [key, "_salt"], how).drop("_salt")
+    spread = salted(rows, F.spark_partition_id() % slices)
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return spread.join(repeated, [key, "_salt"], how).drop("_salt")

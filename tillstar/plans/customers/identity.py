@@ -57,18 +57,7 @@ def likely_duplicates(customers: DataFrame, updates: DataFrame, fact: DataFrame)
     which the others can be merged into, and ``name_distance`` the edits to that one's name.
     """
     profiles = materialize(_profiles(customers, updates, fact))
-    evidence = F.array_compact(
-        F.array(
-            F.concat(F.lit("ships to "), "home_location"),
-            F.concat(F.lit("since "), F.col("first_order_date").cast("string"), "segment"),
-        )
-    )
-    signatures = (
-        profiles.withColumn("evidence", F.explode(evidence))
-        .withColumn("spelling", F.explode(F.array_distinct(F.array("name", "sorted_name"))))
-        .select("customer_key", "evidence", F.explode(_typo_patterns("spelling")).alias("pattern"))
-        .select("customer_key", F.struct("evidence", "pattern").alias("signature"))
-    )
+    signatures = _signatures(profiles)
     links = connected_by_shared_values(signatures, "customer_key", "signature", "group")
     roots = links.select(F.col("group").alias("customer_key"), "group").distinct()
 
@@ -148,6 +137,43 @@ def _name_words(name: Column) -> Column:
     return F.filter(words, lambda word: ~word.isin(*LEGAL_FORMS))
 
 
+def _signatures(profiles: DataFrame) -> DataFrame:
+    """Values that two customer keys share exactly when they match."""
+    evidence = F.array(
+        F.concat(F.lit("ships to "), "home_location"),
+        F.concat(F.lit("since "), F.col("first_order_date").cast("string"), "segment"),
+    )
+    halves = (
+        profiles.withColumn("evidence", F.explode(F.array_compact(evidence)))
+        .withColumn("spelling", F.explode(F.array_distinct(F.array("name", "sorted_name"))))
+        .select("customer_key", "evidence", "spelling")
+        .withColumn("half", F.explode(_halves("spelling")))
+        .withColumn("half", F.xxhash64("evidence", "half"))
+    )
+    holder = F.xxhash64("customer_key")
+    shared = halves.groupBy("half").agg((F.min(holder) != F.max(holder)).alias("shared"))
+    shared = shared.where("shared").select("half")
+    candidates = lookup(halves, materialize(shared), "half", "left_semi").drop("half").distinct()
+    return candidates.withColumn("pattern", F.explode(_typo_patterns("spelling"))).select(
+        "customer_key", F.struct("evidence", "pattern").alias("signature")
+    )
+
+
+def _halves(spelling: str) -> Column:
+    """Hashes of both halves of a name, cut for its own length and for one letter less.
+
+    One typo leaves one half intact, so a name that shares none of these with another can be
+    ruled out before its many typo patterns are made.
+    """
+    length = F.length(spelling)
+    halves = []
+    for size in (length, length - 1):
+        middle = F.floor(size / 2).cast("int")
+        halves.append(F.xxhash64(size, F.left(spelling, middle)))
+        halves.append(F.xxhash64(-size, F.right(spelling, size - middle)))
+    return F.array(*halves)
+
+
 def _typo_patterns(spelling: str) -> Column:
     """Hashes of a name with a wildcard in place of each letter, and in each gap.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import days_from
 from tillstar.functions.money import total_or_zero
-from tillstar.session import side_by_side
+from tillstar.operators.reshape import as_rows
 from tillstar.sources.scratch import materialize
 
 # A purchase counts half as much towards a customer's activity after this many days.
@@ -73,37 +73,30 @@ def value_outlook(fact: DataFrame, cutoff: date, horizon_months: int = 6) -> Dat
     )
 
 
-def _snapshots(fact: DataFrame, cutoff: date, horizon_months: int) -> list[DataFrame]:
-    """Buyers as of one horizon before the cutoff, and as of the cutoff."""
-
-    def shifted(months: int) -> Column:
-        return F.add_months(F.lit(cutoff) + 1, months) - 1
-
-    return side_by_side(
-        fact.sparkSession,
-        [
-            lambda: materialize(_snapshot(fact, shifted(-horizon_months), F.lit(cutoff))),
-            lambda: materialize(_snapshot(fact, F.lit(cutoff), shifted(horizon_months))),
-        ],
-    )
+def _snapshots(fact: DataFrame, cutoff: date, horizon_months: int) -> tuple[DataFrame, DataFrame]:
+    """Buyers as of one horizon before the cutoff, and as of the cutoff, from one pass.
 
+    Each snapshot has everyone who had bought by then, with their habits and what they did in the
+    horizon that followed. A purchase is a day on which the customer ordered.
+    """
 
-def _snapshot(fact: DataFrame, as_of: Column, until: Column) -> DataFrame:
-    """Everyone who had bought by ``as_of``: their habits then, and what followed ``until``.
+    def shifted(horizons: int) -> Column:
+        return F.add_months(F.lit(cutoff) + 1, horizons * horizon_months) - 1
 
-    A purchase is a day on which the customer ordered.
-    """
-    age = days_from("order_date", as_of)
-    past = age >= 0
+    moments = as_rows({"as_of": shifted(step), "until": shifted(step + 1)} for step in (-1, 0))
     days = (
-        fact.where(F.col("order_date") <= until)
+        fact.where(F.col("order_date") <= shifted(1))
         .groupBy("customer_key", "order_date")
         .agg(total_or_zero("sales_amount").alias("revenue"))
+        .select("*", moments)
+        .where(F.col("order_date") <= F.col("until"))
     )
+    age = days_from("order_date", "as_of")
+    past = age >= 0
     # Summed as decimals, which unlike doubles give the same total in any order.
     weight = F.pow(0.5, age / HALF_LIFE_DAYS).cast("decimal(8,7)")
     buyers = (
-        days.groupBy("customer_key")
+        days.groupBy("customer_key", "as_of")
         .agg(
             F.count_if(past).alias("purchases"),
             F.min(F.when(past, age)).alias("recency_days"),
@@ -117,9 +110,9 @@ def _snapshot(fact: DataFrame, as_of: Column, until: Column) -> DataFrame:
     )
     rate = F.col("purchases") / (F.col("age_days") - F.col("recency_days") + PRIOR_DAYS)
     purchases_missed = rate * F.col("recency_days")
-    return buyers.withColumns(
-        {"activity": F.log1p("recent_purchases"), "overdue": F.log1p(purchases_missed)}
-    )
+    features = {"activity": F.log1p("recent_purchases"), "overdue": F.log1p(purchases_missed)}
+    buyers = materialize(buyers.withColumns(features))
+    return buyers.where(F.col("as_of") < cutoff), buyers.where(F.col("as_of") == cutoff)
 
 
 def _lapse_probability(rehearsal: DataFrame) -> Column:

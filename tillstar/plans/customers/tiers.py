@@ -15,6 +15,7 @@ from tillstar.functions.money import (
     total,
     total_or_zero,
 )
+from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import Ordering
 from tillstar.operators.reshape import as_rows
 from tillstar.plans.customers.lifetime import (
@@ -23,44 +24,55 @@ from tillstar.plans.customers.lifetime import (
     buyer_revenue,
     buyer_totals,
 )
+from tillstar.session import side_by_side
 from tillstar.sources.scratch import materialize
 
 QUARTILES = 4
 
 
-def in_quartiles(fact: DataFrame, customers: DataFrame) -> Ordering:
-    """Known buyers from the highest lifetime revenue down, cut into four equal runs."""
+def in_quartiles(totals: DataFrame, customers: DataFrame) -> Ordering:
+    """Known buyers from the highest ``revenue`` down, cut into four equal runs.
+
+    ``totals`` has the ``lifetime_revenue`` of each customer key; its other columns are kept.
+    """
     identity = ["customer_key", "customer_name", "segment"]
     listings = customers.groupBy(*identity).agg(F.count("*").alias("copies"))
-    buyers = listings.join(buyer_totals(fact), "customer_key").select(
-        *identity,
-        "total_orders",
-        (F.col("lifetime_revenue") * F.col("copies")).cast(TOTAL).alias("revenue"),
-        days_from("first_purchase_date", "last_purchase_date").alias("customer_tenure_days"),
+    buyers = (
+        lookup(listings, totals, "customer_key", "inner")
+        .withColumn("revenue", (F.col("lifetime_revenue") * F.col("copies")).cast(TOTAL))
+        .drop("lifetime_revenue", "copies")
     )
     best_first = Ordering.of(buyers, F.desc_nulls_last("revenue"), *identity)
     return best_first.with_tile("revenue_quartile", QUARTILES)
 
 
+def buyer_quartiles(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Just the revenue and quartile of each buyer in ``value_segmentation``, which is cheaper."""
+    totals = buyer_totals(fact).select("customer_key", "lifetime_revenue")
+    return in_quartiles(totals, customers).rows()
+
+
 def value_segmentation(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Every buyer's lifetime figures, rank in their segment and value tier, best first.
 
     This report trusts the star as a plain join does: it leaves out lines of unknown customers
     and counts a line once per row of its customer, so run the validation gate first.
     """
-    ranked = in_quartiles(fact, customers).with_rank("rank", "revenue", within=["segment"])
-    report = ranked.rows().select(
+    totals = buyer_totals(fact).drop("lifetime_profit")
+    ranked = in_quartiles(totals, customers).with_rank("rank", "revenue", within=["segment"])
+    # The key keeps the sort balanced even if a third of all buyers spent the same amount.
+    best_first = ranked.rows().orderBy(F.desc_nulls_last("revenue"), "customer_key", "customer_name")
+    return best_first.select(
         "customer_name",
         "segment",
         "total_orders",
         rounded("revenue").alias("lifetime_revenue"),
         quotient("revenue", "total_orders").alias("avg_order_value"),
-        "customer_tenure_days",
+        days_from("first_purchase_date", "last_purchase_date").alias("customer_tenure_days"),
         F.col("rank").alias("revenue_rank_in_segment"),
         "revenue_quartile",
         value_tier(F.col("revenue_quartile")).alias("customer_value_tier"),
     )
-    return report.orderBy(F.desc_nulls_last("lifetime_revenue"))
 
 
 def quartile_contribution(fact: DataFrame, customers: DataFrame) -> DataFrame:
@@ -68,8 +80,7 @@ def quartile_contribution(fact: DataFrame, customers: DataFrame) -> DataFrame:
     revenue, size = F.col("exact_revenue"), F.col("customers")
     from_the_top = Window.orderBy("revenue_quartile")
     quartiles = (
-        in_quartiles(fact, customers)
-        .rows()
+        buyer_quartiles(fact, customers)
         .groupBy("revenue_quartile")
         .agg(F.count("*").alias("customers"), total("revenue").alias("exact_revenue"))
         .withColumns(
@@ -110,8 +121,13 @@ def tier_migration(fact: DataFrame, from_year: int, to_year: int) -> DataFrame:
         best_first = Ordering.of(buyers, F.desc("revenue"), "customer_key")
         return best_first.with_tile(quartile, QUARTILES).rows().withColumnRenamed("revenue", revenue)
 
-    before = quartiles_of(from_year, "from_quartile", "before")
-    after = quartiles_of(to_year, "to_quartile", "after")
+    before, after = side_by_side(
+        fact.sparkSession,
+        [
+            lambda: quartiles_of(from_year, "from_quartile", "before"),
+            lambda: quartiles_of(to_year, "to_quartile", "after"),
+        ],
+    )
     return (
         before.join(after, "customer_key", "full")
         .fillna(0, ["from_quartile", "to_quartile"])

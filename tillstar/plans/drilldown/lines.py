@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import days_from
 from tillstar.functions.money import percent, quotient, total
-from tillstar.operators.joins import lookup
-from tillstar.schema import DIM_CUSTOMERS
+from tillstar.operators.joins import lookup, with_attributes
+from tillstar.schema import DIM_CUSTOMERS, DIM_PRODUCTS
 from tillstar.sources.tables import read_fact, read_table
 
 DEEP_DISCOUNT = Decimal("0.30")
@@ -64,6 +64,13 @@ def lines_without_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_fact(spark, data_dir).where(F.col("sales_amount").isNull())
 
 
+def lines_with_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line with the name and category of its product, null if that is not on file."""
+    products, shown = read_table(spark, data_dir, DIM_PRODUCTS), ("product_name", "category")
+    lines = with_attributes(read_fact(spark, data_dir), products, "product_key", *shown)
+    return lines.select("order_line_key", "product_key", *shown, "sales_amount")
+
+
 def lines_of_unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that customer reports leave out because their customer is not on file."""
     known = read_table(spark, data_dir, DIM_CUSTOMERS).select("customer_key").distinct()

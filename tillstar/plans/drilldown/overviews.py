@@ -9,7 +9,7 @@ from tillstar.functions.labels import value_tier
 from tillstar.functions.money import percent, total
 from tillstar.operators.reshape import union_all
 from tillstar.plans.customers.lifetime import buyer_totals
-from tillstar.plans.customers.tiers import in_quartiles
+from tillstar.plans.customers.tiers import buyer_quartiles
 from tillstar.schema import DIM_CUSTOMERS, DIM_LOCATIONS, DIM_PRODUCTS, MARKETING_SPEND
 from tillstar.sources.tables import read_fact, read_table
 
@@ -75,7 +75,7 @@ def segment_revenue_as_joined(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_tiers_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each segment's buyers fall in each value tier."""
     customers = read_table(spark, data_dir, DIM_CUSTOMERS)
-    buyers = in_quartiles(read_fact(spark, data_dir), customers).rows()
+    buyers = buyer_quartiles(read_fact(spark, data_dir), customers)
     tier = value_tier(F.col("revenue_quartile")).alias("customer_value_tier")
     return buyers.groupBy("segment", tier).agg(F.count("*").alias("customers"))
 

@@ -83,13 +83,6 @@ def product_rank_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_first.with_rank("rank_in_category", "revenue", within=["category"]).rows()
 
 
-def product_sales_as_listed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sold product beside every row that the dimension has for it, or none."""
-    listings = read_table(spark, data_dir, DIM_PRODUCTS)
-    sold = product_totals(spark, data_dir).join(listings, "product_key", "left")
-    return sold.select("product_key", "revenue", "product_id", "product_name", "category")
-
-
 def product_markups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension with each row's profit per unit at list price."""
     markup = F.col("standard_price") - F.col("unit_cost")

@@ -1,30 +1,28 @@
 """Loading delivered CSV files, given as a landing table of their numbered lines.
 
 A file is taken or refused as a whole, so that the sender can mend it and send it again without
-any of its rows arriving twice.
+any of its rows arriving twice. Its lines are still judged and loaded by many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.functions.money import total
 from tillstar.operators.joins import lookup
-from tillstar.operators.reshape import union_all
-from tillstar.schema import MONEY, STAR_TABLES, Star
-from tillstar.session import side_by_side
-from tillstar.sources.csv_records import type_records
+from tillstar.schema import FACT_SALES, STAR_TABLES, Star
+from tillstar.sources.csv_records import (
+    Schemas,
+    judge_records,
+    split_fields,
+    typed_field,
+    typed_fields,
+)
 from tillstar.sources.schema_files import read_schema, write_schema
-from tillstar.sources.scratch import materialize
 from tillstar.sources.warehouse import Warehouse
 
-Schemas = Mapping[str, StructType]
-
 STANDARD_SCHEMAS: Schemas = {table.name: table.schema for table in STAR_TABLES}
 HEADER_LINES = 1
 
@@ -42,74 +40,63 @@ def publish_standard_schemas(warehouse: Warehouse) -> str:
     return folder
 
 
-def records_for(lines: DataFrame, table_name: str, schema: StructType) -> DataFrame:
-    """The records that were delivered for a table, typed and judged as by ``type_records``."""
-    delivered = (F.col("table_name") == table_name) & (F.col("line_no") > HEADER_LINES)
-    return type_records(lines.where(delivered), schema)
-
-
 def good_records(lines: DataFrame, table_name: str, schema: StructType) -> DataFrame:
     """A table's good records with their ``line_id``, whatever else their files hold."""
-    records = records_for(lines, table_name, schema)
-    return records.where(F.col("reason").isNull()).select("line_id", *schema.fieldNames())
+    records = _judged(lines.where(_is_record()), {table_name: schema})
+    return records.where(F.col("reason").isNull()).select("line_id", *typed_fields(schema))
 
 
 def bad_records(lines: DataFrame, schemas: Schemas = STANDARD_SCHEMAS) -> DataFrame:
     """Every record that a load must refuse, with its place, its text and the reason."""
-    return union_all(
-        records_for(lines, name, schema)
-        .where(F.col("reason").isNotNull())
-        .select(*lines.columns, "reason", "column_name")
-        for name, schema in schemas.items()
-    )
+    records = _judged(lines.where(_is_record()), schemas)
+    return records.where(F.col("reason").isNotNull()).drop("fields")
 
 
-def judge_files(lines: DataFrame, records: DataFrame) -> DataFrame:
-    """Per file of ``lines``: its records, whether it can be loaded, and what it then adds."""
-    amount = F.col("sales_amount") if "sales_amount" in records.columns else F.lit(None).cast(MONEY)
-    headers = lines.where(F.col("line_no") <= HEADER_LINES).select("file_name")
-    counted = records.select("file_name", "line_no", "reason", amount.alias("amount"))
-    loadable = F.count("reason") == 0
+def judge_files(lines: DataFrame, schemas: Schemas = STANDARD_SCHEMAS) -> DataFrame:
+    """Per delivered file: its records, whether it can be loaded, and what it then adds."""
+    records = F.count_if(_is_record())
+    bad = F.count_if(_is_record() & F.col("reason").isNotNull())
+    amount = typed_field(schemas[FACT_SALES.name], "sales_amount")
+    revenue = total(F.when(_is_record() & (F.col("table_name") == FACT_SALES.name), amount))
+    load_order = F.array_position(F.lit([table.name for table in STAR_TABLES]), F.col("table_name"))
     return (
-        union_all([counted, headers])
-        .groupBy("file_name")
+        _judged(lines, schemas)
+        .groupBy("table_name", "file_name")
         .agg(
-            F.count("line_no").alias("records"),
-            F.count("reason").alias("bad_records"),
-            F.when(loadable, "loaded").otherwise("refused").alias("status"),
-            F.when(loadable, F.count("line_no")).otherwise(0).alias("rows_loaded"),
-            F.when(loadable, total("amount")).alias("amount_loaded"),
+            load_order.alias("load_order"),
+            records.alias("records"),
+            bad.alias("bad_records"),
+            F.when(bad == 0, "loaded").otherwise("refused").alias("status"),
+            F.when(bad == 0, records).otherwise(0).alias("rows_loaded"),
+            F.when(bad == 0, revenue).alias("amount_loaded"),
         )
     )
 
 
-def without_refused_files(records: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The records of the files that ``judge_files`` did not refuse."""
-    refused = verdicts.where(F.col("status") == "refused").select("file_name")
-    return lookup(records, refused, "file_name", "left_anti")
+def loadable_rows(
+    lines: DataFrame, verdicts: DataFrame, table_name: str, schema: StructType
+) -> DataFrame:
+    """A table's typed rows, with their ``file_name``, from all files that were not refused."""
+    for_table = F.col("table_name") == table_name
+    refused = verdicts.where(for_table & (F.col("status") == "refused")).select("file_name")
+    records = lookup(lines.where(for_table & _is_record()), refused, "file_name", "left_anti")
+    return split_fields(records).select(*typed_fields(schema), "file_name")
 
 
 def load_star(lines: DataFrame, schemas: Schemas, warehouse: Warehouse) -> tuple[Star, DataFrame]:
     """Replace the warehouse's star with the good files; return it and the log of all files."""
-    names = [table.name for table in STAR_TABLES]
-    parsing = [partial(materialize, records_for(lines, name, schemas[name])) for name in names]
-    records = dict(zip(names, side_by_side(warehouse.spark, parsing)))
+    verdicts = judge_files(lines, schemas)
+    log = warehouse.publish("load_log", "Files of the last CSV load and their fate", verdicts)
+    tables = {
+        name: loadable_rows(lines, log, name, schema).drop("file_name")
+        for name, schema in schemas.items()
+    }
+    return warehouse.write_star(Star(**tables)), log
 
-    def of_table(rows: DataFrame, name: str) -> DataFrame:
-        return rows.where(F.col("table_name") == name)
 
-    verdicts = union_all(
-        judge_files(of_table(lines, name), records[name]).withColumns(
-            {"table_name": F.lit(name), "load_order": F.lit(order).cast("long")}
-        )
-        for order, name in enumerate(names, start=1)
-    )
-    place = ["table_name", "file_name", "load_order"]
-    verdicts = verdicts.select(*place, *verdicts.drop(*place).columns)
-    log = warehouse.publish("load_log", "Files of the last CSV load and their fate", verdicts)
+def _is_record() -> Column:
+    return F.col("line_no") > HEADER_LINES
 
-    accepted = {
-        name: without_refused_files(records[name], of_table(log, name)).select(schemas[name].names)
-        for name in names
-    }
-    return warehouse.write_star(Star(**accepted)), log
+
+def _judged(lines: DataFrame, schemas: Schemas) -> DataFrame:
+    return judge_records(lines.where(F.col("table_name").isin(list(schemas))), schemas)

@@ -28,6 +28,7 @@ from tillstar.schema import (
 )
 from tillstar.sources import files
 from tillstar.sources.csv_files import land_csv_folder
+from tillstar.sources.csv_records import Schemas
 from tillstar.sources.scratch import output_folder
 from tillstar.sources.stored import StoredTable, store
 from tillstar.sources.tables import read_fact, read_star, read_table, table_path
@@ -163,7 +164,7 @@ def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_csv_folder(spark, data_dir)
 
 
-def _schemas(spark: SparkSession, schema_dir: str | None) -> csv_load.Schemas:
+def _schemas(spark: SparkSession, schema_dir: str | None) -> Schemas:
     return csv_load.read_schemas(spark, schema_dir) if schema_dir else csv_load.STANDARD_SCHEMAS
 
 

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import TOTAL, total
 from tillstar.operators.reshape import union_all
-from tillstar.plans.loading.csv_load import Schemas, load_star
+from tillstar.plans.loading.csv_load import load_star
 from tillstar.plans.modeling import flat_export
 from tillstar.plans.modeling.star_builder import FISCAL_YEAR_STARTS_IN, build_star
 from tillstar.plans.publishing.reports import REPORTS
 from tillstar.plans.quality.gate import Expectations, failed_checks, require_passed, validate
 from tillstar.schema import FACT_SALES, STAR_TABLES, Star
 from tillstar.session import side_by_side
+from tillstar.sources.csv_records import Schemas
 from tillstar.sources.warehouse import Warehouse
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import each_period, month_of
 from tillstar.functions.money import growth_percent, percent, rounded, total
 from tillstar.operators.cube import ROLLED_UP, cube_distinct_count
-from tillstar.operators.joins import with_attributes
+from tillstar.operators.joins import lookup_each, one_row_per_key, with_attributes
 from tillstar.operators.reshape import union_all
 from tillstar.plans.customers.tiers import quartile_contribution
 from tillstar.plans.margins.categories import in_year, weakest_categories
@@ -56,10 +56,12 @@ def filter_cube(star: Star) -> DataFrame:
     ``rolled_up`` has a bit for each filter left open, from 8 for the month to 1 for the segment,
     which tells a total from the group of lines whose attribute is unknown.
     """
-    lines = star.fact_sales.withColumn("sales_month", month_of("order_date"))
-    lines = with_attributes(lines, star.dim_locations, "location_key", "region")
-    lines = with_attributes(lines, star.dim_products, "product_key", "category")
-    lines = with_attributes(lines, star.dim_customers, "customer_key", "segment")
+    attributes = {
+        "location_key": one_row_per_key(star.dim_locations, "location_key", ["region"]),
+        "product_key": one_row_per_key(star.dim_products, "product_key", ["category"]),
+        "customer_key": one_row_per_key(star.dim_customers, "customer_key", ["segment"]),
+    }
+    lines = lookup_each(star.fact_sales, attributes).withColumn("sales_month", month_of("order_date"))
     lines = materialize(
         lines.select(*FILTERS, *DISTINCT_COUNTS.values(), "sales_amount", "profit_amount")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstar.operators.joins import lookup, with_attributes
+from tillstar.operators.joins import lookup, lookup_each, one_row_per_key
 from tillstar.schema import DIM_DATE, FACT_SALES, RELATIONSHIPS, STAR_TABLES, Relationship, Star
 from tillstar.session import side_by_side
 from tillstar.sources.csv_files import read_csv, write_csv
@@ -19,12 +19,14 @@ from tillstar.sources.tables import table_path
 
 def wide_lines(star: Star) -> DataFrame:
     """Every fact line with the attributes of all four dimensions, so totals stay the fact's."""
-    lines = star.fact_sales
-    for link in RELATIONSHIPS:
-        attributes = link.dimension.attributes
-        lines = with_attributes(lines, star.parent(link), link.fact_column, *attributes)
+    dimensions = {
+        link.fact_column: one_row_per_key(
+            star.parent(link), link.fact_column, link.dimension.attributes
+        )
+        for link in RELATIONSHIPS
+    }
     attributes = [name for link in RELATIONSHIPS for name in link.dimension.attributes]
-    return lines.select(*star.fact_sales.columns, *attributes)
+    return lookup_each(star.fact_sales, dimensions).select(*star.fact_sales.columns, *attributes)
 
 
 def export_csv(

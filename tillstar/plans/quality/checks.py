@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_of
-from tillstar.functions.money import or_zero, rounded, total_or_zero
-from tillstar.operators.reshape import union_all
+from tillstar.functions.money import rounded, total_or_zero
+from tillstar.operators.reshape import as_rows, named, union_all
 from tillstar.plans.revenue.growth import monthly_revenue
 from tillstar.schema import (
+    DATE,
     DIM_CUSTOMERS,
+    DIM_DATE,
     DIM_PRODUCTS,
     FACT_SALES,
     RELATIONSHIPS,
     STAR_TABLES,
+    TEXT,
+    Relationship,
     Star,
     TableSpec,
 )
@@ -47,36 +51,48 @@ def row_counts(star: Star) -> DataFrame:
     )
 
 
-def key_usage(child: DataFrame, parent: DataFrame, key: str, *amounts: str) -> DataFrame:
-    """Per key value: its child ``lines`` and their ``amounts``, and the parent rows it ``matches``.
+def key_usage(star: Star, *amounts: str) -> DataFrame:
+    """Per relationship and key: its fact ``lines``, their ``amounts``, and its parent ``matches``.
 
-    Both tables are counted in one aggregation, so that checking a join needs no join: nothing is
-    broadcast, and a heavy key shrinks to one row per task before the shuffle.
+    Fact and dimensions are counted in one aggregation, so that checking four joins takes one scan
+    and no join: nothing is broadcast, and a heavy key is down to a row per task when shuffled.
+    Every relationship has a row, even in an empty star. ``link_label`` tells them apart.
     """
-    both = union_all(
-        [
-            child.select(key, F.lit(True).alias("is_child"), *amounts),
-            parent.where(F.col(key).isNotNull()).select(key, F.lit(False).alias("is_child")),
-        ]
-    )
-    return both.groupBy(key).agg(
-        F.count_if("is_child").alias("lines"),
-        F.count_if(~F.col("is_child")).alias("matches"),
-        *[total_or_zero(amount).alias(amount) for amount in amounts],
+
+    def key_of(place: int, value: Column) -> dict[str, Column]:
+        slots = {"link": F.lit(place), "text": F.lit(None).cast(TEXT), "day": F.lit(None).cast(DATE)}
+        return slots | {"day" if RELATIONSHIPS[place].dimension is DIM_DATE else "text": value}
+
+    keys = [key_of(place, F.col(link.fact_column)) for place, link in enumerate(RELATIONSHIPS)]
+    uses = star.fact_sales.select(as_rows(keys), F.lit(True).alias("is_line"), *amounts)
+    parents = [
+        star.parent(link)
+        .where(F.isnotnull(link.fact_column))
+        .select(*named(key), F.lit(False).alias("is_line"))
+        for link, key in zip(RELATIONSHIPS, keys)
+    ]
+    every_link = uses.sparkSession.range(len(keys), numPartitions=1).toDF("link")
+    return (
+        union_all([uses, *parents, every_link])
+        .groupBy("link", "text", "day")
+        .agg(
+            F.count_if("is_line").alias("lines"),
+            F.count_if(~F.col("is_line")).alias("matches"),
+            *[total_or_zero(amount).alias(amount) for amount in amounts],
+        )
     )
 
 
+def link_label(label: Callable[[Relationship], str]) -> Column:
+    """For a row of ``key_usage``, the label of its relationship."""
+    return F.lit([label(link) for link in RELATIONSHIPS])[F.col("link")]
+
+
 def orphan_counts(star: Star) -> DataFrame:
     """Per dimension, the number of fact lines that have no row in it."""
-    return union_all(
-        key_usage(star.fact_sales, star.parent(link), link.fact_column)
-        .where(F.col("matches") == 0)
-        .agg(
-            F.lit(ORPHAN_CHECKS[link.fact_column]).alias("check_name"),
-            or_zero(F.sum("lines")).alias("violation_count"),
-        )
-        for link in RELATIONSHIPS
-    )
+    orphans = F.when(F.col("matches") == 0, F.col("lines")).otherwise(0)
+    check_name = link_label(lambda link: ORPHAN_CHECKS[link.fact_column]).alias("check_name")
+    return key_usage(star).groupBy(check_name).agg(F.sum(orphans).alias("violation_count"))
 
 
 def repeated_values(rows: DataFrame, key: str) -> DataFrame:

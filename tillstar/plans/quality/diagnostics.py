@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import or_zero, total_or_zero
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import fits_broadcast, lookup, lookup_each
 from tillstar.operators.reshape import names_of_true, union_all
-from tillstar.plans.quality.checks import key_usage, repeated_values
+from tillstar.plans.quality.checks import key_usage, link_label, repeated_values
 from tillstar.schema import DIM_DATE, FACT_SALES, RELATIONSHIPS, Relationship, Star
 from tillstar.sources.scratch import materialize
 from tillstar.sources.stored import store
@@ -18,11 +18,21 @@ ORPHAN_FLAGS = {link: f"no_{link.role}" for link in RELATIONSHIPS}
 
 
 def flag_orphans(lines: DataFrame, star: Star) -> DataFrame:
-    """Add ``no_customer``, ``no_product``, ``no_location`` and ``no_date`` to order lines."""
+    """Add ``no_customer``, ``no_product``, ``no_location`` and ``no_date`` to order lines.
+
+    A large dimension is compared with the distinct keys of the lines first. The keys that it
+    lacks are usually few enough to broadcast, and then the lines are not shuffled at all.
+    """
+    listed, unlisted = {}, {}
     for link, flag in ORPHAN_FLAGS.items():
-        known = star.parent(link).select(link.fact_column).distinct().withColumn(flag, F.lit(False))
-        lines = lookup(lines, known, link.fact_column)
-    return lines.fillna(True, list(ORPHAN_FLAGS.values()))
+        key = link.fact_column
+        keys = star.parent(link).select(key).distinct()
+        lists_orphans = not fits_broadcast(keys)
+        if lists_orphans:
+            keys = materialize(lines.select(key).distinct().exceptAll(keys))
+        listed[key] = keys.withColumn(flag, F.lit(lists_orphans))
+        unlisted[flag] = F.coalesce(flag, F.isnull(key) | F.lit(not lists_orphans))
+    return lookup_each(lines, listed).withColumns(unlisted)
 
 
 def orphan_lines(star: Star) -> DataFrame:
@@ -35,17 +45,17 @@ def join_effects(star: Star) -> DataFrame:
     lines, revenue, matches = F.col("lines"), F.col("sales_amount"), F.col("matches")
     dropped = (matches == 0).cast("int")
     extra = F.greatest(matches - 1, F.lit(0))
-    effects = union_all(
-        key_usage(star.fact_sales, star.parent(link), link.fact_column, "sales_amount").agg(
-            F.lit(link.dimension.name).alias("dimension"),
+    effects = (
+        key_usage(star, "sales_amount")
+        .groupBy(link_label(lambda link: link.dimension.name).alias("dimension"))
+        .agg(
             total_or_zero(revenue).alias("fact_revenue"),
-            or_zero(F.sum(lines * dropped)).alias("dropped_lines"),
+            F.sum(lines * dropped).alias("dropped_lines"),
             total_or_zero(revenue * dropped).alias("dropped_revenue"),
-            or_zero(F.sum(lines * extra)).alias("extra_lines"),
+            F.sum(lines * extra).alias("extra_lines"),
             total_or_zero(revenue * extra).alias("extra_revenue"),
             total_or_zero(revenue * matches).alias("joined_revenue"),
         )
-        for link in RELATIONSHIPS
     )
     return effects.withColumn("reconciled", F.col("dropped_lines") + F.col("extra_lines") == 0)
 
@@ -75,7 +85,7 @@ def quarantine_faulty_lines(star: Star, folder: str) -> tuple[DataFrame, DataFra
             "negative_amount": F.col("sales_amount") < 0,
         }
     )
-    judged = flag_orphans(lookup(lines, contested, key), star).withColumn("reasons", reasons)
+    judged = lookup(flag_orphans(lines, star), contested, key).withColumn("reasons", reasons)
     faulty = judged.where(F.col("reasons") != "").select(*columns, "copies", "reasons")
     quarantine = store(faulty, f"{folder}/quarantine")
 

@@ -1,63 +1,72 @@
-"""Exact statistics of every column of a table."""
+"""Exact statistics of every column of some tables."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import or_zero
-from tillstar.operators.reshape import as_rows, union_all
+from tillstar.operators.reshape import union_all
 from tillstar.schema import STAR_TABLES, TEXT, Star
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per column: rows, nulls, distinct values and the rows of the most frequent value.
+def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, nulls, distinct values and the rows of the most frequent one.
 
     Text columns also get their blank values, those padded with spaces, and their total length.
-    One pass counts every value of every column, each in a slot of its own type so that none has
-    to be converted, and all the statistics follow from those counts.
     """
-    types = dict.fromkeys([TEXT, *(field.dataType for field in rows.schema)])
-    slots = {data_type: f"slot_{place}" for place, data_type in enumerate(types)}
-    cells = as_rows(
-        {
-            "place": place,
-            **{slot: F.lit(None).cast(data_type) for data_type, slot in slots.items()},
-            slots[field.dataType]: F.col(field.name),
-        }
-        for place, field in enumerate(rows.schema)
-    )
-    values = rows.select(cells).groupBy("place", *slots.values()).count()
-    every_column = rows.sparkSession.range(len(rows.columns), numPartitions=1).toDF("place")
-
-    text = F.col(slots[TEXT])
-    present = F.greatest(F.lit(False), *[F.col(slot).isNotNull() for slot in slots.values()])
+    text, present, is_text = F.col("text"), F.col("present"), F.col("is_text")
     blank = F.trim(text) == ""
-    is_text = F.lit([field.dataType == TEXT for field in rows.schema])[F.col("place")]
 
     def rows_where(condition: Column) -> Column:
-        return or_zero(F.sum(F.when(condition, F.col("count"))))
+        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
     return (
-        union_all([values, every_column])
-        .groupBy("place")
+        union_all(_value_counts(name, rows) for name, rows in tables.items())
+        .groupBy("table_name", "column_name", is_text)
         .agg(
-            F.lit(rows.columns)[F.col("place")].alias("column_name"),
-            rows_where(F.lit(True)).alias("row_count"),
+            F.sum("rows").alias("row_count"),
             rows_where(~present).alias("null_count"),
             F.when(is_text, rows_where(blank)).alias("blank_count"),
             F.when(is_text, rows_where(~blank & (F.trim(text) != text))).alias("padded_count"),
             F.count_if(present).alias("distinct_count"),
-            or_zero(F.max(F.when(present, F.col("count")))).alias("top_value_rows"),
-            F.when(is_text, or_zero(F.sum(F.length(text) * F.col("count")))).alias("text_length"),
+            or_zero(F.max(F.when(present, F.col("rows")))).alias("top_value_rows"),
+            F.when(is_text, or_zero(F.sum(F.length(text) * F.col("rows")))).alias("text_length"),
         )
-        .drop("place")
+        .drop("is_text")
     )
 
 
 def profile_star(star: Star) -> DataFrame:
-    """``profile_columns`` of the five tables, each row under its ``table_name``."""
-    return union_all(
-        profile_columns(star[table]).select(F.lit(table.name).alias("table_name"), "*")
-        for table in STAR_TABLES
+    """``profile_tables`` for the five tables of a star."""
+    return profile_tables({table.name: star[table] for table in STAR_TABLES})
+
+
+def _value_counts(table_name: str, table: DataFrame) -> DataFrame:
+    """The ``rows`` of every value of every column, from a single pass over the table.
+
+    Values are stacked in one slot per type, so that none has to be converted to be counted.
+    """
+    columns = table.columns
+    texts = [field.name for field in table.schema if field.dataType == TEXT]
+    types = list(dict.fromkeys([TEXT, *(field.dataType for field in table.schema)]))
+    slots = ["text", *(f"slot_{number}" for number in range(1, len(types)))]
+    nulls = {data_type: F.lit(None).cast(data_type) for data_type in types}
+    cells = []
+    for place, field in enumerate(table.schema):
+        cells += [F.lit(place), *(nulls | {field.dataType: F.col(field.name)}).values()]
+    stacked = table.select(F.stack(F.lit(len(columns)), *cells).alias("place", *slots))
+    values = stacked.groupBy("place", *slots).agg(
+        F.lit(columns)[F.col("place")].alias("column_name"),
+        F.count("*").alias("rows"),
+        F.greatest(F.lit(False), *map(F.isnotnull, slots)).alias("present"),
+    )
+    # A count of 0 for each column keeps those of an empty table in the result.
+    every_column = table.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(columns)).alias("column_name"), F.lit(0).alias("rows")
+    )
+    return union_all([values.drop("place", *slots[1:]), every_column]).withColumns(
+        {"table_name": F.lit(table_name), "is_text": F.col("column_name").isin(texts)}
     )

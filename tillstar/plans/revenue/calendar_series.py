@@ -22,6 +22,7 @@ from tillstar.functions.money import (
 from tillstar.operators.joins import sum_by_attributes
 from tillstar.operators.reshape import union_all
 from tillstar.schema import Star
+from tillstar.sources.scratch import materialize
 
 TRAILING_DAYS = 28
 
@@ -107,6 +108,7 @@ def _lines_in_calendar(star: Star) -> DataFrame:
 
 def _with_every_period(sold: DataFrame, series: str, periods: DataFrame) -> DataFrame:
     """``sold`` plus a row without measures for each series and each period of the calendar."""
+    sold = materialize(sold)
     calendar = periods.agg(F.collect_set(F.struct(*periods.columns))).scalar()
     return union_all([sold, sold.select(series).distinct().select(series, F.inline(calendar))])
 

@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 from tillstar.functions.dates import utc_text
 from tillstar.schema import CSV_LINES, INSTANT, STAR_TABLES, TEXT
 from tillstar.sources import files
-from tillstar.sources.scratch import scratch_folder
-from tillstar.sources.stored import replacing, store
+from tillstar.sources.scratch import materialize
+from tillstar.sources.stored import replacing
 
 CSV_NAMES = "*.{csv,txt}{,.gz,.bz2}"
 
@@ -40,19 +40,19 @@ def text_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     )
 
 
-def number_lines(lines: DataFrame, staging: str) -> DataFrame:
+def number_lines(lines: DataFrame) -> DataFrame:
     """Give ``text_lines`` a unique ``line_id`` and their ``line_no`` within their file.
 
     A large file is read in many splits, each of which knows only its own order. The lines are
-    stored with that order in ``staging``, and the sizes of earlier splits place them in the file.
+    stored with that order once, and the sizes of the earlier splits then place them in the file.
     """
-    landed = store(lines.withColumn("line_id", F.monotonically_increasing_id()), f"{staging}/lines")
+    landed = materialize(lines.withColumn("line_id", F.monotonically_increasing_id()))
     splits = landed.groupBy("file_name", "split").agg(
         F.count("*").alias("size"), F.max("line_id").alias("last_id")
     )
     last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("split"))
     shifts = splits.select("file_name", "split", (last_line_no - F.col("last_id")).alias("shift"))
-    return landed.join(store(shifts, f"{staging}/splits"), ["file_name", "split"]).select(
+    return landed.join(materialize(shifts), ["file_name", "split"]).select(
         "line_id", "file_name", (F.col("line_id") + F.col("shift")).alias("line_no"), "line_text"
     )
 
@@ -64,7 +64,7 @@ def land_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     nearest folder above it: ``fact_sales_march.csv`` and ``fact_sales/part-0.csv`` both hold
     order lines. Other files get an empty table name and are not loaded.
     """
-    lines = number_lines(text_lines(spark.read, folder), scratch_folder(spark))
+    lines = number_lines(text_lines(spark.read, folder))
     depth = len(re.findall("[^/]+", files.qualified(spark, folder)))
     inside_folder = F.regexp_replace("file_name", rf"^(?:[^/]+/+){{{depth}}}", "")
     table_names = "|".join(table.name for table in STAR_TABLES)

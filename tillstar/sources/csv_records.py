@@ -2,18 +2,23 @@
 
 Spark's CSV reader forgives too much for a financial load: it skips blank lines, rounds surplus
 decimals, accepts stray quotes and does not enforce required columns. These column expressions
-hold every record to one narrow format instead.
+hold every record to one narrow format instead. An empty field is null, and nothing is trimmed.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tillstar.operators.reshape import computed_once, named
+from tillstar.operators.reshape import computed_once
 from tillstar.schema import DATE, FLAG, INSTANT, INTEGER, MONEY, TEXT
 
+Schemas = Mapping[str, StructType]
+
 # Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
@@ -21,56 +26,107 @@ _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 # What a value of each type has to look like. The cast then refuses 30 February and overflows.
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _FORMATS = {
-    INTEGER: r"-?\d+",
     MONEY: r"-?\d{1,14}(?:\.\d{1,4})?",
-    FLAG: r"(?i:true|false)",
+    INTEGER: r"-?\d+",
     DATE: _DAY,
     INSTANT: _DAY + r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
+    FLAG: r"(?i:true|false)",
+}
+
+# The values that need no cast to be sure of: all but 29 February and very long integers.
+_SURE_DAY = r"(?=\d{4}-(?!02-(?:29|3)|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01]))"
+_SURE_FORMATS = _FORMATS | {
+    TEXT: r'(?:[^",]++|"(?:[^"]++|"")++")',
+    INTEGER: r"-?\d{1,18}",
+    DATE: _SURE_DAY + _FORMATS[DATE],
+    INSTANT: _SURE_DAY + _FORMATS[INSTANT],
 }
 
 
-def type_records(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add to each ``line_text`` the typed columns of ``schema``, ``reason`` and ``column_name``.
+def judge_records(lines: DataFrame, schemas: Schemas) -> DataFrame:
+    """Hold each ``line_text`` to the schema of its ``table_name``, for all tables in one pass.
 
-    ``reason`` is null for a good record. Otherwise it is the first that applies of 'quoting',
-    'field_count', 'bad_value' and 'missing_required', and for the last two ``column_name`` is
-    the leftmost column at fault. An empty field is null; nothing is trimmed or rounded.
+    Adds ``fields``, ``reason`` and ``column_name``. The reason is null for a good record, or the
+    first that applies of 'quoting', 'field_count', 'bad_value' and 'missing_required'. For the
+    last two, ``column_name`` is the leftmost column at fault.
     """
-    split = computed_once(lines, "_fields", _fields(F.col("line_text")))
-    texts = {f.name: F.nullif(F.get("_fields", i), F.lit("")) for i, f in enumerate(schema)}
-    values = {f.name: _typed(texts[f.name], f.dataType) for f in schema}
-    typed = computed_once(split, "_values", F.struct(*named(values)))
+    fields, columns = F.col("fields"), _declared_columns(schemas)[F.col("table_name")]
 
-    fault = F.when(F.col("_fields").isNull(), _fault("quoting"))
-    fault = fault.when(F.size("_fields") != len(schema), _fault("field_count"))
-    for name in (field.name for field in schema if field.dataType != TEXT):
-        unreadable = texts[name].isNotNull() & F.col("_values")[name].isNull()
-        fault = fault.when(unreadable, _fault("bad_value", name))
-    for name in (field.name for field in schema if not field.nullable):
-        fault = fault.when(texts[name].isNull(), _fault("missing_required", name))
-    return computed_once(typed, "_fault", fault).select(*lines.columns, "_values.*", "_fault.*")
+    def leftmost(at_fault) -> Column:
+        return F.array_position(F.zip_with(fields, columns, at_fault), True).cast("int")
+
+    places = F.struct(
+        leftmost(lambda text, column: (text != "") & _unreadable(text, column.type)).alias("bad"),
+        leftmost(lambda text, column: (text == "") & column.required).alias("missing"),
+    )
+    bad, missing = F.col("_places.bad"), F.col("_places.missing")
+    well_formed = F.size(fields) == F.size(columns)
+    reason = (
+        F.when(fields.isNull(), "quoting")
+        .when(~well_formed, "field_count")
+        .when(bad > 0, "bad_value")
+        .when(missing > 0, "missing_required")
+    )
+    column = F.when(well_formed, F.get(columns, F.when(bad > 0, bad).otherwise(missing) - 1))
+    judged = computed_once(split_fields(lines), "_places", F.when(~_surely_good(schemas), places))
+    return judged.withColumns({"reason": reason, "column_name": column["name"]}).drop("_places")
 
 
-def _fields(line: Column) -> Column:
-    """The fields of a line without their quotes, or null if its quoting is broken."""
+def split_fields(lines: DataFrame) -> DataFrame:
+    """Add the ``fields`` of each ``line_text`` without their quotes; null if quoting is broken."""
 
     def unquoted(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
+    line = F.col("line_text")
     quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_RECORD), F.transform(quoted_fields, unquoted)
-    )
+    fields = F.when(~line.contains('"'), F.split(line, ","))
+    fields = fields.when(line.rlike(_RECORD), F.transform(quoted_fields, unquoted))
+    return computed_once(lines, "fields", fields)
+
+
+def typed_field(schema: StructType, name: str) -> Column:
+    """The column ``name`` of ``schema``, from the ``fields`` of a good record."""
+    text = F.get("fields", schema.fieldNames().index(name))
+    return F.when(text != "", _value(text, schema[name].dataType)).alias(name)
+
+
+def typed_fields(schema: StructType) -> list[Column]:
+    """All columns of ``schema``, from the ``fields`` of a good record."""
+    return [typed_field(schema, name) for name in schema.fieldNames()]
+
+
+def _surely_good(schemas: Schemas) -> Column:
+    """One pattern match that passes nearly all good records, sparing them the test of each field."""
+    good = F.lit(False)
+    for table_name, schema in schemas.items():
+        fields = [f"(?:{_SURE_FORMATS[f.dataType]}){'?' if f.nullable else ''}" for f in schema]
+        matches = F.col("line_text").rlike(rf"\A{','.join(fields)}\z")
+        good = F.when(F.col("table_name") == table_name, matches).otherwise(good)
+    return good
+
+
+def _declared_columns(schemas: Schemas) -> Column:
+    """The schemas as a constant: a map from table name to its list of columns."""
+    declared = {
+        table_name: [
+            {"name": f.name, "type": f.dataType.typeName(), "required": not f.nullable}
+            for f in schema
+        ]
+        for table_name, schema in schemas.items()
+    }
+    shape = "map<string, array<struct<name: string, type: string, required: boolean>>>"
+    return F.from_json(F.lit(json.dumps(declared)), shape)
 
 
-def _typed(text: Column, data_type: DataType) -> Column:
-    """The value that ``text`` spells, or null if it spells none."""
-    if data_type == TEXT:
-        return text
-    unambiguous = F.concat(text, F.lit("Z")) if data_type == INSTANT else text
-    return F.when(text.rlike(rf"\A{_FORMATS[data_type]}\z"), unambiguous.try_cast(data_type))
+def _unreadable(text: Column, type_name: Column) -> Column:
+    unreadable = F.when(type_name == TEXT.typeName(), False)
+    for data_type, pattern in _FORMATS.items():
+        fault = ~text.rlike(rf"\A{pattern}\z") | _value(text, data_type).isNull()
+        unreadable = unreadable.when(type_name == data_type.typeName(), fault)
+    return unreadable
 
 
-def _fault(reason: str, column: str | None = None) -> Column:
-    return F.struct(F.lit(reason).alias("reason"), F.lit(column).cast(TEXT).alias("column_name"))
+def _value(text: Column, data_type: DataType) -> Column:
+    return (F.concat(text, F.lit("Z")) if data_type == INSTANT else text).try_cast(data_type)

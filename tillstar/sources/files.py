@@ -58,10 +58,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that goes away when the application ends."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A folder that is made here, and removed when discarded or when the application ends.
+
+    It refuses a path that exists, so it can never remove anything that it did not make.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._system, self._location = _locate(spark, path)
+        if self._system.exists(self._location):
+            raise FileExistsError(path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from tillstar.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -24,10 +29,23 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    folder = f"{_shared_root(spark)}/tillstar-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    """A new, empty shared folder that lasts as long as the ``scratch_scope`` or the application."""
+    folder = files.TemporaryFolder(spark, f"{_shared_root(spark)}/tillstar-{uuid.uuid4().hex}")
+    if scope := _scope.get():
+        scope.callback(folder.discard)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release on leaving the block the scratch folders that this thread made in it.
+
+    A stream or another long-lived application would otherwise pile them up. DataFrames built in
+    the block must not be used after it.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

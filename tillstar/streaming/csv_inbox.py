@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillstar.plans.loading.csv_load import judge_files, records_for, without_refused_files
+from tillstar.plans.loading.csv_load import judge_files, loadable_rows
 from tillstar.schema import FACT_SALES, INTEGER, TEXT
 from tillstar.sources import files
 from tillstar.sources.csv_files import number_lines, text_lines
+from tillstar.sources.scratch import scratch_scope
 from tillstar.sources.stored import clustered, read_parquet, replacing, store
 from tillstar.sources.tables import BATCH_BYTES, no_rows
 from tillstar.streaming.live import LiveTable, Target
@@ -29,17 +30,15 @@ def keep_loading(
     what it had written instead of adding it again.
     """
     fact_path = f"{target.folder}/loaded_lines"
-    staging = f"{target.folder}/staging"
 
+    @scratch_scope()
     def load(batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(batch, staging).withColumn("table_name", F.lit(FACT_SALES.name))
-        records = records_for(lines, FACT_SALES.name, FACT_SALES.schema).drop("line_text")
-        records = store(records, f"{staging}/records")
+        lines = number_lines(batch).withColumn("table_name", F.lit(FACT_SALES.name))
         refused = store(
-            judge_files(lines, records).where(F.col("status") == "refused"),
+            judge_files(lines).where(F.col("status") == "refused"),
             f"{target.folder}/refused_files/load_batch={batch_id}",
         )
-        good = without_refused_files(records, refused).select(*FACT_SALES.columns, "file_name")
+        good = loadable_rows(lines, refused, FACT_SALES.name, FACT_SALES.schema)
         folders = [FACT_SALES.partition_by, "load_batch"]
         good = good.withColumn("load_batch", F.lit(batch_id))
         good = clustered(good, *folders, *FACT_SALES.cluster_by)

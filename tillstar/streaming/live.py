@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstar.session import preferring
+from tillstar.sources.scratch import scratch_scope
+from tillstar.sources.tables import no_rows
 from tillstar.streaming.upsert_table import UpsertTable
 
 _STATE_SETTINGS = {
@@ -60,9 +64,49 @@ class LiveTable:
             query.stop()
 
 
+def first_sights(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row for each key, in the batch in which the stream first shows it.
+
+    A streaming ``dropDuplicates`` shuffles every copy of a key to one task. So each task first
+    thins out the copies in its own input, as a batch aggregation would by itself.
+    """
+    key = list(key)
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("row", [np.arange(len(batch))])
+            firsts = keys.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(key)
+
+
 def keep_current(totals: DataFrame, key: Sequence[str], name: str, target: Target) -> LiveTable:
     """Upsert the changed rows of a streaming aggregate into the table ``name`` after each batch."""
     spark = totals.sparkSession
     table = UpsertTable(spark, f"{target.folder}/{name}", totals.schema, key)
     writer = totals.writeStream.outputMode("update").foreachBatch(table.upsert)
     return LiveTable([target.start(spark, name, writer)], table.read)
+
+
+def keep_adding(
+    stream: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    key: Sequence[str],
+    name: str,
+    target: Target,
+) -> LiveTable:
+    """Add the sums that ``summarize`` makes of each batch to the table ``name``.
+
+    This suits a table of few keys whose sums need joins: a batch can be joined to a large
+    dimension in a balanced way, which a stream cannot.
+    """
+    spark = stream.sparkSession
+    schema = summarize(no_rows(spark, stream.schema)).schema
+    table = UpsertTable(spark, f"{target.folder}/{name}", schema, key)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            table.add(summarize(batch), batch_id)
+
+    return LiveTable([target.start(spark, name, stream.writeStream.foreachBatch(add))], table.read)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import utc_hour
-from tillstar.functions.money import quotient, total
-from tillstar.operators.joins import with_attributes
+from tillstar.functions.money import quotient
+from tillstar.operators.joins import sum_by_attributes
 from tillstar.operators.reshape import union_all
 from tillstar.plans.customers.lifetime import lifetime_measures
 from tillstar.plans.revenue.growth import growth_report, monthly_revenue
 from tillstar.sources.tables import no_rows
-from tillstar.streaming.live import LiveTable, Target, keep_current
+from tillstar.streaming.live import LiveTable, Target, first_sights, keep_adding, keep_current
 from tillstar.streaming.upsert_table import UpsertTable
 
 
@@ -34,16 +34,19 @@ def keep_monthly_growth(lines: DataFrame, target: Target) -> LiveTable:
 
 def keep_hourly_revenue(lines: DataFrame, products: DataFrame, target: Target) -> LiveTable:
     """Keep lines, revenue and profit per UTC hour of ordering and category current."""
-    hours = (
-        with_attributes(lines, products, "product_key", "category")
-        .groupBy(utc_hour("order_timestamp").alias("hour_start"), "category")
-        .agg(
-            F.count("*").alias("line_count"),
-            total("sales_amount").alias("revenue"),
-            total("profit_amount").alias("profit"),
-        )
-    )
-    return keep_current(hours, ["hour_start", "category"], "hourly_revenue", target)
+
+    def per_hour(batch: DataFrame) -> DataFrame:
+        sums = {
+            "line_count": F.lit(1),
+            "revenue": F.col("sales_amount"),
+            "profit": F.col("profit_amount"),
+        }
+        by_hour = {"hour_start": utc_hour("order_timestamp")}
+        hours = sum_by_attributes(batch, products, "product_key", ["category"], sums, by_hour)
+        return hours.select("hour_start", "category", *sums)
+
+    needed = lines.select("order_timestamp", "product_key", "sales_amount", "profit_amount")
+    return keep_adding(needed, per_hour, ["hour_start", "category"], "hourly_revenue", target)
 
 
 def keep_customer_lifetime(lines: DataFrame, target: Target) -> LiveTable:
@@ -53,13 +56,10 @@ def keep_customer_lifetime(lines: DataFrame, target: Target) -> LiveTable:
     customer would not fit one state entry. Each order is an entry of its own instead, and the
     first sight of it adds a marker row to the lines.
     """
-    new_orders = (
-        lines.where(F.col("order_id").isNotNull())
-        .select("customer_key", F.col("order_id").alias("new_order"))
-        .dropDuplicates()
-    )
+    order = ["customer_key", "order_id"]
+    new_orders = first_sights(lines.where(F.col("order_id").isNotNull()).select(order), order)
     buyers = (
-        union_all([lines, new_orders])
+        union_all([lines, new_orders.withColumnRenamed("order_id", "new_order")])
         .groupBy("customer_key")
         .agg(F.count("new_order").alias("total_orders"), *lifetime_measures())
         .select(

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_of, utc_date
-from tillstar.operators.reshape import named, union_all
+from tillstar.operators.reshape import union_all
 from tillstar.plans.maintenance.feeds import accepted_updates, newest, rejected_updates
 from tillstar.plans.quality.diagnostics import ORPHAN_FLAGS, flag_orphans
 from tillstar.schema import FACT_SALES, Star
-from tillstar.streaming.live import LiveTable, Target, keep_current
+from tillstar.sources.scratch import materialize
+from tillstar.streaming.live import LiveTable, Target, first_sights, keep_adding, keep_current
 
 
 def keep_current_lines(updates: DataFrame, target: Target) -> LiveTable:
@@ -23,8 +25,7 @@ def keep_current_lines(updates: DataFrame, target: Target) -> LiveTable:
     """
     key = FACT_SALES.key
     lines = (
-        accepted_updates(updates)
-        .dropDuplicates(["update_id"])
+        first_sights(accepted_updates(updates), ["update_id"])
         .groupBy(key)
         .agg(newest(updates.drop(key).columns), F.count("*").alias("versions"))
         .select(key, "newest.*", "versions")
@@ -45,8 +46,17 @@ def keep_quality_counts(updates: DataFrame, star: Star, target: Target) -> LiveT
     else, and a deletion, which carries no values, cannot be faulty.
     """
     dated = updates.withColumn("sent_date", utc_date("sent_at"))
+    checked = ["update_id", "is_deleted", *FACT_SALES.required, "sales_amount", "profit_amount"]
+    new_updates = first_sights(dated.select("sent_date", *checked), ["update_id"])
+    # Every arrival also leaves a row without an update id, from which repeats are counted.
+    events = union_all([new_updates, dated.select("sent_date")])
+    summarize = partial(_daily_quality, star=star)
+    return keep_adding(events, summarize, ["sent_date"], "daily_quality", target)
+
+
+def _daily_quality(events: DataFrame, star: Star) -> DataFrame:
     faults = {
-        "missing_required": F.greatest(*[F.isnull(name) for name in FACT_SALES.required]),
+        "missing_required": F.greatest(*map(F.isnull, FACT_SALES.required)),
         "orphans": F.greatest(
             *[F.isnotnull(link.fact_column) & F.col(flag) for link, flag in ORPHAN_FLAGS.items()]
         ),
@@ -54,18 +64,14 @@ def keep_quality_counts(updates: DataFrame, star: Star, target: Target) -> LiveT
         "negative_amounts": F.col("sales_amount") < 0,
         "earlier_month": F.col("order_date") < month_of("sent_date"),
     }
-    first_sights = flag_orphans(dated.dropDuplicates(["update_id"]), star).select(
-        "sent_date", "update_id", "is_deleted", *named(faults)
-    )
-    arrivals = dated.select("sent_date", F.lit(True).alias("arrived"))
-    days = (
-        union_all([first_sights, arrivals])
+    # Stored, because a second pass over the batch would run its stateful step again.
+    return (
+        flag_orphans(materialize(events), star)
         .groupBy("sent_date")
         .agg(
             F.count("update_id").alias("updates"),
-            (F.count("arrived") - F.count("update_id")).alias("repeats"),
+            (F.count_if(F.isnull("update_id")) - F.count("update_id")).alias("repeats"),
             F.count_if("is_deleted").alias("deletions"),
-            *[F.count_if(~F.col("is_deleted") & F.col(name)).alias(name) for name in faults],
+            *[F.count_if(~F.col("is_deleted") & fault).alias(name) for name, fault in faults.items()],
         )
     )
-    return keep_current(days, ["sent_date"], "daily_quality", target)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tillstar.operators.reshape import union_all
 from tillstar.sources import files
 from tillstar.sources.stored import replacing
 from tillstar.sources.tables import no_rows
@@ -39,15 +40,26 @@ class UpsertTable:
         rows = rows.withColumn(_BATCH, F.lit(batch_id).cast("long"))
         kind = "snapshot" if batch_id % self.snapshot_every == 0 else "changes"
         if kind == "snapshot" and (earlier := self._live_folders(before=batch_id)):
-            rows = self._newest(rows.unionByName(self._scan(rows.sparkSession, earlier)))
+            rows = self._newest(rows.unionByName(self._scan(earlier)))
         replacing(rows).parquet(f"{self.path}/{batch_id:012d}-{kind}")
 
-    def read(self) -> DataFrame:
-        """The current rows, as of the last batch that was written in full."""
-        folders = self._live_folders()
+    def add(self, totals: DataFrame, batch_id: int) -> None:
+        """Add ``totals`` to the rows of their keys as they stood before this batch."""
+        sums = [
+            F.sum(field.name).cast(field.dataType).alias(field.name)
+            for field in self.schema
+            if field.name not in self.key
+        ]
+        both = union_all([totals.withColumn("_new", F.lit(True)), self.read(before=batch_id)])
+        added = both.groupBy(*self.key).agg(*sums, F.max("_new").alias("_new"))
+        self.upsert(added.where("_new").drop("_new"), batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows as of the last batch that was written in full, or the last ``before`` one."""
+        folders = self._live_folders(before)
         if not folders:
             return no_rows(self.spark, self.schema)
-        rows = self._scan(self.spark, folders)
+        rows = self._scan(folders)
         return (rows if len(folders) == 1 else self._newest(rows)).drop(_BATCH)
 
     def superseded_folders(self) -> list[str]:
@@ -70,9 +82,9 @@ class UpsertTable:
                     break
         return live
 
-    def _scan(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField(_BATCH, LongType())])
-        return spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in folders])
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in folders])
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*versions.columns), _BATCH).alias("newest")
