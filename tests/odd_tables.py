@@ -133,7 +133,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         "dim_products": repeated([product() for _ in range(14)]),
         "dim_locations": repeated([{"location_key": pick(PLACES), **place()} for _ in range(8)]),
         "dim_date": [
-            {"date_key": day, "fiscal_year": pick([None, day.year]), "is_weekend": day.weekday() > 4}
+            {"date_key": day, "fiscal_year": pick([None, day.year]), "is_weekend": day.day == 1}
             for day in calendar
             if day.month != 5 and (day.day < 3 or str(day) in DAYS[:-1])
         ],

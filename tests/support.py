@@ -41,6 +41,10 @@ _PARSERS = {
 }
 
 
+class Stopped(Exception):
+    """Stands in for whatever ends a job halfway."""
+
+
 def shared_tables(size: str) -> str:
     """A folder of generated input tables."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
@@ -131,8 +135,10 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     actual, expected = in_any_order(actual), in_any_order(expected)
     for found, wanted in zip(actual, expected):
         if found != wanted:
-            close = [pytest.approx(v, rel=1e-7, abs=1e-9) if type(v) is float else v for v in wanted]
-            assert list(found) == close
+            assert list(found) == [
+                pytest.approx(value, rel=1e-7, abs=1e-9) if isinstance(value, float) else value
+                for value in wanted
+            ]
     assert len(actual) == len(expected)
 
 

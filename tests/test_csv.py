@@ -28,8 +28,8 @@ def test_each_bad_record_gets_its_first_reason_and_leftmost_column(spark):
         "p,1,nail,,,1, 1": ("bad_value", "standard_price"),
         '"",1,nail,,,1,1': ("missing_required", "product_key"),
     }
-    found = bad_records(product_lines(spark, cases))
-    assert {text: tuple(fault) for text, *fault in tuples(found, "line_text", "reason", "column_name")} == cases
+    found = tuples(bad_records(product_lines(spark, cases)), "line_text", "reason", "column_name")
+    assert {text: (reason, column) for text, reason, column in found} == cases
 
 
 def test_good_fields_keep_their_text(spark):

@@ -81,7 +81,8 @@ def test_approximate_tiers_cut_near_the_quartiles_and_keep_ties_together(spark,
 
 
 def test_a_sample_holds_whole_histories_and_just_the_rows_they_refer_to(spark, data_dir, tmp_path):
-    buyers = dict(tuples(sample_star_extract(spark, data_dir, str(tmp_path)), "customer_key", "sampled"))
+    drawn = sample_star_extract(spark, data_dir, str(tmp_path))
+    buyers = dict(tuples(drawn, "customer_key", "sampled"))
     assert abs(sum(buyers.values()) - 0.1 * len(buyers)) <= 1.5 * sqrt(len(buyers)) + 1
 
     whole, sample = read_star(spark, data_dir), read_star(spark, str(tmp_path))
@@ -96,6 +97,7 @@ def test_a_sample_holds_whole_histories_and_just_the_rows_they_refer_to(spark, d
 
 @pytest.mark.parametrize("fraction", [0, 0.1, 0.5, 1])
 def test_keys_that_look_alike_are_drawn_fairly(spark, fraction):
-    keys = spark.range(0, 1_000_000, 10).select(F.format_string("c%09d", "id").alias("customer_key"))
+    keys = spark.range(0, 1_000_000, 10).withColumn("customer_key", F.format_string("c%09d", "id"))
     drawn = keys.where(is_sampled(fraction, seed=1)).count()
-    assert drawn == pytest.approx(100_000 * fraction, abs=1600 * fraction * (1 - fraction) * 3)
+    standard_error = sqrt(100_000 * fraction * (1 - fraction))
+    assert abs(drawn - 100_000 * fraction) <= 3 * standard_error

@@ -21,7 +21,8 @@ from tillstar.sources.tables import read_fact
 CUTOFF = date(2025, 6, 30)
 BUYERS_AT_CUTOFF = """
     SELECT customer_key, {columns}
-    FROM (SELECT *, order_date <= '2025-06-30' AS past FROM fact_sales WHERE order_date < '2026-01-01')
+    FROM (SELECT *, order_date <= '2025-06-30' AS past FROM fact_sales)
+    WHERE order_date <= '2025-12-31'
     GROUP BY customer_key HAVING bool_or(past)
 """
 LAPSE_FACTS = """
@@ -55,19 +56,24 @@ def test_predictions_ignore_later_lines_and_the_order_of_rows(spark, shop_dir, o
         return {row[0]: row[-1] for row in tuples(outlook(fact, CUTOFF))}
 
     fact = read_fact(spark, shop_dir)
-    assert predictions(fact) == predictions(fact.where(F.col("order_date") <= CUTOFF).repartition(5))
+    past = fact.where(F.col("order_date") <= CUTOFF)
+    assert predictions(fact) == predictions(past.repartition(5))
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
 @pytest.mark.parametrize(
     ("job", "facts", "greatest"),
-    [(jobs.predict_customer_lapse, LAPSE_FACTS, 1), (jobs.predict_customer_value, VALUE_FACTS, 1e9)],
+    [
+        (jobs.predict_customer_lapse, LAPSE_FACTS, 1),
+        (jobs.predict_customer_value, VALUE_FACTS, 1e9),
+    ],
     ids=["lapse", "value"],
 )
 def test_predictions_cope_with_awkward_tables(spark, request, folder, job, facts, greatest):
     data_dir = request.getfixturevalue(folder)
     result = job(spark, data_dir)
-    assert_matches_sql(result.drop(result.columns[-1]), BUYERS_AT_CUTOFF.format(columns=facts), data_dir)
+    observed = result.drop(result.columns[-1])
+    assert_matches_sql(observed, BUYERS_AT_CUTOFF.format(columns=facts), data_dir)
     assert all(0 <= row[-1] <= greatest for row in tuples(result))
 
 
@@ -100,7 +106,12 @@ def test_clusters_do_not_depend_on_the_order_of_rows(spark, shop_dir, like_a_clu
 
 @pytest.mark.parametrize(
     ("amounts", "clusters"),
-    [([], 0), ([5, 5, 5], 1), ([0, -3, None, 9, 9], 2), ([1, 9000, 9000.0001, 9000.0002, 9000.0003], 4)],
+    [
+        ([], 0),
+        ([5, 5, 5], 1),
+        ([0, -3, None, 9, 9], 2),
+        ([1, 9000, 9000.0001, 9000.0002, 9000.0003], 4),
+    ],
 )
 def test_there_are_fewer_clusters_only_with_fewer_habits(spark, amounts, clusters):
     lines = [line("2024-01-01", amount, customer_key=f"c{n}") for n, amount in enumerate(amounts)]
@@ -118,7 +129,8 @@ def test_the_forecast_beats_the_last_quarters_mean(spark, shop_dir):
 def test_the_forecast_repeats_the_season_at_the_trend_and_ignores_later_lines(spark):
     lines = [line(f"2024-{month:02}-09", 100 * month) for month in range(1, 13)]
     lines += [line(f"2025-{month:02}-09", 150 * month) for month in range(1, 10)]
-    lines += [line("2023-12-31", 777), line("2025-11-30", 5), line("2025-10-01", 9, product_key="new")]
+    lines += [line("2023-12-31", 777), line("2025-11-30", 5)]
+    lines += [line("2025-10-01", 9, product_key="new")]
     products = frame(spark, DIM_PRODUCTS, [{"product_key": "new", "category": "Unseen"}])
     fact = frame(spark, FACT_SALES, lines)
     assert texts(seasonal_forecast(fact, products, date(2024, 1, 1), date(2025, 9, 30))) == [
@@ -139,8 +151,8 @@ def test_forecasts_of_awkward_tables_are_finite_and_not_negative(spark, request,
 def test_a_cap_scenario_recovers_the_response_despite_bulk_buyers(spark):
     def sale(customer, units, discount):
         revenue = units * 10 * (1 - discount)
-        figures = {"quantity": units, "discount_pct": discount, "profit_amount": revenue - 6 * units}
-        return line("2024-01-01", revenue, customer_key=customer, **figures)
+        terms = {"customer_key": customer, "quantity": units, "discount_pct": discount}
+        return line("2024-01-01", revenue, profit_amount=revenue - 6 * units, **terms)
 
     # Half price doubles everyone's units. Traders buy a hundredfold, and mostly at half price.
     lines = [sale("home", 1, 0)] * 9 + [sale("home", 2, 0.5)]

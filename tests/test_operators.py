@@ -31,7 +31,9 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, like_a_cluster, skewed, how):
     table = spark.range(0, 600, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
-    assert_same_rows(tuples(lookup(skewed, table, "key", how)), tuples(skewed.join(table, "key", how)))
+    found = lookup(skewed, table, "key", how)
+    assert "_salt" in physical_plan(found)
+    assert_same_rows(tuples(found), tuples(skewed.join(table, "key", how)))
 
 
 def test_a_salted_lookup_spreads_even_identical_rows(spark, like_a_cluster, skewed):
@@ -80,8 +82,8 @@ def test_running_values_equal_the_window_functions(spark, like_a_cluster, within
 def test_distinct_counts_equal_the_built_in_cube(spark, like_a_cluster):
     attributes = {name: one_of(seed, 2) for seed, name in enumerate("abc")}
     rows = spark.range(3000).withColumns({**attributes, "visitor": one_of(9, 700)})
-    expected = rows.dropna(subset="visitor").cube(*attributes)
-    expected = expected.agg(F.grouping_id().alias("rolled_up"), F.count_distinct("visitor").alias("n"))
+    cube = rows.dropna(subset="visitor").cube(*attributes)
+    expected = cube.agg(F.grouping_id().alias("rolled_up"), F.count_distinct("visitor").alias("n"))
     found = cube_distinct_count(rows, list(attributes), "visitor", "n")
     assert_same_rows(tuples(found), tuples(expected, *found.columns))
 

@@ -7,15 +7,17 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.odd_tables import csv_lines
-from tests.support import assert_same_rows, duck, frame, texts, tuples
+from tests.support import Stopped, assert_same_rows, duck, frame, texts, tuples
 from tillstar import Warehouse, read_star
 from tillstar.plans.loading import runs
 from tillstar.plans.loading.csv_load import STANDARD_SCHEMAS
 from tillstar.plans.modeling import star_builder
-from tillstar.plans.modeling.flat_export import COLUMN_MAP, conformed_lines
+from tillstar.plans.modeling.flat_export import COLUMN_MAP, conformed_lines, unplaceable
 from tillstar.plans.quality.diagnostics import quarantine_faulty_lines
 from tillstar.plans.quality.gate import Expectations, ValidationFailed
+from tillstar.plans.quality.jobs import profit_cost_reconciliation
 from tillstar.schema import CSV_LINES, ORDER_EXPORT
+from tillstar.streaming.jobs import stream_monthly_growth
 
 FILES = {
     ("dim_date", "a.csv"): ["2023-01-31,,,,,,,,,"],
@@ -39,10 +41,6 @@ EXPORT = [
 ]
 
 
-class Stopped(Exception):
-    pass
-
-
 def run_csv(warehouse, files):
     lines = frame(warehouse.spark, CSV_LINES, csv_lines(files))
     return texts(runs.run_from_csv(lines, STANDARD_SCHEMAS, warehouse))
@@ -92,10 +90,21 @@ def test_a_flat_run_accounts_for_every_distinct_row_and_can_be_repeated(spark):
     ]
 
 
+def test_batch_jobs_and_streams_read_a_built_warehouse(spark):
+    warehouse = Warehouse.at(spark)
+    lines = conformed_lines(frame(spark, ORDER_EXPORT, [{**SOUND, "row_id": 1, "quantity": 4}]))
+    runs.store_flat_export(lines, unplaceable(), warehouse)
+    products = profit_cost_reconciliation(spark, warehouse.location)
+    assert texts(products, "unit_cost") == [("2.2500",)]
+    months = stream_monthly_growth(spark, warehouse.location)
+    assert texts(months, "sales_month", "total_revenue") == [("2020-03-01", "10.00")]
+
+
 def test_another_shops_columns_are_renamed_and_typed(spark):
     export = frame(spark, ORDER_EXPORT, EXPORT[:1]).drop("amount").withColumn("Net", F.lit(19.99))
     lines = conformed_lines(export, {**COLUMN_MAP, "Net": "sales_amount"})
-    assert texts(lines, "customer_id", "order_date", "sales_amount") == [("1", "2020-03-31", "19.9900")]
+    typed = texts(lines, "customer_id", "order_date", "sales_amount")
+    assert typed == [("1", "2020-03-31", "19.9900")]
 
 
 @pytest.mark.parametrize("amount", [Decimal("1.23456"), 1e15, "ten"])

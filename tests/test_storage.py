@@ -7,8 +7,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, line, physical_plan, settings, texts, tuples
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    frame,
+    line,
+    physical_plan,
+    settings,
+    texts,
+    tuples,
+    write_tables,
+)
 from tillstar import Warehouse
+from tillstar.catalog import all_jobs
 from tillstar.plans.loading.required import refuse_missing_required
 from tillstar.plans.maintenance import merges
 from tillstar.plans.maintenance.jobs import merge_line_updates, upsert_dim_customers
@@ -40,10 +51,6 @@ MERGED = [
 ]
 
 
-class Stopped(Exception):
-    pass
-
-
 @pytest.fixture
 def fact(spark, tmp_path):
     table = StoredTable.of(spark, str(tmp_path), FACT_SALES)
@@ -66,7 +73,7 @@ def test_a_heavy_day_is_split_into_sorted_files_that_do_not_overlap(spark, fact)
     ]
     fact.overwrite(frame(spark, FACT_SALES, rows))
     runs = sorted(
-        [tuple(row.values()) for row in pq.ParquetFile(path).read(FACT_SALES.cluster_by).to_pylist()]
+        [(row["customer_key"], row["product_key"]) for row in pq.read_table(path).to_pylist()]
         for path in files_of(fact, "order_date=2024-01-01")
     )
     keys = [key for run in runs for key in run]
@@ -108,15 +115,40 @@ def test_a_merge_stopped_after_losing_a_date_is_finished_by_the_next(spark, fact
     assert_same_rows(contents(fact), MERGED)
 
 
+def test_seeding_finishes_a_stopped_seed_but_never_replaces_a_table(spark, tmp_path):
+    table = StoredTable.of(spark, str(tmp_path), FACT_SALES)
+
+    def leave_a_folder_and_stop():
+        Path(table.path).mkdir()
+        raise Stopped
+
+    with pytest.raises(Stopped):
+        table.seed(leave_a_folder_and_stop)
+    table.seed(lambda: frame(spark, FACT_SALES, LINES))
+    Path(table.path, "_SUCCESS").unlink()
+    table.seed(lambda: frame(spark, FACT_SALES, []))
+    assert len(contents(table)) == len(LINES)
+
+
+@pytest.mark.parametrize(
+    "job", ["store_star", "write_fact_partitioned", "quarantine_fact_lines", "sample_star_extract"]
+)
+def test_a_job_refuses_to_overwrite_its_own_input(spark, tmp_path, job):
+    data_dir = write_tables(tmp_path, fact_sales=LINES)
+    with pytest.raises(ValueError, match="its own input"):
+        all_jobs()[job](spark, data_dir, output_dir=f"file://{data_dir}/")
+
+
 def test_a_refresh_rewrites_only_the_months_that_changed(spark, tmp_path):
     lines, products = frame(spark, FACT_SALES, LINES), frame(spark, DIM_PRODUCTS, [])
     published = merges.category_rollup(lines, products)
     rollup = StoredTable(spark, str(tmp_path / "rollup"), published.schema, "sales_month")
-    rollup.seed(published)
+    rollup.seed(lambda: published)
     untouched = files_of(rollup, "sales_month=2024-01-01")
 
     def changes():
-        restated = merges.refresh_rollup(rollup, lines, frame(spark, LINE_UPDATES, UPDATES), products)
+        updates = frame(spark, LINE_UPDATES, UPDATES)
+        restated = merges.refresh_rollup(rollup, lines, updates, products)
         return dict(texts(restated.where("revenue_change != 0"), "sales_month", "revenue_change"))
 
     assert changes() == {"2024-02-01": "-2.0000", "2024-03-01": "-6.0000", "2024-04-01": "20.0000"}

@@ -135,5 +135,5 @@ def test_each_good_csv_file_is_loaded_once_and_each_bad_one_noted_once(spark, tm
     forget_last_commit(output_dir / "checkpoints" / "loaded_lines")
     arrive("b_mended.csv", 10, 10, "1.2346")
     assert load() == [("2023-01-31", 2, 5, "23.2346", None)]
-    refused = tuples(spark.read.parquet(str(output_dir / "refused_files")), "file_name", "bad_records")
-    assert [(Path(name).name, count) for name, count in refused] == [("b.csv", 2)]
+    refused = spark.read.parquet(str(output_dir / "refused_files")).collect()
+    assert [(Path(row.file_name).name, row.bad_records) for row in refused] == [("b.csv", 2)]

@@ -67,8 +67,8 @@ def frequent_sets(
         )
         levels.append(frequent.select(F.array(*members).alias("items"), "support", "lift"))
         if size < max_size:
-            as_key = F.struct(*members).alias("set")
-            kept = lookup(candidates.select("*", as_key), frequent.select(as_key), "set", "left_semi")
+            key = F.struct(*members).alias("set")
+            kept = lookup(candidates.select("*", key), frequent.select(key), "set", "left_semi")
             occurrences = materialize(kept.drop("set"))
     return union_all(levels)
 

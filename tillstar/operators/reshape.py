@@ -1,7 +1,8 @@
-"""Stacking tables, and turning the columns of one row into several rows."""
+"""Small helpers for stacking tables and for building rows and columns from lists."""
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
@@ -25,6 +26,11 @@ def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds."""
+    return reduce(operator.or_, conditions)
+
+
 def names_of_true(conditions: Mapping[str, Column]) -> Column:
     """The names of the conditions that hold, joined by commas; empty text if none does."""
     return F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()])

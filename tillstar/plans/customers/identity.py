@@ -70,7 +70,8 @@ def likely_duplicates(customers: DataFrame, updates: DataFrame, fact: DataFrame)
         .select("group", "customer_key", "newest.*")
     )
     best = F.min(F.struct((-F.col("revenue")).alias("rank"), "customer_key", "sorted_name"))
-    account = F.coalesce(F.concat(F.lit("id "), "source_id"), F.concat(F.lit("key "), "customer_key"))
+    # A key without a source id is an account of its own.
+    account = F.struct("source_id", F.when(F.isnull("source_id"), F.col("customer_key")))
     groups = (
         members.groupBy("group")
         .agg(
@@ -130,9 +131,9 @@ def _profiles(customers: DataFrame, updates: DataFrame, fact: DataFrame) -> Data
 
 def _name_words(name: Column) -> Column:
     """The words of a name in lower case, without Latin accents, punctuation or legal form."""
-    latin = {chr(point): unicodedata.normalize("NFD", chr(point))[0] for point in range(0xC0, 0x250)}
-    accents = {letter: base for letter, base in latin.items() if base != letter}
-    plain = F.translate(F.lower(name), "".join(accents), "".join(accents.values()))
+    latin = "".join(map(chr, range(ord("À"), ord("ɏ") + 1)))
+    unaccented = "".join(unicodedata.normalize("NFD", letter)[0] for letter in latin)
+    plain = F.translate(F.regexp_replace(F.lower(name), r"[\u0300-\u036f]", ""), latin, unaccented)
     words = F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     return F.filter(words, lambda word: ~word.isin(*LEGAL_FORMS))
 

@@ -29,20 +29,22 @@ from tillstar.sources.scratch import materialize
 
 QUARTILES = 4
 
+# What makes a row of the segmentation, and breaks ties in revenue.
+_IDENTITY = ("customer_key", "customer_name", "segment")
+
 
 def in_quartiles(totals: DataFrame, customers: DataFrame) -> Ordering:
     """Known buyers from the highest ``revenue`` down, cut into four equal runs.
 
     ``totals`` has the ``lifetime_revenue`` of each customer key; its other columns are kept.
     """
-    identity = ["customer_key", "customer_name", "segment"]
-    listings = customers.groupBy(*identity).agg(F.count("*").alias("copies"))
+    listings = customers.groupBy(*_IDENTITY).agg(F.count("*").alias("copies"))
     buyers = (
         lookup(listings, totals, "customer_key", "inner")
         .withColumn("revenue", (F.col("lifetime_revenue") * F.col("copies")).cast(TOTAL))
         .drop("lifetime_revenue", "copies")
     )
-    best_first = Ordering.of(buyers, F.desc_nulls_last("revenue"), *identity)
+    best_first = Ordering.of(buyers, F.desc_nulls_last("revenue"), *_IDENTITY)
     return best_first.with_tile("revenue_quartile", QUARTILES)
 
 
@@ -60,8 +62,8 @@ def value_segmentation(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """
     totals = buyer_totals(fact).drop("lifetime_profit")
     ranked = in_quartiles(totals, customers).with_rank("rank", "revenue", within=["segment"])
-    # The key keeps the sort balanced even if a third of all buyers spent the same amount.
-    best_first = ranked.rows().orderBy(F.desc_nulls_last("revenue"), "customer_key", "customer_name")
+    # Breaking ties keeps the sort balanced even if a third of all buyers spent the same amount.
+    best_first = ranked.rows().orderBy(F.desc_nulls_last("revenue"), *_IDENTITY)
     return best_first.select(
         "customer_name",
         "segment",
@@ -119,7 +121,8 @@ def tier_migration(fact: DataFrame, from_year: int, to_year: int) -> DataFrame:
     def quartiles_of(year: int, quartile: str, revenue: str) -> DataFrame:
         buyers = buyer_revenue(fact.where(within_years("order_date", year, year)))
         best_first = Ordering.of(buyers, F.desc("revenue"), "customer_key")
-        return best_first.with_tile(quartile, QUARTILES).rows().withColumnRenamed("revenue", revenue)
+        tiled = best_first.with_tile(quartile, QUARTILES).rows()
+        return tiled.withColumnRenamed("revenue", revenue)
 
     before, after = side_by_side(
         fact.sparkSession,

@@ -26,9 +26,10 @@ def sales_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contribution_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily gross profit and marketing costs as signed entries of one labelled ledger."""
+    fact, bookings = read_fact(spark, data_dir), _bookings(spark, data_dir)
     entries = {
-        "gross profit": read_fact(spark, data_dir).groupBy("order_date").agg(total("profit_amount")),
-        "marketing": _bookings(spark, data_dir).groupBy("spend_date").agg(total(-F.col("amount"))),
+        "gross profit": fact.groupBy("order_date").agg(total("profit_amount")),
+        "marketing": bookings.groupBy("spend_date").agg(total(-F.col("amount"))),
     }
     return union_all(
         days.toDF("entry_date", "amount").withColumn("account", F.lit(account))

@@ -57,7 +57,8 @@ def judge_files(lines: DataFrame, schemas: Schemas = STANDARD_SCHEMAS) -> DataFr
     records = F.count_if(_is_record())
     bad = F.count_if(_is_record() & F.col("reason").isNotNull())
     amount = typed_field(schemas[FACT_SALES.name], "sales_amount")
-    revenue = total(F.when(_is_record() & (F.col("table_name") == FACT_SALES.name), amount))
+    is_sale = _is_record() & F.col("reason").isNull() & (F.col("table_name") == FACT_SALES.name)
+    revenue = total(F.when(is_sale, amount))
     load_order = F.array_position(F.lit([table.name for table in STAR_TABLES]), F.col("table_name"))
     return (
         _judged(lines, schemas)

@@ -48,6 +48,7 @@ def store_star(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Replace the warehouse's five tables with the input's; count the rows as stored."""
+    files.require_apart(spark, data_dir, output_dir)
     star = read_star(spark, data_dir)
     for table in STAR_TABLES:
         refuse_missing_required(star[table], table)
@@ -61,7 +62,9 @@ def attach_star(
     return row_counts(_attached(spark, data_dir, output_dir, namespace).star())
 
 
-def scan_by_name(spark: SparkSession, data_dir: str, table_name: str = FACT_SALES.name) -> DataFrame:
+def scan_by_name(
+    spark: SparkSession, data_dir: str, table_name: str = FACT_SALES.name
+) -> DataFrame:
     """One of the input tables as SQL users get it, through its qualified name in the catalog."""
     return _attached(spark, data_dir).table(table_name)
 
@@ -136,7 +139,7 @@ def write_fact_partitioned(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the fact by day, clustered by customer and product; total each day as stored."""
-    stored = _store_fact(read_fact(spark, data_dir), FACT_SALES, output_dir)
+    stored = _store_fact(read_fact(spark, data_dir), FACT_SALES, data_dir, output_dir)
     customers = F.count_distinct("customer_key").alias("customer_count")
     return _totals(stored, "order_date", customers)
 
@@ -147,15 +150,15 @@ def write_fact_by_month(
     """Store the fact by month, for volumes at which daily files are tiny; total each month."""
     fact = read_fact(spark, data_dir).withColumn("sales_month", month_of("order_date"))
     layout = replace(FACT_SALES, schema=fact.schema, partition_by="sales_month")
-    return _totals(_store_fact(fact, layout, output_dir), "sales_month")
+    return _totals(_store_fact(fact, layout, data_dir, output_dir), "sales_month")
 
 
 def write_fact_by_customer(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the fact with each customer's whole history together; total each customer."""
-    layout = replace(FACT_SALES, partition_by=None)
-    return _totals(_store_fact(read_fact(spark, data_dir), layout, output_dir), "customer_key")
+    fact, layout = read_fact(spark, data_dir), replace(FACT_SALES, partition_by=None)
+    return _totals(_store_fact(fact, layout, data_dir, output_dir), "customer_key")
 
 
 def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,8 +180,11 @@ def _attached(
     return warehouse
 
 
-def _store_fact(fact: DataFrame, layout: TableSpec, output_dir: str | None) -> DataFrame:
+def _store_fact(
+    fact: DataFrame, layout: TableSpec, data_dir: str, output_dir: str | None
+) -> DataFrame:
     spark = fact.sparkSession
+    files.require_apart(spark, data_dir, output_dir)
     table = StoredTable.of(spark, output_folder(spark, output_dir), layout)
     table.overwrite(refuse_missing_required(fact, FACT_SALES))
     return table.read()

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.reshape import any_of
 from tillstar.plans.quality.gate import ValidationFailed
 from tillstar.schema import TableSpec
 
 
 def missing_required(rows: DataFrame, table: TableSpec) -> DataFrame:
     """For each column that ``table`` requires, the number of ``rows`` that lack it."""
-    counts = rows.agg(*[F.count_if(F.isnull(name)).alias(name) for name in table.required])
+    # Parquet's null counts answer this filter, so sound files are not even read.
+    faulty = rows.where(any_of(map(F.isnull, table.required)))
+    counts = faulty.agg(*[F.count_if(F.isnull(name)).alias(name) for name in table.required])
     return counts.unpivot([], table.required, "column_name", "missing_rows")
 
 

@@ -19,7 +19,7 @@ def merge_line_updates(
     """Apply new, corrected and deleted order lines to the stored fact; return all its rows."""
     warehouse = Warehouse.at(spark, output_dir, namespace)
     fact = StoredTable.of(spark, warehouse.location, FACT_SALES)
-    fact.seed(read_fact(spark, data_dir))
+    fact.seed(lambda: read_fact(spark, data_dir))
 
     updates = read_table(spark, data_dir, LINE_UPDATES)
     rejected = rejected_updates(updates).distinct()
@@ -35,7 +35,7 @@ def upsert_dim_customers(
     """Bring the stored customers up to date; return each with what happened to it."""
     warehouse = Warehouse.at(spark, output_dir, namespace)
     customers = StoredTable.of(spark, warehouse.location, DIM_CUSTOMERS)
-    customers.seed(read_table(spark, data_dir, DIM_CUSTOMERS))
+    customers.seed(lambda: read_table(spark, data_dir, DIM_CUSTOMERS))
 
     merged = merges.merge_customers(customers, read_table(spark, data_dir, CUSTOMER_UPDATES))
     warehouse.register(DIM_CUSTOMERS, customers.path)
@@ -50,5 +50,5 @@ def refresh_monthly_rollup(
     published = merges.category_rollup(fact, products)
     path = f"{output_folder(spark, output_dir)}/monthly_rollup"
     rollup = StoredTable(spark, path, published.schema, partition_by="sales_month")
-    rollup.seed(published)
+    rollup.seed(lambda: published)
     return merges.refresh_rollup(rollup, fact, read_table(spark, data_dir, LINE_UPDATES), products)

@@ -20,7 +20,9 @@ from tillstar.sources.stored import StoredTable
 def merge_lines(fact: StoredTable, updates: DataFrame) -> None:
     """Apply line updates, rewriting only the days that a line leaves or enters.
 
-    A winning update replaces every row of its key, or removes them if it is a deletion.
+    A winning update replaces every row of its key, or removes them if it is a deletion. The fact
+    keeps no update ids, so ``updates`` must hold the newest version yet of each key that it names:
+    the whole feed does, and so does the table of current lines that the stream keeps.
     """
     fact.recover()
     stored, winners = fact.read(), _winners(updates)
@@ -68,8 +70,8 @@ def refresh_rollup(
     """Bring a stored ``category_rollup`` up to date; return its figures before and after.
 
     The months that updates touch are rebuilt rather than adjusted by differences, which is why
-    refreshing twice does no harm. ``fact`` must not have the updates merged in yet, as it is the
-    only record of the months that lines leave.
+    refreshing twice does no harm. Refresh before merging the same updates into ``fact``, which is
+    the only record of the months that lines leave.
     """
     rollup.recover()
     before = materialize(rollup.read())
@@ -82,6 +84,7 @@ def refresh_rollup(
         figures.withColumnsRenamed({"lines": f"lines_{moment}", "revenue": f"revenue_{moment}"})
         for moment, figures in {"before": before, "after": rollup.read()}.items()
     ]
+    change = F.col("revenue_after") - F.col("revenue_before")
     return (
         union_all(versions)
         .groupBy("sales_month", "category")
@@ -89,7 +92,7 @@ def refresh_rollup(
             *[or_zero(F.sum(name)).alias(name) for name in ("lines_before", "lines_after")],
             *[total_or_zero(name).alias(name) for name in ("revenue_before", "revenue_after")],
         )
-        .withColumn("revenue_change", (F.col("revenue_after") - F.col("revenue_before")).cast(TOTAL))
+        .withColumn("revenue_change", change.cast(TOTAL))
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import days_from, year_of
 from tillstar.functions.keys import surrogate_key
 from tillstar.functions.money import quotient
-from tillstar.schema import DIM_CUSTOMERS, FACT_SALES, GEOGRAPHY, Star
+from tillstar.schema import DIM_CUSTOMERS, FACT_SALES, GEOGRAPHY, MONEY, Star
 
 FISCAL_YEAR_STARTS_IN = 4
 NATURAL_KEYS = {
@@ -26,10 +26,12 @@ _SATURDAY = 5
 
 def build_star(lines: DataFrame, fiscal_start_month: int = FISCAL_YEAR_STARTS_IN) -> Star:
     """All five tables. Every fact line has exactly one row in each dimension."""
+    # A derived cost or price with more than 14 digits is an artefact, and is stored as unknown.
+    as_money = {name: F.col(name).try_cast(MONEY) for name in ("unit_cost", "standard_price")}
     return Star(
         dim_date=calendar(lines, fiscal_start_month),
         dim_locations=locations(lines),
-        dim_products=products(lines),
+        dim_products=products(lines).withColumns(as_money),
         dim_customers=customers(lines),
         fact_sales=fact(lines),
     )

@@ -61,10 +61,9 @@ def filter_cube(star: Star) -> DataFrame:
         "product_key": one_row_per_key(star.dim_products, "product_key", ["category"]),
         "customer_key": one_row_per_key(star.dim_customers, "customer_key", ["segment"]),
     }
-    lines = lookup_each(star.fact_sales, attributes).withColumn("sales_month", month_of("order_date"))
-    lines = materialize(
-        lines.select(*FILTERS, *DISTINCT_COUNTS.values(), "sales_amount", "profit_amount")
-    )
+    dated = star.fact_sales.withColumn("sales_month", month_of("order_date"))
+    needed = [*FILTERS, *DISTINCT_COUNTS.values(), "sales_amount", "profit_amount"]
+    lines = materialize(lookup_each(dated, attributes).select(needed))
 
     finest = lines.groupBy(*FILTERS).agg(
         F.count("*").alias("line_count"),

@@ -16,6 +16,7 @@ from tillstar.plans.publishing.reports import REPORTS, sliced
 from tillstar.plans.quality.profile import profile_star
 from tillstar.schema import DIM_PRODUCTS
 from tillstar.session import side_by_side
+from tillstar.sources.files import require_apart
 from tillstar.sources.scratch import output_folder
 from tillstar.sources.stored import store
 from tillstar.sources.tables import read_fact, read_star, read_table
@@ -119,6 +120,7 @@ def sample_star_extract(
     seed: int = 1,
 ) -> DataFrame:
     """Store a repeatable sample of whole customer histories; show for each buyer if it is in."""
+    require_apart(spark, data_dir, output_dir)
     star = read_star(spark, data_dir)
     extracts.write_sample(star, output_folder(spark, output_dir), fraction, seed)
     return star.fact_sales.groupBy("customer_key").agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_of
 from tillstar.functions.money import rounded, total_or_zero
-from tillstar.operators.reshape import as_rows, named, union_all
+from tillstar.operators.reshape import any_of, as_rows, named, union_all
 from tillstar.plans.revenue.growth import monthly_revenue
 from tillstar.schema import (
     DATE,
@@ -60,8 +60,9 @@ def key_usage(star: Star, *amounts: str) -> DataFrame:
     """
 
     def key_of(place: int, value: Column) -> dict[str, Column]:
-        slots = {"link": F.lit(place), "text": F.lit(None).cast(TEXT), "day": F.lit(None).cast(DATE)}
-        return slots | {"day" if RELATIONSHIPS[place].dimension is DIM_DATE else "text": value}
+        slot = "day" if RELATIONSHIPS[place].dimension is DIM_DATE else "text"
+        empty = {"text": F.lit(None).cast(TEXT), "day": F.lit(None).cast(DATE)}
+        return {"link": F.lit(place), **empty, slot: value}
 
     keys = [key_of(place, F.col(link.fact_column)) for place, link in enumerate(RELATIONSHIPS)]
     uses = star.fact_sales.select(as_rows(keys), F.lit(True).alias("is_line"), *amounts)
@@ -115,8 +116,11 @@ def duplicate_keys(star: Star, tables: Sequence[TableSpec] = UNIQUELY_KEYED) ->
 
 def nulls_and_negatives(fact: DataFrame) -> DataFrame:
     """One row of counts of missing values and of negative revenue. A loss is no fault."""
-    nulls = [F.count_if(F.isnull(column)).alias(name) for column, name in NULL_CHECKS.items()]
-    return fact.agg(*nulls, F.count_if(F.col("sales_amount") < 0).alias("negative_sales_amount"))
+    faults = {name: F.isnull(column) for column, name in NULL_CHECKS.items()}
+    faults["negative_sales_amount"] = F.col("sales_amount") < 0
+    # Parquet's statistics answer this filter, so sound files are not even read.
+    faulty = fact.where(any_of(faults.values()))
+    return faulty.agg(*[F.count_if(fault).alias(name) for name, fault in faults.items()])
 
 
 def revenue_reconciliation(fact: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
@@ -125,12 +129,11 @@ def revenue_reconciliation(fact: DataFrame, rollup: DataFrame | None = None) ->
     By default that is the growth report's own rollup; pass a stored one to audit it instead.
     """
     rollup = monthly_revenue(fact) if rollup is None else rollup
-    from_fact, from_rollup = F.col("total_from_fact"), F.col("total_from_monthly_rollup")
-    return (
-        fact.agg(rounded(F.sum("sales_amount")).alias("total_from_fact"))
-        .withColumn("total_from_monthly_rollup", rounded(rollup.agg(F.sum("total_revenue")).scalar()))
-        .withColumn("difference", rounded(from_fact - from_rollup))
+    totals = fact.agg(rounded(F.sum("sales_amount")).alias("total_from_fact")).withColumn(
+        "total_from_monthly_rollup", rounded(rollup.agg(F.sum("total_revenue")).scalar())
     )
+    difference = F.col("total_from_fact") - F.col("total_from_monthly_rollup")
+    return totals.withColumn("difference", rounded(difference))
 
 
 def date_coverage(fact: DataFrame) -> DataFrame:

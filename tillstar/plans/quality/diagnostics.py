@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import or_zero, total_or_zero
 from tillstar.operators.joins import fits_broadcast, lookup, lookup_each
-from tillstar.operators.reshape import names_of_true, union_all
+from tillstar.operators.reshape import any_of, names_of_true, union_all
 from tillstar.plans.quality.checks import key_usage, link_label, repeated_values
 from tillstar.schema import DIM_DATE, FACT_SALES, RELATIONSHIPS, Relationship, Star
 from tillstar.sources.scratch import materialize
@@ -37,7 +37,7 @@ def flag_orphans(lines: DataFrame, star: Star) -> DataFrame:
 
 def orphan_lines(star: Star) -> DataFrame:
     """The fact lines that lack at least one parent, flagged as by ``flag_orphans``."""
-    return flag_orphans(star.fact_sales, star).where(F.greatest(*ORPHAN_FLAGS.values()))
+    return flag_orphans(star.fact_sales, star).where(any_of(map(F.col, ORPHAN_FLAGS.values())))
 
 
 def join_effects(star: Star) -> DataFrame:

@@ -76,5 +76,6 @@ def _violations(check_name: str, result: DataFrame, violated: Column) -> DataFra
 def _wrong_size(expectations: Expectations) -> Column:
     wrong = F.col("row_count") == 0
     for table_name, rows in expectations.exact_rows.items():
-        wrong = F.when(F.col("table_name") == table_name, F.col("row_count") != rows).otherwise(wrong)
+        is_table = F.col("table_name") == table_name
+        wrong = F.when(is_table, F.col("row_count") != rows).otherwise(wrong)
     return wrong

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.plans.quality import audits, checks, diagnostics, gate, profile
 from tillstar.schema import DIM_DATE, DIM_PRODUCTS, FACT_SALES
+from tillstar.sources.files import require_apart
 from tillstar.sources.scratch import output_folder
 from tillstar.sources.tables import read_fact, read_star, read_table
 
@@ -68,6 +69,7 @@ def quarantine_fact_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Split the fact into a clean table and a quarantine; list the lines set aside and why."""
+    require_apart(spark, data_dir, output_dir)
     folder = output_folder(spark, output_dir)
     _, faulty = diagnostics.quarantine_faulty_lines(read_star(spark, data_dir), folder)
     return faulty.select(*FACT_SALES.required, "sales_amount", "profit_amount", "copies", "reasons")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import or_zero
-from tillstar.operators.reshape import union_all
+from tillstar.operators.reshape import any_of, union_all
 from tillstar.schema import STAR_TABLES, TEXT, Star
 
 
@@ -61,7 +61,7 @@ def _value_counts(table_name: str, table: DataFrame) -> DataFrame:
     values = stacked.groupBy("place", *slots).agg(
         F.lit(columns)[F.col("place")].alias("column_name"),
         F.count("*").alias("rows"),
-        F.greatest(F.lit(False), *map(F.isnotnull, slots)).alias("present"),
+        any_of(map(F.isnotnull, slots)).alias("present"),
     )
     # A count of 0 for each column keeps those of an empty table in the result.
     every_column = table.sparkSession.range(1, numPartitions=1).select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +20,7 @@ def build_session(
     """Start or join a session. On a cluster, leave ``master`` and sizing to spark-submit."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.ui.enabled": "false",
         # Recording the Python call site of every column expression slows down building plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -47,6 +49,7 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together, so that small ones leave no executor idle."""
+    in_this_job = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, in_this_job(action)) for action in actions]
         return [action.result() for action in running]

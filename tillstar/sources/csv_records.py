@@ -98,7 +98,7 @@ def typed_fields(schema: StructType) -> list[Column]:
 
 
 def _surely_good(schemas: Schemas) -> Column:
-    """One pattern match that passes nearly all good records, sparing them the test of each field."""
+    """One match that passes nearly all good records, sparing them the test of each field."""
     good = F.lit(False)
     for table_name, schema in schemas.items():
         fields = [f"(?:{_SURE_FORMATS[f.dataType]}){'?' if f.nullable else ''}" for f in schema]

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a single file, rather than a folder or nothing, at ``path``."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` has run to its end."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
@@ -30,6 +36,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def require_apart(spark: SparkSession, data_dir: str, output_dir: str | None) -> None:
+    """Stop a job whose output tables would take the place of the ones that it reads."""
+    if output_dir and qualified(spark, output_dir) == qualified(spark, data_dir):
+        raise ValueError(f"This job would overwrite its own input in {data_dir}")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it is missing."""
     system, location = _locate(spark, folder)

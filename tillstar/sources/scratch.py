@@ -38,7 +38,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Release on leaving the block the scratch folders that this thread made in it.
+    """Release on leaving the block the scratch folders that were made in it.
 
     A stream or another long-lived application would otherwise pile them up. DataFrames built in
     the block must not be used after it.

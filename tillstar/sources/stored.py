@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.schema import TableSpec
-from tillstar.session import preferring, shuffle_partitions
+from tillstar.session import shuffle_partitions
 from tillstar.sources import files
-from tillstar.sources.tables import no_rows
+from tillstar.sources.tables import no_rows, read_parquet, table_path
 
 
 def replacing(rows: DataFrame, *, only_written_partitions: bool = False) -> DataFrameWriter:
@@ -38,18 +38,6 @@ def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet folder, with its partition columns where ``schema`` has them."""
-    # Spark would start one listing task per partition folder; one per core is far quicker.
-    listing = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        )
-    }
-    with preferring(spark, listing):
-        return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
-
-
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the folder at ``path`` with ``rows`` and return them as read from it."""
     replacing(rows).parquet(path)
@@ -71,8 +59,8 @@ class StoredTable:
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str, table: TableSpec) -> StoredTable:
-        """The table ``table`` inside ``folder``, in its declared layout."""
-        path = f"{folder}/{table.name}"
+        """The table ``table`` in its declared layout, where jobs that read ``folder`` find it."""
+        path = table_path(folder, table)
         return cls(spark, path, table.schema, table.partition_by, table.cluster_by)
 
     def read(self) -> DataFrame:
@@ -81,15 +69,17 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all contents with ``rows``, which must not be read from this table."""
-        if self._unfinished_rewrite():
-            self._close_journal()
+        if self._read_journal():
+            self._write_journal()
         self._write(rows)
 
-    def seed(self, rows: DataFrame) -> None:
-        """Get ready for updates: store ``rows`` unless the table is already there."""
-        self.recover()
-        if not files.is_complete(self.spark, self.path):
-            self.overwrite(rows)
+    def seed(self, initial_rows: Callable[[], DataFrame]) -> None:
+        """Store the initial rows if the table is missing or an earlier attempt was stopped."""
+        journal = self._read_journal()
+        if "seeding" in journal or not (journal or files.exists(self.spark, self.path)):
+            self._write_journal(seeding=True)
+            self._write(initial_rows())
+            self._write_journal()
 
     def rewrite(self, rows: DataFrame, partitions: Sequence[date] | None = None) -> None:
         """Replace ``partitions``, or everything, with ``rows``, which may come from this table.
@@ -102,33 +92,33 @@ class StoredTable:
             return
         replacing(rows.select(self.schema.fieldNames())).parquet(self._staged)
         days = None if partitions is None else [day.isoformat() for day in partitions]
-        files.write_text(self.spark, self._journal, json.dumps({"partitions": days}))
+        self._write_journal(partitions=days)
         self.recover()
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped, if there is one."""
-        unfinished = self._unfinished_rewrite()
-        if not unfinished:
+        journal = self._read_journal()
+        if "partitions" not in journal:
             return
         staged = read_parquet(self.spark, self._staged, self.schema)
-        days = unfinished["partitions"]
+        days = journal["partitions"]
         self._write(staged, only_written_partitions=days is not None)
         if days is not None:
             filled = staged.select(F.col(self.partition_by).cast("string")).distinct().collect()
             nothing = no_rows(self.spark, self.schema).drop(self.partition_by)
             for day in set(days) - {row[0] for row in filled}:
                 replacing(nothing).parquet(f"{self.path}/{self.partition_by}={day}")
-        self._close_journal()
+        self._write_journal()
 
     @property
     def _staged(self) -> str:
-        return f"{self.path}_rewrite/rows"
+        return f"{self.path}.rewrite/rows"
 
     @property
     def _journal(self) -> str:
-        return f"{self.path}_rewrite/journal.json"
+        return f"{self.path}.rewrite/journal.json"
 
-    def _unfinished_rewrite(self) -> dict:
+    def _read_journal(self) -> dict:
         if not files.exists(self.spark, self._journal):
             return {}
         try:
@@ -137,8 +127,8 @@ class StoredTable:
             # Torn while being opened or closed; the table is whole at both of those moments.
             return {}
 
-    def _close_journal(self) -> None:
-        files.write_text(self.spark, self._journal, "{}")
+    def _write_journal(self, **unfinished: object) -> None:
+        files.write_text(self.spark, self._journal, json.dumps(unfinished))
 
     def _write(self, rows: DataFrame, only_written_partitions: bool = False) -> None:
         partitioning = [self.partition_by] if self.partition_by else []

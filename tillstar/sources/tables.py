@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.schema import FACT_SALES, STAR_TABLES, Star, TableSpec
+from tillstar.session import preferring
+from tillstar.sources import files
 
 # The most input that one micro-batch takes on. A backlog is worked off in several.
 BATCH_BYTES = 16 * 1024**3
@@ -17,10 +19,18 @@ def table_path(data_dir: str, table: TableSpec) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet file or folder, with any partition columns where ``schema`` has them."""
+    # Spark would start one listing task per partition folder; one per core is far quicker.
+    cores = str(spark.sparkContext.defaultParallelism)
+    with preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+        rows = spark.read.schema(schema).parquet(path)
+    return rows if rows.columns == schema.names else rows.select(schema.names)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
     """One table of a folder."""
-    rows = spark.read.schema(table.schema).parquet(table_path(data_dir, table))
-    return rows.select(table.columns) if table.partition_by else rows
+    return read_parquet(spark, table_path(data_dir, table), table.schema)
 
 
 def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +47,12 @@ def stream_table(
     spark: SparkSession, data_dir: str, table: TableSpec, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """One table of a folder as a stream of its files, in the order in which they arrived."""
-    # A file stream accepts a single file only when it is named by a pattern.
-    pattern = f"{data_dir}/{{{table.name}.parquet}}"
+    path = table_path(data_dir, table)
+    if files.is_file(spark, path):
+        # A file stream accepts a single file only when it is named by a pattern.
+        path = f"{data_dir}/{{{table.name}.parquet}}"
     reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
+    return reader.parquet(path).select(table.columns)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -73,7 +73,8 @@ class Warehouse:
 
     def write(self, table: TableSpec, rows: DataFrame) -> DataFrame:
         """Create or replace a table with the columns of ``rows``; return them as stored."""
-        fields = [StructField(f.name, f.dataType, f.name not in table.required) for f in rows.schema]
+        required = table.required
+        fields = [StructField(f.name, f.dataType, f.name not in required) for f in rows.schema]
         table = replace(table, schema=StructType(fields))
         stored = StoredTable.of(self.spark, self.location, table)
         stored.overwrite(rows)
@@ -95,7 +96,7 @@ class Warehouse:
         )
 
     def attach(self, table: TableSpec, path: str) -> None:
-        """Offer Parquet data that lies elsewhere, partitioned or not, as a table of the warehouse."""
+        """Offer Parquet data that lies elsewhere, partitioned or not, under the namespace."""
         folders = files.child_names(self.spark, path)
         partitioned = any(name.startswith(f"{table.partition_by}=") for name in folders)
         self.register(table if partitioned else replace(table, partition_by=None), path)

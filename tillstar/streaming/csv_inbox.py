@@ -11,8 +11,8 @@ from tillstar.schema import FACT_SALES, INTEGER, TEXT
 from tillstar.sources import files
 from tillstar.sources.csv_files import number_lines, text_lines
 from tillstar.sources.scratch import scratch_scope
-from tillstar.sources.stored import clustered, read_parquet, replacing, store
-from tillstar.sources.tables import BATCH_BYTES, no_rows
+from tillstar.sources.stored import clustered, replacing, store
+from tillstar.sources.tables import BATCH_BYTES, no_rows, read_parquet
 from tillstar.streaming.live import LiveTable, Target
 
 LOADED_LINES = StructType(

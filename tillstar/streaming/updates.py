@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_of, utc_date
-from tillstar.operators.reshape import union_all
+from tillstar.operators.reshape import any_of, union_all
 from tillstar.plans.maintenance.feeds import accepted_updates, newest, rejected_updates
 from tillstar.plans.quality.diagnostics import ORPHAN_FLAGS, flag_orphans
 from tillstar.schema import FACT_SALES, Star
@@ -56,14 +56,15 @@ def keep_quality_counts(updates: DataFrame, star: Star, target: Target) -> LiveT
 
 def _daily_quality(events: DataFrame, star: Star) -> DataFrame:
     faults = {
-        "missing_required": F.greatest(*map(F.isnull, FACT_SALES.required)),
-        "orphans": F.greatest(
-            *[F.isnotnull(link.fact_column) & F.col(flag) for link, flag in ORPHAN_FLAGS.items()]
+        "missing_required": any_of(map(F.isnull, FACT_SALES.required)),
+        "orphans": any_of(
+            F.isnotnull(link.fact_column) & F.col(flag) for link, flag in ORPHAN_FLAGS.items()
         ),
         "null_amounts": F.isnull("sales_amount") | F.isnull("profit_amount"),
         "negative_amounts": F.col("sales_amount") < 0,
         "earlier_month": F.col("order_date") < month_of("sent_date"),
     }
+    has_values = ~F.col("is_deleted")
     # Stored, because a second pass over the batch would run its stateful step again.
     return (
         flag_orphans(materialize(events), star)
@@ -72,6 +73,6 @@ def _daily_quality(events: DataFrame, star: Star) -> DataFrame:
             F.count("update_id").alias("updates"),
             (F.count_if(F.isnull("update_id")) - F.count("update_id")).alias("repeats"),
             F.count_if("is_deleted").alias("deletions"),
-            *[F.count_if(~F.col("is_deleted") & fault).alias(name) for name, fault in faults.items()],
+            *[F.count_if(has_values & fault).alias(name) for name, fault in faults.items()],
         )
     )
