@@ -1,6 +1,7 @@
 import pytest
 
 from tests.support import line, texts, write_tables
+from tillstar import read_star
 from tillstar.catalog import all_jobs
 from tillstar.cli import VALIDATION_FAILED, main
 
@@ -22,6 +23,14 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, tmp_path):
     assert texts(spark.read.parquet(str(tmp_path / "out")), "total_revenue") == [("7.00",)]
 
 
+def test_loading_a_folder_without_csv_files_leaves_the_warehouse_alone(spark, tmp_path):
+    warehouse = write_tables(tmp_path / "warehouse", fact_sales=[line("2020-01-31", 5)])
+    (tmp_path / "wrong").mkdir()
+    with pytest.raises(ValueError, match="No CSV file"):
+        main(["csv_to_reports", str(tmp_path / "wrong"), "--output-dir", warehouse])
+    assert read_star(spark, warehouse).fact_sales.count() == 1
+
+
 def test_a_failed_gate_shows_its_checks_and_fails_the_command(spark, odd_dir, capsys):
     assert main(["validation_gate", odd_dir]) == VALIDATION_FAILED
     printed = capsys.readouterr()

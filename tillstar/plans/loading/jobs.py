@@ -164,7 +164,11 @@ def write_fact_by_customer(
 def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     if files.exists(spark, table_path(data_dir, CSV_LINES)):
         return read_table(spark, data_dir, CSV_LINES)
-    return land_csv_folder(spark, data_dir)
+    lines = land_csv_folder(spark, data_dir)
+    if lines.where(F.col("table_name") != "").isEmpty():
+        # Most likely the wrong folder, and loading it would empty the warehouse.
+        raise ValueError(f"No CSV file in {data_dir} is named after a table of the star")
+    return lines
 
 
 def _schemas(spark: SparkSession, schema_dir: str | None) -> Schemas:

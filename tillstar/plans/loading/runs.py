@@ -24,6 +24,8 @@ from tillstar.session import side_by_side
 from tillstar.sources.csv_records import Schemas
 from tillstar.sources.warehouse import Warehouse
 
+STAGES = ["load", "validate", "report"]
+
 
 def run_from_csv(
     lines: DataFrame,
@@ -50,7 +52,8 @@ def run_from_csv(
         for name, rows in published.items()
     ]
     log = union_all([*loaded, validated.toDF("stage", "item", "item_count"), *reported])
-    return warehouse.publish("run_log", "What the last run loaded, found and published", log)
+    stored = warehouse.publish("run_log", "What the last run loaded, found and published", log)
+    return stored.orderBy(F.array_position(F.lit(STAGES), F.col("stage")), "item")
 
 
 def run_from_flat_export(

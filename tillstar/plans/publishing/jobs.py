@@ -57,6 +57,8 @@ def sliced_report(
     end: date = SLICE_END,
 ) -> DataFrame:
     """Any of the three standard reports for chosen categories and a date range."""
+    if report not in REPORTS:
+        raise ValueError(f"Unknown report {report}; choose from {', '.join(REPORTS)}")
     return REPORTS[report].build(sliced(read_star(spark, data_dir), categories, start, end))
 
 
