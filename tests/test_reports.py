@@ -2,10 +2,12 @@
 
 from dataclasses import replace
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
 from tests.support import frame, line, star_of, texts, tuples
+from tillstar.plans.customers.tiers import value_segmentation
 from tillstar.plans.publishing.reports import REPORTS, sliced
 from tillstar.plans.quality import checks
 from tillstar.plans.quality.gate import Expectations, ValidationFailed, require_passed, validate
@@ -112,6 +114,15 @@ def test_category_report(clean, like_a_cluster):
     ]
 
 
+def test_frame_length_thresholds_and_tiers_can_be_chosen(clean):
+    bands = [("Doubled", Decimal(1)), ("Usual", None)]
+    months = growth_report(monthly_revenue(clean.fact_sales), rolling_months=2, tiers=bands)
+    march = texts(months, "rolling_2mo_avg_revenue", "growth_performance_tier")[2]
+    assert march == ("1045.00", "Usual")
+    buyers = value_segmentation(clean.fact_sales, clean.dim_customers, tiers=["Gold", "Other"])
+    assert tuples(buyers, "customer_value_tier") == [("Gold",)] * 3 + [("Other",)] * 2
+
+
 def test_a_slice_feeds_the_customer_report_and_includes_both_ends(clean):
     paper = sliced(clean, ["Paper"], date(2024, 5, 20), date(2025, 2, 2))
     report = REPORTS["customer_value_segmentation"].build(paper)

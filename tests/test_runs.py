@@ -1,5 +1,6 @@
 """Whole runs from raw input to reports, and what the other writing jobs leave behind."""
 
+import json
 from decimal import Decimal
 
 import pytest
@@ -7,12 +8,13 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.odd_tables import csv_lines
-from tests.support import Stopped, assert_same_rows, duck, frame, texts, tuples
+from tests.support import Stopped, assert_same_rows, duck, frame, settings, texts, tuples
 from tillstar import Warehouse, read_star
 from tillstar.plans.loading import runs
 from tillstar.plans.loading.csv_load import STANDARD_SCHEMAS
 from tillstar.plans.modeling import star_builder
 from tillstar.plans.modeling.flat_export import COLUMN_MAP, conformed_lines, unplaceable
+from tillstar.plans.modeling.jobs import flat_to_star
 from tillstar.plans.quality.diagnostics import quarantine_faulty_lines
 from tillstar.plans.quality.gate import Expectations, ValidationFailed
 from tillstar.plans.quality.jobs import profit_cost_reconciliation
@@ -76,7 +78,7 @@ def test_a_failed_gate_is_logged_and_nothing_is_published(spark):
 
 
 def test_a_flat_run_accounts_for_every_distinct_row_and_can_be_repeated(spark):
-    warehouse, export = Warehouse.at(spark), frame(spark, ORDER_EXPORT, EXPORT)
+    warehouse, export = Warehouse.at(spark), conformed_lines(frame(spark, ORDER_EXPORT, EXPORT))
     with pytest.raises(ValidationFailed, match="date_coverage"):
         runs.run_from_flat_export(export, warehouse, expectations=Expectations(months_covered=2))
     assert not has_reports(warehouse)
@@ -107,6 +109,24 @@ def test_another_shops_columns_are_renamed_and_typed(spark):
     assert typed == [("1", "2020-03-31", "19.9900")]
 
 
+def test_a_flat_csv_file_becomes_a_star_through_a_column_map(spark, tmp_path):
+    names = {"Row ID": "row_id", "Order Date": "order_timestamp", "Sales": "sales_amount"}
+    names |= {"Customer ID": "customer_id", "Product ID": "product_id"}
+    others = [c for c in ORDER_EXPORT.columns if COLUMN_MAP.get(c, c) not in names.values()]
+    records = ['9,2020-03-31,1.5,007,"5"" nail"', "10,2020-03-31T23:30:00-02:00,2,007,bolt"]
+    lines = [",".join([*names, *others]), *[record + "," * len(others) for record in records]]
+    (tmp_path / "order_export.csv").write_text("\r\n".join(lines))
+    (tmp_path / "names.json").write_text(json.dumps(COLUMN_MAP | names))
+
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        joined = flat_to_star(spark, str(tmp_path), column_map=str(tmp_path / "names.json"))
+        found = texts(joined, "order_date", "customer_id", "product_id", "sales_amount")
+    assert sorted(found) == [
+        ("2020-03-31", "007", '5" nail', "1.5000"),
+        ("2020-04-01", "007", "bolt", "2.0000"),
+    ]
+
+
 @pytest.mark.parametrize("amount", [Decimal("1.23456"), 1e15, "ten"])
 def test_money_is_never_changed_to_make_it_fit(spark, amount):
     export = frame(spark, ORDER_EXPORT, EXPORT[:1]).withColumn("amount", F.lit(amount))

@@ -30,6 +30,12 @@ def utc_text(instant: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch).cast("string")
 
 
+def utc_instant(text: Column) -> Column:
+    """The instant that ISO text spells, in UTC unless it names a zone; null if it spells none."""
+    readings = [F.concat(text, F.lit(suffix)) for suffix in ("Z", " 00:00:00Z", "")]
+    return F.coalesce(*[reading.try_cast("timestamp") for reading in readings])
+
+
 def month_of(day: Column | str) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")

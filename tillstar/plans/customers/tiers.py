@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import days_from, within_years
-from tillstar.functions.labels import value_tier
+from tillstar.functions.labels import VALUE_TIERS, value_tier
 from tillstar.functions.money import (
     TOTAL,
     percent,
@@ -33,8 +35,8 @@ QUARTILES = 4
 _IDENTITY = ("customer_key", "customer_name", "segment")
 
 
-def in_quartiles(totals: DataFrame, customers: DataFrame) -> Ordering:
-    """Known buyers from the highest ``revenue`` down, cut into four equal runs.
+def in_quartiles(totals: DataFrame, customers: DataFrame, tiles: int = QUARTILES) -> Ordering:
+    """Known buyers from the highest ``revenue`` down, cut into ``tiles`` equal runs.
 
     ``totals`` has the ``lifetime_revenue`` of each customer key; its other columns are kept.
     """
@@ -45,7 +47,7 @@ def in_quartiles(totals: DataFrame, customers: DataFrame) -> Ordering:
         .drop("lifetime_revenue", "copies")
     )
     best_first = Ordering.of(buyers, F.desc_nulls_last("revenue"), *_IDENTITY)
-    return best_first.with_tile("revenue_quartile", QUARTILES)
+    return best_first.with_tile("revenue_quartile", tiles)
 
 
 def buyer_quartiles(fact: DataFrame, customers: DataFrame) -> DataFrame:
@@ -54,14 +56,17 @@ def buyer_quartiles(fact: DataFrame, customers: DataFrame) -> DataFrame:
     return in_quartiles(totals, customers).rows()
 
 
-def value_segmentation(fact: DataFrame, customers: DataFrame) -> DataFrame:
+def value_segmentation(
+    fact: DataFrame, customers: DataFrame, tiers: Sequence[str] = VALUE_TIERS
+) -> DataFrame:
     """Every buyer's lifetime figures, rank in their segment and value tier, best first.
 
     This report trusts the star as a plain join does: it leaves out lines of unknown customers
     and counts a line once per row of its customer, so run the validation gate first.
     """
     totals = buyer_totals(fact).drop("lifetime_profit")
-    ranked = in_quartiles(totals, customers).with_rank("rank", "revenue", within=["segment"])
+    tiled = in_quartiles(totals, customers, len(tiers))
+    ranked = tiled.with_rank("rank", "revenue", within=["segment"])
     # Breaking ties keeps the sort balanced even if a third of all buyers spent the same amount.
     best_first = ranked.rows().orderBy(F.desc_nulls_last("revenue"), *_IDENTITY)
     return best_first.select(
@@ -73,7 +78,7 @@ def value_segmentation(fact: DataFrame, customers: DataFrame) -> DataFrame:
         days_from("first_purchase_date", "last_purchase_date").alias("customer_tenure_days"),
         F.col("rank").alias("revenue_rank_in_segment"),
         "revenue_quartile",
-        value_tier(F.col("revenue_quartile")).alias("customer_value_tier"),
+        value_tier(F.col("revenue_quartile"), tiers).alias("customer_value_tier"),
     )
 
 

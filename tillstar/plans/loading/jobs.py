@@ -16,13 +16,13 @@ from tillstar.functions.dates import month_of
 from tillstar.functions.money import total
 from tillstar.plans.loading import csv_load, runs
 from tillstar.plans.loading.required import missing_required, refuse_missing_required
+from tillstar.plans.modeling.flat_export import read_export
 from tillstar.plans.quality.checks import row_counts
 from tillstar.schema import (
     CSV_LINES,
     DIM_PRODUCTS,
     FACT_SALES,
     LINE_UPDATES,
-    ORDER_EXPORT,
     STAR_TABLES,
     TableSpec,
 )
@@ -121,11 +121,15 @@ def csv_to_reports(
 
 
 def flat_to_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    namespace: str | None = None,
+    column_map: str | None = None,
 ) -> DataFrame:
     """Go from the flat export to the three published reports; return the one on categories."""
-    export = read_table(spark, data_dir, ORDER_EXPORT)
-    reports = runs.run_from_flat_export(export, Warehouse.at(spark, output_dir, namespace))
+    lines = read_export(spark, data_dir, column_map)
+    reports = runs.run_from_flat_export(lines, Warehouse.at(spark, output_dir, namespace))
     return reports["category_yoy_performance"].orderBy("category", "sales_year")
 
 

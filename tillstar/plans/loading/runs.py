@@ -57,16 +57,12 @@ def run_from_csv(
 
 
 def run_from_flat_export(
-    export: DataFrame,
-    warehouse: Warehouse,
-    column_map: Mapping[str, str] = flat_export.COLUMN_MAP,
-    expectations: Expectations | None = None,
+    lines: DataFrame, warehouse: Warehouse, expectations: Expectations | None = None
 ) -> dict[str, DataFrame]:
-    """Build a star from the export's sound lines, validate and report; return the reports.
+    """Build a star from the sound ones of conformed lines, validate and report; return reports.
 
     Raises ``ValidationFailed``, and publishes nothing, if the star still fails a check.
     """
-    lines = flat_export.conformed_lines(export, column_map)
     star = store_flat_export(lines, flat_export.unreportable(), warehouse)
     require_passed(_store_verdict(star, warehouse, expectations))
     return publish_reports(star, warehouse)

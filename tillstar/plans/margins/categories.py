@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import year_of
-from tillstar.functions.labels import margin_health, yearly_trend
+from tillstar.functions.labels import (
+    MARGIN_HEALTH,
+    YEARLY_TRENDS,
+    Bands,
+    margin_health,
+    yearly_trend,
+)
 from tillstar.functions.money import fine_ratio, growth_percent, percent, rounded, total
 from tillstar.operators.joins import sum_by_attributes
 from tillstar.operators.reshape import union_all
@@ -14,7 +20,12 @@ from tillstar.operators.reshape import union_all
 REVENUE, PROFIT = "sales_amount", "profit_amount"
 
 
-def yearly_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
+def yearly_performance(
+    fact: DataFrame,
+    products: DataFrame,
+    margin_bands: Bands = MARGIN_HEALTH,
+    growth_bands: Bands = YEARLY_TRENDS,
+) -> DataFrame:
     """Per category and year: revenue, margin, growth, revenue so far and two health flags.
 
     This report trusts the star as a plain join does: it leaves out lines of unknown products
@@ -45,8 +56,8 @@ def yearly_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
         percent(profit, revenue).alias("gross_margin_pct"),
         growth_percent(revenue, previous).alias("yoy_growth_pct"),
         rounded("so_far").alias("cumulative_revenue_to_date"),
-        margin_health(profit, revenue).alias("margin_health_flag"),
-        yearly_trend(revenue, previous).alias("yoy_trend_flag"),
+        margin_health(profit, revenue, margin_bands).alias("margin_health_flag"),
+        yearly_trend(revenue, previous, growth_bands).alias("yoy_trend_flag"),
     ).orderBy("category", "sales_year")
 
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tillstar.functions.dates import utc_date
+from tillstar.functions.dates import utc_date, utc_instant
 from tillstar.operators.reshape import names_of_true
-from tillstar.schema import DATE, INSTANT, MONEY, STAR_TABLES
+from tillstar.schema import DATE, INSTANT, INTEGER, MONEY, ORDER_EXPORT, STAR_TABLES, TEXT
+from tillstar.sources import files
+from tillstar.sources.csv_files import read_csv_as_text
+from tillstar.sources.tables import read_table, table_path
 
 # Export columns that the star knows by another name.
 COLUMN_MAP = {
@@ -25,22 +29,37 @@ COLUMN_MAP = {
 }
 
 
+def read_export(spark: SparkSession, data_dir: str, column_map: str | None = None) -> DataFrame:
+    """The ``conformed_lines`` of a folder's ``order_export.parquet`` or ``order_export.csv``.
+
+    ``column_map`` is a JSON file that maps the export's column names to the star's, for an export
+    whose names are not the standard ones.
+    """
+    names = json.loads(files.read_text(spark, column_map)) if column_map else COLUMN_MAP
+    as_csv = f"{data_dir}/{ORDER_EXPORT.name}.csv"
+    if files.exists(spark, as_csv):
+        return conformed_lines(read_csv_as_text(spark, as_csv), names)
+    if column_map:
+        return conformed_lines(spark.read.parquet(table_path(data_dir, ORDER_EXPORT)), names)
+    return conformed_lines(read_table(spark, data_dir, ORDER_EXPORT))
+
+
 def conformed_lines(export: DataFrame, column_map: Mapping[str, str] = COLUMN_MAP) -> DataFrame:
     """The export's rows under the star's column names and types, with an ``order_date``.
 
     A number joined to text, or an instant joined to a day, silently matches nothing in many
-    tools. So ids become text here, and instants that stand for days become their UTC dates.
+    tools. So ids become text here, and instants that stand for days become their UTC dates. A
+    value that would be lost or rounded on the way fails the job.
     """
     lines = export.withColumnsRenamed(dict(column_map))
-    lines = lines.withColumn("order_date", F.col("order_timestamp"))
-    declared = {field.name: field.dataType for table in STAR_TABLES for field in table.schema}
-    return lines.withColumns(
-        {
-            field.name: _converted(field.name, field.dataType, declared[field.name])
-            for field in lines.schema
-            if declared.get(field.name, field.dataType) != field.dataType
-        }
-    )
+    declared = {f.name: f.dataType for table in STAR_TABLES for f in table.schema}
+    declared["row_id"] = INTEGER
+    converted = {
+        field.name: _converted(field.name, field.dataType, declared[field.name])
+        for field in lines.schema
+        if declared.get(field.name, field.dataType) != field.dataType
+    }
+    return lines.withColumns(converted).withColumn("order_date", utc_date("order_timestamp"))
 
 
 def unplaceable() -> dict[str, Column]:
@@ -75,11 +94,16 @@ def set_aside(lines: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
 
 def _converted(name: str, found: DataType, wanted: DataType) -> Column:
     value = F.col(name)
+    if wanted == TEXT:
+        return value.cast(TEXT)
     if (found, wanted) == (INSTANT, DATE):
         return utc_date(value)
-    if wanted == MONEY:
-        refusal = F.raise_error(F.concat(F.lit(f"{name} does not fit four places: "), value))
-        fits = value.try_cast(MONEY).eqNullSafe(value.try_cast("decimal(38,9)"))
-        readable = value.isNull() | value.try_cast(MONEY).isNotNull()
-        return F.when(fits & readable, value.cast(MONEY)).otherwise(refusal)
-    return value.cast(wanted)
+
+    if wanted in (INSTANT, DATE):
+        instant = utc_instant(value.cast(TEXT))
+        result = instant if wanted == INSTANT else utc_date(instant)
+    else:
+        result = value.try_cast(wanted)
+    unchanged = result == value.try_cast("decimal(38,9)") if wanted == MONEY else result.isNotNull()
+    refusal = F.concat(F.lit(f"{name} does not fit {wanted.simpleString()}: "), value.cast(TEXT))
+    return F.when(value.isNull() | unchanged, result).otherwise(F.raise_error(refusal))

@@ -1,4 +1,4 @@
-"""Modelling jobs over a folder that holds a flat order export."""
+"""Modelling jobs over a folder that holds a flat order export, as Parquet or CSV."""
 
 from __future__ import annotations
 
@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 from tillstar.operators.reshape import union_all
 from tillstar.plans.loading.runs import store_flat_export
 from tillstar.plans.modeling import star_builder
-from tillstar.plans.modeling.flat_export import conformed_lines, unplaceable, without
+from tillstar.plans.modeling.flat_export import read_export, unplaceable, without
 from tillstar.plans.modeling.star_builder import FISCAL_YEAR_STARTS_IN
 from tillstar.plans.publishing.extracts import wide_lines
-from tillstar.schema import ORDER_EXPORT
-from tillstar.sources.tables import read_table
 from tillstar.sources.warehouse import Warehouse
 
 
 def _placeable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return without(conformed_lines(read_table(spark, data_dir, ORDER_EXPORT)), unplaceable())
+    return without(read_export(spark, data_dir), unplaceable())
 
 
 def build_dim_date(
@@ -61,7 +59,7 @@ def surrogate_key_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conformed_join_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export row's ids as text and its instants as UTC days, ready to join to a star."""
-    lines = conformed_lines(read_table(spark, data_dir, ORDER_EXPORT))
+    lines = read_export(spark, data_dir)
     return lines.select("row_id", "customer_id", "product_id", "order_date", "ship_date")
 
 
@@ -70,10 +68,11 @@ def flat_to_star(
     data_dir: str,
     output_dir: str | None = None,
     namespace: str | None = None,
+    column_map: str | None = None,
     fiscal_start_month: int = FISCAL_YEAR_STARTS_IN,
 ) -> DataFrame:
     """Split the export into a stored star, and show that it joins back without loss."""
-    lines = conformed_lines(read_table(spark, data_dir, ORDER_EXPORT))
+    lines = read_export(spark, data_dir, column_map)
     warehouse = Warehouse.at(spark, output_dir, namespace)
     star = store_flat_export(lines, unplaceable(), warehouse, fiscal_start_month)
     return wide_lines(star).select(

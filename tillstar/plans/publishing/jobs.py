@@ -84,11 +84,23 @@ def export_bi_extract(
     """Store one wide snapshot of the star; return its most used columns as read back."""
     wide = extracts.wide_lines(read_star(spark, data_dir))
     return store(wide, f"{output_folder(spark, output_dir)}/bi_extract").select(
-        *("order_line_key", "order_id", "order_date", "fiscal_year", "is_weekend"),
-        *("customer_key", "customer_name", "segment"),
-        *("product_key", "category", "sub_category"),
-        *("location_key", "region", "postal_code"),
-        *("quantity", "sales_amount", "profit_amount"),
+        "order_line_key",
+        "order_id",
+        "order_date",
+        "fiscal_year",
+        "is_weekend",
+        "customer_key",
+        "customer_name",
+        "segment",
+        "product_key",
+        "category",
+        "sub_category",
+        "location_key",
+        "region",
+        "postal_code",
+        "quantity",
+        "sales_amount",
+        "profit_amount",
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_of, year_of
-from tillstar.functions.labels import growth_tier, monthly_trend
+from tillstar.functions.labels import GROWTH_TIERS, Bands, growth_tier, monthly_trend
 from tillstar.functions.money import growth_percent, quotient, rounded, total
 
 
@@ -21,25 +21,28 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
     )
 
 
-def growth_report(monthly: DataFrame) -> DataFrame:
-    """Add the three-month average, growth and its labels to ``monthly_revenue``, by month."""
+def growth_report(
+    monthly: DataFrame, rolling_months: int = 3, tiers: Bands = GROWTH_TIERS
+) -> DataFrame:
+    """Add the rolling average, growth and its labels to ``monthly_revenue``, by month."""
     by_month = Window.orderBy("sales_month")
-    last_three = by_month.rowsBetween(-2, Window.currentRow)
+    recent = by_month.rowsBetween(1 - rolling_months, Window.currentRow)
     revenue, previous = F.col("revenue"), F.col("previous")
     compared = monthly.select(
         "sales_month",
         F.col("total_revenue").alias("revenue"),
         F.lag("total_revenue").over(by_month).alias("previous"),
-        F.sum("total_revenue").over(last_three).alias("recent_revenue"),
-        F.count("total_revenue").over(last_three).alias("recent_months"),
+        F.sum("total_revenue").over(recent).alias("recent_revenue"),
+        F.count("total_revenue").over(recent).alias("recent_months"),
     )
+    rolling_average = quotient("recent_revenue", "recent_months")
     return compared.select(
         "sales_month",
         rounded(revenue).alias("total_revenue"),
-        quotient("recent_revenue", "recent_months").alias("rolling_3mo_avg_revenue"),
+        rolling_average.alias(f"rolling_{rolling_months}mo_avg_revenue"),
         growth_percent(revenue, previous).alias("mom_growth_pct"),
         monthly_trend(revenue, previous).alias("mom_trend_flag"),
-        growth_tier(revenue, previous).alias("growth_performance_tier"),
+        growth_tier(revenue, previous, tiers).alias("growth_performance_tier"),
     ).orderBy("sales_month")
 
 

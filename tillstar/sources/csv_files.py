@@ -89,3 +89,9 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
     texts = {f.name: F.nullif(f.name, F.lit("")) for f in schema if f.dataType == TEXT}
     return reader.csv(folder).withColumns(texts)
+
+
+def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """Another system's CSV file, one record per line, as text columns named by its header."""
+    any_line_ends = {option: value for option, value in _DIALECT.items() if option != "lineSep"}
+    return spark.read.options(**any_line_ends, mode="FAILFAST").csv(path)

@@ -49,9 +49,17 @@ def stream_line_updates(
     target = Target(output_folder(spark, output_dir), interval)
     current = updates.keep_current_lines(stream_table(spark, data_dir, LINE_UPDATES), target)
     return current.finish().select(
-        *("order_line_key", "update_id", "sent_at", "is_deleted", "versions"),
-        *("order_date", "customer_key", "product_key", "location_key"),
-        *("sales_amount", "profit_amount"),
+        "order_line_key",
+        "update_id",
+        "sent_at",
+        "is_deleted",
+        "versions",
+        "order_date",
+        "customer_key",
+        "product_key",
+        "location_key",
+        "sales_amount",
+        "profit_amount",
     )
 
 
