@@ -12,10 +12,13 @@ sets that ``min_support - 1`` longer ones hold too: sets that are part of the re
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from math import prod
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, lookup_each
 from tillstar.operators.reshape import union_all
 from tillstar.sources.scratch import materialize
 
@@ -37,7 +40,6 @@ def frequent_sets(
         rows.select(F.col(basket).alias("basket"), F.col(item).alias("item_1")).dropna().distinct()
     )
     sizes = materialize(contents.groupBy("basket").count())
-    basket_count = max(sizes.count(), 1)
     longest = sizes.orderBy(F.desc("count"), "basket").head(LONG_BASKETS)
     contents = contents.withColumn("own_bit", _basket_bit([row.basket for row in longest]))
 
@@ -45,32 +47,43 @@ def frequent_sets(
         contents.groupBy("item_1")
         .agg(F.count("*").alias("support"), F.bit_or("own_bit").alias("bits"))
         .where(F.col("support") >= min_support)
-        .select("item_1", "bits", (F.col("support") / basket_count).alias("last_share"))
     )
-    occurrences = lookup(contents, singles, "item_1", "inner")
-    occurrences = occurrences.withColumn("chance", F.col("last_share"))
+    occurrences = lookup(contents, singles.drop("support"), "item_1", "inner")
+    members = [f"item_{place}" for place in range(1, max_size + 1)]
+    sets = union_all(_grow(occurrences, members, min_support))
+    return _with_lift(sets, members, singles, basket_count=max(sizes.count(), 1))
+
 
+def _grow(occurrences: DataFrame, all_members: list[str], min_support: int) -> Iterator[DataFrame]:
+    """The frequent sets of each size in turn, from the occurrences of frequent items."""
     in_short_basket = F.col("own_bit") == 0
     longer_baskets = F.bit_count(F.col("bits").bitwiseAND(F.col("own_bit") - 1))
     worth_growing = in_short_basket | (longer_baskets >= min_support - 1)
     support = F.count_if(in_short_basket) + F.bit_count(F.min("bits"))
-    lift = support / basket_count / F.min("chance")
 
-    levels = []
-    for size in range(2, max_size + 1):
-        members = [f"item_{place}" for place in range(1, size + 1)]
+    for size in range(2, len(all_members) + 1):
+        members = all_members[:size]
         candidates = _one_item_longer(occurrences.where(worth_growing), members)
-        frequent = materialize(
-            candidates.groupBy(*members)
-            .agg(support.alias("support"), lift.alias("lift"))
-            .where(F.col("support") >= min_support)
-        )
-        levels.append(frequent.select(F.array(*members).alias("items"), "support", "lift"))
-        if size < max_size:
+        counted = candidates.groupBy(*members).agg(support.alias("support"))
+        frequent = materialize(counted.where(F.col("support") >= min_support))
+        yield frequent
+        if size < len(all_members):
             key = F.struct(*members).alias("set")
             kept = lookup(candidates.select("*", key), frequent.select(key), "set", "left_semi")
             occurrences = materialize(kept.drop("set"))
-    return union_all(levels)
+
+
+def _with_lift(
+    sets: DataFrame, members: list[str], singles: DataFrame, basket_count: int
+) -> DataFrame:
+    share = F.col("support") / basket_count
+    shares = {name: singles.select("item_1", share).toDF(name, f"{name}_share") for name in members}
+    by_chance = prod(F.coalesce(f"{name}_share", F.lit(1.0)) for name in members)
+    return lookup_each(sets, shares).select(
+        F.array_compact(F.array(*members)).alias("items"),
+        "support",
+        (share / by_chance).alias("lift"),
+    )
 
 
 def _basket_bit(longest_first: list) -> Column:
@@ -86,18 +99,16 @@ def _basket_bit(longest_first: list) -> Column:
 def _one_item_longer(occurrences: DataFrame, members: list[str]) -> DataFrame:
     """Merge frequent sets of one basket that differ in their last item only."""
     *stem, last, added = members
+    # Both sides use the same columns, so a merge join reads them from a single shuffle.
+    shared = ["basket", "own_bit", *stem]
     return (
         occurrences.alias("low")
-        .join(occurrences.alias("high").hint("merge"), ["basket", *stem])
+        .join(occurrences.alias("high").hint("merge"), shared)
         .where(F.col(f"low.{last}") < F.col(f"high.{last}"))
         .select(
-            "basket",
-            "low.own_bit",
-            *stem,
+            *shared,
             f"low.{last}",
             F.col(f"high.{last}").alias(added),
             F.col("low.bits").bitwiseAND(F.col("high.bits")).alias("bits"),
-            "high.last_share",
-            (F.col("low.chance") * F.col("high.last_share")).alias("chance"),
         )
     )

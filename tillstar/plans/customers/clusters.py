@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillstar.plans.customers.lifetime import buyer_habits
 from tillstar.sources.scratch import materialize
 
-POINTS_PER_TASK = 50_000
-MOST_TASKS = 10_000
+POINTS_PER_TASK = 500_000
+LEAST_TASKS = 8
 MOST_ITERATIONS = 100
 # Centres that move less than this many standard deviations have settled.
 TOLERANCE = 0.002
@@ -57,7 +57,7 @@ def _centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
     if count <= k:
         return sorted(row.point for row in points.head(k)) or [[0.0, 0.0, 0.0]]
     # Seeding draws by position, so the points are laid out in a way that depends on them alone.
-    tasks = min(count // POINTS_PER_TASK + 1, MOST_TASKS)
+    tasks = max(count // POINTS_PER_TASK, LEAST_TASKS)
     laid_out = points.repartition(tasks, "point").sortWithinPartitions("point")
     vectors = laid_out.select(array_to_vector("point").alias("features"), "buyers")
     settings = {"k": k, "seed": seed, "tol": TOLERANCE, "maxIter": MOST_ITERATIONS}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import or_zero, total_or_zero
 from tillstar.operators.components import connected_by_shared_values
 from tillstar.operators.joins import lookup
-from tillstar.operators.reshape import union_all
+from tillstar.operators.reshape import computed_once, union_all
 from tillstar.plans.customers.lifetime import buyer_revenue
 from tillstar.schema import DIM_CUSTOMERS
 from tillstar.sources.scratch import materialize
@@ -112,19 +112,20 @@ def _profiles(customers: DataFrame, updates: DataFrame, fact: DataFrame) -> Data
         F.max(named_place)["location_key"].alias("home_location"),
         total_or_zero("revenue").alias("revenue"),
     )
-    words = _name_words(F.col("customer_name"))
     versions = (
         _all_versions(customers, updates)
         .groupBy("customer_key", "customer_id", "customer_name", "segment", "first_order_date")
         .agg(F.max("update_id").alias("update_id"))
+        .transform(computed_once, "words", _name_words(F.col("customer_name")))
+        .where(F.size("words") > 0)
         .withColumns(
             {
                 "source_id": _source_id(),
-                "name": F.array_join(words, " "),
-                "sorted_name": F.array_join(F.sort_array(words), " "),
+                "name": F.array_join("words", " "),
+                "sorted_name": F.array_join(F.sort_array("words"), " "),
             }
         )
-        .where(F.col("name") != "")
+        .drop("words")
     )
     return lookup(versions, buyers, "customer_key").withColumn("revenue", or_zero("revenue"))
 
