@@ -6,12 +6,12 @@ from itertools import combinations
 import pytest
 
 from tests.support import frame, line, tuples
-from tillstar.plans.customers.identity import likely_duplicates
+from tillstar.plans.customers.duplicates import suspected_duplicates
 from tillstar.plans.customers.jobs import match_duplicate_customers
 from tillstar.schema import CUSTOMER_UPDATES, DIM_CUSTOMERS, FACT_SALES
 
 
-def kept_keys(spark, people, updates=()):
+def kept_keys(spark, people, updates=(), confidence="likely"):
     """Match (key, name, place, revenue, other columns) and map each member to its kept key."""
     customers = [
         {"customer_key": key, "customer_id": key, "customer_name": name, **others}
@@ -22,12 +22,12 @@ def kept_keys(spark, people, updates=()):
         for key, _, place, revenue, _ in people
         if place
     ]
-    found = likely_duplicates(
+    found = suspected_duplicates(
         frame(spark, DIM_CUSTOMERS, customers),
         frame(spark, CUSTOMER_UPDATES, updates),
         frame(spark, FACT_SALES, lines),
     )
-    return dict(tuples(found, "customer_key", "keep_key"))
+    return dict(tuples(found.where(found.confidence == confidence), "customer_key", "keep_key"))
 
 
 def test_similar_names_match_only_with_further_evidence(spark):
@@ -58,6 +58,16 @@ def test_similar_names_match_only_with_further_evidence(spark):
     }
 
 
+def test_namesakes_within_a_segment_are_only_put_up_for_review(spark):
+    people = [
+        ("a1", "Orla Vennick", "north", 10, {"segment": "Trade"}),
+        ("a2", "Vennick, Orla", "south", 50, {"segment": "Trade"}),
+        ("other_segment", "Orla Vennick", "east", 1, {"segment": "Retail"}),
+        ("typo", "Orla Venick", "west", 1, {"segment": "Trade"}),
+    ]
+    assert kept_keys(spark, people, confidence="possible") == {"a1": "a2", "a2": "a2"}
+
+
 def test_groups_equal_those_from_comparing_every_pair(spark):
     def one_typo_apart(a, b):
         if len(a) == len(b):

@@ -6,7 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans.customers import clusters, cohorts, identity, lifetime, predictions, tiers
+from tillstar.plans.customers import (
+    clusters,
+    cohorts,
+    duplicates,
+    identity,
+    lifetime,
+    predictions,
+    tiers,
+)
 from tillstar.schema import CUSTOMER_UPDATES, DIM_CUSTOMERS, MARKETING_SPEND
 from tillstar.sources.tables import read_fact, read_table
 
@@ -99,7 +107,7 @@ def match_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers entered twice under different ids and similar names, and which key to keep."""
     fact, customers = _sales_and_customers(spark, data_dir)
     updates = read_table(spark, data_dir, CUSTOMER_UPDATES)
-    return identity.likely_duplicates(customers, updates, fact)
+    return duplicates.suspected_duplicates(customers, updates, fact)
 
 
 def predict_customer_lapse(

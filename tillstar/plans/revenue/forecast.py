@@ -30,37 +30,8 @@ def seasonal_forecast(
         raise ValueError("The training period must consist of whole calendar months")
     if not 1 <= horizon <= YEAR:
         raise ValueError(f"The horizon must be 1 to {YEAR} months")
-    trained_months = (train_end.year - train_start.year) * YEAR + train_end.month
-    trained_months += 1 - train_start.month
-    comparable = min(trained_months - YEAR, YEAR)
     steps = range(1, horizon + 1)
-
-    # Months are numbered from the end of training: 0 is its last, 1 the first to forecast.
-    months = sum_by_attributes(
-        fact.where(F.col("order_date") >= train_start),
-        products,
-        "product_key",
-        ["category"],
-        sums={"revenue": F.col("sales_amount")},
-        by={"month": month_index("order_date") - month_index(F.lit(train_end))},
-    )
-
-    def revenue_of(first: int, last: int) -> Column:
-        return total_or_zero(F.when(F.col("month").between(first, last), F.col("revenue")))
-
-    categories = (
-        months.groupBy("category")
-        .agg(
-            F.min("month").alias("first_month"),
-            revenue_of(1 - BASELINE_MONTHS, 0).alias("recent"),
-            revenue_of(1 - YEAR, 0).alias("last_year"),
-            revenue_of(1 - comparable, 0).alias("trend_to"),
-            revenue_of(1 - comparable - YEAR, -YEAR).alias("trend_from"),
-            *[revenue_of(step - YEAR, step - YEAR).alias(f"season_{step}") for step in steps],
-            *[revenue_of(step, step).alias(f"actual_{step}") for step in steps],
-        )
-        .where(F.col("first_month") <= 0)
-    )
+    categories = _revenue_by_span(fact, products, train_start, train_end, steps)
 
     def pooled(name: str) -> Column:
         return F.sum(name).over(Window.partitionBy()).cast("double")
@@ -85,3 +56,37 @@ def seasonal_forecast(
     )
     forecasts = categories.withColumns({f"forecast_{step}": forecast(step) for step in steps})
     return forecasts.select("category", each_month)
+
+
+def _revenue_by_span(
+    fact: DataFrame, products: DataFrame, train_start: date, train_end: date, steps: range
+) -> DataFrame:
+    """Per category that sold in training, its revenue in each span that the forecast uses."""
+    # Months are numbered from the end of training: 0 is its last, 1 the first to forecast.
+    months = sum_by_attributes(
+        fact.where(F.col("order_date") >= train_start),
+        products,
+        "product_key",
+        ["category"],
+        sums={"revenue": F.col("sales_amount")},
+        by={"month": month_index("order_date") - month_index(F.lit(train_end))},
+    )
+    trained = (train_end.year - train_start.year) * YEAR + train_end.month - train_start.month + 1
+    seen_twice = min(trained - YEAR, YEAR)
+
+    def revenue_of(first: int, last: int) -> Column:
+        return total_or_zero(F.when(F.col("month").between(first, last), F.col("revenue")))
+
+    return (
+        months.groupBy("category")
+        .agg(
+            F.min("month").alias("first_month"),
+            revenue_of(1 - BASELINE_MONTHS, 0).alias("recent"),
+            revenue_of(1 - YEAR, 0).alias("last_year"),
+            revenue_of(1 - seen_twice, 0).alias("trend_to"),
+            revenue_of(1 - seen_twice - YEAR, -YEAR).alias("trend_from"),
+            *[revenue_of(step - YEAR, step - YEAR).alias(f"season_{step}") for step in steps],
+            *[revenue_of(step, step).alias(f"actual_{step}") for step in steps],
+        )
+        .where(F.col("first_month") <= 0)
+    )
