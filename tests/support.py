@@ -85,8 +85,8 @@ def line(day: str | date, amount: object, **others: object) -> dict[str, object]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the tables of a folder as views."""
-    connection = duckdb.connect()
+    """An in-process DuckDB with the tables of a folder as views. It may not spill to disk."""
+    connection = duckdb.connect(config={"temp_directory": "", "memory_limit": "6GB"})
     for table in INPUT_TABLES:
         path = Path(data_dir) / f"{table.name}.parquet"
         files = path / "*.parquet" if path.is_dir() else path

@@ -6,6 +6,7 @@ from itertools import combinations
 from math import prod
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -79,6 +80,23 @@ def test_running_values_equal_the_window_functions(spark, like_a_cluster, within
     assert_same_rows(tuples(found.rows()), tuples(expected))
 
 
+def test_retried_tasks_lose_and_double_nothing(spark, like_a_cluster, skewed):
+    def fail_on_first_attempt(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.attemptNumber() == 0 and task.partitionId() % 3 == 0:
+            raise OSError("made-up failure of a task that has already produced its rows")
+
+    def flaky(rows):
+        return rows.mapInArrow(fail_on_first_attempt, rows.schema)
+
+    table = spark.range(600).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    joined = flaky(lookup(flaky(skewed), table, "key"))
+    found = Ordering.of(joined, "value", "id").with_tile("tile", 7).rows()
+    tile = F.ntile(7).over(Window.orderBy("value", "id"))
+    assert_same_rows(tuples(found), tuples(skewed.join(table, "key", "left").select("*", tile)))
+
+
 def test_distinct_counts_equal_the_built_in_cube(spark, like_a_cluster):
     attributes = {name: one_of(seed, 2) for seed, name in enumerate("abc")}
     rows = spark.range(3000).withColumns({**attributes, "visitor": one_of(9, 700)})

@@ -5,6 +5,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import frame, line, star_of, texts, tuples
 from tillstar.plans.customers.tiers import value_segmentation
@@ -164,6 +165,15 @@ def test_reconciliation_exposes_a_rollup_that_lost_lines(clean):
     ]
 
 
+def test_a_key_repeated_on_both_sides_is_multiplied_without_pairing_its_rows(spark):
+    def repeated(rows):
+        return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200_000)))).drop("copy")
+
+    star = star_of(spark, fact_sales=LINES[:1], dim_customers=CUSTOMERS[:1])
+    report = value_segmentation(repeated(star.fact_sales), repeated(star.dim_customers))
+    assert tuples(report, "total_orders", "lifetime_revenue") == [(1, 600 * 200_000**2)]
+
+
 def test_a_repeated_product_row_doubles_its_category(clean, spark):
     doubled = star_of(spark, dim_products=[*PRODUCTS, PRODUCTS[2]]).dim_products
     report = REPORTS["category_yoy_performance"].build(replace(clean, dim_products=doubled))

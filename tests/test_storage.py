@@ -115,6 +115,13 @@ def test_a_merge_stopped_after_losing_a_date_is_finished_by_the_next(spark, fact
     assert_same_rows(contents(fact), MERGED)
 
 
+def test_a_merge_refuses_a_fact_that_is_not_stored_by_day(spark, tmp_path):
+    flat = StoredTable.of(spark, write_tables(tmp_path, fact_sales=LINES), FACT_SALES)
+    with pytest.raises(ValueError, match="not partitioned by order_date"):
+        merges.merge_lines(flat, frame(spark, LINE_UPDATES, UPDATES))
+    assert len(contents(flat)) == len(LINES)
+
+
 def test_seeding_finishes_a_stopped_seed_but_never_replaces_a_table(spark, tmp_path):
     table = StoredTable.of(spark, str(tmp_path), FACT_SALES)
 
@@ -131,7 +138,14 @@ def test_seeding_finishes_a_stopped_seed_but_never_replaces_a_table(spark, tmp_p
 
 
 @pytest.mark.parametrize(
-    "job", ["store_star", "write_fact_partitioned", "quarantine_fact_lines", "sample_star_extract"]
+    "job",
+    [
+        "create_warehouse",
+        "store_star",
+        "write_fact_partitioned",
+        "quarantine_fact_lines",
+        "sample_star_extract",
+    ],
 )
 def test_a_job_refuses_to_overwrite_its_own_input(spark, tmp_path, job):
     data_dir = write_tables(tmp_path, fact_sales=LINES)

@@ -88,8 +88,10 @@ class StoredTable:
         has to start from. So the new rows are first staged beside the table and noted in a
         journal, from which ``recover`` can finish the work. Other partitions are not touched.
         """
-        if partitions is not None and not partitions:
-            return
+        if partitions is not None:
+            self._require_partitioned()
+            if not partitions:
+                return
         replacing(rows.select(self.schema.fieldNames())).parquet(self._staged)
         days = None if partitions is None else [day.isoformat() for day in partitions]
         self._write_journal(partitions=days)
@@ -118,6 +120,12 @@ class StoredTable:
     def _journal(self) -> str:
         return f"{self.path}.rewrite/journal.json"
 
+    def _require_partitioned(self) -> None:
+        """In any other layout, rewritten partitions would be added to the old rows."""
+        expected = (f"{self.partition_by}=", "_", ".")
+        if not all(name.startswith(expected) for name in files.child_names(self.spark, self.path)):
+            raise ValueError(f"{self.path} is not partitioned by {self.partition_by}")
+
     def _read_journal(self) -> dict:
         if not files.exists(self.spark, self._journal):
             return {}
