@@ -7,5 +7,6 @@ periods AS (
     WHERE since IS NOT NULL
     GROUP BY ALL
 )
-SELECT *, (sum(new_customers) OVER (PARTITION BY grain ORDER BY cohort))::BIGINT AS customers_to_date
+SELECT *, (sum(new_customers) OVER (PARTITION BY grain ORDER BY cohort))::BIGINT
+           AS customers_to_date
 FROM periods

@@ -23,6 +23,7 @@ cohorts AS (
 SELECT *,
        if(spend > 0, round((lifetime_profit / nullif(spend, 0))::DECIMAL(38, 8), 2), NULL)
            AS profit_to_spend,
-       (SELECT min(age) FROM earned e WHERE e.cohort = c.cohort AND c.spend > 0 AND so_far >= c.spend)
+       (SELECT min(age) FROM earned e WHERE e.cohort = c.cohort AND c.spend > 0
+           AND so_far >= c.spend)
            AS payback_months
 FROM cohorts c

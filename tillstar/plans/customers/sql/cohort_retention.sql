@@ -11,6 +11,7 @@ months AS (
     GROUP BY ALL
 )
 SELECT * EXCLUDE (revenue),
-       round((100 * active_customers / nullif(cohort_size, 0))::DECIMAL(38, 10), 2) AS retention_pct,
+       round((100 * active_customers / nullif(cohort_size, 0))::DECIMAL(38, 10), 2)
+           AS retention_pct,
        revenue
 FROM months

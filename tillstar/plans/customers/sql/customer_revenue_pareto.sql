@@ -9,6 +9,7 @@ curve AS (
     WINDOW best_first AS (ORDER BY revenue DESC, customer_key)
 )
 SELECT * EXCLUDE (whole, everyone),
-       round((100 * cumulative_revenue / nullif(whole, 0))::DECIMAL(38, 10), 2) AS cumulative_share_pct,
+       round((100 * cumulative_revenue / nullif(whole, 0))::DECIMAL(38, 10), 2)
+           AS cumulative_share_pct,
        round((100 * position / nullif(everyone, 0))::DECIMAL(38, 10), 2) AS customer_share_pct
 FROM curve

@@ -3,7 +3,8 @@ WITH years AS (
     FROM fact_sales GROUP BY ALL
 ),
 tiled AS (
-    SELECT *, ntile(4) OVER (PARTITION BY sales_year ORDER BY revenue DESC, customer_key) AS quartile
+    SELECT *, ntile(4) OVER (PARTITION BY sales_year ORDER BY revenue DESC, customer_key)
+               AS quartile
     FROM years
 )
 SELECT coalesce(b.quartile, 0) AS from_quartile, coalesce(a.quartile, 0) AS to_quartile,

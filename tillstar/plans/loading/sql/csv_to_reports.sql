@@ -5,10 +5,13 @@ WITH loaded AS MATERIALIZED (
     )
     QUALIFY count(reason) OVER (PARTITION BY table_name, file_name) = 0
 ),
-dim_date AS MATERIALIZED (SELECT fields[1]::DATE AS date_key FROM loaded WHERE table_name = 'dim_date'),
+dim_date AS MATERIALIZED (
+    SELECT fields[1]::DATE AS date_key FROM loaded WHERE table_name = 'dim_date'
+),
 dim_locations AS (SELECT fields[1] AS location_key FROM loaded WHERE table_name = 'dim_locations'),
 dim_products AS (
-    SELECT fields[1] AS product_key, fields[4] AS category FROM loaded WHERE table_name = 'dim_products'
+    SELECT fields[1] AS product_key, fields[4] AS category
+    FROM loaded WHERE table_name = 'dim_products'
 ),
 dim_customers AS (
     SELECT fields[1] AS customer_key, fields[3] AS customer_name, fields[4] AS segment

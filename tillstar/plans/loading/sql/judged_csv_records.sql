@@ -17,7 +17,8 @@ cells AS (
     SELECT line_id, column_name, position, required, fields[position] AS cell,
            CASE data_type
                WHEN 'STRING' THEN true
-               WHEN 'INTEGER' THEN cell SIMILAR TO '-?[0-9]+' AND TRY_CAST(cell AS BIGINT) IS NOT NULL
+               WHEN 'INTEGER' THEN cell SIMILAR TO '-?[0-9]+'
+                   AND TRY_CAST(cell AS BIGINT) IS NOT NULL
                WHEN 'NUMERIC' THEN cell SIMILAR TO '-?[0-9]{1,14}([.][0-9]{1,4})?'
                WHEN 'BOOLEAN' THEN lower(cell) IN ('true', 'false')
                ELSE regexp_full_match(cell, '[0-9]{4}-[0-9]{2}-[0-9]{2}'

@@ -3,7 +3,8 @@ WITH judged AS (
 ),
 files AS (
     SELECT l.table_name, l.file_name,
-           list_position(['dim_date', 'dim_locations', 'dim_products', 'dim_customers', 'fact_sales'],
+           list_position(['dim_date', 'dim_locations', 'dim_products', 'dim_customers',
+               'fact_sales'],
                          l.table_name)::BIGINT AS load_order,
            count(j.line_id) AS records, count(reason) AS bad_records,
            sum(TRY_CAST(fields[11] AS DECIMAL(18, 4))) AS amount

@@ -1,4 +1,4 @@
--- Ratios are snapped to twelve places before they are compared, as DuckDB divides in floating point.
+-- Ratios are snapped to twelve places before any comparison, as DuckDB divides in floating point.
 WITH years AS (
     SELECT category, year(order_date) AS sales_year,
            sum(sales_amount) AS amount, sum(profit_amount) AS earned,

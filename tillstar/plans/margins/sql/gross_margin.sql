@@ -3,7 +3,8 @@ WITH categories AS (
     FROM dim_products GROUP BY ALL
 ),
 levels AS (
-    SELECT ['sub_category', 'category', NULL, 'total'][grouping(category, sub_category) + 1] AS level,
+    SELECT ['sub_category', 'category', NULL, 'total'][grouping(category, sub_category) + 1]
+               AS level,
            category, sub_category, sum(sales_amount) AS revenue, sum(profit_amount) AS profit
     FROM fact_sales LEFT JOIN categories USING (product_key)
     GROUP BY ROLLUP (category, sub_category)

@@ -3,7 +3,8 @@ WITH used AS (
 ),
 days AS (
     SELECT unnest(generate_series(make_date(min(year(order_date)), 1, 1),
-                                  make_date(max(year(order_date)), 12, 31), INTERVAL 1 DAY))::DATE AS d
+                                  make_date(max(year(order_date)), 12, 31), INTERVAL 1 DAY))::DATE
+                                      AS d
     FROM used
 )
 SELECT d AS date_key, strftime(d, '%a') AS day_of_week, dayname(d) AS day_name,

@@ -11,6 +11,7 @@ prices AS (
 )
 SELECT left(sha256(length(sku) || ':' || sku), 32) AS product_key,
        sku AS product_id, product_name, category, sub_category,
-       round(cost::DECIMAL(38, 10), 4) AS unit_cost, round(price::DECIMAL(38, 10), 4) AS standard_price
+       round(cost::DECIMAL(38, 10), 4) AS unit_cost,
+       round(price::DECIMAL(38, 10), 4) AS standard_price
 FROM used LEFT JOIN costs USING (sku) LEFT JOIN prices USING (sku)
 QUALIFY row_number() OVER (PARTITION BY sku ORDER BY ordered_at DESC, row_id DESC) = 1

@@ -7,7 +7,8 @@ WITH versions AS (
     FROM dim_customers
     UNION ALL
     SELECT 'dim_products', product_key,
-           ['product_id', 'product_name', 'category', 'sub_category', 'unit_cost', 'standard_price'],
+           ['product_id', 'product_name', 'category', 'sub_category', 'unit_cost',
+               'standard_price'],
            [product_id, product_name, category, sub_category, unit_cost::TEXT, standard_price::TEXT]
     FROM dim_products
     UNION ALL

@@ -1,7 +1,9 @@
 WITH recorded AS (
     SELECT customer_key, min(first_order_date) AS recorded_date FROM dim_customers GROUP BY ALL
 ),
-purchased AS (SELECT customer_key, min(order_date) AS first_purchase_date FROM fact_sales GROUP BY ALL)
+purchased AS (
+    SELECT customer_key, min(order_date) AS first_purchase_date FROM fact_sales GROUP BY ALL
+)
 FROM (
     SELECT *,
            CASE WHEN recorded_date IS NULL THEN if(first_purchase_date IS NULL, NULL, 'missing')

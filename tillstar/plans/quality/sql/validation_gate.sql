@@ -26,7 +26,8 @@ counts AS (
            (round(sum(sales_amount), 2) IS DISTINCT FROM (SELECT round(sum(amount), 2) FROM months))
                ::BIGINT AS revenue_reconciliation,
            ((SELECT count(*) FROM dim_date) <> 731)::BIGINT + (count(*) = 0)::BIGINT
-               + (NOT EXISTS (FROM dim_locations))::BIGINT + (NOT EXISTS (FROM dim_products))::BIGINT
+               + (NOT EXISTS (FROM dim_locations))::BIGINT
+               + (NOT EXISTS (FROM dim_products))::BIGINT
                + (NOT EXISTS (FROM dim_customers))::BIGINT AS row_counts,
            ((SELECT count(*) FROM months) <> 24)::BIGINT AS date_coverage
     FROM fact_sales

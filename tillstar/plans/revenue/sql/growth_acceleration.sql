@@ -9,7 +9,8 @@ sold AS (
 grid AS (
     SELECT c.category, m.sales_month, coalesce(sold.amount, 0) AS amount
     FROM (SELECT DISTINCT category FROM sold) c
-    JOIN (SELECT DISTINCT date_trunc('month', date_key)::DATE AS sales_month FROM dim_date) m ON true
+    JOIN (SELECT DISTINCT date_trunc('month', date_key)::DATE AS sales_month FROM dim_date) m
+        ON true
     LEFT JOIN sold
         ON sold.category IS NOT DISTINCT FROM c.category AND sold.sales_month = m.sales_month
 ),
@@ -18,7 +19,8 @@ rates AS (
            amount / nullif(max(amount) OVER month_ago, 0) - 1 AS monthly,
            amount / nullif(max(amount) OVER year_ago, 0) - 1 AS yearly
     FROM grid
-    WINDOW series AS (PARTITION BY category ORDER BY date_diff('month', DATE '2000-01-01', sales_month)),
+    WINDOW series AS (PARTITION BY category
+        ORDER BY date_diff('month', DATE '2000-01-01', sales_month)),
            month_ago AS (series RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING),
            year_ago AS (series RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING)
 ),

@@ -4,9 +4,11 @@ SELECT (sent_at AT TIME ZONE 'UTC')::DATE AS sent_date, count(*) AS updates,
            OR product_key IS NULL OR location_key IS NULL)) AS missing_required,
        count(*) FILTER (NOT is_deleted AND (
            order_date IS NOT NULL AND order_date NOT IN (SELECT date_key FROM dim_date)
-           OR customer_key IS NOT NULL AND customer_key NOT IN (SELECT customer_key FROM dim_customers)
+           OR customer_key IS NOT NULL
+               AND customer_key NOT IN (SELECT customer_key FROM dim_customers)
            OR product_key IS NOT NULL AND product_key NOT IN (SELECT product_key FROM dim_products)
-           OR location_key IS NOT NULL AND location_key NOT IN (SELECT location_key FROM dim_locations)
+           OR location_key IS NOT NULL
+               AND location_key NOT IN (SELECT location_key FROM dim_locations)
        )) AS orphans,
        count(*) FILTER (NOT is_deleted AND sales_amount + profit_amount IS NULL) AS null_amounts,
        count(*) FILTER (NOT is_deleted AND sales_amount < 0) AS negative_amounts,

@@ -66,12 +66,13 @@ def _daily_quality(events: DataFrame, star: Star) -> DataFrame:
     }
     has_values = ~F.col("is_deleted")
     # Stored, because a second pass over the batch would run its stateful step again.
+    events, is_arrival = materialize(events), F.isnull("update_id")
     return (
-        flag_orphans(materialize(events), star)
+        union_all([flag_orphans(events.where(~is_arrival), star), events.where(is_arrival)])
         .groupBy("sent_date")
         .agg(
             F.count("update_id").alias("updates"),
-            (F.count_if(F.isnull("update_id")) - F.count("update_id")).alias("repeats"),
+            (F.count_if(is_arrival) - F.count("update_id")).alias("repeats"),
             F.count_if("is_deleted").alias("deletions"),
             *[F.count_if(has_values & fault).alias(name) for name, fault in faults.items()],
         )
