@@ -6,13 +6,14 @@ needs a polylogarithmic number of steps however long the chains are, and never a
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, scratch_scope
 
 
 def connected_by_shared_values(rows: DataFrame, node: str, value: str, root: str) -> DataFrame:
@@ -30,15 +31,29 @@ def connected_by_shared_values(rows: DataFrame, node: str, value: str, root: str
     least = holders.groupBy("value").agg(F.min("high").alias("low"), F.count("*").alias("holders"))
     shared = least.where(F.col("holders") > 1).drop("holders")
     linked = lookup(holders, shared, "value", "inner")
-    edges = materialize(linked.where(F.col("high") != F.col("low")).select("high", "low"))
+    return connected_components(linked.select("high", "low"), node, root)
+
+
+def connected_components(links: DataFrame, node: str, root: str) -> DataFrame:
+    """Group the nodes that the two columns of ``links`` connect, through chains of any length.
+
+    Returns ``node`` and, as ``root``, the least node of its group. Roots have no row.
+    """
+    ends = [links[name] for name in links.columns]
+    edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    edges = materialize(edges.where(F.col("high") != F.col("low")))
 
     steps = cycle((_small_star, _large_star))
     idle_steps = 0
-    while idle_steps < 2:
-        result = materialize(next(steps)(edges))
-        idle_steps = idle_steps + 1 if result.where("moved").isEmpty() else 0
-        edges = result.drop("moved")
-    return edges.select(F.col("high").alias(node), F.col("low").alias(root))
+    with ExitStack() as latest:
+        while idle_steps < 2:
+            with scratch_scope() as scope:
+                result = materialize(next(steps)(edges))
+                latest.close()
+                latest.enter_context(scope.pop_all())
+            idle_steps = idle_steps + 1 if result.where("moved").isEmpty() else 0
+            edges = result.drop("moved")
+        return materialize(edges.select(F.col("high").alias(node), F.col("low").alias(root)))
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

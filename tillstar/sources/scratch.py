@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.session import is_local
+from tillstar.session import is_local, preferring
 from tillstar.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -38,15 +40,18 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[ExitStack]:
     """Release on leaving the block the scratch folders that were made in it.
 
     A stream or another long-lived application would otherwise pile them up. DataFrames built in
-    the block must not be used after it.
+    the block must not be used after it, unless ``pop_all`` has taken their folders over.
     """
     with ExitStack() as scope:
-        scope.callback(_scope.reset, _scope.set(scope))
-        yield
+        outer = _scope.set(scope)
+        try:
+            yield scope
+        finally:
+            _scope.reset(outer)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -60,7 +65,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result survives the loss of executors. Unlike a checkpoint it is columnar and has a true
     size, so later steps read only the columns they use and can tell whether to broadcast it.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``steps`` builds, and keep nothing of the steps themselves.
+
+    Each step's shuffle files go as soon as it is stored, and the stored steps go at the end.
+    """
+    folder = scratch_folder(spark)
+    with scratch_scope(), preferring(spark, _DROP_SHUFFLE_FILES):
+        return _store(steps(), folder)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
