@@ -10,16 +10,20 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from tillstar.operators.reshape import named
+from tillstar.operators.reshape import as_rows, named
 from tillstar.session import shuffle_partitions
 
 # The share of rows inspected to find heavy keys. It affects balance only, never the result.
 SKEW_PROBE_FRACTION = 0.01
 # A heavy key is cut into slices this many times smaller than an average task.
 SLICES_PER_TASK = 4
+# The leading columns that tell the rows of a heavy key apart. Hashing all would stop their pruning.
+SALT_COLUMNS = 2
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -37,22 +41,27 @@ def one_row_per_key(table: DataFrame, key: str, attributes: Sequence[str]) -> Da
     return table.groupBy(key).agg(*[F.min(name).alias(name) for name in attributes])
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` to a table with unique keys: left, inner, left_semi or left_anti."""
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", hint: str | None = None
+) -> DataFrame:
+    """Join ``rows`` to a table with unique keys: left, inner, left_semi or left_anti.
+
+    ``hint`` names the join strategy for a table that is too large to broadcast.
+    """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    return _balanced_join(rows, table, key, how, source=rows)
+    return _balanced_join(rows, table, key, how, _heavy_keys(rows, {key: table}).get(key), hint)
 
 
 def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Left ``lookup`` in several tables, given by their key columns.
 
-    Heavy keys are sought in ``rows`` themselves, so that no join has to run twice.
+    One pass over ``rows`` themselves finds the heavy keys of all, so no join has to run twice.
     """
-    joined = rows
+    heavy_keys = _heavy_keys(rows, tables)
     for key, table in tables.items():
-        joined = _balanced_join(joined, table, key, "left", source=rows)
-    return joined
+        rows = _balanced_join(rows, table, key, "left", heavy_keys.get(key))
+    return rows
 
 
 def with_attributes(rows: DataFrame, dimension: DataFrame, key: str, *attributes: str) -> DataFrame:
@@ -85,26 +94,36 @@ def sum_by_attributes(
     return joined.groupBy(*attributes, *by).agg(*named(totals))
 
 
-def _heavy_keys(rows: DataFrame, key: str) -> pa.Table:
-    """Hashes of the keys that overfill one slice of the table, with the slices that each needs.
+def _heavy_keys(rows: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, pa.Table]:
+    """Per join that shuffles: hashes of the keys that overfill a slice, and the slices they need.
 
     There are fewer such keys than slices, whatever the size of the table. They are fetched once,
     so that both sides of the join are sure to see the same ones.
     """
-    sample = rows.select(key).sample(SKEW_PROBE_FRACTION, seed=0)
-    probe = sample.groupBy(F.xxhash64(key).alias("_hash")).count()
+    keys = [key for key, table in tables.items() if not fits_broadcast(table)]
+    if not keys or fits_broadcast(rows):
+        return {}
+    sample = rows.select(keys).sample(SKEW_PROBE_FRACTION, seed=0)
+    hashes = sample.select(as_rows({"key": key, "_hash": F.xxhash64(key)} for key in keys))
+    probe = hashes.groupBy("key", "_hash").count()
     slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    needed = F.ceil(F.col("count") * slices / probe.agg(F.sum("count")).scalar())
-    return probe.select("_hash", needed.alias("_slices")).where(F.col("_slices") > 1).toArrow()
+    needed = F.ceil(F.col("count") * slices * len(keys) / probe.agg(F.sum("count")).scalar())
+    heavy = probe.withColumn("_slices", needed).where(F.col("_slices") > 1).toArrow()
+    return {key: heavy.filter(pc.field("key") == key).select(["_hash", "_slices"]) for key in keys}
 
 
 def _balanced_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str, source: DataFrame
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str,
+    heavy_keys: pa.Table | None,
+    hint: str | None = None,
 ) -> DataFrame:
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    if fits_broadcast(source) or not (heavy_keys := _heavy_keys(source, key)):
-        return rows.join(table, key, how)
+    if not heavy_keys:
+        return rows.join(table.hint(hint) if hint else table, key, how)
 
     heavy = F.broadcast(rows.sparkSession.createDataFrame(heavy_keys))
     slices = F.coalesce("_slices", F.lit(1))
@@ -113,7 +132,10 @@ def _balanced_join(
         marked = side.join(heavy, F.xxhash64(key) == F.col("_hash"), "left")
         return marked.withColumn("_salt", salt).drop("_hash", "_slices")
 
-    # The input partition is a salt that a retried task repeats and that splits identical rows.
-    spread = salted(rows, F.spark_partition_id() % slices)
+    # A retried task repeats both parts of the salt. The input partition splits identical rows,
+    # and the other columns split a key that lies in one partition.
+    others = [f.name for f in rows.schema if f.name != key and isinstance(f.dataType, AtomicType)]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *others[:SALT_COLUMNS]), slices)
     repeated = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return spread.join(repeated, [key, "_salt"], how).drop("_salt")
+    repeated = repeated.hint(hint) if hint else repeated
+    return salted(rows, salt).join(repeated, [key, "_salt"], how).drop("_salt")
