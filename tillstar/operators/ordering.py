@@ -10,16 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import or_zero
 from tillstar.operators.reshape import named
+from tillstar.session import shuffle_partitions
 from tillstar.sources.scratch import materialize
 
 _RANGE = "_range"
 _STEP = "_step"
-_BLOCK = "_block"
 _CARRIED = "_carried"
 
 
@@ -29,9 +29,10 @@ class Ordering:
     Every method returns a new ordering; ``rows()`` ends the chain.
     """
 
-    def __init__(self, ranges: DataFrame, extended: DataFrame) -> None:
+    def __init__(self, ranges: DataFrame, extended: DataFrame, placed: bool = False) -> None:
         self._ranges = ranges
         self._extended = extended
+        self._placed = placed
 
     @classmethod
     def of(cls, rows: DataFrame, *order: Column | str) -> Ordering:
@@ -51,6 +52,11 @@ class Ordering:
         """The rows with every column added so far."""
         return self._extended.drop(_RANGE, _STEP)
 
+    def sorted_rows(self) -> DataFrame:
+        """``rows()`` in their order, which takes no second sort across tasks."""
+        placed = self._extended if self._placed else _task_per_range(self._extended)
+        return placed.sortWithinPartitions(_STEP).drop(_RANGE, _STEP)
+
     def overall(self, aggregate: Column) -> Column:
         """An aggregate of all the sorted rows, as a value to use beside each of them."""
         return self._ranges.agg(aggregate).scalar()
@@ -69,7 +75,7 @@ class Ordering:
         tile = _tile(F.col(_STEP) + F.col("_shift"), F.col("_count"), tiles)
         # One row per range, and there are no more ranges than shuffle partitions.
         tiled = self._extended.join(F.broadcast(summary), _RANGE).withColumn(name, tile)
-        return Ordering(self._ranges, tiled.drop("_shift", "_count"))
+        return Ordering(self._ranges, tiled.drop("_shift", "_count"), self._placed)
 
     def with_running(
         self,
@@ -88,7 +94,7 @@ class Ordering:
             *[F.max_by(value, _STEP).alias(name) for name, value in previous.items()],
         )
         across = Window.partitionBy(*within).orderBy(_RANGE)
-        inside = Window.partitionBy(_BLOCK).orderBy(_STEP)
+        inside = _inside_block(within)
         so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         opens_block = F.row_number().over(inside) == 1
 
@@ -123,7 +129,7 @@ class Ordering:
             "tied": F.lag("_tied", 1, 0).over(across),
         }
 
-        inside = Window.partitionBy(_BLOCK).orderBy(_STEP)
+        inside = _inside_block(within)
         so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         opens_run = ~F.col(value).eqNullSafe(F.lag(value).over(inside))
         run_start = F.max(F.when(opens_run, F.row_number().over(inside)).otherwise(1)).over(so_far)
@@ -139,11 +145,23 @@ class Ordering:
         carried: Mapping[str, Column],
         added: Mapping[str, Column],
     ) -> Ordering:
-        # As one struct, the key matches null groups and serves the join and the window alike.
-        block = F.struct(_RANGE, *within).alias(_BLOCK)
-        summary = blocks.select(block, F.struct(*named(carried)).alias(_CARRIED))
-        joined = self._extended.select("*", block).join(summary, _BLOCK)
-        return Ordering(self._ranges, joined.withColumns(dict(added)).drop(_BLOCK, _CARRIED))
+        # What a block inherits travels as a row without a step, which sorts to its head. Unlike a
+        # join, that leaves each range in a task of its own.
+        heads = blocks.select(_RANGE, *within, F.struct(*named(carried)).alias(_CARRIED))
+        rows = (
+            _task_per_range(self._extended.unionByName(heads, allowMissingColumns=True))
+            .withColumn(_CARRIED, F.first(_CARRIED).over(_inside_block(within)))
+            .where(F.col(_STEP).isNotNull())
+        )
+        return Ordering(self._ranges, rows.withColumns(dict(added)).drop(_CARRIED), placed=True)
+
+
+def _task_per_range(rows: DataFrame) -> DataFrame:
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), _RANGE)
+
+
+def _inside_block(within: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(_RANGE, *within).orderBy(_STEP)
 
 
 def whole_quotient(dividend: Column, divisor: Column) -> Column:
