@@ -164,17 +164,13 @@ def entries_of(sets: TokenSets, signatures: Signatures) -> Entries:
     return entries
 
 
-def take(entries: Entries, rows: np.ndarray) -> Entries:
-    """Only some of the entries."""
-    return {name: column[rows] for name, column in entries.items()}
-
-
-def by_tile_and_size(entries: Entries) -> Entries:
-    """The entries that share their ``tile`` with another, in the order ``plausible_pairs`` needs."""
-    _, tiles, members = np.unique(entries["tile"], return_inverse=True, return_counts=True)
-    shared = np.flatnonzero(members[tiles] > 1)
-    order = np.argsort(tiles[shared] << 32 | entries["size"][shared])
-    return take(entries | {"tile": tiles}, shared[order])
+def by_tile_and_size(entries: Entries, rows: np.ndarray | None = None) -> Entries:
+    """The entries, or some ``rows`` of them, with tiles numbered and ordered for pairing."""
+    rows = np.arange(len(entries["tile"])) if rows is None else rows
+    rows = rows[np.argsort(entries["tile"][rows])]
+    tiles = np.cumsum(opens_run(entries["tile"][rows]))
+    rows = rows[np.argsort(tiles << 32 | entries["size"][rows])]
+    return {name: tiles if name == "tile" else column[rows] for name, column in entries.items()}
 
 
 def plausible_pairs(

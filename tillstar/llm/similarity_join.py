@@ -32,7 +32,6 @@ from tillstar.llm.prefixes import (
     by_tile_and_size,
     entries_of,
     plausible_pairs,
-    take,
 )
 from tillstar.llm.token_sets import Rarity, Splitter, TokenSets, set_id
 from tillstar.llm.words import chunks
@@ -220,8 +219,7 @@ class SimilarityJoin:
             name: np.frombuffer(b"".join(table[name].to_pylist()), kind).astype(np.int64)
             for name, kind in _PACKED_TYPES.items()
         }
-        entries = by_tile_and_size(entries | {"tile": _tiles(entries)})
-        entries = take(entries, _first_copies(entries))
+        entries = by_tile_and_size(entries | {"tile": _tiles(entries)}, _first_copies(entries))
         everyone = np.arange(len(entries["tile"]))
         pairs, rank, cut_short = self._best_pairs(entries, everyone, everyone, True, _LISTED_PARTNERS)
         crowded = np.isin(entries["tile"], entries["tile"][cut_short]) | (entries["slices"] > 1)
