@@ -15,7 +15,10 @@ from tillstar.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -71,10 +74,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """``materialize`` what ``steps`` builds, and keep nothing of the steps themselves.
 
-    Each step's shuffle files go as soon as it is stored, and the stored steps go at the end.
+    Each step's shuffle files go as soon as it is stored, and the stored steps go at the end. Their
+    skewed joins are split even where that costs another shuffle.
     """
     folder = scratch_folder(spark)
-    with scratch_scope(), preferring(spark, _DROP_SHUFFLE_FILES):
+    with scratch_scope(), preferring(spark, _STEP_SETTINGS):
         return _store(steps(), folder)
 
 
