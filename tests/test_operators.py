@@ -10,11 +10,11 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan, tuples
+from tests.support import assert_same_rows, physical_plan, settings, tuples
 from tillstar.operators.components import connected_by_shared_values
 from tillstar.operators.cube import cube_distinct_count
-from tillstar.operators.itemsets import frequent_sets
-from tillstar.operators.joins import lookup
+from tillstar.operators.itemsets import frequent_sets, one_item_longer
+from tillstar.operators.joins import lookup, lookup_each
 from tillstar.operators.ordering import Ordering
 
 
@@ -24,6 +24,10 @@ def one_of(seed: int, values: int):
     return F.when(draw > 0, F.greatest(draw - values, F.lit(0)))
 
 
+def rows_per_task(rows):
+    return [count for (count,) in tuples(rows.groupBy(F.spark_partition_id()).count(), "count")]
+
+
 @pytest.fixture
 def skewed(spark):
     return spark.range(60_000, numPartitions=16).withColumn("key", one_of(1, 500))
@@ -44,6 +48,33 @@ def test_a_salted_lookup_spreads_even_identical_rows(spark, like_a_cluster, skew
     assert max(rows for (rows,) in tuples(per_task, "rows")) < 0.3 * 60_000
 
 
+def test_a_salted_lookup_spreads_a_key_that_lies_in_one_partition(spark, like_a_cluster, skewed):
+    table = spark.range(600).select(F.col("id").alias("key"), F.col("id").alias("value"))
+    assert max(rows_per_task(lookup(skewed.coalesce(1), table, "key", "inner"))) < 0.3 * 60_000
+
+
+def test_several_lookups_probe_their_rows_once(spark, like_a_cluster, skewed):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = skewed.withColumn("other", one_of(2, 300))
+    tables = {key: spark.range(600).toDF(key) for key in ("key", "other")}
+    joined = lookup_each(rows.mapInArrow(counting, rows.schema), tables)
+    assert rows_read.value == 60_000
+    assert joined.count() == 60_000
+
+
+def test_64_ranges_of_an_ordering_go_to_64_even_tasks(spark, like_a_cluster, skewed):
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        running = Ordering.of(skewed, "key", "id").with_running({"position": F.lit(1)})
+        sizes = rows_per_task(running.rows().where("position > 0"))
+    assert len(sizes) == 64 and max(sizes) < 1.5 * 60_000 / 64
+
+
 def test_a_small_table_is_looked_up_without_a_shuffle(spark, skewed):
     plan = physical_plan(lookup(skewed, spark.range(9).toDF("key"), "key", "left_semi"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
@@ -120,8 +151,10 @@ def test_components_follow_long_chains_hubs_and_cycles(spark):
     assert_same_rows(tuples(found), expected)
 
 
-@pytest.mark.parametrize(("count", "min_support"), [(40, 1), (40, 4), (120, 8), (500, 42)])
-def test_frequent_sets_equal_brute_force(spark, count, min_support):
+@pytest.mark.parametrize(
+    ("count", "min_support", "block_items"), [(40, 1, 4), (40, 4, 2), (120, 8, 128), (500, 42, 4)]
+)
+def test_frequent_sets_equal_brute_force(spark, count, min_support, block_items):
     draw = random.Random(min_support)
     baskets = [set(draw.sample(range(14), draw.choice([1, 2, 2, 3, 5, 12]))) for _ in range(count)]
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
@@ -137,7 +170,8 @@ def test_frequent_sets_equal_brute_force(spark, count, min_support):
         if len(items) > 1 and support >= min_support
     ]
     table = spark.createDataFrame([*rows, *rows[:9], (None, 1), (None, 2)], "basket int, item int")
-    assert_same_rows(tuples(frequent_sets(table, "basket", "item", min_support, 4)), expected)
+    found = frequent_sets(table, "basket", "item", min_support, 4, block_items)
+    assert_same_rows(tuples(found), expected)
 
 
 def test_a_basket_of_everything_counts_without_being_expanded(spark):
@@ -147,3 +181,26 @@ def test_a_basket_of_everything_counts_without_being_expanded(spark):
     rows = items.withColumn("basket", F.explode(F.array(F.lit(-1), pair, pair + 10_000)))
     found = frequent_sets(rows, "basket", "item", min_support=3, max_size=3)
     assert tuples(found.groupBy(F.size("items"), "support").count()) == [(2, 3, 10_000)]
+
+
+def test_hundreds_of_long_baskets_count_without_being_expanded(spark, monkeypatch):
+    expanded = []
+
+    def counting(occurrences, members):
+        longer = one_item_longer(occurrences, members)
+        expanded.append(longer.count())
+        return longer
+
+    monkeypatch.setattr("tillstar.operators.itemsets.one_item_longer", counting)
+    # 300 baskets of 200 items would make six million pairs.
+    items = spark.range(60_000).select(F.col("id").alias("item"))
+    pair, long_basket = F.floor(F.col("item") / 2), -1 - F.floor(F.col("item") / 200)
+    rows = items.withColumn("basket", F.explode(F.array(long_basket, pair)))
+    found = frequent_sets(rows, "basket", "item", min_support=2, max_size=2)
+    assert tuples(found.groupBy("support").count()) == [(2, 30_000)] and expanded == [30_000]
+
+
+def test_no_task_expands_a_whole_long_basket(spark):
+    basket = spark.range(1000).selectExpr("0 AS basket", "8 AS blocks", "id AS item_1")
+    pairs = rows_per_task(one_item_longer(basket, ["item_1", "item_2"]))
+    assert sum(pairs) == 1000 * 999 / 2 and max(pairs) < 0.4 * sum(pairs)

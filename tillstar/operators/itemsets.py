@@ -4,10 +4,10 @@ Spark's FP-growth cannot stop at a set size, and ten long baskets with forty ite
 would give it 2^40 sets. This grows sets one item at a time instead, and only from two sets that
 are both frequent (Agrawal and Srikant, "Fast Algorithms for Mining Association Rules", 1994).
 
-The longest baskets are counted without listing their subsets. Each item carries one bit per long
-basket that holds it, and the bits common to a set are its support among them. A set that occurs
-in long baskets only is proposed by the shortest of those, so a long basket contributes just the
-sets that ``min_support - 1`` longer ones hold too: sets that are part of the result.
+Long baskets, however many, are tamed in two ways. Their items are cut into blocks, and each pair
+of blocks is a tile that any task can expand. And a set does not grow at all in its
+``min_support - 1`` longest baskets: a frequent set also lies in a shorter one, which proposes it,
+and is then looked up in the baskets that were spared.
 """
 
 from __future__ import annotations
@@ -15,19 +15,25 @@ from __future__ import annotations
 from collections.abc import Iterator
 from math import prod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup, lookup_each
 from tillstar.operators.reshape import union_all
-from tillstar.sources.scratch import materialize
+from tillstar.session import shuffle_partitions
+from tillstar.sources.scratch import materialize, materialize_steps
 
-# As many as a positive 64-bit integer has bits.
-LONG_BASKETS = 63
+# About this many items make a block, and a basket of several blocks is long.
+BLOCK_ITEMS = 128
 
 
 def frequent_sets(
-    rows: DataFrame, basket: str, item: str, min_support: int, max_size: int
+    rows: DataFrame,
+    basket: str,
+    item: str,
+    min_support: int,
+    max_size: int,
+    block_items: int = BLOCK_ITEMS,
 ) -> DataFrame:
     """Every set of 2 to ``max_size`` items that at least ``min_support`` baskets contain.
 
@@ -36,43 +42,116 @@ def frequent_sets(
     """
     if min_support < 1 or max_size < 2:
         raise ValueError("Frequent sets need min_support >= 1 and max_size >= 2")
-    contents = materialize(
-        rows.select(F.col(basket).alias("basket"), F.col(item).alias("item_1")).dropna().distinct()
+    pairs = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item_1"))
+    members = [f"item_{place}" for place in range(1, max_size + 1)]
+
+    def steps() -> DataFrame:
+        contents = materialize(pairs.dropna().distinct())
+        singles = materialize(_frequent(contents, ["item_1"], min_support))
+        blocks = F.ceil(F.count("*") / block_items).cast("int").alias("blocks")
+        baskets = materialize(contents.groupBy("basket").agg(blocks))
+        tables = {"item_1": singles, "basket": baskets.where(F.col("blocks") > 1)}
+        occurrences = lookup_each(contents, tables).dropna(subset="support").drop("support")
+        occurrences = materialize(occurrences.fillna({"blocks": 1}))
+        sets = union_all(_grow(occurrences, members, min_support))
+        return _with_lift(sets, members, singles, basket_count=max(baskets.count(), 1))
+
+    return materialize_steps(rows.sparkSession, steps)
+
+
+def one_item_longer(occurrences: DataFrame, members: list[str]) -> DataFrame:
+    """Merge, tile by tile, the sets of one basket that differ in their last item only."""
+    *stem, last, added = members
+    block = F.col("block")
+    tiles = F.transform(
+        F.sequence(F.lit(0), F.col("blocks") - 1),
+        lambda other: F.struct(F.least(block, other).alias("i"), F.greatest(block, other).alias("j")),
     )
-    sizes = materialize(contents.groupBy("basket").count())
-    longest = sizes.orderBy(F.desc("count"), "basket").head(LONG_BASKETS)
-    contents = contents.withColumn("own_bit", _basket_bit([row.basket for row in longest]))
-
-    singles = materialize(
-        contents.groupBy("item_1")
-        .agg(F.count("*").alias("support"), F.bit_or("own_bit").alias("bits"))
-        .where(F.col("support") >= min_support)
+    shared = ["basket", "blocks", *stem, "i", "j"]
+    # A tile is small but its pairs are not, so the number of tasks must not follow its bytes.
+    tiled = (
+        occurrences.withColumn("block", F.pmod(F.xxhash64(last), "blocks").cast("int"))
+        .select("*", F.inline(tiles))
+        .repartition(shuffle_partitions(occurrences.sparkSession), *shared)
+    )
+    belongs_here = (F.col("low.block") != F.col("high.block")) | (F.col("i") == F.col("j"))
+    return (
+        tiled.alias("low")
+        .join(tiled.alias("high").hint("merge"), shared)
+        .where((F.col(f"low.{last}") < F.col(f"high.{last}")) & belongs_here)
+        .select("basket", "blocks", *stem, f"low.{last}", F.col(f"high.{last}").alias(added))
     )
-    occurrences = lookup(contents, singles.drop("support"), "item_1", "inner")
-    members = [f"item_{place}" for place in range(1, max_size + 1)]
-    sets = union_all(_grow(occurrences, members, min_support))
-    return _with_lift(sets, members, singles, basket_count=max(sizes.count(), 1))
 
 
 def _grow(occurrences: DataFrame, all_members: list[str], min_support: int) -> Iterator[DataFrame]:
     """The frequent sets of each size in turn, from the occurrences of frequent items."""
-    in_short_basket = F.col("own_bit") == 0
-    longer_baskets = F.bit_count(F.col("bits").bitwiseAND(F.col("own_bit") - 1))
-    worth_growing = in_short_basket | (longer_baskets >= min_support - 1)
-    support = F.count_if(in_short_basket) + F.bit_count(F.min("bits"))
-
     for size in range(2, len(all_members) + 1):
         members = all_members[:size]
-        candidates = _one_item_longer(occurrences.where(worth_growing), members)
-        counted = candidates.groupBy(*members).agg(support.alias("support"))
-        frequent = materialize(counted.where(F.col("support") >= min_support))
+        candidates = _candidates(occurrences, members, min_support)
+        frequent = materialize(_frequent(candidates, members, min_support))
         yield frequent
         if size < len(all_members):
-            key = F.struct(*members).alias("set")
+            key = _as_set(members, "set")
             kept = lookup(candidates.select("*", key), frequent.select(key), "set", "left_semi")
             occurrences = materialize(kept.drop("set"))
 
 
+def _candidates(occurrences: DataFrame, members: list[str], min_support: int) -> DataFrame:
+    """Occurrences of sets that are one item longer; all of them, for each set that is frequent."""
+    keyed = occurrences.select("*", _as_set(members[:-1], "set"), _longest_first().alias("place"))
+    in_long_baskets = keyed.where(F.col("blocks") > 1).select("set", "place")
+    rank = F.row_number().over(Window.partitionBy("set").orderBy("place"))
+    spared = materialize(
+        in_long_baskets.withColumn("rank", rank)
+        .where(F.col("rank") < min_support)
+        .groupBy("set")
+        .agg(F.sort_array(F.collect_list("place")).alias("spared"))
+    )
+    is_spared = F.coalesce(F.array_contains("spared", F.col("place")), F.lit(False))
+    growing = lookup(keyed, spared, "set").where(~is_spared).select(occurrences.columns)
+    proposed = materialize(one_item_longer(growing, members))
+    looked_up = _in_spared_baskets(proposed, spared, in_long_baskets, members, min_support)
+    return proposed.unionByName(materialize(looked_up))
+
+
+def _in_spared_baskets(
+    proposed: DataFrame, spared: DataFrame, held: DataFrame, members: list[str], min_support: int
+) -> DataFrame:
+    """The occurrences of proposed sets in baskets where either half of them did not grow."""
+    halves = {"low": members[:-1], "high": [*members[:-2], members[-1]]}
+    counted = proposed.groupBy(*members).count()
+    counted = counted.select("*", *[_as_set(items, half) for half, items in halves.items()])
+    listed = lookup_each(counted, {half: spared.toDF(half, f"{half}_spared") for half in halves})
+    low, high = (F.coalesce(f"{half}_spared", F.array()) for half in halves)
+
+    def may_hold(longest: Column, place: Column) -> Column:
+        is_beyond = (F.size(longest) == min_support - 1) & (place > F.array_max(longest))
+        return F.array_contains(longest, place) | is_beyond
+
+    places = F.filter(F.array_union(low, high), lambda at: may_hold(low, at) & may_hold(high, at))
+    asked = (
+        listed.withColumn("places", places)
+        .where(F.col("count") + F.size("places") >= min_support)
+        .select(*members, *halves, F.explode("places").alias("place"))
+    )
+    for half in halves:
+        asked = asked.join(held.toDF(half, "place"), [half, "place"], "left_semi")
+    return asked.select("place.basket", (-F.col("place.shortness")).alias("blocks"), *members)
+
+
+def _frequent(occurrences: DataFrame, members: list[str], min_support: int) -> DataFrame:
+    counted = occurrences.groupBy(*members).agg(F.count("*").alias("support"))
+    return counted.where(F.col("support") >= min_support)
+
+
+def _as_set(members: list[str], name: str) -> Column:
+    return F.array(*members).alias(name)
+
+
+def _longest_first() -> Column:
+    return F.struct((-F.col("blocks")).alias("shortness"), "basket")
+
+
 def _with_lift(
     sets: DataFrame, members: list[str], singles: DataFrame, basket_count: int
 ) -> DataFrame:
@@ -84,31 +163,3 @@ def _with_lift(
         "support",
         (share / by_chance).alias("lift"),
     )
-
-
-def _basket_bit(longest_first: list) -> Column:
-    """A bit of its own for each long basket, the lowest for the longest; 0 for all others."""
-    basket, no_bit = F.col("basket"), F.lit(0).cast("long")
-    if not longest_first:
-        return no_bit
-    place = (F.array_position(F.lit(longest_first), basket) - 1).cast("int")
-    bit = F.call_function("shiftleft", no_bit + 1, place)
-    return F.when(basket.isin(longest_first), bit).otherwise(no_bit)
-
-
-def _one_item_longer(occurrences: DataFrame, members: list[str]) -> DataFrame:
-    """Merge frequent sets of one basket that differ in their last item only."""
-    *stem, last, added = members
-    # Both sides use the same columns, so a merge join reads them from a single shuffle.
-    shared = ["basket", "own_bit", *stem]
-    return (
-        occurrences.alias("low")
-        .join(occurrences.alias("high").hint("merge"), shared)
-        .where(F.col(f"low.{last}") < F.col(f"high.{last}"))
-        .select(
-            *shared,
-            f"low.{last}",
-            F.col(f"high.{last}").alias(added),
-            F.col("low.bits").bitwiseAND(F.col("high.bits")).alias("bits"),
-        )
-    )
