@@ -41,8 +41,6 @@ def test_similar_names_match_only_with_further_evidence(spark):
         ("b1", "Quill and Daughters", None, 0, opened),
         ("b2", "Quill and Daugthers", None, 0, {**opened, "segment": "Retail"}),
         ("b3", "Quill and Daughter", "east", 1, opened),
-        ("short1", "Al Bo", "north", 1, {}),
-        ("short2", "Al Ba", "north", 1, {}),
         ("same_id1", "Tamsin Rook", "west", 1, {"customer_id": "X"}),
         ("same_id2", "Tamsin Rook", "west", 1, {"customer_id": " x"}),
         ("nameless1", None, "north", 1, {}),
@@ -58,6 +56,11 @@ def test_similar_names_match_only_with_further_evidence(spark):
     }
 
 
+def test_a_typo_in_a_short_name_is_listed_with_doubt(spark):
+    people = [("a", "Al Bo", "north", 2, {}), ("b", "Al Ba", "north", 1, {}), ("c", "Al Be", "east", 1, {})]
+    assert kept_keys(spark, people, confidence="doubtful") == {"a": "a", "b": "a"}
+
+
 def test_namesakes_within_a_segment_are_only_put_up_for_review(spark):
     people = [
         ("a1", "Orla Vennick", "north", 10, {"segment": "Trade"}),

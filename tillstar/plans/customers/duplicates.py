@@ -16,8 +16,8 @@ from tillstar.sources.scratch import materialize
 
 # Legal forms, which are written in many ways and do not tell companies apart.
 LEGAL_FORMS = ("co", "corp", "gmbh", "inc", "limited", "llc", "ltd", "plc")
-# Below this length one letter makes another name, so shorter names must match exactly.
-SHORTEST_NAME_WITH_TYPOS = 8
+# A typo is the likely cause of a difference if it leaves this share of the name intact.
+LIKELY_LIKENESS = 0.85
 
 _SHOWN = ("customer_id", "customer_name", "segment", "first_order_date", "home_location", "revenue")
 
@@ -30,6 +30,8 @@ def suspected_duplicates(customers: DataFrame, updates: DataFrame, fact: DataFra
 
     - 'likely': names that they have had are at most one typo apart, and they mostly ship to the
       same place or share segment and first order date. Such matches chain.
+    - 'doubtful': matched in the same way, but the one letter is so large a part of the name
+      that it may well make another.
     - 'possible': of the other customers, those with the same current name and segment. Nothing
       more speaks for these, so they are for a person to review, not to be merged unseen.
 
@@ -47,13 +49,16 @@ def suspected_duplicates(customers: DataFrame, updates: DataFrame, fact: DataFra
             best.alias("kept"),
             F.count("*").alias("group_size"),
             (F.min(account) != F.max(account)).alias("several_accounts"),
+            (F.min("sorted_name") != F.max("sorted_name")).alias("several_names"),
         )
         .where("several_accounts")
     )
+    likeness = 1 - 1 / F.greatest(F.length("sorted_name"), F.length("kept.sorted_name"))
+    doubted = F.when(F.col("several_names") & (likeness < LIKELY_LIKENESS), "doubtful")
     return lookup(members, groups, "group", "inner").select(
         "customer_key",
         *_SHOWN,
-        "group.confidence",
+        doubted.otherwise(F.col("group.confidence")).alias("confidence"),
         F.col("kept.customer_key").alias("keep_key"),
         "group_size",
         F.levenshtein("sorted_name", "kept.sorted_name").cast("long").alias("name_distance"),
@@ -167,5 +172,4 @@ def _typo_patterns(spelling: str) -> Column:
 
     changed = F.transform(F.sequence(F.lit(0), length - 1), lambda at: with_wildcard(at, 1))
     added = F.transform(F.sequence(F.lit(0), length), lambda at: with_wildcard(at, 0))
-    exact = F.array(F.xxhash64(name))
-    return F.when(length >= SHORTEST_NAME_WITH_TYPOS, F.concat(changed, added)).otherwise(exact)
+    return F.concat(changed, added)

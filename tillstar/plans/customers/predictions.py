@@ -26,8 +26,6 @@ HALF_LIFE_DAYS = 180
 PRIOR_DAYS = 90
 # Typical purchases added to a customer's own, so that one large purchase is not their habit.
 PRIOR_PURCHASES = 3
-# Fewer examples than this give only an overall rate.
-LEAST_EXAMPLES = 20
 RIDGE = 0.001
 # Coefficients are rounded, so that the order in which tasks finish cannot show in a result.
 COEFFICIENT_PLACES = 6
@@ -124,10 +122,9 @@ def _lapse_probability(rehearsal: DataFrame) -> Column:
 
 
 def _fit(examples: DataFrame, label: Column, features: Sequence[str], family: str) -> Column | None:
-    """The linear predictor of a model of ``label``, or None if there is too little to learn."""
+    """The linear predictor of a model of ``label``, or None if the label never varies."""
     labelled = examples.select(label.cast("double").alias("label"), *features)
-    count, varies = labelled.agg(F.count("*"), F.min("label") < F.max("label")).first()
-    if count < LEAST_EXAMPLES or not varies:
+    if not labelled.agg(F.min("label") < F.max("label")).first()[0]:
         return None
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)
     model = GeneralizedLinearRegression(family=family, regParam=RIDGE).fit(vectors)
