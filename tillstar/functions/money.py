@@ -26,6 +26,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def valid_discount(discount: Column | str) -> Column:
+    """A discount if it is a fraction from 0 to 1; null for an entry error such as 15 for 15%."""
+    return F.when(as_column(discount).between(0, 1), as_column(discount))
+
+
 def total(amount: Column | str) -> Column:
     """Exact sum that skips nulls and is null without values."""
     return F.sum(amount).cast(TOTAL)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import days_from
-from tillstar.functions.money import percent, quotient, total
+from tillstar.functions.money import percent, quotient, total, valid_discount
 from tillstar.operators.joins import lookup, with_attributes
 from tillstar.schema import DIM_CUSTOMERS, DIM_PRODUCTS
 from tillstar.sources.tables import read_fact, read_table
@@ -35,8 +35,8 @@ def line_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flags on each line that merit a look; a flag is null where a missing value leaves it open."""
-    deeply_discounted = F.col("discount_pct") >= DEEP_DISCOUNT
+    """Flags on each line that merit a look; null where a missing or invalid value leaves it open."""
+    deeply_discounted = valid_discount("discount_pct") >= DEEP_DISCOUNT
     return read_fact(spark, data_dir).select(
         "order_line_key",
         (F.col("sales_amount") == 0).alias("given_away"),

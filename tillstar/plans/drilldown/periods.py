@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import days_from, month_of, year_of
-from tillstar.functions.money import TOTAL, quotient, rounded, total
+from tillstar.functions.money import TOTAL, quotient, rounded, total, valid_discount
 from tillstar.sources.tables import read_fact
 
 
@@ -55,10 +55,10 @@ def monthly_problem_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_cost_of_goods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cost of goods per month, and the deepest discount entered, as a percentage."""
+    """Cost of goods per month, and the deepest valid discount, as a percentage."""
     return _months(spark, data_dir).agg(
         total(F.col("sales_amount") - F.col("profit_amount")).alias("cost_of_goods"),
-        rounded(F.max("discount_pct") * 100).alias("deepest_discount_pct"),
+        rounded(F.max(valid_discount("discount_pct")) * 100).alias("deepest_discount_pct"),
     )
 
 

@@ -30,12 +30,16 @@ def eroding_products(fact: DataFrame, products: DataFrame, year: int, k: int = 1
     sums = [total(amount).alias(name) for name, amount in _before_and_after(year).items()]
     before = in_smallest_units("revenue_before")
     at_old_margin = in_smallest_units("profit_before") * F.col("revenue_after")
+    shortfall = at_old_margin - F.col("profit_after") * before
+    # Only the remainder is scaled for rounding; the product itself has no digits to spare.
+    remainder = F.try_mod(shortfall, before)
+    lost = rounded(F.try_divide(shortfall - remainder, before) + quotient(remainder, before))
     losses = (
         fact.where(within_years("order_date", year - 1, year))
         .groupBy("product_key")
         .agg(*sums)
         .where((F.col("revenue_before") > 0) & (F.col("revenue_after") > 0))
-        .withColumn("profit_lost", quotient(at_old_margin - F.col("profit_after") * before, before))
+        .withColumn("profit_lost", lost)
         .where(F.col("profit_lost") > 0)
         .join(one_row_per_key(products, "product_key", ["category"]), "product_key", "left")
     )
