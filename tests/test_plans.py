@@ -55,8 +55,18 @@ def test_lines_are_summed_before_they_are_shuffled_to_a_large_dimension(plan_of,
 )
 def test_windows_over_customers_and_orders_stay_within_one_range(plan_of, job):
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan_of(job))
-    over_rows = [window for window in windows if window and "_range" not in window]
-    assert over_rows and all(window.startswith("_block") for window in over_rows)
+    over_rows = [window for window in windows if "_step" in window]
+    assert over_rows and all(window.startswith("_range") for window in over_rows)
+    assert all("_range" in window for window in windows if window)
+
+
+def test_the_segmentation_is_sorted_only_once(plan_of):
+    assert "rangepartitioning" not in plan_of("customer_value_segmentation")
+
+
+@pytest.mark.parametrize(("job", "scans"), [("validation_gate", 3), ("regional_revenue", 1)])
+def test_several_figures_share_a_scan_of_the_fact(plan_of, job, scans):
+    assert len(fact_scans(plan_of(job))) == scans
 
 
 def test_the_top_products_are_cut_down_before_the_shuffle(plan_of):

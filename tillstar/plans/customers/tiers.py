@@ -57,7 +57,10 @@ def buyer_quartiles(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def value_segmentation(
-    fact: DataFrame, customers: DataFrame, tiers: Sequence[str] = VALUE_TIERS
+    fact: DataFrame,
+    customers: DataFrame,
+    tiers: Sequence[str] = VALUE_TIERS,
+    with_key: bool = False,
 ) -> DataFrame:
     """Every buyer's lifetime figures, rank in their segment and value tier, best first.
 
@@ -67,9 +70,8 @@ def value_segmentation(
     totals = buyer_totals(fact).drop("lifetime_profit")
     tiled = in_quartiles(totals, customers, len(tiers))
     ranked = tiled.with_rank("rank", "revenue", within=["segment"])
-    # Breaking ties keeps the sort balanced even if a third of all buyers spent the same amount.
-    best_first = ranked.rows().orderBy(F.desc_nulls_last("revenue"), *_IDENTITY)
-    return best_first.select(
+    return ranked.sorted_rows().select(
+        *(["customer_key"] if with_key else []),
         "customer_name",
         "segment",
         "total_orders",

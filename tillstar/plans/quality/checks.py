@@ -114,10 +114,15 @@ def duplicate_keys(star: Star, tables: Sequence[TableSpec] = UNIQUELY_KEYED) ->
     )
 
 
-def nulls_and_negatives(fact: DataFrame) -> DataFrame:
-    """One row of counts of missing values and of negative revenue. A loss is no fault."""
+def value_faults() -> dict[str, Column]:
+    """By check name, whether a line lacks a value or has negative revenue. A loss is no fault."""
     faults = {name: F.isnull(column) for column, name in NULL_CHECKS.items()}
-    faults["negative_sales_amount"] = F.col("sales_amount") < 0
+    return faults | {"negative_sales_amount": F.col("sales_amount") < 0}
+
+
+def nulls_and_negatives(fact: DataFrame) -> DataFrame:
+    """One row with the count of each of the ``value_faults``."""
+    faults = value_faults()
     # Parquet's statistics answer this filter, so sound files are not even read.
     faulty = fact.where(any_of(faults.values()))
     return faulty.agg(*[F.count_if(fault).alias(name) for name, fault in faults.items()])

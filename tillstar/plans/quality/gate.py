@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.reshape import union_all
+from tillstar.functions.dates import month_of
+from tillstar.functions.money import or_zero, rounded, total, total_or_zero
+from tillstar.operators.reshape import any_of, named, union_all
 from tillstar.plans.quality import checks
-from tillstar.schema import Star
+from tillstar.schema import FACT_SALES, RELATIONSHIPS, STAR_TABLES, Star
 
 
 @dataclass(frozen=True)
@@ -35,25 +37,44 @@ def validate(star: Star, expectations: Expectations | None = None) -> DataFrame:
 
     Volumes and date coverage are judged only if there are ``expectations`` to judge them by.
     """
-    fact = star.fact_sales
-    value_faults = checks.nulls_and_negatives(fact)
-    unreconciled = ~F.col("total_from_fact").eqNullSafe(F.col("total_from_monthly_rollup"))
-    counts = [
-        checks.orphan_counts(star),
-        value_faults.unpivot([], value_faults.columns, "check_name", "violation_count"),
-        _violations("duplicate_keys", checks.duplicate_keys(star), F.lit(True)),
-        _violations("revenue_reconciliation", checks.revenue_reconciliation(fact), unreconciled),
+    faults = checks.value_faults()
+    totals = [rounded(total_or_zero(name)) for name in ("sales_amount", "total_revenue")]
+    violations = {
+        **{
+            checks.ORPHAN_CHECKS[link.fact_column]: _sum_where(F.col("link") == place, "orphans")
+            for place, link in enumerate(RELATIONSHIPS)
+        },
+        **{name: or_zero(F.sum(name)) for name in (*faults, "duplicate_keys")},
+        "revenue_reconciliation": (totals[0] != totals[1]).cast("long"),
+    }
+    # Three passes over the fact serve all checks: by key usage, by month and by line key.
+    figures = [
+        checks.key_usage(star, "sales_amount").select(
+            "link",
+            F.when(F.col("matches") == 0, F.col("lines")).alias("orphans"),
+            F.when(F.col("link") == 0, F.col("sales_amount")).alias("sales_amount"),
+        ),
+        star.fact_sales.groupBy(month_of("order_date").alias("sales_month")).agg(
+            *[F.count_if(fault).alias(name) for name, fault in faults.items()],
+            total("sales_amount").alias("total_revenue"),
+            F.count("*").alias(FACT_SALES.name),
+        ),
+        checks.duplicate_keys(star).select(F.lit(1).alias("duplicate_keys")),
     ]
     if expectations:
-        wrong_span = F.col("distinct_months_covered") != expectations.months_covered
-        counts += [
-            _violations("row_counts", checks.row_counts(star), _wrong_size(expectations)),
-            _violations("date_coverage", checks.date_coverage(fact), wrong_span),
-        ]
+        dimensions = [link.dimension for link in RELATIONSHIPS]
+        figures += [star[table].select(F.lit(1).alias(table.name)) for table in dimensions]
+        violations["row_counts"] = sum(_wrong_size(t.name, expectations) for t in STAR_TABLES)
+        wrong_span = F.count("sales_month") != expectations.months_covered
+        violations["date_coverage"] = wrong_span.cast("long")
+    all_passed = ~any_of(F.col(name) > 0 for name in violations)
     return (
-        union_all(counts)
+        union_all(figures)
+        .agg(*named(violations))
+        .withColumn("gate_passed", all_passed)
+        .unpivot("gate_passed", list(violations), "check_name", "violation_count")
         .withColumn("passed", F.col("violation_count") == 0)
-        .withColumn("gate_passed", F.every("passed").over(Window.partitionBy()))
+        .select("check_name", "violation_count", "passed", "gate_passed")
     )
 
 
@@ -68,14 +89,10 @@ def require_passed(verdict: DataFrame) -> None:
         raise ValidationFailed(failed)
 
 
-def _violations(check_name: str, result: DataFrame, violated: Column) -> DataFrame:
-    name = F.lit(check_name).alias("check_name")
-    return result.agg(name, F.count_if(violated).alias("violation_count"))
+def _sum_where(condition: Column, count: str) -> Column:
+    return or_zero(F.sum(F.when(condition, F.col(count))))
 
 
-def _wrong_size(expectations: Expectations) -> Column:
-    wrong = F.col("row_count") == 0
-    for table_name, rows in expectations.exact_rows.items():
-        is_table = F.col("table_name") == table_name
-        wrong = F.when(is_table, F.col("row_count") != rows).otherwise(wrong)
-    return wrong
+def _wrong_size(table_name: str, expectations: Expectations) -> Column:
+    rows, expected = or_zero(F.sum(table_name)), expectations.exact_rows.get(table_name)
+    return (rows == 0 if expected is None else rows != expected).cast("long")

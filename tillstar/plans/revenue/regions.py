@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import percent, total
-from tillstar.operators.joins import sum_by_attributes, with_attributes
-from tillstar.operators.reshape import as_rows, union_all
+from tillstar.operators.joins import with_attributes
+from tillstar.operators.reshape import as_rows
 
 LEVELS = ("market", "country", "region", "state")
 
@@ -23,24 +23,20 @@ def revenue_by_area(
     location count under a null area, so every level adds up to the whole fact.
     """
     each_level = as_rows({"level": level, "area": F.col(level)} for level in levels)
-    sums = {"revenue": F.col("sales_amount"), "profit": F.col("profit_amount")}
-    amounts = sum_by_attributes(fact, locations, "location_key", levels, sums)
+    sums = [total(name).alias(name) for name in ("revenue", "profit")]
+    lines = fact.withColumnsRenamed({"sales_amount": "revenue", "profit_amount": "profit"})
 
     # With an order's places in one task, the distinct counts of all levels need no more shuffles.
     # However many lines the order has, it is down to a row per place before it gets there.
-    ordered = fact.where(F.col("order_id").isNotNull())
-    orders = (
-        with_attributes(ordered, locations, "location_key", *levels)
-        .select("order_id", *levels)
-        .distinct()
-        .repartition("order_id")
-        .select("order_id", each_level)
-        .distinct()
-    )
+    per_place = lines.groupBy("order_id", "location_key").agg(*sums)
     areas = (
-        union_all([amounts.select(each_level, *sums), orders])
+        with_attributes(per_place, locations, "location_key", *levels)
+        .repartition("order_id")
+        .select("order_id", "revenue", "profit", each_level)
+        .groupBy("order_id", "level", "area")
+        .agg(*sums)
         .groupBy("level", "area")
-        .agg(F.count("order_id").alias("order_count"), *[total(name).alias(name) for name in sums])
+        .agg(F.count("order_id").alias("order_count"), *sums)
     )
     whole = F.sum("revenue").over(Window.partitionBy("level"))
     return areas.withColumn("revenue_share_pct", percent("revenue", whole))
