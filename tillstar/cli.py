@@ -8,6 +8,7 @@ import sys
 import typing
 from collections.abc import Sequence
 from datetime import date
+from types import UnionType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +69,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter, hint: type) -> None:
+    if isinstance(hint, UnionType):
+        hint = typing.get_args(hint)[0]
     value_type = (*typing.get_args(hint), hint)[0]
     command.add_argument(
         "--" + option.name.replace("_", "-"),

@@ -21,10 +21,8 @@ from tillstar.sources.scratch import output_folder
 from tillstar.sources.stored import store
 from tillstar.sources.tables import read_fact, read_star, read_table
 
-# The filter that the dashboard opens with.
-SLICE_CATEGORIES = ("Devices", "Seating")
-SLICE_START = date(2024, 3, 15)
-SLICE_END = date(2025, 8, 20)
+# The categories, start and end that the dashboard opens with.
+OPENING_FILTER = (("Devices", "Seating"), date(2024, 3, 15), date(2025, 8, 20))
 
 
 def headline_kpis(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
@@ -52,11 +50,16 @@ def sliced_report(
     spark: SparkSession,
     data_dir: str,
     report: str = "category_yoy_performance",
-    categories: Sequence[str] = SLICE_CATEGORIES,
-    start: date = SLICE_START,
-    end: date = SLICE_END,
+    categories: Sequence[str] | None = None,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
-    """Any of the three standard reports for chosen categories and a date range."""
+    """Any of the three standard reports for chosen categories and a date range.
+
+    Whatever is not chosen stays open. Choosing nothing at all gives the dashboard's opening filter.
+    """
+    if (categories, start, end) == (None, None, None):
+        categories, start, end = OPENING_FILTER
     if report not in REPORTS:
         raise ValueError(f"Unknown report {report}; choose from {', '.join(REPORTS)}")
     return REPORTS[report].build(sliced(read_star(spark, data_dir), categories, start, end))
@@ -65,9 +68,9 @@ def sliced_report(
 def sliced_monthly_growth(
     spark: SparkSession,
     data_dir: str,
-    categories: Sequence[str] = SLICE_CATEGORIES,
-    start: date = SLICE_START,
-    end: date = SLICE_END,
+    categories: Sequence[str] | None = None,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
     """The monthly growth report for chosen categories and a date range."""
     return sliced_report(spark, data_dir, "monthly_revenue_growth", categories, start, end)
