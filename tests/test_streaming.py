@@ -1,6 +1,8 @@
 """Streams must end in the batch result, whatever the order of arrival and wherever they stop."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,8 +10,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import odd_tables
-from tests.support import INPUT_TABLES, arrow_table, assert_matches_sql, line, texts, tuples
+from tests.support import (
+    INPUT_TABLES,
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    line,
+    texts,
+    tuples,
+)
 from tillstar.catalog import equivalent_sql
+from tillstar.plans.revenue.jobs import monthly_revenue_growth
 from tillstar.schema import FACT_SALES, LINE_UPDATES
 from tillstar.sources.tables import stream_table
 from tillstar.streaming import jobs, sales
@@ -19,10 +30,17 @@ from tillstar.streaming.upsert_table import UpsertTable
 STREAMED = (FACT_SALES, LINE_UPDATES)
 
 
+def age(path: Path, years: int) -> None:
+    os.utime(path, (time.time() - years * 365 * 86_400,) * 2)
+
+
 def deliver(data_dir: Path, table, rows) -> None:
+    """Add a file that was last modified a year before the one that arrived before it."""
     folder = data_dir / f"{table.name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    earlier = len(list(folder.iterdir()))
+    pq.write_table(arrow_table(table, rows), folder / f"{earlier}.parquet")
+    age(folder / f"{earlier}.parquet", earlier)
 
 
 def forget_last_commit(checkpoint: Path) -> None:
@@ -133,7 +151,36 @@ def test_each_good_csv_file_is_loaded_once_and_each_bad_one_noted_once(spark, tm
     assert load() == [("2023-01-31", 1, 2, "2.0000", None)]
 
     forget_last_commit(output_dir / "checkpoints" / "loaded_lines")
-    arrive("b_mended.csv", 10, 10, "1.2346")
+    arrive("b_mended.CSV", 10, 10, "1.2346")
+    age(inbox / "b_mended.CSV", 1)
+    arrive("c.xlsx", 100)
     assert load() == [("2023-01-31", 2, 5, "23.2346", None)]
     refused = spark.read.parquet(str(output_dir / "refused_files")).collect()
     assert [(Path(row.file_name).name, row.bad_records) for row in refused] == [("b.csv", 2)]
+    ignored = spark.read.parquet(str(output_dir / "ignored_files")).collect()
+    assert [(Path(row.file_name).name, row.reason) for row in ignored] == [("c.xlsx", "not_csv")]
+    assert texts(monthly_revenue_growth(spark, str(output_dir)), "total_revenue") == [("23.23",)]
+
+
+def test_lines_that_arrive_before_their_dimensions_only_delay_the_reports(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def load(**records):
+        for name, record in records.items():
+            (inbox / f"{name}.csv").write_text(f"header\n{record}\n")
+        return texts(jobs.stream_csv_to_reports(spark, str(inbox), str(tmp_path / "out"), "streamed"))
+
+    assert load() == []
+    assert load(Fact_Sales_1="1,o,2023-01-31,,,c,p,g,,1,10,0,2", notes="x", dim_locations="g,,,,,,") == []
+    assert_same_rows(
+        load(dim_date="2023-01-31,,,,,,,,,", dim_products="p,,,Tools,,,", dim_customers="c,,Ada,,,"),
+        [
+            ("monthly_revenue_growth", "2023-01-01", "Tier 5: Baseline (No Prior Data)", 1, "10.00"),
+            ("category_yoy_performance", "2023-01-01", "Tools", 1, "10.00"),
+            ("customer_value_segmentation", None, "VIP / Champion", 1, "10.00"),
+        ],
+    )
+    refused = spark.read.parquet(str(tmp_path / "out" / "refused_files"))
+    assert tuples(refused, "reason") == [("unknown_table",)]
+    assert spark.table("streamed.fact_sales").count() == 1

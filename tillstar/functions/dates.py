@@ -30,8 +30,10 @@ def utc_text(instant: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch).cast("string")
 
 
-def utc_instant(text: Column) -> Column:
-    """The instant that ISO text spells, in UTC unless it names a zone; null if it spells none."""
+def utc_instant(text: Column, pattern: str | None = None) -> Column:
+    """The instant that text spells, or null: in UTC under a ``pattern``, else as ISO text does."""
+    if pattern:
+        return F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
     readings = [F.concat(text, F.lit(suffix)) for suffix in ("Z", " 00:00:00Z", "")]
     return F.coalesce(*[reading.try_cast("timestamp") for reading in readings])
 

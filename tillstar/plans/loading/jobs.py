@@ -24,14 +24,15 @@ from tillstar.schema import (
     FACT_SALES,
     LINE_UPDATES,
     STAR_TABLES,
+    Star,
     TableSpec,
 )
 from tillstar.sources import files
-from tillstar.sources.csv_files import land_csv_folder
+from tillstar.sources.csv_files import land_csv_folder, name_inside, other_files, stray_files
 from tillstar.sources.csv_records import Schemas
 from tillstar.sources.scratch import output_folder
 from tillstar.sources.stored import StoredTable, store
-from tillstar.sources.tables import read_fact, read_star, read_table, table_path
+from tillstar.sources.tables import read_as_written, read_fact, read_star, read_table, table_path
 from tillstar.sources.warehouse import Warehouse
 
 
@@ -41,7 +42,8 @@ def create_warehouse(
     """Create the namespace and five empty tables shaped like the input's; list their columns."""
     files.require_apart(spark, data_dir, output_dir)
     warehouse = Warehouse.at(spark, output_dir, namespace)
-    warehouse.create_tables(like=read_star(spark, data_dir))
+    given = {table.name: read_as_written(spark, data_dir, table) for table in STAR_TABLES}
+    warehouse.create_tables(like=Star(**given))
     return warehouse.describe()
 
 
@@ -104,7 +106,7 @@ def load_star_from_csv(
     """Load the star from CSV files, refusing each one that breaks its schema; list the files."""
     warehouse = Warehouse.at(spark, output_dir, namespace)
     schemas = _schemas(spark, schema_dir or csv_load.publish_standard_schemas(warehouse))
-    _, log = csv_load.load_star(_delivered_lines(spark, data_dir), schemas, warehouse)
+    _, log = csv_load.load_star(_take_delivery(data_dir, warehouse), schemas, warehouse)
     return log
 
 
@@ -118,7 +120,7 @@ def csv_to_reports(
     """Create, load, validate and, only if clean, publish the reports; return the run's log."""
     warehouse = Warehouse.at(spark, output_dir, namespace)
     schemas = _schemas(spark, schema_dir or csv_load.publish_standard_schemas(warehouse))
-    return runs.run_from_csv(_delivered_lines(spark, data_dir), schemas, warehouse)
+    return runs.run_from_csv(_take_delivery(data_dir, warehouse), schemas, warehouse)
 
 
 def flat_to_reports(
@@ -127,9 +129,10 @@ def flat_to_reports(
     output_dir: str | None = None,
     namespace: str | None = None,
     column_map: str | None = None,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Go from the flat export to the three published reports; return the one on categories."""
-    lines = read_export(spark, data_dir, column_map)
+    lines = read_export(spark, data_dir, column_map, date_format)
     reports = runs.run_from_flat_export(lines, Warehouse.at(spark, output_dir, namespace))
     return reports["category_yoy_performance"].orderBy("category", "sales_year")
 
@@ -166,6 +169,18 @@ def write_fact_by_customer(
     return _totals(_store_fact(fact, layout, data_dir, output_dir), "customer_key")
 
 
+def _take_delivery(data_dir: str, warehouse: Warehouse) -> DataFrame:
+    """The delivered lines. Files that no load will look at are listed in the warehouse."""
+    spark = warehouse.spark
+    lines = _delivered_lines(spark, data_dir)
+    ignored = stray_files(lines)
+    if not files.exists(spark, table_path(data_dir, CSV_LINES)):
+        others = other_files(spark.read, data_dir)
+        ignored = ignored.union(others.withColumn("file_name", name_inside(spark, data_dir)))
+    warehouse.publish("ignored_files", "Files that the last CSV load passed over, and why", ignored)
+    return lines
+
+
 def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     if files.exists(spark, table_path(data_dir, CSV_LINES)):
         return read_table(spark, data_dir, CSV_LINES)

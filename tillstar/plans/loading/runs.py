@@ -11,8 +11,9 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillstar.functions.money import TOTAL, total
+from tillstar.functions.money import TOTAL, rounded, total
 from tillstar.operators.reshape import union_all
 from tillstar.plans.loading.csv_load import load_star
 from tillstar.plans.modeling import flat_export
@@ -21,11 +22,15 @@ from tillstar.plans.publishing.reports import REPORTS
 from tillstar.plans.quality.gate import Expectations, failed_checks, require_passed, validate
 from tillstar.schema import FACT_SALES, STAR_TABLES, Star
 from tillstar.session import side_by_side
+from tillstar.sources import files
 from tillstar.sources.csv_records import Schemas
+from tillstar.sources.tables import no_rows
 from tillstar.sources.warehouse import Warehouse
 
 STAGES = ["load", "validate", "report"]
 
+_SUMMARY = "report string, period date, item string, report_rows bigint, revenue decimal(28,2)"
+
 
 def run_from_csv(
     lines: DataFrame,
@@ -39,7 +44,7 @@ def run_from_csv(
     """
     warehouse.create_tables()
     star, _ = load_star(lines, schemas, warehouse)
-    verdict = _store_verdict(star, warehouse, expectations)
+    verdict = store_verdict(star, warehouse, expectations)
     published = {} if failed_checks(verdict) else publish_reports(star, warehouse)
 
     loaded = [
@@ -64,7 +69,7 @@ def run_from_flat_export(
     Raises ``ValidationFailed``, and publishes nothing, if the star still fails a check.
     """
     star = store_flat_export(lines, flat_export.unreportable(), warehouse)
-    require_passed(_store_verdict(star, warehouse, expectations))
+    require_passed(store_verdict(star, warehouse, expectations))
     return publish_reports(star, warehouse)
 
 
@@ -90,10 +95,40 @@ def publish_reports(star: Star, warehouse: Warehouse) -> dict[str, DataFrame]:
     return dict(zip(REPORTS, stored))
 
 
-def _store_verdict(star: Star, warehouse: Warehouse, expected: Expectations | None) -> DataFrame:
+def store_verdict(
+    star: Star, warehouse: Warehouse, expected: Expectations | None = None
+) -> DataFrame:
+    """Validate the star and keep the verdict in the warehouse; return it as stored."""
     return warehouse.publish("validation", "Checks of the last load", validate(star, expected))
 
 
+def published_summary(warehouse: Warehouse) -> DataFrame:
+    """Rows and revenue of the stored reports per period and item; none unless the gate passed."""
+    spark = warehouse.spark
+
+    def stored(name: str) -> DataFrame:
+        return spark.read.parquet(f"{warehouse.location}/{name}.parquet")
+
+    was_validated = files.is_complete(spark, f"{warehouse.location}/validation.parquet")
+    if not was_validated or failed_checks(stored("validation")):
+        return no_rows(spark, StructType.fromDDL(_SUMMARY))
+    new_year = F.make_date("sales_year", F.lit(1), F.lit(1))
+    groupings = {
+        "monthly_revenue_growth": (F.col("sales_month"), "growth_performance_tier"),
+        "category_yoy_performance": (new_year, "category"),
+        "customer_value_segmentation": (F.lit(None).cast("date"), "customer_value_tier"),
+    }
+    return union_all(
+        stored(name)
+        .groupBy(F.lit(name).alias("report"), period.alias("period"), F.col(item).alias("item"))
+        .agg(
+            F.count("*").alias("report_rows"),
+            rounded(F.sum(REPORTS[name].revenue_column)).alias("revenue"),
+        )
+        for name, (period, item) in groupings.items()
+    )
+
+
 def _log_entry(stage: str, item: str, rows: DataFrame, revenue: str | None) -> DataFrame:
     return rows.agg(
         F.lit(stage).alias("stage"),

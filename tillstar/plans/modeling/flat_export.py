@@ -14,7 +14,8 @@ from tillstar.operators.reshape import names_of_true
 from tillstar.schema import DATE, INSTANT, INTEGER, MONEY, ORDER_EXPORT, STAR_TABLES, TEXT
 from tillstar.sources import files
 from tillstar.sources.csv_files import read_csv_as_text
-from tillstar.sources.tables import read_table, table_path
+from tillstar.sources.scratch import materialize
+from tillstar.sources.tables import read_as_written, read_table
 
 # Export columns that the star knows by another name.
 COLUMN_MAP = {
@@ -28,38 +29,56 @@ COLUMN_MAP = {
     "profit": "profit_amount",
 }
 
+_MALFORMED = "malformed_record"
 
-def read_export(spark: SparkSession, data_dir: str, column_map: str | None = None) -> DataFrame:
-    """The ``conformed_lines`` of a folder's ``order_export.parquet`` or ``order_export.csv``.
 
-    ``column_map`` is a JSON file that maps the export's column names to the star's, for an export
-    whose names are not the standard ones.
-    """
-    names = json.loads(files.read_text(spark, column_map)) if column_map else COLUMN_MAP
+def read_export(
+    spark: SparkSession, data_dir: str, column_map: str | None = None, date_format: str | None = None
+) -> DataFrame:
+    """The ``conformed_lines`` of a folder's ``order_export.parquet`` or ``order_export.csv``."""
     as_csv = f"{data_dir}/{ORDER_EXPORT.name}.csv"
     if files.exists(spark, as_csv):
-        return conformed_lines(read_csv_as_text(spark, as_csv), names)
-    if column_map:
-        return conformed_lines(spark.read.parquet(table_path(data_dir, ORDER_EXPORT)), names)
-    return conformed_lines(read_table(spark, data_dir, ORDER_EXPORT))
+        export = read_csv_as_text(spark, as_csv)
+    else:
+        export = (read_as_written if column_map else read_table)(spark, data_dir, ORDER_EXPORT)
+    return conformed_lines(export, read_column_map(spark, column_map), date_format)
+
 
+def read_column_map(spark: SparkSession, path: str | None) -> Mapping[str, str]:
+    """A JSON file's map from an export's column names to the star's; by default the standard one."""
+    return json.loads(files.read_text(spark, path)) if path else COLUMN_MAP
 
-def conformed_lines(export: DataFrame, column_map: Mapping[str, str] = COLUMN_MAP) -> DataFrame:
+
+def conformed_lines(
+    export: DataFrame, column_map: Mapping[str, str] = COLUMN_MAP, date_format: str | None = None
+) -> DataFrame:
     """The export's rows under the star's column names and types, with an ``order_date``.
 
     A number joined to text, or an instant joined to a day, silently matches nothing in many
-    tools. So ids become text here, and instants that stand for days become their UTC dates. A
-    value that would be lost or rounded on the way fails the job.
+    tools. So ids become text here, and instants that stand for days become their UTC dates. Dates
+    in text are ISO, or UTC under a ``date_format`` such as dd/MM/yyyy. A value that would be lost
+    or rounded on the way fails the job.
     """
     lines = export.withColumnsRenamed(dict(column_map))
-    declared = {f.name: f.dataType for table in STAR_TABLES for f in table.schema}
-    declared["row_id"] = INTEGER
-    converted = {
-        field.name: _converted(field.name, field.dataType, declared[field.name])
-        for field in lines.schema
-        if declared.get(field.name, field.dataType) != field.dataType
-    }
-    return lines.withColumns(converted).withColumn("order_date", utc_date("order_timestamp"))
+    converted = {}
+    for name, (value, fits) in _conversions(lines, date_format).items():
+        refusal = F.concat(F.lit(f"{name} does not fit its type: "), F.col(name).cast(TEXT))
+        converted[name] = F.when(fits, value).otherwise(F.raise_error(refusal))
+    return _dated(lines.withColumns(converted))
+
+
+def sift_csv(
+    spark: SparkSession, path: str, column_map: Mapping[str, str], date_format: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The ``conformed_lines`` of CSV files, and as text with ``reasons`` the unreadable records."""
+    records = read_csv_as_text(spark, path, _MALFORMED, multi_line=True)
+    records = records.withColumnsRenamed(dict(column_map))
+    conversions = _conversions(records, date_format)
+    faults = {f"unreadable_{name}": ~fits for name, (_, fits) in conversions.items()}
+    faults = {"wrong_field_count": F.isnotnull(_MALFORMED), **faults}
+    values = {name: value for name, (value, _) in conversions.items()}
+    readable = without(records, faults).drop(_MALFORMED).withColumns(values)
+    return materialize(_dated(readable)), set_aside(records, faults)
 
 
 def unplaceable() -> dict[str, Column]:
@@ -92,18 +111,27 @@ def set_aside(lines: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
     return lines.withColumn("reasons", names_of_true(faults)).where("reasons != ''").distinct()
 
 
-def _converted(name: str, found: DataType, wanted: DataType) -> Column:
-    value = F.col(name)
-    if wanted == TEXT:
-        return value.cast(TEXT)
-    if (found, wanted) == (INSTANT, DATE):
-        return utc_date(value)
+def _dated(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("order_date", utc_date("order_timestamp"))
 
-    if wanted in (INSTANT, DATE):
-        instant = utc_instant(value.cast(TEXT))
-        result = instant if wanted == INSTANT else utc_date(instant)
-    else:
-        result = value.try_cast(wanted)
-    unchanged = result == value.try_cast("decimal(38,9)") if wanted == MONEY else result.isNotNull()
-    refusal = F.concat(F.lit(f"{name} does not fit {wanted.simpleString()}: "), value.cast(TEXT))
-    return F.when(value.isNull() | unchanged, result).otherwise(F.raise_error(refusal))
+
+def _conversions(lines: DataFrame, date_format: str | None) -> dict[str, tuple[Column, Column]]:
+    """For each column of another type than the star's: its new value, and whether that is true."""
+    declared = {f.name: f.dataType for table in STAR_TABLES for f in table.schema}
+    declared["row_id"] = INTEGER
+    conversions = {}
+    for field in lines.schema:
+        wanted, value = declared.get(field.name, field.dataType), F.col(field.name)
+        if wanted != field.dataType:
+            result = _converted(value, field.dataType, wanted, date_format)
+            is_exact = result == value.try_cast("decimal(38,9)") if wanted == MONEY else F.lit(True)
+            conversions[field.name] = result, value.isNull() | (result.isNotNull() & is_exact)
+    return conversions
+
+
+def _converted(value: Column, found: DataType, wanted: DataType, date_format: str | None) -> Column:
+    if wanted not in (INSTANT, DATE):
+        return value.try_cast(wanted)
+    if found != INSTANT:
+        value = utc_instant(value.cast(TEXT), date_format if found == TEXT else None)
+    return value if wanted == INSTANT else utc_date(value)

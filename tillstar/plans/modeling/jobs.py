@@ -1,4 +1,8 @@
-"""Modelling jobs over a folder that holds a flat order export, as Parquet or CSV."""
+"""Modelling jobs over a folder that holds a flat order export, as Parquet or CSV.
+
+For another shop's export, ``column_map`` names a JSON file that maps its column names to the
+star's, and ``date_format`` is the pattern of its dates, such as dd/MM/yyyy.
+"""
 
 from __future__ import annotations
 
@@ -7,42 +11,67 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.reshape import union_all
 from tillstar.plans.loading.runs import store_flat_export
-from tillstar.plans.modeling import star_builder
+from tillstar.plans.modeling import flat_export, star_builder
 from tillstar.plans.modeling.flat_export import read_export, unplaceable, without
 from tillstar.plans.modeling.star_builder import FISCAL_YEAR_STARTS_IN
 from tillstar.plans.publishing.extracts import wide_lines
 from tillstar.sources.warehouse import Warehouse
 
 
-def _placeable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return without(read_export(spark, data_dir), unplaceable())
+def _placeable_lines(spark: SparkSession, data_dir: str, *dialect: str | None) -> DataFrame:
+    return without(read_export(spark, data_dir, *dialect), unplaceable())
 
 
 def build_dim_date(
-    spark: SparkSession, data_dir: str, fiscal_start_month: int = FISCAL_YEAR_STARTS_IN
+    spark: SparkSession,
+    data_dir: str,
+    fiscal_start_month: int = FISCAL_YEAR_STARTS_IN,
+    column_map: str | None = None,
+    date_format: str | None = None,
 ) -> DataFrame:
     """The calendar that covers every year of the export's orders."""
-    return star_builder.calendar(_placeable_lines(spark, data_dir), fiscal_start_month)
+    lines = _placeable_lines(spark, data_dir, column_map, date_format)
+    return star_builder.calendar(lines, fiscal_start_month)
 
 
-def build_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_dim_customers(
+    spark: SparkSession,
+    data_dir: str,
+    column_map: str | None = None,
+    date_format: str | None = None,
+) -> DataFrame:
     """One row per customer of the export, with a stable key and the first order date."""
-    return star_builder.customers(_placeable_lines(spark, data_dir))
+    return star_builder.customers(_placeable_lines(spark, data_dir, column_map, date_format))
 
 
-def build_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_dim_products(
+    spark: SparkSession,
+    data_dir: str,
+    column_map: str | None = None,
+    date_format: str | None = None,
+) -> DataFrame:
     """One row per SKU of the export, with a stable key, a cost basis and a list price."""
-    return star_builder.products(_placeable_lines(spark, data_dir))
+    return star_builder.products(_placeable_lines(spark, data_dir, column_map, date_format))
 
 
-def build_dim_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_dim_locations(
+    spark: SparkSession,
+    data_dir: str,
+    column_map: str | None = None,
+    date_format: str | None = None,
+) -> DataFrame:
     """One row per ship-to place of the export, with a stable key."""
-    return star_builder.locations(_placeable_lines(spark, data_dir))
+    return star_builder.locations(_placeable_lines(spark, data_dir, column_map, date_format))
 
 
-def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_fact_sales(
+    spark: SparkSession,
+    data_dir: str,
+    column_map: str | None = None,
+    date_format: str | None = None,
+) -> DataFrame:
     """The export's order lines as fact rows, keyed like the dimensions built from it."""
-    return star_builder.fact(_placeable_lines(spark, data_dir))
+    return star_builder.fact(_placeable_lines(spark, data_dir, column_map, date_format))
 
 
 def surrogate_key_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +99,10 @@ def flat_to_star(
     namespace: str | None = None,
     column_map: str | None = None,
     fiscal_start_month: int = FISCAL_YEAR_STARTS_IN,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Split the export into a stored star, and show that it joins back without loss."""
-    lines = read_export(spark, data_dir, column_map)
+    lines = read_export(spark, data_dir, column_map, date_format)
     warehouse = Warehouse.at(spark, output_dir, namespace)
     star = store_flat_export(lines, unplaceable(), warehouse, fiscal_start_month)
     return wide_lines(star).select(
@@ -90,3 +120,34 @@ def flat_to_star(
         "sales_amount",
         "profit_amount",
     )
+
+
+def import_shop_csv(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    namespace: str | None = None,
+    column_map: str | None = None,
+    date_format: str | None = None,
+) -> DataFrame:
+    """Store a star from the folder's flat CSV files, setting unreadable records aside; list it."""
+    names = flat_export.read_column_map(spark, column_map)
+    lines, unreadable = flat_export.sift_csv(spark, data_dir, names, date_format)
+    warehouse = Warehouse.at(spark, output_dir, namespace)
+    warehouse.publish("unreadable_records", "CSV records that could not be typed", unreadable)
+    return wide_lines(store_flat_export(lines, unplaceable(), warehouse)).select(
+        "order_line_key",
+        "order_date",
+        "ship_date",
+        "customer_id",
+        "customer_name",
+        "first_order_date",
+        "product_id",
+        "product_name",
+        "city",
+        "postal_code",
+        "quantity",
+        "sales_amount",
+        "discount_pct",
+        "profit_amount",
+    )

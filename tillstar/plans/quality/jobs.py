@@ -8,7 +8,7 @@ from tillstar.plans.quality import audits, checks, diagnostics, gate, profile
 from tillstar.schema import DIM_DATE, DIM_PRODUCTS, FACT_SALES
 from tillstar.sources.files import require_apart
 from tillstar.sources.scratch import output_folder
-from tillstar.sources.tables import read_fact, read_star, read_table
+from tillstar.sources.tables import read_as_written, read_fact, read_star
 
 
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def profile_star_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profit_cost_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's booked profit against its revenue less cost of goods."""
-    products = read_table(spark, data_dir, DIM_PRODUCTS)
+    products = read_as_written(spark, data_dir, DIM_PRODUCTS)
     return audits.booked_against_expected_profit(read_fact(spark, data_dir), products)
 
 

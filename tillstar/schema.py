@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 TEXT = StringType()
 INTEGER = LongType()
 MONEY = DecimalType(18, 4)
+WIDE_MONEY = DecimalType(28, 4)
 FLAG = BooleanType()
 DATE = DateType()
 INSTANT = TimestampType()
@@ -27,13 +28,24 @@ INSTANT = TimestampType()
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns and physical layout. Its first column is meant to be its key."""
+    """A table's columns and physical layout. Its first column is meant to be its key.
+
+    ``derived`` amounts may have been computed by division, and then need more digits than money.
+    """
 
     name: str
     description: str
     schema: StructType
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
+    derived: tuple[str, ...] = ()
+
+    def as_stored(self) -> TableSpec:
+        """The table in types that are wide enough to read any stored copy of it."""
+        fields = [
+            StructField(f.name, WIDE_MONEY) if f.name in self.derived else f for f in self.schema
+        ]
+        return replace(self, schema=StructType(fields))
 
     @property
     def columns(self) -> list[str]:
@@ -99,6 +111,7 @@ DIM_PRODUCTS = TableSpec(
         unit_cost=MONEY,
         standard_price=MONEY,
     ),
+    derived=("unit_cost", "standard_price"),
 )
 
 DIM_CUSTOMERS = TableSpec(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -15,7 +15,11 @@ from tillstar.sources import files
 from tillstar.sources.scratch import materialize
 from tillstar.sources.stored import replacing
 
-CSV_NAMES = "*.{csv,txt}{,.gz,.bz2}"
+# The names of CSV files, as a glob and as a regular expression. Hadoop knows the extensions of
+# compressed files in lower case only.
+_CSV_GLOB = "*.{[cC][sS][vV],[tT][xX][tT]}{,.gz,.bz2}"
+_CSV_NAME = r"\.(?i:csv|txt)(\.gz|\.bz2)?\z"
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
 # Standard CSV: inner quotes are doubled, and backslashes, NULs and spaces are data.
 _DIALECT = {
@@ -32,7 +36,7 @@ _DIALECT = {
 
 def text_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The lines of the CSV files under ``folder``, with the file and split they were read in."""
-    lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=CSV_NAMES)
+    lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=_CSV_GLOB)
     return lines.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -60,21 +64,45 @@ def number_lines(lines: DataFrame) -> DataFrame:
 def land_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Turn a folder of delivered CSV files into the landing table that the loader reads.
 
-    A file is meant for the star table that its name starts with, or else the name of the
-    nearest folder above it: ``fact_sales_march.csv`` and ``fact_sales/part-0.csv`` both hold
-    order lines. Other files get an empty table name and are not loaded.
+    Files that are not ``table_named_by`` their path get an empty table name and are not loaded.
     """
-    lines = number_lines(text_lines(spark.read, folder))
-    depth = len(re.findall("[^/]+", files.qualified(spark, folder)))
-    inside_folder = F.regexp_replace("file_name", rf"^(?:[^/]+/+){{{depth}}}", "")
-    table_names = "|".join(table.name for table in STAR_TABLES)
     return (
-        lines.withColumn("file_name", inside_folder)
-        .withColumn("table_name", F.regexp_extract("file_name", f"^(?:.*/)?({table_names})", 1))
+        number_lines(text_lines(spark.read, folder))
+        .withColumn("file_name", name_inside(spark, folder))
+        .withColumn("table_name", table_named_by(F.col("file_name")))
         .select(CSV_LINES.columns)
     )
 
 
+def name_inside(spark: SparkSession, folder: str) -> Column:
+    """The part of a full ``file_name`` that follows ``folder``."""
+    depth = len(re.findall("[^/]+", files.qualified(spark, folder)))
+    return F.regexp_replace("file_name", rf"^(?:[^/]+/+){{{depth}}}", "")
+
+
+def table_named_by(file_name: Column) -> Column:
+    """The star table that a file's name starts with, in any case, or else its nearest folder's.
+
+    ``Fact_Sales_March.CSV`` and ``fact_sales/part-0.csv`` both hold order lines.
+    """
+    table_names = "|".join(table.name for table in STAR_TABLES)
+    return F.regexp_extract(F.lower(file_name), f"^(?:.*/)?({table_names})", 1)
+
+
+def other_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The ``file_name`` and ``reason`` of what ``text_lines`` passes over. No file is opened."""
+    listed = reader.format("binaryFile").schema(_FILE_COLUMNS).load(folder, recursiveFileLookup=True)
+    return listed.where(~F.col("path").rlike(_CSV_NAME)).select(
+        F.col("path").alias("file_name"), F.lit("not_csv").alias("reason")
+    )
+
+
+def stray_files(lines: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``reason`` of the landed files that are meant for no star table."""
+    strays = lines.where(~F.col("table_name").isin([table.name for table in STAR_TABLES]))
+    return strays.select("file_name", F.lit("unknown_table").alias("reason")).distinct()
+
+
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace ``folder`` with CSV files that ``read_csv`` reads back unchanged.
 
@@ -91,7 +119,18 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     return reader.csv(folder).withColumns(texts)
 
 
-def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """Another system's CSV file, one record per line, as text columns named by its header."""
-    any_line_ends = {option: value for option, value in _DIALECT.items() if option != "lineSep"}
-    return spark.read.options(**any_line_ends, mode="FAILFAST").csv(path)
+def read_csv_as_text(
+    spark: SparkSession, path: str, malformed: str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Another system's CSV files, which must share one header, as text columns named by it.
+
+    A record with too few or too many fields fails the read, unless ``malformed`` names a column
+    to hold it. With ``multi_line``, quoted fields may span lines, and each file takes one task.
+    """
+    options = {option: value for option, value in _DIALECT.items() if option != "lineSep"}
+    reader = spark.read.options(**options, multiLine=multi_line, enforceSchema=False)
+    if malformed is None:
+        return reader.csv(path, mode="FAILFAST")
+    columns = StructType([*reader.csv(path).schema]).add(malformed, TEXT)
+    # Spark checks the number of fields only when all are read, so they are all read once.
+    return materialize(reader.schema(columns).csv(path, columnNameOfCorruptRecord=malformed))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -16,6 +17,9 @@ from tillstar.session import shuffle_partitions
 from tillstar.sources import files
 from tillstar.sources.tables import no_rows, read_parquet, table_path
 
+# Marks a table that a stream appends to, in folders of its own.
+STREAM_MARKER = "_STREAMED"
+
 
 def replacing(rows: DataFrame, *, only_written_partitions: bool = False) -> DataFrameWriter:
     """A writer that replaces earlier contents, whatever the session's own overwrite mode is."""
@@ -71,13 +75,22 @@ class StoredTable:
         """Replace all contents with ``rows``, which must not be read from this table."""
         if self._read_journal():
             self._write_journal()
+        self._end_generation()
         self._write(rows)
 
+    def generation(self) -> str:
+        """A name that lasts through rewrites, and changes when the table is loaded anew."""
+        is_named = files.exists(self.spark, self._generation)
+        if not (is_named and files.read_text(self.spark, self._generation)):
+            files.write_text(self.spark, self._generation, uuid.uuid4().hex)
+        return files.read_text(self.spark, self._generation)
+
     def seed(self, initial_rows: Callable[[], DataFrame]) -> None:
         """Store the initial rows if the table is missing or an earlier attempt was stopped."""
         journal = self._read_journal()
         if "seeding" in journal or not (journal or files.exists(self.spark, self.path)):
             self._write_journal(seeding=True)
+            self._end_generation()
             self._write(initial_rows())
             self._write_journal()
 
@@ -96,6 +109,7 @@ class StoredTable:
         days = None if partitions is None else [day.isoformat() for day in partitions]
         self._write_journal(partitions=days)
         self.recover()
+        replacing(no_rows(self.spark, self.schema)).parquet(self._staged)
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped, if there is one."""
@@ -120,11 +134,20 @@ class StoredTable:
     def _journal(self) -> str:
         return f"{self.path}.rewrite/journal.json"
 
+    @property
+    def _generation(self) -> str:
+        return f"{self.path}.rewrite/generation"
+
+    def _end_generation(self) -> None:
+        if files.exists(self.spark, self._generation):
+            files.write_text(self.spark, self._generation, "")
+
     def _require_partitioned(self) -> None:
         """In any other layout, rewritten partitions would be added to the old rows."""
         expected = (f"{self.partition_by}=", "_", ".")
-        if not all(name.startswith(expected) for name in files.child_names(self.spark, self.path)):
-            raise ValueError(f"{self.path} is not partitioned by {self.partition_by}")
+        names = files.child_names(self.spark, self.path)
+        if STREAM_MARKER in names or not all(name.startswith(expected) for name in names):
+            raise ValueError(f"{self.path} is not partitioned by {self.partition_by} alone")
 
     def _read_journal(self) -> dict:
         if not files.exists(self.spark, self._journal):

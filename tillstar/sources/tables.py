@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillstar.schema import FACT_SALES, STAR_TABLES, Star, TableSpec
@@ -12,6 +13,8 @@ from tillstar.sources import files
 
 # The most input that one micro-batch takes on. A backlog is worked off in several.
 BATCH_BYTES = 16 * 1024**3
+# By default Spark skips, without a word, a file that is a week older than the newest it has seen.
+_ANY_AGE = "36500d"
 
 
 def table_path(data_dir: str, table: TableSpec) -> str:
@@ -30,7 +33,19 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def read_table(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
     """One table of a folder."""
-    return read_parquet(spark, table_path(data_dir, table), table.schema)
+    return read_parquet(spark, table_path(data_dir, table), table.as_stored().schema)
+
+
+def read_if_present(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
+    """One table of a folder, without rows if the folder lacks it."""
+    if files.exists(spark, table_path(data_dir, table)):
+        return read_table(spark, data_dir, table)
+    return no_rows(spark, table.schema)
+
+
+def read_as_written(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
+    """One table of a folder, with the columns and types that its files have."""
+    return spark.read.parquet(table_path(data_dir, table))
 
 
 def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +58,11 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
     return Star(**{table.name: read_table(spark, data_dir, table) for table in STAR_TABLES})
 
 
+def file_stream(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader that takes every arriving file once, however old the file is."""
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: TableSpec, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
@@ -51,8 +71,7 @@ def stream_table(
     if files.is_file(spark, path):
         # A file stream accepts a single file only when it is named by a pattern.
         path = f"{data_dir}/{{{table.name}.parquet}}"
-    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(path).select(table.columns)
+    return file_stream(spark, batch_bytes).schema(table.schema).parquet(path).select(table.columns)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

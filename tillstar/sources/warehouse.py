@@ -97,22 +97,25 @@ class Warehouse:
 
     def attach(self, table: TableSpec, path: str) -> None:
         """Offer Parquet data that lies elsewhere, partitioned or not, under the namespace."""
-        folders = files.child_names(self.spark, path)
+        table, folders = table.as_stored(), files.child_names(self.spark, path)
         partitioned = any(name.startswith(f"{table.partition_by}=") for name in folders)
         self.register(table if partitioned else replace(table, partition_by=None), path)
 
-    def register(self, table: TableSpec, path: str) -> None:
+    def register(self, table: TableSpec, path: str, batch_column: str | None = None) -> None:
         """Enter the Parquet data at ``path`` in the catalog, in place of any earlier entry.
 
         Spark forgets NOT NULL on Parquet tables and moves a partition column to the end, so the
-        required columns and the declared order are kept as table properties.
+        required columns and the declared order are kept as table properties. ``batch_column``
+        names a further level of folders, as a stream writes them.
         """
         name = self.qualified_name(table.name)
-        partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
+        folders = ", ".join(filter(None, [table.partition_by, batch_column]))
+        partitioning = f"PARTITIONED BY ({folders})" if folders else ""
+        columns = table.schema.toDDL() + (f", {batch_column} BIGINT" if batch_column else "")
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
             f"""
-            CREATE TABLE {name} ({table.schema.toDDL()}) USING parquet {partitioning}
+            CREATE TABLE {name} ({columns}) USING parquet {partitioning}
             COMMENT {_literal(table.description)}
             LOCATION {_literal(files.qualified(self.spark, path))}
             TBLPROPERTIES (
@@ -121,7 +124,7 @@ class Warehouse:
             )
             """
         )
-        if table.partition_by:
+        if folders:
             self.spark.catalog.recoverPartitions(name)
 
     def qualified_name(self, table_name: str) -> str:

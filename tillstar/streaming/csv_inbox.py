@@ -1,54 +1,115 @@
-"""Loading CSV files of order lines as they arrive in a folder, each exactly once."""
+"""Loading CSV files into a stored star as they arrive in a folder, each exactly once.
+
+Files must appear whole, for example by being renamed into the inbox, and may be of any age. Each
+batch has its own folder in every table or day that it adds to, so a batch that is replayed after
+a stop replaces what it had written instead of adding it again. Files that break their schema or
+belong to no table are noted in ``refused_files``, and those that are not CSV in ``ignored_files``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
+from tillstar.operators.reshape import union_all
 from tillstar.plans.loading.csv_load import judge_files, loadable_rows
-from tillstar.schema import FACT_SALES, INTEGER, TEXT
-from tillstar.sources import files
-from tillstar.sources.csv_files import number_lines, text_lines
-from tillstar.sources.scratch import scratch_scope
-from tillstar.sources.stored import clustered, replacing, store
-from tillstar.sources.tables import BATCH_BYTES, no_rows, read_parquet
+from tillstar.plans.loading.runs import publish_reports, store_verdict
+from tillstar.plans.quality.gate import failed_checks
+from tillstar.schema import FACT_SALES, INTEGER, STAR_TABLES, TEXT, TableSpec
+from tillstar.session import side_by_side
+from tillstar.sources import csv_files, files
+from tillstar.sources.scratch import materialize, scratch_scope
+from tillstar.sources.stored import STREAM_MARKER, clustered, replacing, store
+from tillstar.sources.tables import BATCH_BYTES, file_stream, read_parquet, read_star, table_path
+from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.live import LiveTable, Target
 
-LOADED_LINES = StructType(
-    [*FACT_SALES.schema, StructField("file_name", TEXT), StructField("load_batch", INTEGER)]
-)
+_ORIGIN = [StructField("file_name", TEXT), StructField("load_batch", INTEGER)]
 
 
 def keep_loading(
     spark: SparkSession, inbox: str, target: Target, batch_bytes: int = BATCH_BYTES
 ) -> LiveTable:
-    """Append the good files of ``inbox`` to ``loaded_lines`` and note others in ``refused_files``.
+    """Append every good file of ``inbox`` to the fact in the target folder, where jobs find it."""
+    table_name = F.lit(FACT_SALES.name)
+    queries = _start(spark, inbox, target, [FACT_SALES], table_name, lambda: None, batch_bytes)
+    with_origin = StructType([*FACT_SALES.schema, *_ORIGIN])
+    return LiveTable(
+        queries, partial(read_parquet, spark, table_path(target.folder, FACT_SALES), with_origin)
+    )
+
+
+def keep_reporting(
+    warehouse: Warehouse, inbox: str, interval: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> list[StreamingQuery]:
+    """Append the good files of all five tables, and republish the reports whenever the star passes.
 
-    Files must appear whole, for example by being renamed into the inbox. Each batch has its own
-    folder inside every day that it adds to, so a batch that is replayed after a stop replaces
-    what it had written instead of adding it again.
+    A file belongs to the table that its name or its folder's starts with. Lines that arrive
+    before their dimension rows fail the gate, which leaves the reports as they are until then.
     """
-    fact_path = f"{target.folder}/loaded_lines"
+    spark = warehouse.spark
+
+    def report() -> None:
+        for table in STAR_TABLES:
+            path = table_path(warehouse.location, table)
+            warehouse.register(table, path, batch_column="load_batch")
+        star = read_star(spark, warehouse.location)
+        if not failed_checks(store_verdict(star, warehouse)):
+            publish_reports(star, warehouse)
+
+    table_name = csv_files.table_named_by(csv_files.name_inside(spark, inbox))
+    target = Target(warehouse.location, interval)
+    return _start(spark, inbox, target, STAR_TABLES, table_name, report, batch_bytes)
+
+
+def _start(
+    spark: SparkSession,
+    inbox: str,
+    target: Target,
+    tables: Sequence[TableSpec],
+    table_name: Column,
+    after_batch: Callable[[], None],
+    batch_bytes: int,
+) -> list[StreamingQuery]:
+    for table in tables:
+        _claim(spark, table_path(target.folder, table))
 
     @scratch_scope()
     def load(batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(batch).withColumn("table_name", F.lit(FACT_SALES.name))
-        refused = store(
-            judge_files(lines).where(F.col("status") == "refused"),
-            f"{target.folder}/refused_files/load_batch={batch_id}",
-        )
-        good = loadable_rows(lines, refused, FACT_SALES.name, FACT_SALES.schema)
-        folders = [FACT_SALES.partition_by, "load_batch"]
-        good = good.withColumn("load_batch", F.lit(batch_id))
-        good = clustered(good, *folders, *FACT_SALES.cluster_by)
-        replacing(good, only_written_partitions=True).partitionBy(*folders).parquet(fact_path)
-
-    def read() -> DataFrame:
-        if not files.exists(spark, fact_path):
-            return no_rows(spark, LOADED_LINES)
-        return read_parquet(spark, fact_path, LOADED_LINES)
-
-    arriving = text_lines(spark.readStream.option("maxBytesPerTrigger", batch_bytes), inbox)
-    writer = arriving.writeStream.foreachBatch(load)
-    return LiveTable([target.start(spark, "loaded_lines", writer)], read)
+        lines = csv_files.number_lines(batch).withColumn("table_name", table_name)
+        verdicts = materialize(judge_files(lines))
+        broken = verdicts.where(F.col("status") == "refused")
+        refused = [broken.withColumn("reason", F.lit("bad_records")), csv_files.stray_files(lines)]
+        store(union_all(refused), f"{target.folder}/refused_files/load_batch={batch_id}")
+
+        def append(table: TableSpec) -> None:
+            folders = [*filter(None, [table.partition_by]), "load_batch"]
+            rows = loadable_rows(lines, verdicts, table.name, table.schema)
+            rows = rows.withColumn("load_batch", F.lit(batch_id))
+            rows = clustered(rows, *folders, *table.cluster_by) if table.partition_by else rows
+            writer = replacing(rows, only_written_partitions=True).partitionBy(*folders)
+            writer.parquet(table_path(target.folder, table))
+
+        side_by_side(spark, [partial(append, table) for table in tables])
+        after_batch()
+
+    arriving = csv_files.text_lines(file_stream(spark, batch_bytes), inbox)
+    ignored = csv_files.other_files(file_stream(spark, batch_bytes), inbox)
+    noting = ignored.writeStream.format("parquet").option("path", f"{target.folder}/ignored_files")
+    return [
+        target.start(spark, "loaded_lines", arriving.writeStream.foreachBatch(load)),
+        target.start(spark, "ignored_files", noting),
+    ]
+
+
+def _claim(spark: SparkSession, path: str) -> None:
+    """Mark a table as the stream's. Batch folders beside plain files would make it unreadable."""
+    present = files.child_names(spark, path)
+    if present and STREAM_MARKER not in present:
+        raise ValueError(f"{path} holds a table that no stream has loaded; name another folder")
+    files.write_text(spark, f"{path}/{STREAM_MARKER}", "")

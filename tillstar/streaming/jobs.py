@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import total
+from tillstar.plans.loading.runs import published_summary
 from tillstar.schema import DIM_PRODUCTS, FACT_SALES, LINE_UPDATES
 from tillstar.sources.scratch import output_folder
 from tillstar.sources.tables import read_star, read_table, stream_table
+from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming import csv_inbox, sales, updates
-from tillstar.streaming.live import Target
+from tillstar.streaming.live import LiveTable, Target
 
 
 def stream_monthly_growth(
@@ -84,3 +86,16 @@ def load_csv_inbox(
         total("sales_amount").alias("revenue"),
         total("profit_amount").alias("profit"),
     )
+
+
+def stream_csv_to_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    namespace: str | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Load the star from the CSV files that arrive in the input folder; keep its reports current."""
+    warehouse = Warehouse.at(spark, output_dir, namespace)
+    queries = csv_inbox.keep_reporting(warehouse, data_dir, interval)
+    return LiveTable(queries, lambda: published_summary(warehouse)).finish()
