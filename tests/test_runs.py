@@ -8,13 +8,25 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.odd_tables import csv_lines
-from tests.support import Stopped, assert_same_rows, duck, frame, settings, texts, tuples
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    duck,
+    frame,
+    line,
+    settings,
+    texts,
+    tuples,
+    write_tables,
+)
 from tillstar import Warehouse, read_star
 from tillstar.plans.loading import runs
 from tillstar.plans.loading.csv_load import STANDARD_SCHEMAS
+from tillstar.plans.loading.jobs import load_star_from_csv
+from tillstar.plans.maintenance.jobs import updates_to_reports
 from tillstar.plans.modeling import star_builder
 from tillstar.plans.modeling.flat_export import COLUMN_MAP, conformed_lines, unplaceable
-from tillstar.plans.modeling.jobs import flat_to_star
+from tillstar.plans.modeling.jobs import build_dim_products, flat_to_star, import_shop_csv
 from tillstar.plans.quality.diagnostics import quarantine_faulty_lines
 from tillstar.plans.quality.gate import Expectations, ValidationFailed
 from tillstar.plans.quality.jobs import profit_cost_reconciliation
@@ -147,3 +159,56 @@ def test_clean_and_quarantined_lines_together_are_the_distinct_fact(spark, shop_
     distinct = duck(shop_dir).sql("SELECT DISTINCT * FROM fact_sales").fetchall()
     assert_same_rows(kept + tuples(faulty, *clean.columns), distinct)
     assert len({row[0] for row in kept}) == len(kept) > 0
+
+
+def test_a_price_of_15_digits_is_stored_as_it_was_built(spark, tmp_path):
+    sale = {**SOUND, "row_id": 1, "quantity": 1, "amount": 2 * 10**13, "discount": "0.9"}
+    data_dir = write_tables(tmp_path / "in", order_export=[sale])
+    flat_to_star(spark, data_dir, str(tmp_path), "wide_prices")
+    stored = read_star(spark, str(tmp_path)).dim_products
+    assert tuples(stored) == tuples(build_dim_products(spark, data_dir))
+    assert texts(stored, "standard_price") == [("200000000000000.0000",)]
+
+
+def test_file_names_match_in_any_case_and_the_others_are_listed(spark, tmp_path):
+    (inbox := tmp_path / "in").mkdir()
+    for name in ["fact_sales_1.csv", "fact_sales_2.CSV", "Fact_Sales_3.csv", "sales.csv", "fact_sales.zip"]:
+        (inbox / name).write_text("header\n1,o,2023-01-31,,,c,p,g,,1,10,0,2\n")
+    log = load_star_from_csv(spark, str(inbox), str(tmp_path / "out"), "any_case")
+    assert tuples(log, "rows_loaded") == [(1,)] * 3
+    ignored = dict(tuples(spark.table("any_case.ignored_files")))
+    assert ignored == {"sales.csv": "unknown_table", "fact_sales.zip": "not_csv"}
+
+
+def test_an_import_reads_day_first_dates_and_sets_unreadable_records_aside(spark, tmp_path):
+    first = ["row_id", "ordered_at", "amount", "customer_no", "sku"]
+    others = [column for column in ORDER_EXPORT.columns if column not in first]
+    # All records but the first are deliberately corrupted.
+    records = ["1,31/07/2012,1.5,7,a", "2,07/31/2012,1,7,a", "3,31/07/2012,ten,7,a", "4,31/07/2012,1,7,a,x"]
+    lines = [",".join([*first, *others]), *[record + "," * len(others) for record in records]]
+    (inbox := tmp_path / "in").mkdir()
+    (inbox / "orders.csv").write_text("\n".join(lines))
+
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        found = import_shop_csv(spark, str(inbox), str(tmp_path / "out"), "shop", None, "dd/MM/yyyy")
+        assert texts(found, "order_date", "sales_amount") == [("2012-07-31", "1.5000")]
+    assert dict(tuples(spark.table("shop.unreadable_records"), "row_id", "reasons")) == {
+        "2": "unreadable_order_timestamp",
+        "3": "unreadable_sales_amount",
+        "4": "wrong_field_count",
+    }
+
+
+def test_a_refresh_releases_a_line_when_its_customer_arrives(spark, tmp_path):
+    star = {
+        "fact_sales": [line("2024-01-01", 10, profit_amount=1)],
+        "dim_products": [{"product_key": "P"}] * 2,
+        "dim_locations": [{"location_key": "G"}],
+        "dim_date": [{"date_key": "2024-01-01"}],
+    }
+    arrival = {"customer_updates": [{"update_id": 1, "customer_key": "C"}]}
+    for run, (delivery, buyers) in enumerate([(star, []), (arrival, [("C", "10.00")])]):
+        data_dir = write_tables(tmp_path / f"in{run}", **delivery)
+        report = updates_to_reports(spark, data_dir, str(tmp_path / "out"), "refreshed")
+        assert texts(report, "customer_key", "lifetime_revenue") == buyers
+        assert spark.table("refreshed.quarantined_lines").count() == 1 - len(buyers)

@@ -22,9 +22,13 @@ from tillstar import Warehouse
 from tillstar.catalog import all_jobs
 from tillstar.plans.loading.required import refuse_missing_required
 from tillstar.plans.maintenance import merges
-from tillstar.plans.maintenance.jobs import merge_line_updates, upsert_dim_customers
+from tillstar.plans.maintenance.jobs import (
+    merge_line_updates,
+    refresh_monthly_rollup,
+    upsert_dim_customers,
+)
 from tillstar.plans.quality.gate import ValidationFailed
-from tillstar.schema import DIM_PRODUCTS, FACT_SALES, LINE_UPDATES
+from tillstar.schema import CUSTOMER_UPDATES, DIM_CUSTOMERS, FACT_SALES, LINE_UPDATES, STAR_TABLES
 from tillstar.sources.scratch import materialize, scratch_scope
 from tillstar.sources.stored import StoredTable
 
@@ -95,10 +99,12 @@ def test_overwriting_drops_old_dates_whatever_the_session_prefers(spark, fact):
 
 def test_a_merge_leaves_other_dates_alone_and_can_be_repeated(spark, fact):
     untouched = files_of(fact, "order_date=2024-01-01")
+    written = []
     for _ in range(2):
         merges.merge_lines(fact, frame(spark, LINE_UPDATES, UPDATES))
         assert_same_rows(contents(fact), MERGED)
-    assert files_of(fact, "order_date=2024-01-01") == untouched
+        written.append(sorted(fact.read().inputFiles()))
+    assert files_of(fact, "order_date=2024-01-01") == untouched and written[0] == written[1]
 
 
 def test_a_merge_stopped_after_losing_a_date_is_finished_by_the_next(spark, fact, monkeypatch):
@@ -153,21 +159,93 @@ def test_a_job_refuses_to_overwrite_its_own_input(spark, tmp_path, job):
         all_jobs()[job](spark, data_dir, output_dir=f"file://{data_dir}/")
 
 
-def test_a_refresh_rewrites_only_the_months_that_changed(spark, tmp_path):
-    lines, products = frame(spark, FACT_SALES, LINES), frame(spark, DIM_PRODUCTS, [])
-    published = merges.category_rollup(lines, products)
-    rollup = StoredTable(spark, str(tmp_path / "rollup"), published.schema, "sales_month")
-    rollup.seed(lambda: published)
-    untouched = files_of(rollup, "sales_month=2024-01-01")
-
-    def changes():
-        updates = frame(spark, LINE_UPDATES, UPDATES)
-        restated = merges.refresh_rollup(rollup, lines, updates, products)
+def test_a_refresh_rewrites_only_the_months_that_changed_and_can_be_repeated(spark, tmp_path):
+    def refresh(name, updates):
+        data_dir = write_tables(tmp_path / name, fact_sales=LINES, line_updates=updates)
+        restated = refresh_monthly_rollup(spark, data_dir, str(tmp_path / "out"))
         return dict(texts(restated.where("revenue_change != 0"), "sales_month", "revenue_change"))
 
-    assert changes() == {"2024-02-01": "-2.0000", "2024-03-01": "-6.0000", "2024-04-01": "20.0000"}
-    assert changes() == {}
-    assert files_of(rollup, "sales_month=2024-01-01") == untouched
+    def january():
+        return sorted(tmp_path.glob("out/monthly_rollup/sales_month=2024-01-01/*.parquet"))
+
+    assert refresh("early", UPDATES[1:2]) == {"2024-02-01": "-2.0000", "2024-05-01": "10.0000"}
+    untouched = january()
+    changes = {"2024-02-01": "-2.0000", "2024-03-01": "-6.0000", "2024-04-01": "20.0000"}
+    assert refresh("all", UPDATES) == changes == refresh("stale", UPDATES[1:2])
+    assert january() == untouched != []
+
+
+def test_an_older_delivery_neither_overrides_a_newer_one_nor_revives_a_line(spark, fact):
+    older = [UPDATES[1], line("2024-03-01", 9, order_line_key="deleted", update_id=0, is_deleted=False)]
+    newer = [UPDATES[0], *UPDATES[2:]]
+    for deliveries in ([newer, older], [older, newer]):
+        fact.overwrite(frame(spark, FACT_SALES, LINES))
+        for delivery in deliveries:
+            merges.merge_lines(fact, frame(spark, LINE_UPDATES, delivery))
+        assert_same_rows(contents(fact), MERGED)
+
+
+def test_a_delivery_that_was_stopped_is_applied_with_the_next(spark, fact, monkeypatch):
+    def stop(*args):
+        raise Stopped
+
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(StoredTable, "rewrite", stop)
+        merges.merge_lines(fact, frame(spark, LINE_UPDATES, UPDATES))
+    merges.merge_lines(fact, frame(spark, LINE_UPDATES, UPDATES[1:2]))
+    assert_same_rows(contents(fact), MERGED)
+
+
+def test_a_customer_keeps_the_newest_name_across_runs(spark, tmp_path):
+    customers = StoredTable.of(spark, str(tmp_path), DIM_CUSTOMERS)
+    customers.overwrite(frame(spark, DIM_CUSTOMERS, []))
+    for update_id, name in [(2, "new"), (1, "old")]:
+        update = {"update_id": update_id, "customer_key": "c", "customer_name": name}
+        merges.merge_customers(customers, frame(spark, CUSTOMER_UPDATES, [update]))
+    assert tuples(customers.read(), "customer_name") == [("new",)]
+
+
+def test_the_month_layout_has_a_folder_per_month_that_filters_prune(spark, tmp_path):
+    all_jobs()["write_fact_by_month"](spark, write_tables(tmp_path / "in", fact_sales=LINES), str(tmp_path))
+    stored = tmp_path / "fact_sales.parquet"
+    assert sorted(p.name for p in stored.glob("*=*")) == [f"sales_month=2024-0{n}-01" for n in "123"]
+    next(stored.glob("*02-01/*.parquet")).write_text("deliberately corrupted for this test")
+    assert len(tuples(spark.read.parquet(str(stored)).where("sales_month = '2024-03-01'"))) == 3
+
+
+def test_the_customer_layout_has_sorted_files_that_do_not_overlap(spark, tmp_path):
+    rows = [line(date(2024, 1, 1 + n % 28), n, customer_key=f"c{n * 7 % 50:02}") for n in range(2000)]
+    data_dir = write_tables(tmp_path / "in", fact_sales=rows)
+    all_jobs()["write_fact_by_customer"](spark, data_dir, str(tmp_path))
+    paths = tmp_path.glob("fact_sales.parquet/*.parquet")
+    runs = sorted(pq.read_table(path)["customer_key"].to_pylist() for path in paths)
+    assert len(runs) > 4 and sum(runs, []) == sorted(row["customer_key"] for row in rows)
+
+
+@pytest.mark.parametrize(
+    ("job", "folder", "amount"),
+    [("export_bi_extract", "bi_extract", "sales_amount"), ("dashboard_cube", "dashboard_cube", "revenue")],
+)
+def test_a_published_snapshot_replaces_the_one_before(spark, tmp_path, job, folder, amount):
+    for value in (1, 2):
+        data_dir = write_tables(tmp_path / f"in{value}", fact_sales=[line("2024-01-01", value)])
+        all_jobs()[job](spark, data_dir, str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / folder))
+    assert set(tuples(stored, amount)) == {(2,)}
+    if job == "export_bi_extract":
+        assert set(stored.columns) == {c for t in STAR_TABLES for c in t.columns} - {"date_key"}
+
+
+def test_a_new_warehouse_takes_its_columns_from_the_given_files(spark, tmp_path):
+    data_dir = write_tables(tmp_path)
+    path = tmp_path / "dim_products.parquet"
+    pq.write_table(pq.read_table(path).select(["product_key", "unit_cost", "category"]), path)
+    described = all_jobs()["create_warehouse"](spark, data_dir).where("table_name = 'dim_products'")
+    assert tuples(described, "position", "column_name", "data_type") == [
+        (1, "product_key", "STRING"),
+        (2, "unit_cost", "NUMERIC"),
+        (3, "category", "STRING"),
+    ]
 
 
 def test_sql_users_see_a_merged_fact_and_the_rejected_updates(spark, odd_dir, tmp_path):

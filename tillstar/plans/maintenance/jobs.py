@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans.maintenance import merges
-from tillstar.plans.maintenance.feeds import rejected_updates
+from tillstar.plans.customers.tiers import value_segmentation
+from tillstar.plans.maintenance import merges, refresh
 from tillstar.schema import CUSTOMER_UPDATES, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, LINE_UPDATES
+from tillstar.sources.files import require_apart
 from tillstar.sources.scratch import output_folder
 from tillstar.sources.stored import StoredTable
 from tillstar.sources.tables import read_fact, read_table
@@ -22,8 +23,7 @@ def merge_line_updates(
     fact.seed(lambda: read_fact(spark, data_dir))
 
     updates = read_table(spark, data_dir, LINE_UPDATES)
-    rejected = rejected_updates(updates).distinct()
-    warehouse.publish("rejected_updates", "Line updates that the last merge refused", rejected)
+    refresh.publish_rejected(updates, warehouse)
     merges.merge_lines(fact, updates)
     warehouse.register(FACT_SALES, fact.path)
     return fact.read()
@@ -47,8 +47,19 @@ def refresh_monthly_rollup(
 ) -> DataFrame:
     """Refresh the stored month-by-category rollup; show how its figures are restated."""
     fact, products = read_fact(spark, data_dir), read_table(spark, data_dir, DIM_PRODUCTS)
-    published = merges.category_rollup(fact, products)
-    path = f"{output_folder(spark, output_dir)}/monthly_rollup"
-    rollup = StoredTable(spark, path, published.schema, partition_by="sales_month")
-    rollup.seed(lambda: published)
-    return merges.refresh_rollup(rollup, fact, read_table(spark, data_dir, LINE_UPDATES), products)
+    unchanged, folder = merges.category_rollup(fact, products), output_folder(spark, output_dir)
+    before = StoredTable(spark, f"{folder}/monthly_rollup_before_updates", unchanged.schema)
+    before.seed(lambda: unchanged)
+    rollup = StoredTable(spark, f"{folder}/monthly_rollup", unchanged.schema, "sales_month")
+    rollup.seed(before.read)
+    merges.refresh_rollup(rollup, fact, read_table(spark, data_dir, LINE_UPDATES), products)
+    return merges.restatement(before.read(), rollup.read())
+
+
+def updates_to_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Apply both feeds, quarantine faulty lines, validate and report; return the customer report."""
+    require_apart(spark, data_dir, output_dir)
+    clean = refresh.refresh_warehouse(Warehouse.at(spark, output_dir, namespace), data_dir)
+    return value_segmentation(clean.fact_sales, clean.dim_customers, with_key=True)

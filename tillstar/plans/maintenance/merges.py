@@ -1,4 +1,8 @@
-"""Merging change feeds into stored tables. Every merge can be stopped and run again."""
+"""Merging change feeds into stored tables.
+
+Every merge can be stopped and run again. Each table has a ledger of what it has taken in, so a
+feed may be split into deliveries in any way and order, and repeating one rewrites nothing.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +15,9 @@ from tillstar.functions.dates import month_of
 from tillstar.functions.money import TOTAL, or_zero, total_or_zero
 from tillstar.operators.joins import lookup, one_row_per_key, sum_by_attributes
 from tillstar.operators.reshape import union_all
-from tillstar.plans.maintenance.feeds import accepted_updates, newest, winning_updates
-from tillstar.schema import DIM_CUSTOMERS, FACT_SALES
+from tillstar.plans.maintenance.feeds import accepted_updates, winning_updates
+from tillstar.plans.maintenance.ledger import Ledger
+from tillstar.schema import CUSTOMER_UPDATES, DIM_CUSTOMERS, FACT_SALES, LINE_UPDATES
 from tillstar.sources.scratch import materialize
 from tillstar.sources.stored import StoredTable
 
@@ -20,14 +25,14 @@ from tillstar.sources.stored import StoredTable
 def merge_lines(fact: StoredTable, updates: DataFrame) -> None:
     """Apply line updates, rewriting only the days that a line leaves or enters.
 
-    A winning update replaces every row of its key, or removes them if it is a deletion. The fact
-    keeps no update ids, so ``updates`` must hold the newest version yet of each key that it names:
-    the whole feed does, and so does the table of current lines that the stream keeps.
+    A winning update replaces every row of its key, or removes them if it is a deletion.
     """
     fact.recover()
-    stored, winners = fact.read(), _winners(updates)
-    days = _touched_periods(stored, winners, F.col("order_date"))
-    fact.rewrite(_updated(stored.where(F.col("order_date").isin(days)), winners), days)
+    with Ledger(fact, LINE_UPDATES, FACT_SALES.key).applying(accepted_updates(updates)) as winners:
+        if not winners.isEmpty():
+            stored = fact.read()
+            days = _touched_periods(stored, winners, F.col("order_date"))
+            fact.rewrite(_updated(stored.where(F.col("order_date").isin(days)), winners), days)
 
 
 def merge_customers(dimension: StoredTable, updates: DataFrame) -> DataFrame:
@@ -35,20 +40,20 @@ def merge_customers(dimension: StoredTable, updates: DataFrame) -> DataFrame:
     dimension.recover()
     key, attributes = DIM_CUSTOMERS.key, DIM_CUSTOMERS.attributes
     stored = one_row_per_key(dimension.read(), key, attributes)
-    incoming = updates.groupBy(key).agg(newest(attributes))
     old, current = F.col("old"), F.col("current")
     action = (
         F.when(old.isNull(), "inserted")
         .when(current.eqNullSafe(old), "unchanged")
         .otherwise("updated")
     )
-    merged = materialize(
-        stored.select(key, F.struct(*attributes).alias("old"))
-        .join(incoming, key, "full")
-        .withColumn("current", F.coalesce("newest", old))
-        .select(key, "current.*", action.alias("action"))
-    )
-    dimension.rewrite(merged)
+    with Ledger(dimension, CUSTOMER_UPDATES, key).applying(updates) as winners:
+        merged = materialize(
+            stored.select(key, F.struct(*attributes).alias("old"))
+            .join(winners.select(key, F.struct(*attributes).alias("new")), key, "full")
+            .withColumn("current", F.coalesce("new", old))
+            .select(key, "current.*", action.alias("action"))
+        )
+        dimension.rewrite(merged)
     return merged
 
 
@@ -66,23 +71,27 @@ def category_rollup(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def refresh_rollup(
     rollup: StoredTable, fact: DataFrame, updates: DataFrame, products: DataFrame
-) -> DataFrame:
-    """Bring a stored ``category_rollup`` up to date; return its figures before and after.
+) -> None:
+    """Bring a stored ``category_rollup`` of ``fact`` up to date with this and earlier deliveries.
 
-    The months that updates touch are rebuilt rather than adjusted by differences, which is why
-    refreshing twice does no harm. Refresh before merging the same updates into ``fact``, which is
-    the only record of the months that lines leave.
+    The months that lines leave or enter are rebuilt rather than adjusted by differences. Refresh
+    before merging the same updates into ``fact``, which knows the months that lines first had.
     """
     rollup.recover()
-    before = materialize(rollup.read())
-    winners = _winners(updates)
-    months = _touched_periods(fact, winners, month_of("order_date"))
-    lines = _updated(fact.where(month_of("order_date").isin(months)), winners)
-    rollup.rewrite(category_rollup(lines, products), months)
+    ledger = Ledger(rollup, LINE_UPDATES, FACT_SALES.key)
+    with ledger.applying(accepted_updates(updates)) as winners:
+        noted, month = ledger.noted(), month_of("order_date")
+        months = _touched_periods(fact.unionByName(_new_lines(noted)), winners, month)
+        current = materialize(winning_updates(noted, FACT_SALES.key))
+        lines = _updated(fact.where(month.isin(months)), current).where(month.isin(months))
+        rollup.rewrite(category_rollup(lines, products), months)
 
+
+def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two versions of a ``category_rollup`` side by side, with the change in revenue."""
     versions = [
         figures.withColumnsRenamed({"lines": f"lines_{moment}", "revenue": f"revenue_{moment}"})
-        for moment, figures in {"before": before, "after": rollup.read()}.items()
+        for moment, figures in {"before": before, "after": after}.items()
     ]
     change = F.col("revenue_after") - F.col("revenue_before")
     return (
@@ -96,10 +105,6 @@ def refresh_rollup(
     )
 
 
-def _winners(updates: DataFrame) -> DataFrame:
-    return materialize(winning_updates(accepted_updates(updates), FACT_SALES.key))
-
-
 def _new_lines(winners: DataFrame) -> DataFrame:
     return winners.where(~F.col("is_deleted")).select(FACT_SALES.columns)
 
