@@ -22,7 +22,7 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     examples_per_label: int = 2_500,
-    bytes_per_label: int = 16 << 20,
+    bytes_per_label: int = 8 << 20,
     steps: int = 120,
     seed: int = 0,
 ) -> ToxicityModel:
@@ -70,4 +70,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """``docs`` with all their columns, less those that score ``threshold`` or more."""
-    return without(docs, materialize(score_toxicity(docs, model).where(F.col("score") >= threshold)))
+    toxic = score_toxicity(docs, model).where(F.col("score") >= threshold)
+    return without(docs, materialize(toxic.select("doc_id")))

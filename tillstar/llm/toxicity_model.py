@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillstar.llm import gru
-from tillstar.llm.arrays import expand, opens_run
+from tillstar.llm.arrays import expand, opens_run, scramble
 from tillstar.llm.words import PUNCTUATION, Words, eight_bytes_at, first_bytes
 
 WINDOW_WORDS = 192
@@ -26,6 +26,8 @@ _EMBEDDING, _HIDDEN = 6, 8
 _WINDOWS_AT_ONCE = 256
 _EXAMPLES_PER_STEP = 32
 _LEARNING_RATE, _EMBEDDING_RATE = 0.05, 0.01
+# The share of toxic labels that nothing in the text is expected to explain.
+_UNEXPLAINED = 0.1
 # Per kind of input, the most features that get an embedding for going with the label.
 _TELLING_FEATURES = 20_000
 # One frequent word per so many examples also gets one, so that the network can learn context.
@@ -59,6 +61,17 @@ class _Spellings:
             owners, positions = expand(starts, np.maximum(lengths - order + 1, 0))
             yield owners, first_bytes(blocks[positions], order)
 
+    def independent_uses(self) -> tuple[np.ndarray, np.ndarray]:
+        """Texts and their distinct words, less the uses whose neighbours show them to be copied."""
+        texts = np.repeat(np.arange(len(self.words.counts)), self.words.counts)
+        _, firsts = np.unique(texts * len(self.hashes) + self.numbers, return_index=True)
+        contexts = np.zeros(len(firsts), np.uint64)
+        for shift in (-1, 0, 1):
+            neighbours = self.numbers.take(firsts + shift, mode="clip")
+            contexts = scramble(contexts) + self.hashes[neighbours]
+        firsts = firsts[np.unique(contexts, return_index=True)[1]]
+        return texts[firsts], self.numbers[firsts]
+
     def windows(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Owner among ``texts``, first word and length of windows that cover each text whole."""
         counts = self.words.counts[texts]
@@ -100,14 +113,15 @@ class ToxicityModel:
         return scores
 
     def rows(self, spellings: _Spellings) -> np.ndarray:
-        """Per distinct word: its own embedding row, then its most telling n-gram's of each order."""
+        """Per distinct word: its embedding row, then its most telling n-gram's of each order."""
         rows = np.zeros((len(self.vocabularies), len(spellings.hashes)), np.int32)
         first_row = 1
         for kind, (owners, features) in enumerate(spellings.features()):
-            found = pc.index_in(features, pa.array(self.vocabularies[kind])).fill_null(-1).to_numpy()
+            vocabulary = pa.array(self.vocabularies[kind])
+            found = pc.index_in(features, vocabulary).fill_null(-1).to_numpy()
             known = np.flatnonzero(found >= 0)
             np.maximum.at(rows[kind], owners[known], found[known] + first_row)
-            first_row += len(self.vocabularies[kind])
+            first_row += len(vocabulary)
         return rows
 
     def vectors(self, rows: np.ndarray) -> np.ndarray:
@@ -154,10 +168,7 @@ def _choose_features(
     A feature qualifies if a likelihood-ratio test, corrected for the number of features, finds it
     more often in toxic texts. Giving every feature an embedding would memorise the examples.
     """
-    distinct = max(len(spellings.hashes), 1)
-    texts = np.repeat(np.arange(len(toxic)), spellings.words.counts)
-    uses = np.sort(texts * distinct + spellings.numbers)
-    texts, used = np.divmod(uses[opens_run(uses)], distinct)
+    texts, used = spellings.independent_uses()
     in_all = np.bincount(used, minlength=len(spellings.hashes))
     in_toxic = np.bincount(used[toxic[texts] == 1], minlength=len(spellings.hashes))
     base = (in_toxic.sum() + 1) / (in_all.sum() + 2)
@@ -180,7 +191,11 @@ def _choose_features(
 
 
 def _gradients(
-    model: ToxicityModel, spellings: _Spellings, rows: np.ndarray, texts: np.ndarray, toxic: np.ndarray
+    model: ToxicityModel,
+    spellings: _Spellings,
+    rows: np.ndarray,
+    texts: np.ndarray,
+    toxic: np.ndarray,
 ) -> tuple[gru.Weights, np.ndarray]:
     """Of the mean cross-entropy between the labels and the worst window of each text."""
     owners, starts, lengths = spellings.windows(texts)
@@ -191,7 +206,10 @@ def _gradients(
     worst = order[opens_run(owners[order])]
 
     logits, backward = gru.forward(model.weights, inputs[:, worst], lengths[worst], learning=True)
-    gradients, d_inputs = backward(((gru.sigmoid(logits) - toxic) / len(toxic)).astype(np.float32))
+    score = gru.sigmoid(logits)
+    explained = (1 - _UNEXPLAINED) * score / (_UNEXPLAINED + (1 - _UNEXPLAINED) * score)
+    d_logits = np.where(toxic == 1, explained * (score - 1), score)
+    gradients, d_inputs = backward(d_logits / len(toxic))
     d_word, d_grams = np.split(d_inputs.reshape(-1, 2 * _EMBEDDING).T, 2)
     d_embeddings = np.zeros_like(model.embeddings)
     for kind, used in enumerate(grid[:, :, worst].reshape(len(grid), -1)):
