@@ -8,7 +8,7 @@ import pytest
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 from tests.support import assert_same_rows, tuples
-from tillstar.llm import jobs, similarity_join
+from tillstar.llm import jobs, ngram_join, similarity_join
 from tillstar.llm.ngram_join import drop_near_duplicates, near_duplicate_groups
 
 
@@ -35,6 +35,7 @@ def test_crowds_chains_and_odd_texts_equal_brute_force(
     spark, like_a_cluster, monkeypatch, width, similarity, slice_sets
 ):
     monkeypatch.setattr(similarity_join, "_TILE_SIDE", 60)
+    monkeypatch.setattr(ngram_join, "LINKS_PER_TASK", 100 * slice_sets)
     draw = random.Random(width)
     original, boilerplate, chain = prose(draw, 900), prose(draw, 60), [prose(draw, 80)]
     for _ in range(12):

@@ -27,7 +27,7 @@ def token_sets(sets, rarity):
 
 def candidates(sets, sign, similarity, rarity):
     threshold, ordered = prefixes.Threshold.of(similarity), token_sets(sets, rarity)
-    entries = prefixes.entries_of(ordered, sign(ordered, threshold))
+    entries = prefixes.entries_of(ordered, sign(ordered, ordered.docs, threshold))
     entries = prefixes.by_tile_and_size(entries | {"tile": entries["signature"]})
     everyone, docs = np.arange(len(entries["tile"])), entries["doc_id"]
     return {
@@ -57,7 +57,7 @@ def test_every_similar_pair_is_a_candidate_from_both_sides(signer, similarity):
 
 def test_frequent_tokens_sign_only_in_combination():
     sets = token_sets([range(200)], Rarity(np.full(4096, 20, np.uint8)))
-    signatures = SIGNERS["mixed"](sets, prefixes.Threshold.of(0.8))
+    signatures = SIGNERS["mixed"](sets, sets.docs, prefixes.Threshold.of(0.8))
     assert not np.isin(signatures.values, sets.tokens).any()
     assert 41 <= len(signatures.values) < 1000
 

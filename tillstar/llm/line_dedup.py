@@ -17,11 +17,12 @@ from tillstar.llm.arrays import expand
 from tillstar.llm.frames import boxed, in_box, let, new_text, texts_of, unboxed
 from tillstar.llm.prefixes import Threshold, single_tokens
 from tillstar.llm.similarity_join import SimilarityJoin
-from tillstar.llm.token_sets import RARITY_BITS, Rarity, TokenSets, later_copies, take_census
+from tillstar.llm.token_sets import RARITY_BITS, Census, Rarity, TokenSets
 from tillstar.llm.words import WHITESPACE, Words, text_bytes
-from tillstar.operators.joins import lookup
 from tillstar.operators.reshape import computed_once
-from tillstar.sources.scratch import materialize, materialize_steps
+from tillstar.sources.scratch import materialize_steps
+
+_UNMATCHED, _MATCHED = 0, 1
 
 
 def repeated_lines(
@@ -38,13 +39,13 @@ def repeated_lines(
     count as copies of one document. Rows without an id take no part.
     """
     texts = texts_of(docs).where(F.col("doc_id").isNotNull())
-    join = SimilarityJoin(_line_sets, single_tokens, Threshold.of(similarity), slice_sets)
+    join = SimilarityJoin(_line_sets, _lines, single_tokens, Threshold.of(similarity), slice_sets)
 
     def steps() -> DataFrame:
-        lines, rarity = take_census(texts, _line_sets, rarity_bits)
-        near = _EarlierMatches(lines.select("set").limit(0))
-        join.pursue(near, texts, lines, rarity)
-        repeated = later_copies(lines).select("set").union(near.matched).select("set.*")
+        census = Census.take(texts, _line_sets, rarity_bits)
+        near = _EarlierMatches(census.sets.select("doc_id", "unit").limit(0))
+        join.pursue(near, texts, census)
+        repeated = census.later_copies().drop("first").union(near.matched)
         return repeated.groupBy("doc_id").agg(F.sort_array(F.collect_set("unit")).alias("lines"))
 
     return materialize_steps(docs.sparkSession, steps)
@@ -73,15 +74,21 @@ def _shortened(docs: DataFrame, options: Mapping[str, float]) -> DataFrame:
         numbers = F.array_except(everything, F.col("lines").cast("array<int>"))
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    rows = boxed(docs, "doc_id").join(repeated_lines(docs, **options), "doc_id", "left")
+    # Hashing the short side spares sorting the texts.
+    repeated = repeated_lines(docs, **options).hint("shuffle_hash")
+    rows = boxed(docs, "doc_id").join(repeated, "doc_id", "left")
     text = F.when(F.col("lines").isNull(), in_box("text"))
-    return computed_once(rows, "text", text.otherwise(let(F.split(in_box("text"), "\n"), kept)))
+    return computed_once(rows, "text", text.otherwise(let(_lines(in_box("text")), kept)))
 
 
 def _new_columns(docs: DataFrame) -> dict[str, Column]:
     return new_text(docs, F.col("text"), F.col("lines").isNotNull())
 
 
+def _lines(text: Column) -> Column:
+    return F.split(text, "\n")
+
+
 def _line_sets(batch: pa.RecordBatch, rarity: Rarity | None) -> TokenSets:
     data, text_bounds = text_bytes(batch["text"])
     line_bounds = np.append(0, np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n")) + 1)
@@ -99,11 +106,11 @@ class _EarlierMatches:
         self.matched = matched
 
     def learn(self, links: DataFrame) -> None:
-        self.matched = materialize(self.matched.union(links.select("set")).distinct())
+        self.matched = self.matched.union(links.select("doc_id", "unit"))
 
-    def undecided(self, pairs: DataFrame) -> DataFrame:
-        return lookup(pairs, self.matched, "set", "left_anti").select(pairs.columns)
+    def grouped(self, entries: DataFrame) -> DataFrame:
+        matched = self.matched.distinct().withColumn("group", F.lit(_MATCHED))
+        return entries.join(matched, ["doc_id", "unit"], "left").fillna({"group": _UNMATCHED})
 
-    def mark(self, entries: DataFrame) -> DataFrame:
-        found = lookup(entries, self.matched.withColumn("matched", F.lit(True)), "set")
-        return found.withColumns({"asks": F.col("matched").isNull(), "group": F.xxhash64("set")})
+    def resting_group(self) -> Column:
+        return F.max(F.when(F.col("group") == _MATCHED, F.struct("count", "group")))

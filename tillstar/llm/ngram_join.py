@@ -6,7 +6,8 @@ and much-copied texts are made of, sign in pairs and triples over a longer prefi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -17,14 +18,17 @@ from pyspark.sql import functions as F
 from tillstar.llm.frames import texts_of, without
 from tillstar.llm.prefixes import Threshold, token_combinations
 from tillstar.llm.similarity_join import SimilarityJoin
-from tillstar.llm.token_sets import RARITY_BITS, Rarity, TokenSets, later_copies, take_census
+from tillstar.llm.token_sets import RARITY_BITS, Census, Rarity, TokenSets
 from tillstar.llm.words import WHITESPACE, Words
 from tillstar.operators.components import connected_components
-from tillstar.operators.joins import lookup
 from tillstar.sources.scratch import materialize, materialize_steps
 
 # Shingles in at least so many documents sign in pairs, and in triples.
 CLASS_BOUNDS = (64, 16_384)
+# Links that one task contracts in memory, at about 100 bytes each.
+LINKS_PER_TASK = 1_000_000
+
+_EDGES = pa.schema({"node": pa.int64(), "root": pa.int64()})
 
 
 def near_duplicate_groups(
@@ -48,17 +52,15 @@ def near_duplicate_groups(
     texts = texts_of(docs).where(F.col("doc_id").isNotNull())
     split = partial(_shingle_sets, width)
     sign = partial(token_combinations, class_bounds)
-    join = SimilarityJoin(split, sign, Threshold.of(similarity), slice_sets)
+    join = SimilarityJoin(split, F.array, sign, Threshold.of(similarity), slice_sets)
 
     def steps() -> DataFrame:
-        sets, rarity = take_census(texts, split, rarity_bits)
+        census = Census.take(texts, split, rarity_bits)
         components = _Components(docs.sparkSession)
-        join.pursue(components, texts, sets, rarity)
-        copies = later_copies(sets).select("set.doc_id", F.col("first.doc_id").alias("first"))
-        members = sets.select("set.doc_id", F.col("size").alias("n_shingles"))
-        members = members.join(copies, "doc_id", "left")
-        members = materialize(members.withColumn("first", F.coalesce("first", "doc_id")))
-        return components.label(members, "first", "component_id").drop("first")
+        join.pursue(components, texts, census)
+        components.learn(census.later_copies().withColumnRenamed("first", "other_doc"))
+        members = components.grouped(census.sets.select("doc_id", "size"))
+        return members.toDF("doc_id", "n_shingles", "component_id")
 
     return materialize_steps(docs.sparkSession, steps)
 
@@ -83,27 +85,32 @@ class _Components:
     def __init__(self, spark: SparkSession) -> None:
         self._roots = spark.range(0).select(F.col("id").alias("node"), F.col("id").alias("root"))
 
-    def label(self, rows: DataFrame, doc: str, name: str) -> DataFrame:
-        """Add as ``name`` the component of the document in column ``doc``."""
-        found = lookup(rows.withColumn("node", F.col(doc)), self._roots, "node")
-        return found.select(*rows.columns, F.coalesce("root", "node").alias(name))
-
     def learn(self, links: DataFrame) -> None:
-        edges = self._roots.union(links.select("set.doc_id", "other.doc_id"))
-        self._roots = connected_components(edges, "node", "root")
-
-    def undecided(self, pairs: DataFrame) -> DataFrame:
-        both = self.label(self.label(pairs, "set.doc_id", "ours"), "other.doc_id", "theirs")
-        return both.where(F.col("ours") != F.col("theirs")).select(pairs.columns)
-
-    def mark(self, entries: DataFrame) -> DataFrame:
-        """Every pair across components has a side outside its signature's largest: those ask."""
-        entries = materialize(self.label(entries, "doc_id", "group"))
-        largest = (
-            entries.groupBy("signature", "group")
-            .count()
-            .groupBy("signature")
-            .agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-        )
-        asks = F.col("group") != F.col("largest")
-        return lookup(entries, largest, "signature", "inner").withColumn("asks", asks)
+        """Contract bounded portions of the links to stars, then join up the stars of all tasks."""
+        edges = self._roots.union(links.select("doc_id", "other_doc"))
+        tasks = max(1, math.ceil(edges.count() / LINKS_PER_TASK))
+        portions = edges.repartition(tasks, "node", "root") if tasks > 1 else edges.coalesce(1)
+        stars = portions.mapInArrow(_contract, "node long, root long")
+        self._roots = connected_components(stars, *_EDGES.names) if tasks > 1 else materialize(stars)
+
+    def grouped(self, entries: DataFrame) -> DataFrame:
+        found = entries.join(self._roots, F.col("doc_id") == F.col("node"), "left")
+        return found.select(*entries.columns, F.coalesce("root", "doc_id").alias("group"))
+
+    def resting_group(self) -> Column:
+        """Every pair across components has a side outside the largest, so that one need not ask."""
+        return F.max(F.struct("count", "group"))
+
+
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hang each node of a task's edges on the least one that they connect it to."""
+    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    nodes, ends = np.unique(np.hstack([np.empty((2, 0), np.int64), *ends]), return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != (higher := roots[roots])).any():
+            roots = higher
+        ends = roots[ends]
+    hung = roots != np.arange(len(nodes))
+    yield pa.record_batch([nodes[hung], nodes[roots[hung]]], schema=_EDGES)

@@ -68,16 +68,18 @@ class Signatures(NamedTuple):
     skipped: np.ndarray
 
 
-def single_tokens(sets: TokenSets, threshold: Threshold) -> Signatures:
-    """The plain prefix: one token more than a similar set can lack."""
-    lengths = np.minimum(sets.sizes, sets.sizes - threshold.smallest_partner(sets.sizes) + 1)
-    owners, places = expand(sets.offsets[:-1], lengths)
+def single_tokens(sets: TokenSets, chosen: np.ndarray, threshold: Threshold) -> Signatures:
+    """The plain prefix of the ``chosen`` sets: one token more than a similar set can lack."""
+    sizes = sets.sizes[chosen]
+    lengths = np.minimum(sizes, sizes - threshold.smallest_partner(sizes) + 1)
+    rows, places = expand(sets.offsets[chosen], lengths)
+    owners = chosen[rows]
     skipped = places - sets.offsets[owners]
     return Signatures(owners, sets.tokens[places], places, sets.levels[places], skipped)
 
 
 def token_combinations(
-    class_bounds: Sequence[float], sets: TokenSets, threshold: Threshold
+    class_bounds: Sequence[float], sets: TokenSets, chosen: np.ndarray, threshold: Threshold
 ) -> Signatures:
     """Single tokens for the rare class, and combinations of k tokens for the k-th class.
 
@@ -87,7 +89,7 @@ def token_combinations(
     two, so a set signs once for each such band that it or a smaller partner can be in.
     """
     classes = np.searchsorted(class_bounds, Rarity.frequency(np.arange(128)), "right") + 1
-    plain = single_tokens(sets, threshold)
+    plain = single_tokens(sets, chosen, threshold)
     is_rare = classes[plain.levels] == 1
     found = [Signatures(*(column[is_rare] for column in plain))]
 

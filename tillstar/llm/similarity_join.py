@@ -7,6 +7,9 @@ A group of near copies would make its members' pairs grow with its square. But n
 them all: connecting the group, or finding each member one earlier match, takes about one link per
 member. So each set first tries its most promising partners, and only the sets which that leaves
 unsettled go on, against ever more partners, until no pair that could matter is untried.
+
+Joins on a signature or a much-wanted partner read stored tables on both sides, which lets adaptive
+execution split their heavy keys.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillstar.llm.arrays import opens_run, packed, run_starts, scramble
-from tillstar.llm.frames import map_to_tables
+from tillstar.llm.frames import let, map_to_tables
 from tillstar.llm.prefixes import (
     Entries,
     Signatures,
@@ -33,18 +36,17 @@ from tillstar.llm.prefixes import (
     entries_of,
     plausible_pairs,
 )
-from tillstar.llm.token_sets import Rarity, Splitter, TokenSets, set_id
+from tillstar.llm.token_sets import Census, Rarity, Splitter, TokenSets
 from tillstar.llm.words import chunks
-from tillstar.operators.joins import lookup
 from tillstar.session import shuffle_partitions
 from tillstar.sources.scratch import materialize
 
 # Entries that one task pairs up in memory, at about 200 bytes each.
 ENTRIES_PER_TASK = 500_000
-# Partners that a set tries at first, and those that an entry may list before its signature counts
-# as crowded. Each later step allows the second number times as many again.
-_FIRST_TRIES = 2
-_LISTED_PARTNERS = 8
+# A signature is crowded if it gives one of its sets more partners than this. A set tries as many
+# from all its crowded signatures at first, and in each later step _WIDENING times more per tile.
+_FEW_PARTNERS = 3
+_WIDENING = 16
 # A tile of a crowded signature has about this many askers and members.
 _TILE_SIDE = 4096
 _REMEMBERED_SETS = 500_000
@@ -57,9 +59,9 @@ _PACKED = pa.schema({"bucket": pa.int32(), **dict.fromkeys(_PACKED_TYPES, pa.bin
 _ENTRIES = pa.schema(
     dict.fromkeys(("signature", "doc_id", "unit", "size", "skipped", "rest_0", "rest_1"), pa.int64())
 )
-_PAIRS = pa.schema(
-    dict.fromkeys(("doc_id", "unit", "other_doc", "other_unit", "mismatches"), pa.int64())
-)
+_SET, _OTHER = ["doc_id", "unit"], ["other_doc", "other_unit"]
+_PAIRS = pa.schema(dict.fromkeys((*_SET, *_OTHER), pa.int64()))
+_PROPOSALS = _PAIRS.append(pa.field("mismatches", pa.int64()))
 _UNFINISHED = pa.schema({"signature": pa.int64()})
 _TOKENS = pa.schema({"doc_id": pa.int64(), "unit": pa.int64(), "tokens": pa.list_(pa.int64())})
 
@@ -70,89 +72,94 @@ class Goal(Protocol):
     earlier_partners_only: bool
 
     def learn(self, links: DataFrame) -> None:
-        """Take note of verified pairs of ``set`` and ``other``."""
+        """Take note of verified pairs: ``doc_id``, ``unit``, ``other_doc`` and ``other_unit``."""
 
-    def undecided(self, pairs: DataFrame) -> DataFrame:
-        """Those pairs of ``set`` and ``other`` that could still change the outcome."""
+    def grouped(self, entries: DataFrame) -> DataFrame:
+        """Add the ``group`` of each entry's set, a number that says how far it is settled."""
 
-    def mark(self, entries: DataFrame) -> DataFrame:
-        """Add whether each entry's ``set`` still ``asks`` for partners outside its ``group``."""
+    def resting_group(self) -> Column:
+        """An aggregate of a signature's ``group`` and ``count``: the one that needs no partners."""
 
 
 @dataclass(frozen=True)
 class SimilarityJoin:
     """How texts become sets and sets get signatures.
 
-    A signature that more than ``slice_sets`` sets may hold is at first cut into slices of that
-    size, which different tasks pair up.
+    ``parts`` cuts a text column into the array of the units that ``split`` makes sets of. A
+    signature that more than ``slice_sets`` sets may hold is at first cut into slices of that size,
+    which different tasks pair up.
     """
 
     split: Splitter
-    sign: Callable[[TokenSets, Threshold], Signatures]
+    parts: Callable[[Column], Column]
+    sign: Callable[[TokenSets, np.ndarray, Threshold], Signatures]
     threshold: Threshold
     slice_sets: int
 
-    def pursue(self, goal: Goal, texts: DataFrame, sets: DataFrame, rarity: Rarity) -> None:
-        """Tell ``goal`` every link that matters to it, between the first copies of ``sets``."""
-        pairs, crowded = self._first_pairs(texts, sets, rarity)
+    def pursue(self, goal: Goal, texts: DataFrame, census: Census) -> None:
+        """Tell ``goal`` every link that matters to it, between the first copies of all sets."""
+        pairs, crowded = self._first_pairs(texts, census)
         tokens = self._tokens_of(texts, pairs, crowded)
-        promising = F.col("choice") <= _FIRST_TRIES
-        self._verify(goal, pairs.where(promising), tokens)
-
-        untried = pairs.where(~promising).select("set", "other")
-        partners = _LISTED_PARTNERS
-        while True:
-            found, unfinished = self._further_pairs(goal, crowded, partners)
-            self._verify(goal, materialize(goal.undecided(untried).union(found).distinct()), tokens)
+        self._verify(goal, pairs, tokens)
+
+        partners = _WIDENING
+        while (tiles := self._tiles_to_search(goal, crowded)) is not None:
+            search = partial(self._pair_tiles, goal.earlier_partners_only, partners)
+            pairs, unfinished = map_to_tables(tiles, search, _PAIRS, _UNFINISHED)
+            self._verify(goal, pairs.distinct(), tokens)
             if unfinished.isEmpty():
                 return
-            crowded = materialize(lookup(crowded, unfinished.distinct(), "signature", "left_semi"))
-            untried, partners = untried.limit(0), partners * _LISTED_PARTNERS
+            crowded = crowded.join(materialize(unfinished.distinct()), "signature", "left_semi")
+            partners *= _WIDENING
 
-    def _first_pairs(
-        self, texts: DataFrame, sets: DataFrame, rarity: Rarity
-    ) -> tuple[DataFrame, DataFrame]:
-        """Each set's earlier partners in order of ``choice``, and entries of crowded signatures."""
+    def _first_pairs(self, texts: DataFrame, census: Census) -> tuple[DataFrame, DataFrame]:
+        """The pairs to verify first, and the entries of crowded signatures."""
         spark = texts.sparkSession
-        prefix_share = 1 - self.threshold.shared / self.threshold.total
-        expected = sets.agg(F.sum(F.col("size") * prefix_share + 1)).first()[0] or 0
-        buckets = max(shuffle_partitions(spark), int(expected / ENTRIES_PER_TASK))
-        deal = partial(self._deal_entries, spark.sparkContext.broadcast(rarity), buckets)
+        expected = census.total_tokens - self.threshold.smallest_partner(census.total_tokens)
+        buckets = max(shuffle_partitions(spark), (expected + census.sets.count()) // ENTRIES_PER_TASK)
+        deal = partial(self._deal_entries, spark.sparkContext.broadcast(census.rarity), buckets)
         dealt = texts.mapInArrow(deal, from_arrow_schema(_PACKED)).repartitionById(buckets, "bucket")
-        pairs, crowded = map_to_tables(dealt, self._pair_bucket, _PAIRS, _ENTRIES)
-
-        best_first = Window.partitionBy("set").orderBy("mismatches", "other")
+        listed, proposed, crowded = map_to_tables(
+            dealt, self._pair_bucket, _PAIRS, _PROPOSALS, _ENTRIES
+        )
+        best_first = Window.partitionBy(*_SET).orderBy(F.col("mismatches").asc_nulls_last(), *_OTHER)
         pairs = (
-            pairs.groupBy("doc_id", "unit", "other_doc", "other_unit")
-            .agg(F.min("mismatches").alias("mismatches"))
-            .select(*_pair_ids(), "mismatches")
+            proposed.unionByName(listed, allowMissingColumns=True)
+            .repartition(*_SET)
+            .groupBy(*_SET, *_OTHER)
+            .agg(
+                F.min("mismatches").alias("mismatches"),
+                F.bool_or(F.isnull("mismatches")).alias("is_listed"),
+            )
             .withColumn("choice", F.row_number().over(best_first))
+            .where(F.col("is_listed") | (F.col("choice") <= _FEW_PARTNERS))
         )
-        shared = (
-            crowded.groupBy("signature")
-            .agg(F.min("size").alias("least"), F.count("*").alias("holders"))
-            .where(F.col("holders") > 1)
-            .drop("holders")
-        )
-        can_match = self.threshold.is_met(
-            F.col("size") - F.col("skipped"), F.col("size") + F.col("least")
-        )
-        crowded = lookup(crowded, shared, "signature", "inner").where(can_match).drop("least")
-        return materialize(pairs), materialize(crowded).withColumn("set", set_id())
+        return materialize(pairs.select(*_SET, *_OTHER)), crowded
 
-    def _further_pairs(
-        self, goal: Goal, crowded: DataFrame, partners: int
-    ) -> tuple[DataFrame, DataFrame]:
-        """Up to ``partners`` per tile for each set that still asks, and the signatures with more.
+    def _tiles_to_search(self, goal: Goal, crowded: DataFrame) -> DataFrame | None:
+        """The entries of the signatures in which some set still asks for partners, if there are any.
 
         A signature's askers and members are each cut into blocks, and every block of the one
         meets every block of the other in a tile of its own.
         """
-        entries = materialize(goal.mark(crowded).select(*_ENTRIES.names, "asks", "group"))
-        grid = entries.groupBy("signature").agg(
-            F.ceil(F.count_if("asks") / _TILE_SIDE).alias("rows"),
-            F.ceil(F.count("*") / _TILE_SIDE).alias("columns"),
+        entries = materialize(goal.grouped(crowded))
+        size, group, resting = F.col("size"), F.col("group"), F.col("resting")
+        askers = F.col("members") - F.coalesce(resting["count"], F.lit(0))
+        grid = materialize(
+            entries.groupBy("signature", "group")
+            .agg(F.count("*").alias("count"), F.min(size).alias("least"))
+            .groupBy("signature")
+            .agg(
+                F.sum("count").alias("members"),
+                F.min("least").alias("least"),
+                goal.resting_group().alias("resting"),
+            )
+            .where((F.col("members") > 1) & (askers > 0))
+            .withColumn("rows", F.ceil(askers / _TILE_SIDE))
+            .withColumn("columns", F.ceil(F.col("members") / _TILE_SIDE))
         )
+        if grid.isEmpty():
+            return None
 
         def tile(row: Column, column: Column, asks: bool) -> Column:
             number = F.xxhash64("signature", row, column)
@@ -161,38 +168,38 @@ class SimilarityJoin:
         def all_of(blocks: str) -> Column:
             return F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
 
-        row, column = (F.pmod(F.xxhash64("doc_id", "unit"), side) for side in ("rows", "columns"))
+        row, column = (F.pmod(F.xxhash64(*_SET), side) for side in ("rows", "columns"))
         as_member = F.transform(all_of("rows"), lambda row: tile(row, column, False))
         as_asker = F.transform(all_of("columns"), lambda column: tile(row, column, True))
-        seats = F.when(F.col("asks"), F.concat(as_member, as_asker)).otherwise(as_member)
-        tiles = (
-            lookup(entries, grid.where(F.col("rows") > 0), "signature", "inner")
-            .select(*_ENTRIES.names, "group", F.inline(seats))
+        seats = F.when(group == resting["group"], as_member).otherwise(F.concat(as_member, as_asker))
+        return (
+            entries.join(grid, "signature")
+            .where(self.threshold.is_met(size - F.col("skipped"), size + F.col("least")))
+            .select(*_ENTRIES.names, group, F.inline(seats))
             .repartition("tile")
             .sortWithinPartitions("tile")
         )
-        task = partial(self._pair_tiles, goal.earlier_partners_only, partners)
-        pairs, unfinished = map_to_tables(tiles, task, _PAIRS, _UNFINISHED)
-        return pairs.select(*_pair_ids()), unfinished
 
     def _tokens_of(self, texts: DataFrame, pairs: DataFrame, crowded: DataFrame) -> DataFrame:
-        """The ``tokens`` of every ``set`` that may have to be verified."""
-        sets = pairs.select(F.explode(F.array("set", "other")).alias("set"))
-        wanted = sets.union(crowded.select("set")).select("set.*").distinct()
-        wanted = materialize(wanted.groupBy("doc_id").agg(F.collect_list("unit").alias("units")))
-        tokens = texts.join(wanted, "doc_id").mapInArrow(self._pick_sets, from_arrow_schema(_TOKENS))
-        return materialize(tokens.select(set_id().alias("set"), "tokens"))
+        """The ``tokens`` of every set that may have to be verified."""
+        sets = pairs.select(_SET).union(pairs.select(_OTHER)).union(crowded.select(_SET)).distinct()
+        wanted = sets.groupBy("doc_id").agg(F.collect_list("unit").alias("units"))
+
+        def pick(parts: Column) -> Column:
+            return F.transform(
+                "units", lambda unit: F.struct(unit.alias("unit"), F.get(parts, unit).alias("text"))
+            )
+
+        picked = texts.join(wanted.hint("shuffle_hash"), "doc_id").select(
+            "doc_id", F.inline(let(self.parts(F.col("text")), pick))
+        )
+        return materialize(picked.mapInArrow(self._tokenize_parts, from_arrow_schema(_TOKENS)))
 
     def _verify(self, goal: Goal, pairs: DataFrame, tokens: DataFrame) -> None:
-        if pairs.isEmpty():
-            return
-        ours = lookup(pairs.select("set.doc_id", "set", "other"), tokens, "set", "inner")
-        both = lookup(ours, tokens.toDF("other", "theirs"), "other", "inner")
+        both = pairs.join(tokens, _SET).join(tokens.toDF(*_OTHER, "theirs"), _OTHER)
         overlap = F.size(F.array_intersect("tokens", "theirs")).cast("long")
         is_link = self.threshold.is_met(overlap, F.size("tokens").cast("long") + F.size("theirs"))
-        links = materialize(both.select("set", "other", is_link.alias("is_link"))).where("is_link")
-        if not links.isEmpty():
-            goal.learn(links.drop("is_link"))
+        goal.learn(materialize(both.where(is_link).select(*_SET, *_OTHER)))
 
     def _deal_entries(
         self, rarity: Broadcast, buckets: int, batches: Iterable[pa.RecordBatch]
@@ -201,8 +208,7 @@ class SimilarityJoin:
         held: list[Entries] = []
         for batch in chunks(batches):
             sets = self.split(batch, rarity.value)
-            sets = sets.take(_earliest_so_far(sets, first_seen))
-            signatures = self.sign(sets, self.threshold)
+            signatures = self.sign(sets, _earliest_so_far(sets, first_seen), self.threshold)
             slices = np.ceil(Rarity.frequency(signatures.levels) / self.slice_sets)
             more = {"key": sets.keys[signatures.owners], "slices": slices.clip(1, 2**31 - 1)}
             entries = entries_of(sets, signatures) | more
@@ -214,17 +220,18 @@ class SimilarityJoin:
             yield _by_bucket(held, buckets)
 
     def _pair_bucket(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, _PACKED)
-        entries = {
-            name: np.frombuffer(b"".join(table[name].to_pylist()), kind).astype(np.int64)
-            for name, kind in _PACKED_TYPES.items()
-        }
+        entries = _unpacked(pa.Table.from_batches(batches, _PACKED))
         entries = by_tile_and_size(entries | {"tile": _tiles(entries)}, _first_copies(entries))
-        everyone = np.arange(len(entries["tile"]))
-        pairs, rank, cut_short = self._best_pairs(entries, everyone, everyone, True, _LISTED_PARTNERS)
-        crowded = np.isin(entries["tile"], entries["tile"][cut_short]) | (entries["slices"] > 1)
-        yield _pair_batch(entries, pairs[:, (rank == 0) | ~crowded[pairs[0]]])
-        yield pa.record_batch([entries[name][crowded] for name in _ENTRIES.names], schema=_ENTRIES)
+        tile, is_sliced = entries["tile"], entries["slices"] > 1
+        opens = opens_run(tile)
+        in_company = np.flatnonzero(~(opens & np.roll(opens, -1)))
+        best = self._best_pairs(entries, in_company, in_company, True, _FEW_PARTNERS)
+
+        is_crowded = is_sliced | np.isin(tile, tile[best.cut_short])
+        yield _pair_batch(entries, best.pairs[:2, ~is_crowded[best.pairs[0]]])
+        yield _pair_batch(entries, best.pairs[:, is_crowded[best.pairs[0]] & (best.rank == 0)])
+        kept = np.flatnonzero(is_sliced | (is_crowded & best.is_paired))
+        yield pa.record_batch([entries[name][kept] for name in _ENTRIES.names], schema=_ENTRIES)
 
     def _pair_tiles(
         self, earlier_only: bool, partners: int, batches: Iterable[pa.RecordBatch]
@@ -232,19 +239,17 @@ class SimilarityJoin:
         for table in _whole_tiles(batches):
             entries = by_tile_and_size({name: table[name].to_numpy() for name in table.column_names})
             sides = np.flatnonzero(entries["is_asker"]), np.flatnonzero(~entries["is_asker"])
-            pairs, _, cut_short = self._best_pairs(entries, *sides, earlier_only, partners)
-            yield _pair_batch(entries, pairs)
-            yield pa.record_batch([np.unique(entries["signature"][cut_short])], schema=_UNFINISHED)
+            best = self._best_pairs(entries, *sides, earlier_only, partners)
+            yield _pair_batch(entries, best.pairs[:2])
+            unfinished = np.unique(entries["signature"][best.cut_short])
+            yield pa.record_batch([unfinished], schema=_UNFINISHED)
 
     def _best_pairs(
         self, entries: Entries, askers: np.ndarray, members: np.ndarray, earlier: bool, limit: int
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each asker's ``limit`` closest partners, their ranks, and the askers that have more.
-
-        The pairs are three rows: asker, partner and mismatches.
-        """
+    ) -> _Best:
+        """Each asker's ``limit`` closest partners: ``earlier`` ones, or else those of other groups."""
         doc, unit = entries["doc_id"], entries["unit"]
-        found = [np.empty((4, 0), np.int64)]
+        found, is_paired = [np.empty((4, 0), np.int64)], np.zeros(len(doc), bool)
         for ours, theirs, mismatches in plausible_pairs(entries, askers, members, self.threshold):
             if earlier:
                 same_doc = doc[theirs] == doc[ours]
@@ -252,28 +257,36 @@ class SimilarityJoin:
             else:
                 wanted = entries["group"][theirs] != entries["group"][ours]
             pairs = np.stack((ours, theirs, mismatches))[:, wanted]
+            is_paired[pairs[:2]] = True
             pairs = pairs[:, np.argsort(pairs[0] << 32 | pairs[2])]
             rank = np.arange(pairs.shape[1]) - run_starts(opens_run(pairs[0]))
             found.append(np.vstack((pairs, rank))[:, rank <= limit])
-        *pairs, rank = np.hstack(found)
-        return np.stack(pairs)[:, rank < limit], rank[rank < limit], pairs[0][rank == limit]
+        ranked = np.hstack(found)
+        pairs, rank = ranked[:3], ranked[3]
+        return _Best(pairs[:, rank < limit], rank[rank < limit], pairs[0, rank == limit], is_paired)
 
-    def _pick_sets(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _tokenize_parts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            sets, units = self.split(batch, None), batch["units"]
-            firsts = np.flatnonzero(sets.units == 0)[units.value_parent_indices().to_numpy()]
-            sets = sets.take(firsts + units.flatten().to_numpy())
+            sets = self.split(batch, None)
             tokens = pa.ListArray.from_arrays(sets.offsets, sets.tokens.view(np.int64))
-            yield pa.record_batch([sets.docs, sets.units, tokens], schema=_TOKENS)
+            yield pa.record_batch([sets.docs, batch["unit"], tokens], schema=_TOKENS)
 
 
-def _pair_ids() -> tuple[Column, Column]:
-    return set_id().alias("set"), set_id("other_doc", "other_unit").alias("other")
+class _Best(NamedTuple):
+    """Rows of asker, partner and mismatches, with the rank of each pair among its asker's.
+
+    ``cut_short`` are the askers that have more, and ``is_paired`` says which entries are in any.
+    """
+
+    pairs: np.ndarray
+    rank: np.ndarray
+    cut_short: np.ndarray
+    is_paired: np.ndarray
 
 
 def _pair_batch(entries: Entries, pairs: np.ndarray) -> pa.RecordBatch:
-    names = [entries[name][side] for side in pairs[:2] for name in ("doc_id", "unit")]
-    return pa.record_batch([*names, pairs[2]], schema=_PAIRS)
+    names = [entries[name][side] for side in pairs[:2] for name in _SET]
+    return pa.record_batch([*names, *pairs[2:]], schema=_PROPOSALS if len(pairs) > 2 else _PAIRS)
 
 
 def _earliest_so_far(sets: TokenSets, first_seen: dict[int, int]) -> np.ndarray:
@@ -291,8 +304,9 @@ def _earliest_so_far(sets: TokenSets, first_seen: dict[int, int]) -> np.ndarray:
 def _first_copies(entries: Entries) -> np.ndarray:
     """Of the entries that different tasks sent for one set and signature, those of its first copy."""
     kinds = scramble(entries["signature"].view(np.uint64)).view(np.int64) ^ entries["key"]
-    by_doc = np.argsort(entries["doc_id"])
-    return np.sort(by_doc[np.unique(kinds[by_doc], return_index=True)[1]])
+    order = np.argsort(kinds)
+    opens, docs = opens_run(kinds[order]), entries["doc_id"][order]
+    return order[docs == np.minimum.reduceat(docs, np.flatnonzero(opens))[np.cumsum(opens) - 1]]
 
 
 def _tiles(entries: Entries) -> np.ndarray:
@@ -311,6 +325,13 @@ def _by_bucket(held: list[Entries], buckets: int) -> pa.RecordBatch:
     return pa.record_batch([bucket[order[starts]].astype(np.int32), *columns], schema=_PACKED)
 
 
+def _unpacked(rows: pa.Table) -> Entries:
+    return {
+        name: np.frombuffer(b"".join(rows[name].to_pylist()), kind).astype(np.int64, copy=False)
+        for name, kind in _PACKED_TYPES.items()
+    }
+
+
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Batches that are sorted by tile, regrouped so that no tile is cut."""
     open_tile: list[pa.RecordBatch] = []

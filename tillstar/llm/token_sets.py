@@ -8,13 +8,12 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.arrays import expand, offsets_of, opens_run, packed, scramble
+from tillstar.llm.arrays import offsets_of, opens_run, scramble
 from tillstar.llm.frames import map_to_tables
 from tillstar.llm.words import chunks
-from tillstar.operators.joins import lookup
 from tillstar.sources.scratch import materialize
 
 # Tokens are counted in 2 ** RARITY_BITS cells. More cells tell rarer tokens apart in a larger
@@ -23,7 +22,7 @@ RARITY_BITS = 22
 
 _CELLS_PER_ROW = 1 << 12
 _SETS = pa.schema(
-    {"doc_id": pa.int64(), "unit": pa.int64(), "size": pa.int64(), "digest": pa.binary()}
+    {**dict.fromkeys(("doc_id", "unit", "size", "key", "check"), pa.int64()), "again": pa.bool_()}
 )
 _COUNTS = pa.schema({"first_cell": pa.int64(), "counts": pa.binary()})
 
@@ -106,42 +105,47 @@ class TokenSets:
         sums[filled] = np.add.reduceat(values, self.offsets[:-1][filled])
         return sums.view(np.int64)
 
-    def take(self, chosen: np.ndarray) -> TokenSets:
-        """Only the ``chosen`` sets."""
-        _, places = expand(self.offsets[chosen], self.sizes[chosen])
-        heads = self.docs[chosen], self.units[chosen], self.sizes[chosen]
-        return TokenSets(*heads, self.tokens[places], self.levels[places])
-
 
 # Turns a batch of doc_id and text into sets. Each document has at least one, numbered from 0.
 Splitter = Callable[[pa.RecordBatch, Rarity | None], TokenSets]
 
 
-def set_id(doc: str = "doc_id", unit: str = "unit") -> Column:
-    """What names a set in tables. Sets are earlier or later in the order of these names."""
-    return F.struct(F.col(doc).alias("doc_id"), F.col(unit).alias("unit"))
-
+@dataclass(frozen=True)
+class Census:
+    """What one pass over all texts finds.
 
-def take_census(
-    texts: DataFrame, split: Splitter, rarity_bits: int = RARITY_BITS
-) -> tuple[DataFrame, Rarity]:
-    """From one pass over all texts: each ``set`` with ``size`` and 128-bit ``digest``, and rarity."""
-    cells = max(1 << rarity_bits, _CELLS_PER_ROW)
-    sets, counts = map_to_tables(texts, partial(_census_task, split, cells), _SETS, _COUNTS)
-    summed = counts.repartition("first_cell").mapInArrow(_sum_counts, counts.schema).toArrow()
-    totals = np.zeros(cells, np.float32)
-    for first, row in _count_rows(summed):
-        totals[first : first + _CELLS_PER_ROW] = row
-    return sets.select(set_id().alias("set"), "size", "digest"), Rarity.from_counts(totals)
+    ``sets`` has the ``doc_id``, ``unit`` and ``size`` of each set, a 128-bit digest as ``key`` and
+    ``check``, and whether it comes ``again`` after an equal one in its own document. Sets are
+    earlier or later by ``doc_id`` and then ``unit``.
+    """
 
+    sets: DataFrame
+    rarity: Rarity
+    total_tokens: int
 
-def later_copies(sets: DataFrame) -> DataFrame:
-    """Each ``set`` that is not empty and equals an earlier one, with the ``first`` of its kind."""
-    filled = sets.where(F.col("size") > 0).drop("size")
-    kinds = filled.groupBy("digest").agg(F.min("set").alias("first"), F.count("*").alias("copies"))
-    firsts = materialize(kinds.where(F.col("copies") > 1).drop("copies"))
-    copies = lookup(filled, firsts, "digest", "inner")
-    return copies.where(F.col("set") != F.col("first")).drop("digest")
+    @classmethod
+    def take(cls, texts: DataFrame, split: Splitter, rarity_bits: int = RARITY_BITS) -> Census:
+        """Split and count every text."""
+        cells = max(1 << rarity_bits, _CELLS_PER_ROW)
+        sets, counts = map_to_tables(texts, partial(_census_task, split, cells), _SETS, _COUNTS)
+        summed = counts.repartition("first_cell").mapInArrow(_sum_counts, counts.schema)
+        totals = np.zeros(cells, np.float32)
+        for first, row in _count_rows(summed.toArrow()):
+            totals[first : first + _CELLS_PER_ROW] = row
+        return cls(sets, Rarity.from_counts(totals), int(totals.sum()))
+
+    def later_copies(self) -> DataFrame:
+        """The non-empty sets that equal an earlier one, with the ``first`` document to have it."""
+        filled = self.sets.where(F.col("size") > 0)
+        repeated = materialize(
+            filled.groupBy("key", "check")
+            .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+            .where(F.col("copies") > 1)
+        )
+        # Both sides are stored tables, so adaptive execution can split a set with many copies.
+        copies = filled.join(repeated, ["key", "check"])
+        is_later = F.col("again") | (F.col("doc_id") > F.col("first"))
+        return materialize(copies.where(is_later).select("doc_id", "unit", "first"))
 
 
 def _cell_of(tokens: np.ndarray, cells: int) -> np.ndarray:
@@ -155,9 +159,11 @@ def _census_task(
     for batch in chunks(batches):
         sets = split(batch, None)
         np.add.at(counts, _cell_of(sets.tokens, cells), np.uint32(1))
-        halves = np.column_stack((sets.keys, sets.sums(scramble(sets.tokens)))).ravel()
-        digests = packed(halves, np.arange(0, len(halves) + 1, 2))
-        yield pa.record_batch([sets.docs, sets.units, sets.sizes, digests], schema=_SETS)
+        places = scramble(np.cumsum(sets.units == 0, dtype=np.uint64)).view(np.int64) ^ sets.keys
+        again = np.ones(len(places), bool)
+        again[np.unique(places, return_index=True)[1]] = False
+        digests = sets.keys, sets.sums(scramble(sets.tokens))
+        yield pa.record_batch([sets.docs, sets.units, sets.sizes, *digests, again], schema=_SETS)
     rows = zip(range(0, cells, _CELLS_PER_ROW), counts.reshape(-1, _CELLS_PER_ROW))
     yield _count_batch({first: row for first, row in rows if row.any()})
 
