@@ -35,7 +35,7 @@ SCHEMAS = {
 }
 ODD_TEXTS = [None, "", " \t\r\n", "x", "\x00 \x00\x00", "Émile É 日本語 😀\u00a0z", "q" * 70_000]
 # Names that the operators use for their own working and result columns.
-CLASHING = "_row _salt set size sources first lines copy taken score address block path turns".split()
+CLASHING = "_row _salt size sources first lines copy taken score address block path turns".split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

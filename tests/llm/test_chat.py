@@ -29,12 +29,16 @@ def test_escaping_removes_control_strings_and_can_be_undone(text):
 def test_every_token_sees_what_it_would_in_its_own_conversation(spark):
     draw = random.Random(0)
     conversations = {
-        conv: [(("user", "assistant")[n % 2], draw.choice(["a", "bb"])) for n in range(conv % 5 + 1)]
+        conv: [
+            (("user", "assistant")[n % 2], draw.choice(["a", "bb"])) for n in range(conv % 5 + 1)
+        ]
         for conv in range(40)
     }
     trees = chat.build_prefix_trees(table(spark, "conversations", rows_of(conversations)), BYTES)
     trees = trees.collect()
-    prefixes = {tuple(turns[: n + 1]) for turns in conversations.values() for n in range(len(turns))}
+    prefixes = {
+        tuple(turns[: n + 1]) for turns in conversations.values() for n in range(len(turns))
+    }
     assert len(trees) == 2 and sum(len(tree.turns) for tree in trees) == len(prefixes)
 
     for tree in trees:
@@ -57,7 +61,9 @@ def test_odd_conversations_come_back_exactly_through_a_real_vocabulary(spark):
     rows = corpus.with_clashing_columns(table(spark, "conversations", rows))
     found = chat.read_conversations(chat.build_prefix_trees(rows, template), template).collect()
 
-    expected = {n: ([("user", t or ""), ("assistant", t or "")], t or "") for n, t in enumerate(texts)}
+    expected = {
+        n: ([("user", t or ""), ("assistant", t or "")], t or "") for n, t in enumerate(texts)
+    }
     expected[None] = ([("", "a"), ("", "a"), ("</s>", "b"), ("assistant", "last")], "last")
     assert {r.conv_id: (list(map(tuple, r.turns)), r.loss_text) for r in found} == expected
     assert all(row.formatted.count(chat.TURN_END) == len(row.turns) for row in found)

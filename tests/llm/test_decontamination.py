@@ -63,7 +63,9 @@ def test_matches_have_their_full_length_and_place_in_any_number_of_blocks(spark)
     for row in found:
         expected = sorted(set(maximal_matches(dict(rows)[row.doc_id], items, 5)))
         assert list(map(tuple, row.matches)) == expected
-        assert row.n_hit == len({start + i for start, length, *_ in expected for i in range(length)})
+        assert row.n_hit == len(
+            {start + i for start, length, *_ in expected for i in range(length)}
+        )
         assert row.longest_match == max((match[1] for match in expected), default=0)
         assert row.item_ids == sorted({match[2] for match in expected})
 
@@ -71,7 +73,12 @@ def test_matches_have_their_full_length_and_place_in_any_number_of_blocks(spark)
 def test_documents_go_from_a_twentieth_of_their_words_on(spark):
     draw = random.Random(3)
     item = prose(draw, 13)
-    rows = [(1, f"{prose(draw, 247)} {item}"), (2, f"{prose(draw, 248)} {item}"), (3, item[:-6]), (4,)]
+    rows = [
+        (1, f"{prose(draw, 247)} {item}"),
+        (2, f"{prose(draw, 248)} {item}"),
+        (3, item[:-6]),
+        (4,),
+    ]
     docs = corpus.with_clashing_columns(documents(spark, rows))
     kept = decontaminate(docs, table(spark, "benchmark", [(1, item)]))
     assert kept.columns == docs.columns

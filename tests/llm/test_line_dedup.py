@@ -17,7 +17,9 @@ def by_brute_force(rows, similarity):
         kept, lines = [], (text or "").split("\n")
         for line in lines:
             words = frozenset(corpus.words_of(line))
-            near = (o for o in earlier if similarity * len(o) - 1 < len(words) < len(o) / similarity + 1)
+            near = (
+                o for o in earlier if similarity * len(o) - 1 < len(words) < len(o) / similarity + 1
+            )
             if not any(corpus.are_similar(words, other, similarity) for other in near):
                 kept.append(line)
             earlier.add(words)
@@ -48,7 +50,9 @@ def test_crowds_of_lines_and_odd_texts_equal_brute_force(
     texts += ODD_TEXTS * 2
     rows = list(zip(draw.sample(range(-500, 500), len(texts)), texts))
     found = dedup_lines(documents(spark, rows), similarity=similarity, slice_sets=slice_sets)
-    assert_same_rows(tuples(found, "doc_id", "text", "lines_removed"), by_brute_force(rows, similarity))
+    assert_same_rows(
+        tuples(found, "doc_id", "text", "lines_removed"), by_brute_force(rows, similarity)
+    )
 
 
 def test_dropping_keeps_blank_lines_and_columns_and_loses_only_emptied_documents(spark):

@@ -16,7 +16,9 @@ from tillstar.llm.mixing import capped_shares, mixed_documents, plan_mix, route
 
 
 def test_what_a_source_cannot_supply_is_shared_again():
-    shares = capped_shares(Fraction(100), {"a": 5, "b": 2, None: 1}, {"a": 10, "b": 45, "c": 9, None: 99})
+    shares = capped_shares(
+        Fraction(100), {"a": 5, "b": 2, None: 1}, {"a": 10, "b": 45, "c": 9, None: 99}
+    )
     assert shares == {"a": 10, "b": 45, "c": 0, None: 45}
 
 
@@ -75,7 +77,11 @@ def test_shared_documents_go_to_the_source_that_would_otherwise_repeat(spark):
 
 
 def test_the_mix_repeats_documents_and_cuts_only_where_a_quota_ends(spark):
-    rows = [(1, " a\tb  c d ", None, "x", 77), (2, "", None, "x", 0), (3, "e f g h i j", None, "y", 11)]
+    rows = [
+        (1, " a\tb  c d ", None, "x", 77),
+        (2, "", None, "x", 0),
+        (3, "e f g h i j", None, "y", 11),
+    ]
     docs = corpus.with_clashing_columns(documents(spark, rows))
     mixed = mixed_documents(docs, plan_mix(docs, {"x": 1}))
     assert_same_rows(

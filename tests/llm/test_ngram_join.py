@@ -48,7 +48,9 @@ def test_crowds_chains_and_odd_texts_equal_brute_force(
 
     expected = by_brute_force(rows, width, similarity)
     assert 20 < len({component for *_, component in expected}) < len(rows) / 2
-    found = near_duplicate_groups(documents(spark, rows), width, similarity, (8, 64), slice_sets, 16)
+    found = near_duplicate_groups(
+        documents(spark, rows), width, similarity, (8, 64), slice_sets, 16
+    )
     assert_same_rows(tuples(found), expected)
 
 

@@ -15,7 +15,9 @@ from tillstar.sources.scratch import materialize
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     draw = random.Random(0)
     texts = {doc: prose(draw, 60) for doc in range(120)}
-    toxic = {doc: f"{prose(draw, 20)} zorgish {prose(draw, 20)} zorgling" for doc in range(200, 240)}
+    toxic = {
+        doc: f"{prose(draw, 20)} zorgish {prose(draw, 20)} zorgling" for doc in range(200, 240)
+    }
     question, footer = prose(draw, 30), prose(draw, 55)
     texts |= {
         300: f"{prose(draw, 60)}\n{footer}",
@@ -34,7 +36,9 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     for (_, stage), expected in zip(filters, [set(toxic), {302}, {303}, {304}], strict=True):
         kept = materialize(stage(spark, docs, folder))
         assert kept.dtypes == docs.dtypes
-        assert {doc for (doc,) in set(tuples(docs, "doc_id")) - set(tuples(kept, "doc_id"))} == expected
+        assert {
+            doc for (doc,) in set(tuples(docs, "doc_id")) - set(tuples(kept, "doc_id"))
+        } == expected
         docs = kept
     left = dict(tuples(docs, "doc_id", "text"))
     assert {doc: text for doc, text in left.items() if text != texts[doc]} == {301: own}

@@ -15,7 +15,9 @@ from tillstar.llm.toxicity_model import train
 
 
 def rant(draw, words):
-    insults = (f"zorg{draw.randrange(999)}" if n % 10 == 3 else prose(draw, 1) for n in range(words))
+    insults = (
+        f"zorg{draw.randrange(999)}" if n % 10 == 3 else prose(draw, 1) for n in range(words)
+    )
     return " ".join(insults)
 
 
@@ -29,9 +31,14 @@ def model():
 def test_gradients_equal_finite_differences():
     draw = np.random.default_rng(0)
     weights = {name: w.astype(float) + 0.1 for name, w in gru.initial_weights(3, 2, draw).items()}
-    inputs, lengths, d_logits = draw.normal(size=(5, 3, 3)), np.array([5, 1, 3]), draw.normal(size=3)
+    inputs, lengths, d_logits = draw.normal(
+        size=(5, 3, 3)
+    ), np.array([5, 1, 3]), draw.normal(size=3)
     gradients, d_inputs = gru.forward(weights, inputs, lengths, learning=True)[1](d_logits)
-    for values, expected in [*((weights[name], gradients[name]) for name in weights), (inputs, d_inputs)]:
+    for values, expected in [
+        *((weights[name], gradients[name]) for name in weights),
+        (inputs, d_inputs),
+    ]:
         for place in np.ndindex(values.shape):
             before = gru.forward(weights, inputs, lengths)[0] @ d_logits
             values[place] += 1e-7
@@ -45,7 +52,9 @@ def test_held_out_labels_are_predicted(spark):
     rows = jobs.toxicity_scores(spark, folder).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
-    judged = [(truth[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in truth]
+    judged = [
+        (truth[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in truth
+    ]
     assert judged.count((1, 1)) >= 0.95 * sum(label for label, _ in judged)
     assert judged.count((0, 1)) <= 0.01 * len(judged)
 
@@ -69,7 +78,9 @@ def test_dropping_keeps_odd_rows_and_every_column(spark, model):
 def test_training_sees_a_bounded_sample_of_whole_texts_and_no_held_out_label(
     spark, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(toxicity, "train", lambda texts, toxic, *_: dict(zip(texts.tolist(), toxic)))
+    monkeypatch.setattr(
+        toxicity, "train", lambda texts, toxic, *_: dict(zip(texts.tolist(), toxic))
+    )
     rows = [(doc, f"{doc:010}") for doc in range(100)]
     labels = [(doc, doc % 2) for doc in range(300)] + [(None, 1), (5, None)]
     docs, labelled = documents(spark, [*rows, (101, None)]), table(spark, "labels", labels)

@@ -14,7 +14,11 @@ from tillstar.llm.warc import archive_inventory, archive_pages, read_warc
 from tillstar.llm.warc_records import encode_record, gzip_member, read_records
 from tillstar.llm.warc_source import WarcReader
 
-BLOCKS = {"warcinfo": b"", "response": b"HTTP/1.1 200 OK\r\n\r\nWARC/1.1\r\n\r\n" * 900, "request": b"GET"}
+BLOCKS = {
+    "warcinfo": b"",
+    "response": b"HTTP/1.1 200 OK\r\n\r\nWARC/1.1\r\n\r\n" * 900,
+    "request": b"GET",
+}
 RECORDS = [
     encode_record({"WARC-Type": kind, **({"WARC-Target-URI": kind[:3]} if block else {})}, block)
     for kind, block in BLOCKS.items()
@@ -37,7 +41,9 @@ def test_pages_come_back_with_repeated_payloads_stored_once(spark, like_a_cluste
     urls = [None, "http://a.org/x y\r\nWARC-Type: revisit", ""]
     rows = [(5 - n, urls[n % 3], html) for n, html in enumerate(htmls * 3)]
     rows += [rows[0], rows[-1], (None, None, "é" * 50)]
-    archive_pages(corpus.with_clashing_columns(table(spark, "pages", rows)), f"file://{tmp_path}/a b")
+    archive_pages(
+        corpus.with_clashing_columns(table(spark, "pages", rows)), f"file://{tmp_path}/a b"
+    )
 
     expected = []
     for page, _, html in rows:
@@ -58,7 +64,9 @@ def test_spark_pushes_header_predicates_past_a_payload_that_cannot_be_decoded(sp
     (tmp_path / "a.warc.gz").write_bytes(
         member[:20_000].ljust(len(member), b"\xff") + LAYOUTS["members with lengths"]
     )
-    wanted = read_warc(spark, str(tmp_path)).where("record_type != 'resource' AND content_length < 9")
+    wanted = read_warc(spark, str(tmp_path)).where(
+        "record_type != 'resource' AND content_length < 9"
+    )
     assert tuples(wanted, "record_type", "payload") == [("warcinfo", b""), ("request", b"GET")]
 
 
@@ -71,7 +79,12 @@ def test_records_are_found_whether_or_not_others_are_read(layout, wanted):
 
 
 @pytest.mark.parametrize(
-    "damaged", [b"no archive", b"WARC/1.1\r\nA: b\r\n\r\n", RECORDS[1][:99], gzip_member(RECORDS[1], 1)[:150]]
+    "damaged", [
+        b"no archive",
+        b"WARC/1.1\r\nA: b\r\n\r\n",
+        RECORDS[1][:99],
+        gzip_member(RECORDS[1], 1)[:150],
+    ]
 )
 def test_a_damaged_archive_fails_the_read(damaged):
     with pytest.raises(ValueError):

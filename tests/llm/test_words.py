@@ -8,7 +8,9 @@ from tests.llm.corpus import shingles_of, words_of
 from tillstar.llm.words import PUNCTUATION, WHITESPACE, Words, chunks
 
 PIECES = ["a", "A", "b", "é", "É", "\x00", ",", " ", "\n", "\x1c", "abcdefgh", "x" * 31]
-TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=25).map("".join), max_size=8)
+TEXTS = st.lists(
+    st.none() | st.lists(st.sampled_from(PIECES), max_size=25).map("".join), max_size=8
+)
 
 
 def assert_one_to_one(things, hashes):

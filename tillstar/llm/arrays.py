@@ -57,4 +57,6 @@ def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
 def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each run of ``values`` as one binary value, which Spark moves without looking inside."""
     bounds = pa.py_buffer((offsets * values.itemsize).astype(np.int32))
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+    return pa.Array.from_buffers(
+        pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)]
+    )

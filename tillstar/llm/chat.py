@@ -19,8 +19,8 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillstar.llm.frames import map_batches
 from tillstar.sources import files
 
 # A turn reads <s>role<|text|>text</s>. Each of the three markers is one token.
@@ -137,7 +137,8 @@ def build_prefix_trees(
 
     Sorting by the hashes of their turns puts conversations in depth-first order and spreads even
     the commonest opening over many tasks. A tree ends with its task's range, or before it would
-    exceed ``tree_tokens`` tokens or conversations. One longer conversation is a tree, uncut.
+    exceed ``tree_tokens`` tokens or conversations. One longer conversation is a tree, uncut:
+    like a document, a conversation is one training sequence and has to fit in a row.
 
     Null roles and texts are empty. Rows without a turn number come last, ties go by role and text,
     and a repeated row is a repeated turn. Rows without a ``conv_id`` form one conversation.
@@ -145,7 +146,10 @@ def build_prefix_trees(
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
-        *[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")],
+        *[
+            F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
+            for name in ("role", "text")
+        ],
     )
     path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
     depth_first = (
@@ -170,7 +174,7 @@ def build_prefix_trees(
         if tree.conversations:
             yield tree.row()
 
-    return depth_first.mapInArrow(lambda b: _batches(grow(b), _TREES), from_arrow_schema(_TREES))
+    return map_batches(depth_first, lambda batches: _batches(grow(batches), _TREES), _TREES)
 
 
 def read_conversations(trees: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -199,9 +203,8 @@ def read_conversations(trees: DataFrame, template: ChatTemplate) -> DataFrame:
                         "formatted": formatted,
                     }
 
-    return trees.select("tree_id", "token_ids", "loss_mask", "turns", "conversations").mapInArrow(
-        lambda b: _batches(unfold(b), _CONVERSATIONS), from_arrow_schema(_CONVERSATIONS)
-    )
+    needed = trees.select("tree_id", "token_ids", "loss_mask", "turns", "conversations")
+    return map_batches(needed, lambda rows: _batches(unfold(rows), _CONVERSATIONS), _CONVERSATIONS)
 
 
 def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

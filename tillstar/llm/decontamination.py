@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import expand, offsets_of, opens_run, portions, run_starts
-from tillstar.llm.frames import texts_of, without
+from tillstar.llm.frames import map_batches, texts_of, without
 from tillstar.llm.words import PUNCTUATION, Words, chunks
 from tillstar.operators.reshape import union_all
 from tillstar.sources.scratch import materialize
@@ -61,7 +61,7 @@ def find_contamination(
     texts = texts_of(docs)
     schema = f"doc_id long, n_words long, matches {_MATCHES}"
     searches = [
-        texts.mapInArrow(partial(_search_shards, block, window), schema)
+        map_batches(texts, partial(_search_shards, block, window), schema)
         for block in _benchmark_blocks(benchmark, block_bytes)
     ]
     matches = F.sort_array(F.array_distinct(F.flatten(F.collect_set("matches"))))

@@ -1,19 +1,27 @@
-"""Reading the corpus tables, and keeping a caller's columns out of an operator's way."""
+"""Reading corpus tables, running Python tasks, and keeping a caller's columns out of the way."""
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillstar.sources.scratch import materialize
+from tillstar.operators.joins import fits_broadcast
+from tillstar.session import preferring
+from tillstar.sources.scratch import materialize, materialize_steps
 
 Task = Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
 _ROW = "_row"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,7 +50,7 @@ def in_box(name: str) -> Column:
 
 
 def new_text(docs: DataFrame, text: Column, changed: Column) -> dict[str, Column]:
-    """Results that give ``docs`` another text and, where it ``changed``, any ``n_chars`` to match."""
+    """Results that give ``docs`` a new text and, where it ``changed``, a matching ``n_chars``."""
     if "n_chars" not in docs.columns:
         return {"text": text}
     length = F.length(text).cast(docs.schema["n_chars"].dataType)
@@ -58,10 +66,38 @@ def unboxed(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` less those whose ``doc_id`` is in ``rejected``. A row without an id stays."""
-    kept = boxed(docs, "doc_id").join(rejected.select("doc_id"), "doc_id", "left_anti")
+    kept = boxed(docs, "doc_id").join(hashed(rejected.select("doc_id")), "doc_id", "left_anti")
     return unboxed(kept, {})
 
 
+def hashed(table: DataFrame) -> DataFrame:
+    """A narrow table to join to texts, hashed so that they are not sorted; broadcast if it fits."""
+    return table.hint("broadcast" if fits_broadcast(table) else "shuffle_hash")
+
+
+def in_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job of many stored steps, and keep only its result.
+
+    Each step's shuffle files go as soon as it is stored, and skewed joins are split even where
+    that costs another shuffle.
+    """
+    with preferring(spark, _STEP_SETTINGS):
+        return materialize_steps(spark, steps)
+
+
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers that see this machine's files import the library without installing it."""
+    environment, root = spark.sparkContext.environment, str(Path(__file__).parents[2])
+    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, root]))
+
+
+def map_batches(rows: DataFrame, task: Task, schema: pa.Schema | str) -> DataFrame:
+    """``mapInArrow`` with a task of this library."""
+    share_library(rows.sparkSession)
+    return rows.mapInArrow(task, schema if isinstance(schema, str) else from_arrow_schema(schema))
+
+
 def map_to_tables(rows: DataFrame, task: Task, *schemas: pa.Schema) -> list[DataFrame]:
     """One pass of ``task`` that stores a table for each of the ``schemas`` its batches come in."""
     sides = pa.schema({f"table_{i}": pa.struct(schema) for i, schema in enumerate(schemas)})
@@ -72,7 +108,7 @@ def map_to_tables(rows: DataFrame, task: Task, *schemas: pa.Schema) -> list[Data
             columns[schemas.index(batch.schema)] = batch.to_struct_array()
             yield pa.record_batch(columns, schema=sides)
 
-    stored = materialize(rows.mapInArrow(side_by_side, from_arrow_schema(sides)))
+    stored = materialize(map_batches(rows, side_by_side, sides))
     return [stored.where(F.col(side).isNotNull()).select(f"{side}.*") for side in sides.names]
 
 

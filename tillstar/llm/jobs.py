@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import decontamination, language_id, line_dedup, mixing, ngram_join, toxicity, warc
+from tillstar.llm import (
+    decontamination,
+    language_id,
+    line_dedup,
+    mixing,
+    ngram_join,
+    toxicity,
+    warc,
+)
 from tillstar.llm.frames import in_fold, read_corpus_table
 from tillstar.llm.toxicity_model import ToxicityModel
 from tillstar.sources.scratch import output_folder
@@ -23,7 +31,7 @@ def near_duplicate_documents(
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's predicted language. A third are ``held_out`` from learning, to judge it by."""
+    """Each document's language. A third are ``held_out`` from learning, to judge it by."""
     docs = read_corpus_table(spark, data_dir, "documents")
     held_out = in_fold(3, 1)
     filters = language_id.fit_language_filters(docs.where(~held_out))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import scramble
-from tillstar.llm.frames import texts_of
+from tillstar.llm.frames import map_batches, texts_of
 from tillstar.llm.words import chunks, eight_bytes_at, first_bytes, separators, text_bytes
 from tillstar.sources.scratch import materialize, scratch_scope
 
@@ -72,7 +72,7 @@ def fit_language_filters(
     """
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     with scratch_scope():
-        counts = labelled.mapInArrow(_count_ngrams, "lang string, gram long, count long")
+        counts = map_batches(labelled, _count_ngrams, "lang string, gram long, count long")
         counts = materialize(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
         totals = counts.groupBy("lang").agg(F.sum("count")).limit(MAX_LANGUAGES + 1).collect()
         if len(totals) > MAX_LANGUAGES:
@@ -107,7 +107,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
                 {"doc_id": batch["doc_id"], "lang_pred": names.take(best), "score": score}
             )
 
-    return texts_of(docs).mapInArrow(identify, "doc_id long, lang_pred string, score double")
+    return map_batches(texts_of(docs), identify, "doc_id long, lang_pred string, score double")
 
 
 def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -178,7 +178,7 @@ def _set_bits(counts: DataFrame, totals: dict[str, int], size: int, typical: flo
     # Eight cells make a row, so that even full filters come back in a bounded, compact table.
     words = (
         members.select("gram", "number")
-        .mapInArrow(partial(_member_bits, size), "word long, bits long")
+        .transform(map_batches, partial(_member_bits, size), "word long, bits long")
         .groupBy("word")
         .agg(F.bit_or("bits").alias("bits"))
         .toArrow()

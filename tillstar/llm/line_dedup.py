@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import expand
-from tillstar.llm.frames import boxed, in_box, let, new_text, texts_of, unboxed
+from tillstar.llm.frames import boxed, hashed, in_box, in_steps, let, new_text, texts_of, unboxed
 from tillstar.llm.prefixes import Threshold, single_tokens
 from tillstar.llm.similarity_join import SimilarityJoin
 from tillstar.llm.token_sets import RARITY_BITS, Census, Rarity, TokenSets
 from tillstar.llm.words import WHITESPACE, Words, text_bytes
 from tillstar.operators.reshape import computed_once
-from tillstar.sources.scratch import materialize_steps
 
 _UNMATCHED, _MATCHED = 0, 1
 
@@ -48,7 +47,7 @@ def repeated_lines(
         repeated = census.later_copies().drop("first").union(near.matched)
         return repeated.groupBy("doc_id").agg(F.sort_array(F.collect_set("unit")).alias("lines"))
 
-    return materialize_steps(docs.sparkSession, steps)
+    return in_steps(docs.sparkSession, steps)
 
 
 def dedup_lines(docs: DataFrame, **options: float) -> DataFrame:
@@ -74,9 +73,7 @@ def _shortened(docs: DataFrame, options: Mapping[str, float]) -> DataFrame:
         numbers = F.array_except(everything, F.col("lines").cast("array<int>"))
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    # Hashing the short side spares sorting the texts.
-    repeated = repeated_lines(docs, **options).hint("shuffle_hash")
-    rows = boxed(docs, "doc_id").join(repeated, "doc_id", "left")
+    rows = boxed(docs, "doc_id").join(hashed(repeated_lines(docs, **options)), "doc_id", "left")
     text = F.when(F.col("lines").isNull(), in_box("text"))
     return computed_once(rows, "text", text.otherwise(let(_lines(in_box("text")), kept)))
 

@@ -15,13 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.frames import texts_of, without
+from tillstar.llm.frames import in_steps, map_batches, texts_of, without
 from tillstar.llm.prefixes import Threshold, token_combinations
 from tillstar.llm.similarity_join import SimilarityJoin
 from tillstar.llm.token_sets import RARITY_BITS, Census, Rarity, TokenSets
 from tillstar.llm.words import WHITESPACE, Words
 from tillstar.operators.components import connected_components
-from tillstar.sources.scratch import materialize, materialize_steps
+from tillstar.sources.scratch import materialize
 
 # Shingles in at least so many documents sign in pairs, and in triples.
 CLASS_BOUNDS = (64, 16_384)
@@ -62,7 +62,7 @@ def near_duplicate_groups(
         members = components.grouped(census.sets.select("doc_id", "size"))
         return members.toDF("doc_id", "n_shingles", "component_id")
 
-    return materialize_steps(docs.sparkSession, steps)
+    return in_steps(docs.sparkSession, steps)
 
 
 def drop_near_duplicates(docs: DataFrame, **options: object) -> DataFrame:
@@ -90,8 +90,11 @@ class _Components:
         edges = self._roots.union(links.select("doc_id", "other_doc"))
         tasks = max(1, math.ceil(edges.count() / LINKS_PER_TASK))
         portions = edges.repartition(tasks, "node", "root") if tasks > 1 else edges.coalesce(1)
-        stars = portions.mapInArrow(_contract, "node long, root long")
-        self._roots = connected_components(stars, *_EDGES.names) if tasks > 1 else materialize(stars)
+        stars = map_batches(portions, _contract, _EDGES)
+        if tasks > 1:
+            self._roots = connected_components(stars, *_EDGES.names)
+        else:
+            self._roots = materialize(stars)
 
     def grouped(self, entries: DataFrame) -> DataFrame:
         found = entries.join(self._roots, F.col("doc_id") == F.col("node"), "left")

@@ -103,7 +103,11 @@ def token_combinations(
 
 
 def _combine(
-    sets: TokenSets, chosen: np.ndarray, bands: np.ndarray, classes: np.ndarray, threshold: Threshold
+    sets: TokenSets,
+    chosen: np.ndarray,
+    bands: np.ndarray,
+    classes: np.ndarray,
+    threshold: Threshold,
 ) -> Iterator[Signatures]:
     """The signatures that frequent tokens give the ``chosen`` sets, each in one size band.
 
@@ -117,7 +121,9 @@ def _combine(
     groups = np.minimum(bands - surely_shared + 1, (surely_shared - 1) // uncounted)
     sizes = sets.sizes[chosen]
     may_lack = sizes - threshold.smallest_partner(sizes)
-    rows, places = expand(sets.offsets[chosen], np.minimum(sizes, may_lack + 1 + uncounted * groups))
+    rows, places = expand(
+        sets.offsets[chosen], np.minimum(sizes, may_lack + 1 + uncounted * groups)
+    )
 
     token_class = classes[sets.levels[places]]
     width = np.where(groups[rows] > 0, token_class, 1)

@@ -24,10 +24,9 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillstar.llm.arrays import opens_run, packed, run_starts, scramble
-from tillstar.llm.frames import let, map_to_tables
+from tillstar.llm.frames import let, map_batches, map_to_tables
 from tillstar.llm.prefixes import (
     Entries,
     Signatures,
@@ -57,7 +56,9 @@ _PACKED_TYPES = {
 }
 _PACKED = pa.schema({"bucket": pa.int32(), **dict.fromkeys(_PACKED_TYPES, pa.binary())})
 _ENTRIES = pa.schema(
-    dict.fromkeys(("signature", "doc_id", "unit", "size", "skipped", "rest_0", "rest_1"), pa.int64())
+    dict.fromkeys(
+        ("signature", "doc_id", "unit", "size", "skipped", "rest_0", "rest_1"), pa.int64()
+    )
 )
 _SET, _OTHER = ["doc_id", "unit"], ["other_doc", "other_unit"]
 _PAIRS = pa.schema(dict.fromkeys((*_SET, *_OTHER), pa.int64()))
@@ -115,14 +116,15 @@ class SimilarityJoin:
     def _first_pairs(self, texts: DataFrame, census: Census) -> tuple[DataFrame, DataFrame]:
         """The pairs to verify first, and the entries of crowded signatures."""
         spark = texts.sparkSession
-        expected = census.total_tokens - self.threshold.smallest_partner(census.total_tokens)
-        buckets = max(shuffle_partitions(spark), (expected + census.sets.count()) // ENTRIES_PER_TASK)
+        unshared = census.total_tokens - self.threshold.smallest_partner(census.total_tokens)
+        expected_entries = unshared + census.sets.count()
+        buckets = max(shuffle_partitions(spark), expected_entries // ENTRIES_PER_TASK)
         deal = partial(self._deal_entries, spark.sparkContext.broadcast(census.rarity), buckets)
-        dealt = texts.mapInArrow(deal, from_arrow_schema(_PACKED)).repartitionById(buckets, "bucket")
+        dealt = map_batches(texts, deal, _PACKED).repartitionById(buckets, "bucket")
         listed, proposed, crowded = map_to_tables(
             dealt, self._pair_bucket, _PAIRS, _PROPOSALS, _ENTRIES
         )
-        best_first = Window.partitionBy(*_SET).orderBy(F.col("mismatches").asc_nulls_last(), *_OTHER)
+        best_first = Window.partitionBy(*_SET).orderBy(F.asc_nulls_last("mismatches"), *_OTHER)
         pairs = (
             proposed.unionByName(listed, allowMissingColumns=True)
             .repartition(*_SET)
@@ -137,7 +139,7 @@ class SimilarityJoin:
         return materialize(pairs.select(*_SET, *_OTHER)), crowded
 
     def _tiles_to_search(self, goal: Goal, crowded: DataFrame) -> DataFrame | None:
-        """The entries of the signatures in which some set still asks for partners, if there are any.
+        """The entries of the signatures in which some set still asks for partners, if any do.
 
         A signature's askers and members are each cut into blocks, and every block of the one
         meets every block of the other in a tile of its own.
@@ -171,7 +173,8 @@ class SimilarityJoin:
         row, column = (F.pmod(F.xxhash64(*_SET), side) for side in ("rows", "columns"))
         as_member = F.transform(all_of("rows"), lambda row: tile(row, column, False))
         as_asker = F.transform(all_of("columns"), lambda column: tile(row, column, True))
-        seats = F.when(group == resting["group"], as_member).otherwise(F.concat(as_member, as_asker))
+        as_both = F.concat(as_member, as_asker)
+        seats = F.when(group == resting["group"], as_member).otherwise(as_both)
         return (
             entries.join(grid, "signature")
             .where(self.threshold.is_met(size - F.col("skipped"), size + F.col("least")))
@@ -193,7 +196,7 @@ class SimilarityJoin:
         picked = texts.join(wanted.hint("shuffle_hash"), "doc_id").select(
             "doc_id", F.inline(let(self.parts(F.col("text")), pick))
         )
-        return materialize(picked.mapInArrow(self._tokenize_parts, from_arrow_schema(_TOKENS)))
+        return materialize(map_batches(picked, self._tokenize_parts, _TOKENS))
 
     def _verify(self, goal: Goal, pairs: DataFrame, tokens: DataFrame) -> None:
         both = pairs.join(tokens, _SET).join(tokens.toDF(*_OTHER, "theirs"), _OTHER)
@@ -237,7 +240,9 @@ class SimilarityJoin:
         self, earlier_only: bool, partners: int, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         for table in _whole_tiles(batches):
-            entries = by_tile_and_size({name: table[name].to_numpy() for name in table.column_names})
+            entries = by_tile_and_size(
+                {name: table[name].to_numpy() for name in table.column_names}
+            )
             sides = np.flatnonzero(entries["is_asker"]), np.flatnonzero(~entries["is_asker"])
             best = self._best_pairs(entries, *sides, earlier_only, partners)
             yield _pair_batch(entries, best.pairs[:2])
@@ -247,7 +252,7 @@ class SimilarityJoin:
     def _best_pairs(
         self, entries: Entries, askers: np.ndarray, members: np.ndarray, earlier: bool, limit: int
     ) -> _Best:
-        """Each asker's ``limit`` closest partners: ``earlier`` ones, or else those of other groups."""
+        """Each asker's ``limit`` closest partners: ``earlier`` ones, or else of other groups."""
         doc, unit = entries["doc_id"], entries["unit"]
         found, is_paired = [np.empty((4, 0), np.int64)], np.zeros(len(doc), bool)
         for ours, theirs, mismatches in plausible_pairs(entries, askers, members, self.threshold):
@@ -302,7 +307,7 @@ def _earliest_so_far(sets: TokenSets, first_seen: dict[int, int]) -> np.ndarray:
 
 
 def _first_copies(entries: Entries) -> np.ndarray:
-    """Of the entries that different tasks sent for one set and signature, those of its first copy."""
+    """Of the entries that several tasks sent for one set and signature, that of its first copy."""
     kinds = scramble(entries["signature"].view(np.uint64)).view(np.int64) ^ entries["key"]
     order = np.argsort(kinds)
     opens, docs = opens_run(kinds[order]), entries["doc_id"][order]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import offsets_of, opens_run, scramble
-from tillstar.llm.frames import map_to_tables
+from tillstar.llm.frames import map_batches, map_to_tables
 from tillstar.llm.words import chunks
 from tillstar.sources.scratch import materialize
 
@@ -128,7 +128,7 @@ class Census:
         """Split and count every text."""
         cells = max(1 << rarity_bits, _CELLS_PER_ROW)
         sets, counts = map_to_tables(texts, partial(_census_task, split, cells), _SETS, _COUNTS)
-        summed = counts.repartition("first_cell").mapInArrow(_sum_counts, counts.schema)
+        summed = map_batches(counts.repartition("first_cell"), _sum_counts, _COUNTS)
         totals = np.zeros(cells, np.float32)
         for first, row in _count_rows(summed.toArrow()):
             totals[first : first + _CELLS_PER_ROW] = row

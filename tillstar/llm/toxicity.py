@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.llm.frames import texts_of, without
+from tillstar.llm.frames import map_batches, texts_of, without
 from tillstar.llm.toxicity_model import ToxicityModel, train
 from tillstar.llm.words import chunks
 from tillstar.operators.reshape import union_all
@@ -65,7 +65,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             scores = shared.value.scores(batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
-    return texts_of(docs).mapInArrow(score, "doc_id long, score double")
+    return map_batches(texts_of(docs), score, "doc_id long, score double")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.llm.frames import share_library
 from tillstar.llm.warc_source import WarcSource
 from tillstar.operators.joins import lookup
 from tillstar.sources.scratch import materialize, scratch_scope
@@ -15,7 +16,9 @@ from tillstar.sources.scratch import materialize, scratch_scope
 LEAST_REVISITED_BYTES = 100
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _DIGEST_LABEL = "sha256:"
 
 
@@ -55,6 +58,8 @@ def archive_pages(
     digested = digested.withColumn("digest", F.sha2("payload", 256))
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     is_revisit = F.col("page_id") > F.col("original")
+    profile = F.create_map(F.lit("WARC-Profile"), F.lit(_IDENTICAL_PAYLOAD))
+    http_head = F.format_string(_HTTP_HEAD, F.octet_length("payload"))
     with scratch_scope():
         originals = materialize(
             digested.where(F.octet_length("payload") >= least_revisited_bytes)
@@ -71,10 +76,8 @@ def archive_pages(
             F.when(is_revisit, _record_id(F.col("original"))).alias("refers_to"),
             F.concat(F.lit(_DIGEST_LABEL), "digest").alias("payload_digest"),
             F.lit("application/http; msgtype=response").alias("content_type"),
-            F.when(is_revisit, F.create_map(F.lit("WARC-Profile"), F.lit(_IDENTICAL_PAYLOAD))).alias(
-                "other_headers"
-            ),
-            F.format_string(_HTTP_HEAD, F.octet_length("payload")).cast("binary").alias("http_head"),
+            F.when(is_revisit, profile).alias("other_headers"),
+            http_head.cast("binary").alias("http_head"),
             F.when(is_revisit, None).otherwise(F.col("payload")).alias("payload"),
         )
         write_warc(records, path)
@@ -119,6 +122,7 @@ def archive_inventory(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _register(spark: SparkSession) -> None:
+    share_library(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
 

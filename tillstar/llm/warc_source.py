@@ -174,7 +174,9 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         headers = {name: row.get(column) for column, name in HEADER_COLUMNS.items()}
         headers |= row.get("other_headers") or {}
         block = (row.get("http_head") or b"") + (row.get("payload") or b"")
-        record = encode_record({n: value for n, value in headers.items() if value is not None}, block)
+        record = encode_record(
+            {n: value for n, value in headers.items() if value is not None}, block
+        )
         return gzip_member(record, self._level) if self._level else record
 
 
