@@ -13,8 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.llm import decontamination, jobs, line_dedup, mixing, ngram_join, toxicity
-from tillstar.llm.frames import read_corpus_table
-from tillstar.sources.scratch import materialize_steps
+from tillstar.llm.frames import in_steps, read_corpus_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +54,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result in the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize_steps(spark, partial(stage, spark, docs, sf_dir))
+        docs = in_steps(spark, partial(stage, spark, docs, sf_dir))
     return docs
