@@ -24,7 +24,9 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, tmp_path):
 
 
 def test_a_slice_with_only_a_start_date_keeps_all_categories_and_later_dates(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "in", fact_sales=[line("2020-01-31", 5), line("2030-02-01", 7)])
+    data_dir = write_tables(
+        tmp_path / "in", fact_sales=[line("2020-01-31", 5), line("2030-02-01", 7)]
+    )
     options = ["--start", "2020-02-01", "--save", str(tmp_path / "out")]
     assert main(["sliced_monthly_growth", data_dir, *options]) == 0
     assert texts(spark.read.parquet(str(tmp_path / "out")), "total_revenue") == [("7.00",)]

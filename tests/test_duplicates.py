@@ -57,7 +57,11 @@ def test_similar_names_match_only_with_further_evidence(spark):
 
 
 def test_a_typo_in_a_short_name_is_listed_with_doubt(spark):
-    people = [("a", "Al Bo", "north", 2, {}), ("b", "Al Ba", "north", 1, {}), ("c", "Al Be", "east", 1, {})]
+    people = [
+        ("a", "Al Bo", "north", 2, {}),
+        ("b", "Al Ba", "north", 1, {}),
+        ("c", "Al Be", "east", 1, {}),
+    ]
     assert kept_keys(spark, people, confidence="doubtful") == {"a": "a", "b": "a"}
 
 

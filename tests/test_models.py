@@ -53,7 +53,9 @@ def test_value_predictions_rank_well_and_beat_predicting_nothing(spark, shop_dir
 @pytest.mark.parametrize("buyers", [2, 19, 20])
 def test_even_few_examples_are_learned_from(spark, buyers):
     loyal, gone = ["2024-11-01", "2024-12-01", "2025-03-01"], ["2024-02-01"]
-    lines = [line(day, n, customer_key=str(n)) for n in range(buyers) for day in (loyal, gone)[n % 2]]
+    lines = [
+        line(day, n, customer_key=str(n)) for n in range(buyers) for day in (loyal, gone)[n % 2]
+    ]
     outlook = lapse_outlook(frame(spark, FACT_SALES, lines), CUTOFF)
     chances = dict(tuples(outlook, "customer_key", "lapse_probability"))
     assert chances["0"] < chances["1"]

@@ -172,7 +172,13 @@ def test_a_price_of_15_digits_is_stored_as_it_was_built(spark, tmp_path):
 
 def test_file_names_match_in_any_case_and_the_others_are_listed(spark, tmp_path):
     (inbox := tmp_path / "in").mkdir()
-    for name in ["fact_sales_1.csv", "fact_sales_2.CSV", "Fact_Sales_3.csv", "sales.csv", "fact_sales.zip"]:
+    for name in [
+        "fact_sales_1.csv",
+        "fact_sales_2.CSV",
+        "Fact_Sales_3.csv",
+        "sales.csv",
+        "fact_sales.zip",
+    ]:
         (inbox / name).write_text("header\n1,o,2023-01-31,,,c,p,g,,1,10,0,2\n")
     log = load_star_from_csv(spark, str(inbox), str(tmp_path / "out"), "any_case")
     assert tuples(log, "rows_loaded") == [(1,)] * 3
@@ -184,13 +190,20 @@ def test_an_import_reads_day_first_dates_and_sets_unreadable_records_aside(spark
     first = ["row_id", "ordered_at", "amount", "customer_no", "sku"]
     others = [column for column in ORDER_EXPORT.columns if column not in first]
     # All records but the first are deliberately corrupted.
-    records = ["1,31/07/2012,1.5,7,a", "2,07/31/2012,1,7,a", "3,31/07/2012,ten,7,a", "4,31/07/2012,1,7,a,x"]
+    records = [
+        "1,31/07/2012,1.5,7,a",
+        "2,07/31/2012,1,7,a",
+        "3,31/07/2012,ten,7,a",
+        "4,31/07/2012,1,7,a,x",
+    ]
     lines = [",".join([*first, *others]), *[record + "," * len(others) for record in records]]
     (inbox := tmp_path / "in").mkdir()
     (inbox / "orders.csv").write_text("\n".join(lines))
 
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
-        found = import_shop_csv(spark, str(inbox), str(tmp_path / "out"), "shop", None, "dd/MM/yyyy")
+        found = import_shop_csv(
+            spark, str(inbox), str(tmp_path / "out"), "shop", None, "dd/MM/yyyy"
+        )
         assert texts(found, "order_date", "sales_amount") == [("2012-07-31", "1.5000")]
     assert dict(tuples(spark.table("shop.unreadable_records"), "row_id", "reasons")) == {
         "2": "unreadable_order_timestamp",

@@ -176,7 +176,10 @@ def test_a_refresh_rewrites_only_the_months_that_changed_and_can_be_repeated(spa
 
 
 def test_an_older_delivery_neither_overrides_a_newer_one_nor_revives_a_line(spark, fact):
-    older = [UPDATES[1], line("2024-03-01", 9, order_line_key="deleted", update_id=0, is_deleted=False)]
+    older = [
+        UPDATES[1],
+        line("2024-03-01", 9, order_line_key="deleted", update_id=0, is_deleted=False),
+    ]
     newer = [UPDATES[0], *UPDATES[2:]]
     for deliveries in ([newer, older], [older, newer]):
         fact.overwrite(frame(spark, FACT_SALES, LINES))
@@ -206,15 +209,21 @@ def test_a_customer_keeps_the_newest_name_across_runs(spark, tmp_path):
 
 
 def test_the_month_layout_has_a_folder_per_month_that_filters_prune(spark, tmp_path):
-    all_jobs()["write_fact_by_month"](spark, write_tables(tmp_path / "in", fact_sales=LINES), str(tmp_path))
+    all_jobs()["write_fact_by_month"](
+        spark, write_tables(tmp_path / "in", fact_sales=LINES), str(tmp_path)
+    )
     stored = tmp_path / "fact_sales.parquet"
-    assert sorted(p.name for p in stored.glob("*=*")) == [f"sales_month=2024-0{n}-01" for n in "123"]
+    assert sorted(p.name for p in stored.glob("*=*")) == [
+        f"sales_month=2024-0{n}-01" for n in "123"
+    ]
     next(stored.glob("*02-01/*.parquet")).write_text("deliberately corrupted for this test")
     assert len(tuples(spark.read.parquet(str(stored)).where("sales_month = '2024-03-01'"))) == 3
 
 
 def test_the_customer_layout_has_sorted_files_that_do_not_overlap(spark, tmp_path):
-    rows = [line(date(2024, 1, 1 + n % 28), n, customer_key=f"c{n * 7 % 50:02}") for n in range(2000)]
+    rows = [
+        line(date(2024, 1, 1 + n % 28), n, customer_key=f"c{n * 7 % 50:02}") for n in range(2000)
+    ]
     data_dir = write_tables(tmp_path / "in", fact_sales=rows)
     all_jobs()["write_fact_by_customer"](spark, data_dir, str(tmp_path))
     paths = tmp_path.glob("fact_sales.parquet/*.parquet")
@@ -224,7 +233,10 @@ def test_the_customer_layout_has_sorted_files_that_do_not_overlap(spark, tmp_pat
 
 @pytest.mark.parametrize(
     ("job", "folder", "amount"),
-    [("export_bi_extract", "bi_extract", "sales_amount"), ("dashboard_cube", "dashboard_cube", "revenue")],
+    [
+        ("export_bi_extract", "bi_extract", "sales_amount"),
+        ("dashboard_cube", "dashboard_cube", "revenue"),
+    ],
 )
 def test_a_published_snapshot_replaces_the_one_before(spark, tmp_path, job, folder, amount):
     for value in (1, 2):

@@ -169,14 +169,26 @@ def test_lines_that_arrive_before_their_dimensions_only_delay_the_reports(spark,
     def load(**records):
         for name, record in records.items():
             (inbox / f"{name}.csv").write_text(f"header\n{record}\n")
-        return texts(jobs.stream_csv_to_reports(spark, str(inbox), str(tmp_path / "out"), "streamed"))
+        return texts(
+            jobs.stream_csv_to_reports(spark, str(inbox), str(tmp_path / "out"), "streamed")
+        )
 
     assert load() == []
-    assert load(Fact_Sales_1="1,o,2023-01-31,,,c,p,g,,1,10,0,2", notes="x", dim_locations="g,,,,,,") == []
+    assert load(
+        Fact_Sales_1="1,o,2023-01-31,,,c,p,g,,1,10,0,2", notes="x", dim_locations="g,,,,,,"
+    ) == []
     assert_same_rows(
-        load(dim_date="2023-01-31,,,,,,,,,", dim_products="p,,,Tools,,,", dim_customers="c,,Ada,,,"),
+        load(
+            dim_date="2023-01-31,,,,,,,,,", dim_products="p,,,Tools,,,", dim_customers="c,,Ada,,,"
+        ),
         [
-            ("monthly_revenue_growth", "2023-01-01", "Tier 5: Baseline (No Prior Data)", 1, "10.00"),
+            (
+                "monthly_revenue_growth",
+                "2023-01-01",
+                "Tier 5: Baseline (No Prior Data)",
+                1,
+                "10.00",
+            ),
             ("category_yoy_performance", "2023-01-01", "Tools", 1, "10.00"),
             ("customer_value_segmentation", None, "VIP / Champion", 1, "10.00"),
         ],

@@ -13,7 +13,12 @@ from tillstar.schema import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, MARKETING_S
 
 @pytest.fixture(scope="module")
 def run(spark, tmp_path_factory):
-    products = [("a", "Y", "1", "n"), ("b", "X", "2", "m"), ("c", None, "3", "m"), ("d", "X", None, "z")]
+    products = [
+        ("a", "Y", "1", "n"),
+        ("b", "X", "2", "m"),
+        ("c", None, "3", "m"),
+        ("d", "X", None, "z"),
+    ]
     data_dir = write_tables(
         tmp_path_factory.mktemp("worked"),
         fact_sales=[
@@ -24,7 +29,12 @@ def run(spark, tmp_path_factory):
         ],
         dim_customers=[
             {"customer_key": key, "first_order_date": day}
-            for key, day in [("a", "2024-03-01"), ("b", None), ("c", "2021-01-01"), ("d", "2022-01-01")]
+            for key, day in [
+                ("a", "2024-03-01"),
+                ("b", None),
+                ("c", "2021-01-01"),
+                ("d", "2022-01-01"),
+            ]
         ],
         dim_products=[
             dict(zip(["product_key", "category", "sub_category", "product_name"], product))
@@ -49,7 +59,12 @@ def test_sorted_views_have_their_rows_and_nulls_in_order(run, job, key, order):
 def test_a_discount_entered_as_15_is_no_discount_of_1500_percent(run):
     expected = [("2024-01-01", "7.0000", "35.00"), ("2024-02-01", "15.0000", None)]
     assert_same_rows(texts(run("monthly_cost_of_goods")), expected)
-    assert tuples(run("line_warnings"), "discounted_into_loss") == [(None,), (None,), (True,), (False,)]
+    assert tuples(run("line_warnings"), "discounted_into_loss") == [
+        (None,),
+        (None,),
+        (True,),
+        (False,),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -57,7 +72,10 @@ def test_a_discount_entered_as_15_is_no_discount_of_1500_percent(run):
     [
         ("monthly_revenue_growth", "date cents cents cents string string"),
         ("category_yoy_performance", "string bigint cents cents cents cents string string"),
-        ("customer_value_segmentation", "string string bigint cents cents bigint bigint bigint string"),
+        (
+            "customer_value_segmentation",
+            "string string bigint cents cents bigint bigint bigint string",
+        ),
         ("validation_gate", "string bigint boolean boolean"),
         ("regional_revenue", "string string bigint exact exact cents"),
     ],
@@ -69,15 +87,26 @@ def test_published_results_keep_their_types(run, job, types):
 
 def test_a_cohort_is_followed_until_it_has_paid_back(spark):
     customers = [{"customer_key": key, "first_order_date": "2024-01-20"} for key in "abc"]
-    lines = [("2024-01-20", "a", 4), ("2024-01-25", "b", 4), ("2024-03-01", "a", 1), ("2024-03-02", "a", 6)]
-    fact = frame(spark, FACT_SALES, [line(d, 10, customer_key=c, profit_amount=p) for d, c, p in lines])
+    lines = [
+        ("2024-01-20", "a", 4),
+        ("2024-01-25", "b", 4),
+        ("2024-03-01", "a", 1),
+        ("2024-03-02", "a", 6),
+    ]
+    fact = frame(
+        spark, FACT_SALES, [line(d, 10, customer_key=c, profit_amount=p) for d, c, p in lines]
+    )
     customers = frame(spark, DIM_CUSTOMERS, customers)
     assert_same_rows(
         texts(retention(fact, customers), "months_since", "retention_pct", "revenue"),
         [(0, "66.67", "20.0000"), (2, "33.33", "20.0000")],
     )
-    spend = frame(spark, MARKETING_SPEND, [{"spend_id": 1, "spend_date": "2024-01-02", "amount": 12}] * 2)
-    assert texts(payback(fact, customers, spend), "profit_to_spend", "payback_months") == [("1.25", 2)]
+    spend = frame(
+        spark, MARKETING_SPEND, [{"spend_id": 1, "spend_date": "2024-01-02", "amount": 12}] * 2
+    )
+    assert texts(
+        payback(fact, customers, spend), "profit_to_spend", "payback_months"
+    ) == [("1.25", 2)]
 
 
 def test_habit_scores_count_the_quarters_of_buyers_who_do_better(spark):
@@ -94,7 +123,9 @@ def test_habit_scores_count_the_quarters_of_buyers_who_do_better(spark):
 
 def test_the_bridge_splits_a_margin_change_into_mix_and_rate(spark):
     sales = [(2024, "a", 100, 40), (2024, "b", 100, 10), (2025, "a", 100, 30), (2025, "b", 300, 30)]
-    lines = [line(f"{y}-06-01", amount, product_key=k, profit_amount=p) for y, k, amount, p in sales]
+    lines = [
+        line(f"{y}-06-01", amount, product_key=k, profit_amount=p) for y, k, amount, p in sales
+    ]
     products = frame(spark, DIM_PRODUCTS, [{"product_key": key, "category": key} for key in "ab"])
     bridge = mix_and_rate_bridge(frame(spark, FACT_SALES, lines), products, 2025)
     assert_same_rows(
@@ -105,7 +136,10 @@ def test_the_bridge_splits_a_margin_change_into_mix_and_rate(spark):
 
 def test_lost_profit_is_exact_for_the_largest_amounts(spark):
     large = 9 * 10**13
-    lines = [line("2024-06-01", large, profit_amount=6 * 10**13), line("2025-06-01", large + 1, profit_amount=0)]
+    lines = [
+        line("2024-06-01", large, profit_amount=6 * 10**13),
+        line("2025-06-01", large + 1, profit_amount=0),
+    ]
     losses = eroding_products(frame(spark, FACT_SALES, lines), frame(spark, DIM_PRODUCTS, []), 2025)
     assert texts(losses, "profit_lost") == [("60000000000000.67",)]
 

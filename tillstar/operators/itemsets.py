@@ -65,7 +65,9 @@ def one_item_longer(occurrences: DataFrame, members: list[str]) -> DataFrame:
     block = F.col("block")
     tiles = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda other: F.struct(F.least(block, other).alias("i"), F.greatest(block, other).alias("j")),
+        lambda other: F.struct(
+            F.least(block, other).alias("i"), F.greatest(block, other).alias("j")
+        ),
     )
     shared = ["basket", "blocks", *stem, "i", "j"]
     # A tile is small but its pairs are not, so the number of tasks must not follow its bytes.

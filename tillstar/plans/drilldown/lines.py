@@ -35,7 +35,7 @@ def line_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flags on each line that merit a look; null where a missing or invalid value leaves it open."""
+    """Flags on each line that merit a look; null where a missing or bad value leaves it open."""
     deeply_discounted = valid_discount("discount_pct") >= DEEP_DISCOUNT
     return read_fact(spark, data_dir).select(
         "order_line_key",

@@ -59,7 +59,7 @@ def refresh_monthly_rollup(
 def updates_to_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Apply both feeds, quarantine faulty lines, validate and report; return the customer report."""
+    """Apply both feeds, quarantine faulty lines, validate and report; list the customers."""
     require_apart(spark, data_dir, output_dir)
     clean = refresh.refresh_warehouse(Warehouse.at(spark, output_dir, namespace), data_dir)
     return value_segmentation(clean.fact_sales, clean.dim_customers, with_key=True)

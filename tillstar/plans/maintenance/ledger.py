@@ -54,7 +54,9 @@ class Ledger:
         files.write_text(self._spark, f"{folder}/{_DONE_MARKER}", "")
 
     def _deliveries(self) -> list[str]:
-        folders = [f"{self._folder}/{name}" for name in files.child_names(self._spark, self._folder)]
+        folders = [
+            f"{self._folder}/{name}" for name in files.child_names(self._spark, self._folder)
+        ]
         is_torn = folders and not files.is_complete(self._spark, folders[-1])
         return folders[:-1] if is_torn else folders
 

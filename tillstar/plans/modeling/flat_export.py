@@ -33,7 +33,10 @@ _MALFORMED = "malformed_record"
 
 
 def read_export(
-    spark: SparkSession, data_dir: str, column_map: str | None = None, date_format: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    column_map: str | None = None,
+    date_format: str | None = None,
 ) -> DataFrame:
     """The ``conformed_lines`` of a folder's ``order_export.parquet`` or ``order_export.csv``."""
     as_csv = f"{data_dir}/{ORDER_EXPORT.name}.csv"
@@ -45,7 +48,7 @@ def read_export(
 
 
 def read_column_map(spark: SparkSession, path: str | None) -> Mapping[str, str]:
-    """A JSON file's map from an export's column names to the star's; by default the standard one."""
+    """A JSON file's map from an export's column names to the star's, or the standard one."""
     return json.loads(files.read_text(spark, path)) if path else COLUMN_MAP
 
 

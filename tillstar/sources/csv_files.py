@@ -91,7 +91,9 @@ def table_named_by(file_name: Column) -> Column:
 
 def other_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The ``file_name`` and ``reason`` of what ``text_lines`` passes over. No file is opened."""
-    listed = reader.format("binaryFile").schema(_FILE_COLUMNS).load(folder, recursiveFileLookup=True)
+    listed = reader.format("binaryFile").schema(_FILE_COLUMNS).load(
+        folder, recursiveFileLookup=True
+    )
     return listed.where(~F.col("path").rlike(_CSV_NAME)).select(
         F.col("path").alias("file_name"), F.lit("not_csv").alias("reason")
     )

@@ -10,16 +10,11 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.session import is_local, preferring
+from tillstar.session import is_local
 from tillstar.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
-
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -72,13 +67,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
-    """``materialize`` what ``steps`` builds, and keep nothing of the steps themselves.
-
-    Each step's shuffle files go as soon as it is stored, and the stored steps go at the end. Their
-    skewed joins are split even where that costs another shuffle.
-    """
+    """``materialize`` what ``steps`` builds, and release what it has stored on the way."""
     folder = scratch_folder(spark)
-    with scratch_scope(), preferring(spark, _STEP_SETTINGS):
+    with scratch_scope():
         return _store(steps(), folder)
 
 

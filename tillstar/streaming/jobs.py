@@ -95,7 +95,7 @@ def stream_csv_to_reports(
     namespace: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Load the star from the CSV files that arrive in the input folder; keep its reports current."""
+    """Load the star from CSV files that arrive in the input folder; keep its reports current."""
     warehouse = Warehouse.at(spark, output_dir, namespace)
     queries = csv_inbox.keep_reporting(warehouse, data_dir, interval)
     return LiveTable(queries, lambda: published_summary(warehouse)).finish()
