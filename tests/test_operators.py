@@ -16,6 +16,7 @@ from tillstar.operators.cube import cube_distinct_count
 from tillstar.operators.itemsets import frequent_sets, one_item_longer
 from tillstar.operators.joins import lookup, lookup_each
 from tillstar.operators.ordering import Ordering
+from tillstar.sources.scratch import materialize
 
 
 def one_of(seed: int, values: int):
@@ -202,5 +203,5 @@ def test_hundreds_of_long_baskets_count_without_being_expanded(spark, monkeypatc
 
 def test_no_task_expands_a_whole_long_basket(spark):
     basket = spark.range(1000).selectExpr("0 AS basket", "8 AS blocks", "id AS item_1")
-    pairs = rows_per_task(one_item_longer(basket, ["item_1", "item_2"]))
+    pairs = rows_per_task(one_item_longer(materialize(basket), ["item_1", "item_2"]))
     assert sum(pairs) == 1000 * 999 / 2 and max(pairs) < 0.4 * sum(pairs)
