@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillstar.operators.joins import fits_broadcast
 from tillstar.session import preferring
 from tillstar.sources.scratch import materialize, materialize_steps
 
@@ -71,8 +70,8 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def hashed(table: DataFrame) -> DataFrame:
-    """A narrow table to join to texts, hashed so that they are not sorted; broadcast if it fits."""
-    return table.hint("broadcast" if fits_broadcast(table) else "shuffle_hash")
+    """A narrow table that grows with the corpus, hashed so that joining it sorts no texts."""
+    return table.hint("shuffle_hash")
 
 
 def in_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
