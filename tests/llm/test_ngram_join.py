@@ -57,9 +57,9 @@ def test_crowds_chains_and_odd_texts_equal_brute_force(
 def test_a_crowd_of_near_copies_is_connected_without_verifying_its_pairs(spark, monkeypatch):
     verified, verify = [], similarity_join.SimilarityJoin._verify
 
-    def counting(join, goal, pairs, tokens):
+    def counting(join, goal, pairs, wordings):
         verified.append(pairs.count())
-        verify(join, goal, pairs, tokens)
+        verify(join, goal, pairs, wordings)
 
     monkeypatch.setattr(similarity_join.SimilarityJoin, "_verify", counting)
     draw = random.Random(0)

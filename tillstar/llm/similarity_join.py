@@ -37,6 +37,7 @@ from tillstar.llm.prefixes import (
 )
 from tillstar.llm.token_sets import Census, Rarity, Splitter, TokenSets
 from tillstar.llm.words import chunks
+from tillstar.operators.joins import fits_broadcast
 from tillstar.session import shuffle_partitions
 from tillstar.sources.scratch import materialize
 
@@ -64,7 +65,6 @@ _SET, _OTHER = ["doc_id", "unit"], ["other_doc", "other_unit"]
 _PAIRS = pa.schema(dict.fromkeys((*_SET, *_OTHER), pa.int64()))
 _PROPOSALS = _PAIRS.append(pa.field("mismatches", pa.int64()))
 _UNFINISHED = pa.schema({"signature": pa.int64()})
-_TOKENS = pa.schema({"doc_id": pa.int64(), "unit": pa.int64(), "tokens": pa.list_(pa.int64())})
 
 
 class Goal(Protocol):
@@ -100,14 +100,14 @@ class SimilarityJoin:
     def pursue(self, goal: Goal, texts: DataFrame, census: Census) -> None:
         """Tell ``goal`` every link that matters to it, between the first copies of all sets."""
         pairs, crowded = self._first_pairs(texts, census)
-        tokens = self._tokens_of(texts, pairs, crowded)
-        self._verify(goal, pairs, tokens)
+        wordings = self._wordings(texts, pairs, crowded)
+        self._verify(goal, pairs, wordings)
 
         partners = _WIDENING
         while (tiles := self._tiles_to_search(goal, crowded)) is not None:
             search = partial(self._pair_tiles, goal.earlier_partners_only, partners)
             pairs, unfinished = map_to_tables(tiles, search, _PAIRS, _UNFINISHED)
-            self._verify(goal, pairs.distinct(), tokens)
+            self._verify(goal, materialize(pairs.distinct()), wordings)
             if unfinished.isEmpty():
                 return
             crowded = crowded.join(materialize(unfinished.distinct()), "signature", "left_semi")
@@ -183,8 +183,8 @@ class SimilarityJoin:
             .sortWithinPartitions("tile")
         )
 
-    def _tokens_of(self, texts: DataFrame, pairs: DataFrame, crowded: DataFrame) -> DataFrame:
-        """The ``tokens`` of every set that may have to be verified."""
+    def _wordings(self, texts: DataFrame, pairs: DataFrame, crowded: DataFrame) -> DataFrame:
+        """The ``text`` of every set that may have to be verified; it is smaller than the tokens."""
         sets = pairs.select(_SET).union(pairs.select(_OTHER)).union(crowded.select(_SET)).distinct()
         wanted = sets.groupBy("doc_id").agg(F.collect_list("unit").alias("units"))
 
@@ -196,13 +196,16 @@ class SimilarityJoin:
         picked = texts.join(wanted.hint("shuffle_hash"), "doc_id").select(
             "doc_id", F.inline(let(self.parts(F.col("text")), pick))
         )
-        return materialize(map_batches(picked, self._tokenize_parts, _TOKENS))
+        return materialize(picked)
 
-    def _verify(self, goal: Goal, pairs: DataFrame, tokens: DataFrame) -> None:
-        both = pairs.join(tokens, _SET).join(tokens.toDF(*_OTHER, "theirs"), _OTHER)
-        overlap = F.size(F.array_intersect("tokens", "theirs")).cast("long")
-        is_link = self.threshold.is_met(overlap, F.size("tokens").cast("long") + F.size("theirs"))
-        goal.learn(materialize(both.where(is_link).select(*_SET, *_OTHER)))
+    def _verify(self, goal: Goal, pairs: DataFrame, wordings: DataFrame) -> None:
+        both = pairs
+        for end, name in ((_SET, "text"), (_OTHER, "other_text")):
+            side, needed = wordings.toDF(*end, name), pairs.select(end)
+            if fits_broadcast(needed):
+                side = side.join(F.broadcast(needed), end, "left_semi")
+            both = both.join(side, end)
+        goal.learn(materialize(map_batches(both, self._keep_links, _PAIRS)))
 
     def _deal_entries(
         self, rarity: Broadcast, buckets: int, batches: Iterable[pa.RecordBatch]
@@ -270,11 +273,18 @@ class SimilarityJoin:
         pairs, rank = ranked[:3], ranked[3]
         return _Best(pairs[:, rank < limit], rank[rank < limit], pairs[0, rank == limit], is_paired)
 
-    def _tokenize_parts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _keep_links(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def tokens(batch: pa.RecordBatch, text: str) -> list[np.ndarray]:
+            sets = self.split(batch.select(["doc_id", text]).rename_columns({text: "text"}), None)
+            return np.split(sets.tokens, sets.offsets[1:-1])
+
+        def is_link(ours: np.ndarray, theirs: np.ndarray) -> bool:
+            overlap = len(np.intersect1d(ours, theirs, assume_unique=True))
+            return self.threshold.is_met(overlap, len(ours) + len(theirs))
+
         for batch in chunks(batches):
-            sets = self.split(batch, None)
-            tokens = pa.ListArray.from_arrays(sets.offsets, sets.tokens.view(np.int64))
-            yield pa.record_batch([sets.docs, batch["unit"], tokens], schema=_TOKENS)
+            linked = map(is_link, tokens(batch, "text"), tokens(batch, "other_text"))
+            yield batch.select(_PAIRS.names).filter(list(linked))
 
 
 class _Best(NamedTuple):
