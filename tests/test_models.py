@@ -48,6 +48,7 @@ def test_value_predictions_rank_well_and_beat_predicting_nothing(spark, shop_dir
     actual, predicted = buyers.actual_revenue.astype(float), buyers.predicted_revenue
     assert actual.rank().corr(predicted.rank()) >= 0.5
     assert (actual - predicted).abs().mean() < actual.abs().mean()
+    assert predicted.sum() == pytest.approx(actual.sum(), rel=0.2)
 
 
 @pytest.mark.parametrize("buyers", [2, 19, 20])

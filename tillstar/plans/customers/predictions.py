@@ -51,8 +51,7 @@ def lapse_outlook(fact: DataFrame, cutoff: date, horizon_months: int = 6) -> Dat
 def value_outlook(fact: DataFrame, cutoff: date, horizon_months: int = 6) -> DataFrame:
     """Each buyer's predicted revenue within the horizon, beside the actual one.
 
-    It is the chance that they return times what customers like them typically spend if they do.
-    Typical means the geometric mean, which suits single customers but understates their sum.
+    It is the chance that they return times what customers like them spend on average if they do.
     """
     rehearsal, current = _snapshots(fact, cutoff, horizon_months)
     spent = F.greatest("past_revenue", F.lit(0))
@@ -62,7 +61,7 @@ def value_outlook(fact: DataFrame, cutoff: date, horizon_months: int = 6) -> Dat
 
     returned = rehearsal.where(F.col("actual_revenue") > 0).withColumns(purchase_size)
     log_spend = _fit(returned, F.log("actual_revenue"), SPEND_FEATURES, "gaussian")
-    spend = size if log_spend is None else F.exp(log_spend)
+    spend = size if log_spend is None else F.exp(log_spend) * _smearing(returned, log_spend)
     return current.withColumns(purchase_size).select(
         "customer_key",
         "past_revenue",
@@ -121,6 +120,15 @@ def _lapse_probability(rehearsal: DataFrame) -> Column:
     return F.lit((lapsed + 1) / (examples + 2))
 
 
+def _smearing(examples: DataFrame, log_spend: Column) -> float:
+    """The factor from a geometric mean, which a model of logarithms predicts, to a plain mean.
+
+    This is Duan's smearing estimate. Without it, predictions would sum to far less than revenue.
+    """
+    factor = examples.agg(F.avg(F.col("actual_revenue") / F.exp(log_spend))).first()[0]
+    return round(factor, COEFFICIENT_PLACES)
+
+
 def _fit(examples: DataFrame, label: Column, features: Sequence[str], family: str) -> Column | None:
     """The linear predictor of a model of ``label``, or None if the label never varies."""
     labelled = examples.select(label.cast("double").alias("label"), *features)
