@@ -40,6 +40,14 @@ def test_loading_a_folder_without_csv_files_leaves_the_warehouse_alone(spark, tm
     assert read_star(spark, warehouse).fact_sales.count() == 1
 
 
+def test_a_trial_run_leaves_no_namespace_behind_and_its_input_whole(spark, tmp_path):
+    data_dir = write_tables(tmp_path, fact_sales=[line("2020-01-31", 5)])
+    namespaces = spark.catalog.listDatabases()
+    assert main(["attach_star", data_dir]) == 0
+    assert spark.catalog.listDatabases() == namespaces
+    assert read_star(spark, data_dir).fact_sales.count() == 1
+
+
 def test_a_failed_gate_shows_its_checks_and_fails_the_command(spark, odd_dir, capsys):
     assert main(["validation_gate", odd_dir]) == VALIDATION_FAILED
     printed = capsys.readouterr()

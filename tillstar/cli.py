@@ -18,11 +18,12 @@ from tillstar.plans.loading.jobs import csv_to_reports
 from tillstar.plans.quality.gate import ValidationFailed, require_passed
 from tillstar.plans.quality.jobs import validation_gate
 from tillstar.session import build_session
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, scratch_scope
 
 VALIDATION_FAILED = 3
 
 
+@scratch_scope()
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 3 if the data failed validation, so schedulers can stop."""
     options = vars(_parser().parse_args(argv))

@@ -32,11 +32,16 @@ def _shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts as long as the ``scratch_scope`` or the application."""
     folder = files.TemporaryFolder(spark, f"{_shared_root(spark)}/tillstar-{uuid.uuid4().hex}")
-    if scope := _scope.get():
-        scope.callback(folder.discard)
+    on_release(folder.discard)
     return folder.path
 
 
+def on_release(release: Callable[[], object]) -> None:
+    """Call ``release`` when the enclosing ``scratch_scope``, if any, ends; the latest first."""
+    if scope := _scope.get():
+        scope.callback(release)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[ExitStack]:
     """Release on leaving the block the scratch folders that were made in it.

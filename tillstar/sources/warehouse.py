@@ -16,7 +16,7 @@ from tillstar.schema import FACT_SALES, STAR_TABLES, Star, TableSpec
 from tillstar.session import side_by_side
 from tillstar.sources import files
 from tillstar.sources.schema_files import type_name
-from tillstar.sources.scratch import output_folder
+from tillstar.sources.scratch import on_release, output_folder
 from tillstar.sources.stored import StoredTable
 from tillstar.sources.tables import no_rows
 
@@ -50,7 +50,8 @@ class Warehouse:
     ) -> Warehouse:
         """Open a warehouse, creating its namespace if that is missing.
 
-        Without a location it is a trial warehouse in scratch space, under a name of its own.
+        Without a location it is a trial warehouse in scratch space, under a name of its own, which
+        leaves the catalog when the enclosing ``scratch_scope`` ends.
         """
         if namespace and not location:
             raise ValueError(f"Namespace {namespace} needs a location to keep its tables in")
@@ -60,6 +61,8 @@ class Warehouse:
             f"CREATE DATABASE IF NOT EXISTS {name} COMMENT {_literal(DESCRIPTION)} "
             f"LOCATION {_literal(warehouse.location)}"
         )
+        if not location:
+            on_release(partial(spark.sql, f"DROP DATABASE IF EXISTS {name} CASCADE"))
         return warehouse
 
     def create_tables(self, like: Star | None = None) -> None:
