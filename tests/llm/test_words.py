@@ -44,3 +44,9 @@ def test_chunks_keep_every_text_whole():
     texts = ["ab", None, "c" * 50, "", "de", "fgh"]
     cut = [chunk["text"].to_pylist() for chunk in chunks([pa.record_batch({"text": texts})], 4)]
     assert cut == [["ab", None], ["c" * 50], ["", "de"], ["fgh"]]
+
+
+def test_a_word_has_one_hash_throughout_a_very_long_text():
+    phrase = f"a medium-length {'long' * 12} "
+    once, often = (Words.of(pa.array([phrase * n]), WHITESPACE).hashes() for n in (1, 200_000))
+    assert often.tolist() == once.tolist() * 200_000

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillstar.llm import gru
-from tillstar.llm.arrays import expand, opens_run, scramble
+from tillstar.llm.arrays import expand, opens_run, portions, scramble
 from tillstar.llm.words import PUNCTUATION, Words, eight_bytes_at, first_bytes
 
 WINDOW_WORDS = 192
@@ -24,6 +24,7 @@ CHARACTER_ORDERS = (4, 5, 6, 7, 8)
 
 _EMBEDDING, _HIDDEN = 6, 8
 _WINDOWS_AT_ONCE = 256
+_WORDS_AT_ONCE = 1 << 17
 _EXAMPLES_PER_STEP = 32
 _LEARNING_RATE, _EMBEDDING_RATE = 0.05, 0.01
 # The share of toxic labels that nothing in the text is expected to explain.
@@ -63,14 +64,23 @@ class _Spellings:
 
     def independent_uses(self) -> tuple[np.ndarray, np.ndarray]:
         """Texts and their distinct words, less the uses whose neighbours show them to be copied."""
-        texts = np.repeat(np.arange(len(self.words.counts)), self.words.counts)
-        _, firsts = np.unique(texts * len(self.hashes) + self.numbers, return_index=True)
+        parts = list(portions(self.words.counts, _WORDS_AT_ONCE)) or [slice(0)]
+        firsts, contexts = map(np.concatenate, zip(*map(self._first_uses, parts)))
+        firsts = firsts[np.argsort(contexts, kind="stable")]
+        contexts.sort()
+        firsts = firsts[opens_run(contexts)]
+        return np.searchsorted(self.words.offsets[1:], firsts, "right"), self.numbers[firsts]
+
+    def _first_uses(self, texts: slice) -> tuple[np.ndarray, np.ndarray]:
+        """Where each of ``texts`` first uses each word, and a hash of it with its neighbours."""
+        owners, places = expand(self.words.offsets[texts], self.words.counts[texts])
+        uses = owners * len(self.hashes) + self.numbers[places]
+        firsts = places[np.unique(uses, return_index=True)[1]]
         contexts = np.zeros(len(firsts), np.uint64)
         for shift in (-1, 0, 1):
             neighbours = self.numbers.take(firsts + shift, mode="clip")
             contexts = scramble(contexts) + self.hashes[neighbours]
-        firsts = firsts[np.unique(contexts, return_index=True)[1]]
-        return texts[firsts], self.numbers[firsts]
+        return firsts, contexts
 
     def windows(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Owner among ``texts``, first word and length of windows that cover each text whole."""
@@ -162,7 +172,7 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int, seed: int) -> Toxicity
 
 def _choose_features(
     spellings: _Spellings, toxic: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per kind of input, the features worth an embedding and their log odds for toxic texts.
 
     A feature qualifies if a likelihood-ratio test, corrected for the number of features, finds it
@@ -172,10 +182,10 @@ def _choose_features(
     in_all = np.bincount(used, minlength=len(spellings.hashes))
     in_toxic = np.bincount(used[toxic[texts] == 1], minlength=len(spellings.hashes))
     base = (in_toxic.sum() + 1) / (in_all.sum() + 2)
+    del texts, used
 
-    for kind, (owners, features) in enumerate(spellings.features()):
-        features, places = np.unique(features, return_inverse=True)
-        seen, hits = (np.bincount(places, counts[owners]) for counts in (in_all, in_toxic))
+    def choose(kind: int, owners: np.ndarray, spelt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        features, seen, hits = _totals_per_feature(owners, spelt, in_all, in_toxic)
         share = (hits + base / 2) / (seen + 1 / 2)
         odds = np.log(share / (1 - share) * (1 - base) / base)
         gain = hits * np.log(share / base) + (seen - hits) * np.log((1 - share) / (1 - base))
@@ -187,7 +197,18 @@ def _choose_features(
             common = np.argsort(-seen)[: len(toxic) // _EXAMPLES_PER_COMMON_WORD]
             chosen = np.union1d(chosen, common)
         chosen = chosen[np.argsort(evidence[chosen], kind="stable")]
-        yield features[chosen], evidence[chosen]
+        return features[chosen], evidence[chosen]
+
+    return [choose(kind, *found) for kind, found in enumerate(spellings.features())]
+
+
+def _totals_per_feature(
+    owners: np.ndarray, features: np.ndarray, *per_word: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The distinct ``features``, and the sums of counts ``per_word`` over their ``owners``."""
+    owners, features = owners[np.argsort(features)], np.sort(features)
+    starts = np.flatnonzero(opens_run(features))
+    return features[starts], *(np.add.reduceat(counts[owners], starts) for counts in per_word)
 
 
 def _gradients(

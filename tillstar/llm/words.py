@@ -21,6 +21,7 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _MULTIPLIER = 0x9E3779B97F4A7C15
 # Longer words are too rare to repay a vectorised pass for every eight bytes.
 _LONG_WORD = 32
+_HASHED_AT_ONCE = 1 << 18
 
 
 def separators(pattern: bytes) -> bytes:
@@ -87,7 +88,13 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
-        blocks, starts, lengths = eight_bytes_at(self.data), self.starts, self.lengths
+        blocks, hashes = eight_bytes_at(self.data), np.empty(len(self.starts), np.uint64)
+        for first in range(0, len(hashes), _HASHED_AT_ONCE):
+            some = slice(first, first + _HASHED_AT_ONCE)
+            hashes[some] = self._hashes(blocks, self.starts[some], self.lengths[some])
+        return hashes
+
+    def _hashes(self, blocks: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         hashes = first_bytes(blocks[starts], lengths) + lengths.astype(np.uint64) * _MULTIPLIER
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_WORD, 8):
