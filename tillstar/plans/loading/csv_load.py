@@ -21,6 +21,7 @@ from tillstar.sources.csv_records import (
     typed_fields,
 )
 from tillstar.sources.schema_files import read_schema, write_schema
+from tillstar.sources.scratch import materialize, scratch_scope
 from tillstar.sources.warehouse import Warehouse
 
 STANDARD_SCHEMAS: Schemas = {table.name: table.schema for table in STAR_TABLES}
@@ -92,7 +93,10 @@ def load_star(lines: DataFrame, schemas: Schemas, warehouse: Warehouse) -> tuple
         name: loadable_rows(lines, log, name, schema).drop("file_name")
         for name, schema in schemas.items()
     }
-    return warehouse.write_star(Star(**tables)), log
+    with scratch_scope():
+        # The fact's layout is found from a sample, which would parse all its lines once more.
+        tables[FACT_SALES.name] = materialize(tables[FACT_SALES.name])
+        return warehouse.write_star(Star(**tables)), log
 
 
 def _is_record() -> Column:

@@ -91,7 +91,8 @@ def _start(
             folders = [*filter(None, [table.partition_by]), "load_batch"]
             rows = loadable_rows(lines, verdicts, table.name, table.schema)
             rows = rows.withColumn("load_batch", F.lit(batch_id))
-            rows = clustered(rows, *folders, *table.cluster_by) if table.partition_by else rows
+            if table.partition_by:
+                rows = clustered(materialize(rows), *folders, *table.cluster_by)
             writer = replacing(rows, only_written_partitions=True).partitionBy(*folders)
             writer.parquet(table_path(target.folder, table))
 
