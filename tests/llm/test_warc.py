@@ -79,7 +79,8 @@ def test_records_are_found_whether_or_not_others_are_read(layout, wanted):
 
 
 @pytest.mark.parametrize(
-    "damaged", [
+    "damaged",
+    [
         b"no archive",
         b"WARC/1.1\r\nA: b\r\n\r\n",
         RECORDS[1][:99],
@@ -92,6 +93,29 @@ def test_a_damaged_archive_fails_the_read(damaged):
             read_block()
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, lambda record: gzip_member(record, 0)])
+def test_an_archive_that_is_cut_inside_a_skipped_record_fails_the_read(pack):
+    # Deliberately cut short for this test.
+    archive = pack(RECORDS[1])[:-20]
+    with pytest.raises(ValueError, match="ends inside"):
+        list(read_records(io.BufferedReader(io.BytesIO(archive))))
+
+
+def test_a_payload_that_fails_its_checksum_is_not_returned():
+    # Deliberately corrupted for this test, in a member that is stored uncompressed.
+    for padding in range(0, 40, 4):
+        member = gzip_member(encode_record({}, b"sound" + b"a" * (16_290 + padding)), 0)
+        records = read_records(io.BufferedReader(io.BytesIO(member.replace(b"sound", b"wrong"))))
+        with pytest.raises(ValueError, match="corrupt"):
+            next(records)[1]()
+
+
+def test_a_header_that_comes_twice_keeps_both_values():
+    record = RECORDS[2].replace(b"\r\n", b"\r\nWARC-Protocol: h2\r\nWARC-Protocol: tls/1.3\r\n", 1)
+    headers, _ = next(read_records(io.BufferedReader(io.BytesIO(record))))
+    assert headers["warc-protocol"] == "h2, tls/1.3"
+
+
 @pytest.mark.parametrize(
     ("condition", "expected"),
     [

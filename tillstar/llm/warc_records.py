@@ -20,6 +20,7 @@ _END_OF_RECORD = b"\r\n\r\n"
 _GZIP_HEAD = b"\x1f\x8b\x08\x04\x00\x00\x00\x00\x00\xff\x0c\x00sl\x08\x00"
 _LENGTHS = struct.Struct("<II")
 _HEADER_BYTES, _READ_BYTES = 1 << 10, 1 << 14
+_CUT_SHORT = "The archive ends inside a record"
 
 # A record's headers by their lower-case names, and a function that reads its content block.
 Record = tuple[dict[str, str], Callable[[], bytes]]
@@ -43,21 +44,40 @@ def gzip_member(record: bytes, level: int) -> bytes:
 
 
 def read_records(file: io.BufferedReader) -> Iterator[Record]:
-    """The records of a plain or compressed archive. A block can be read until the next is due."""
+    """The records of a plain or compressed archive. A block can be read until the next is due.
+
+    An archive that ends inside a record is refused even if that record is skipped. The values of
+    a header that comes more than once are joined by commas.
+    """
     if file.peek(2)[:2] != _GZIP_HEAD[:2]:
-        yield from _records(file, lambda count: file.seek(count, io.SEEK_CUR))
+        yield from _records(file, lambda count: _jump(file, file.tell() + count))
         return
     while head := file.read(len(_GZIP_HEAD) + _LENGTHS.size):
         start = file.seek(-len(head), io.SEEK_CUR)
         member = io.BufferedReader(_Member(file), _HEADER_BYTES)
         records = _records(member, partial(_discard, member))
         if head[3:4] == _GZIP_HEAD[3:4] and head[10 : -_LENGTHS.size] == _GZIP_HEAD[10:]:
-            yield next(records)
-            file.seek(start + _LENGTHS.unpack(head[-_LENGTHS.size :])[0])
+            headers, read_block = next(records)
+            yield headers, partial(_checked_block, read_block, member)
+            _jump(file, start + _LENGTHS.unpack(head[-_LENGTHS.size :])[0])
         else:
             yield from records
 
 
+def _jump(file: BinaryIO, position: int) -> None:
+    """Seek to a position, which alone would not notice that the file has ended before it."""
+    file.seek(position - 1)
+    if not file.read(1):
+        raise ValueError(_CUT_SHORT)
+
+
+def _checked_block(read_block: Callable[[], bytes], member: BinaryIO) -> bytes:
+    """A block, once the checksum at the end of its member has confirmed it."""
+    block = read_block()
+    member.read()
+    return block
+
+
 def _records(stream: BinaryIO, skip: Callable[[int], object]) -> Iterator[Record]:
     unread = 0
 
@@ -65,7 +85,7 @@ def _records(stream: BinaryIO, skip: Callable[[int], object]) -> Iterator[Record
         nonlocal unread
         block = stream.read(unread)
         if len(block) < unread:
-            raise ValueError("The archive ends inside a record")
+            raise ValueError(_CUT_SHORT)
         unread = 0
         return block
 
@@ -87,8 +107,8 @@ def _headers(stream: BinaryIO) -> dict[str, str]:
             headers[name] += f" {line.strip()}"
         else:
             name, _, value = line.partition(":")
-            name = name.lower()
-            headers[name] = value.strip(" \t")
+            name, value = name.lower(), value.strip(" \t")
+            headers[name] = f"{headers[name]}, {value}" if name in headers else value
     if not headers.get("content-length", "").isdigit():
         raise ValueError("A WARC record has no Content-Length")
     return headers
@@ -97,6 +117,8 @@ def _headers(stream: BinaryIO) -> dict[str, str]:
 def _discard(stream: BinaryIO, count: int) -> None:
     while count and (piece := stream.read(min(count, _READ_BYTES))):
         count -= len(piece)
+    if count:
+        raise ValueError(_CUT_SHORT)
 
 
 class _Member(io.RawIOBase):
@@ -112,11 +134,14 @@ class _Member(io.RawIOBase):
     def readinto(self, buffer: memoryview) -> int:
         while not self._inflater.eof:
             compressed = self._inflater.unconsumed_tail or self._file.read(_READ_BYTES)
-            data = self._inflater.decompress(compressed, len(buffer))
+            try:
+                data = self._inflater.decompress(compressed, len(buffer))
+            except zlib.error as error:
+                raise ValueError(f"The archive is corrupt: {error}") from error
             if self._inflater.eof:
                 self._file.seek(-len(self._inflater.unused_data), io.SEEK_CUR)
             elif not (compressed or data):
-                raise ValueError("The archive ends inside a record")
+                raise ValueError(_CUT_SHORT)
             if data:
                 buffer[: len(data)] = data
                 return len(data)
