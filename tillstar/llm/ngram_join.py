@@ -21,6 +21,7 @@ from tillstar.llm.similarity_join import SimilarityJoin
 from tillstar.llm.token_sets import RARITY_BITS, Census, Rarity, TokenSets
 from tillstar.llm.words import WHITESPACE, Words
 from tillstar.operators.components import connected_components
+from tillstar.operators.joins import lookup
 from tillstar.sources.scratch import materialize
 
 # Shingles in at least so many documents sign in pairs, and in triples.
@@ -50,12 +51,10 @@ def near_duplicate_groups(
     as copies and each come back. A row without an id cannot be linked and is left out.
     """
     texts = texts_of(docs).where(F.col("doc_id").isNotNull())
-    split = partial(_shingle_sets, width)
-    sign = partial(token_combinations, class_bounds)
-    join = SimilarityJoin(split, F.array, sign, Threshold.of(similarity), slice_sets)
+    join = _shingle_join(width, similarity, class_bounds, slice_sets)
 
     def steps() -> DataFrame:
-        census = Census.take(texts, split, rarity_bits)
+        census = Census.take(texts, join.split, rarity_bits)
         components = _Components(docs.sparkSession)
         join.pursue(components, texts, census)
         components.learn(census.later_copies().withColumnRenamed("first", "other_doc"))
@@ -71,6 +70,69 @@ def drop_near_duplicates(docs: DataFrame, **options: object) -> DataFrame:
     return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
+def similar_pairs(
+    docs: DataFrame,
+    width: int = 5,
+    similarity: float = 0.8,
+    class_bounds: Sequence[float] = CLASS_BOUNDS,
+    slice_sets: int = 256,
+    rarity_bits: int = RARITY_BITS,
+) -> DataFrame:
+    """The links of ``near_duplicate_groups``: ``doc_id``, a lesser ``other_doc``, ``similarity``.
+
+    Documents with equal sets are represented by their least id. Each of the others has one row,
+    which pairs it with that representative at a similarity of 1. All remaining rows are the links
+    between representatives, none left out, so many different near copies of one text give a
+    result that grows with their square. To deduplicate, the groups are enough and far cheaper.
+
+    Null and blank texts and rows without an id are in no pair. Rows that share a ``doc_id`` count
+    as one document, and a pair exactly at the threshold is a link.
+    """
+    texts = texts_of(docs).where(F.col("doc_id").isNotNull())
+    join = _shingle_join(width, similarity, class_bounds, slice_sets)
+
+    def steps() -> DataFrame:
+        census = Census.take(texts, join.split, rarity_bits)
+        near = join.all_links(texts, census).select("doc_id", "other_doc", "similarity")
+        return near.union(census.later_copies().select("doc_id", "first", F.lit(1.0))).distinct()
+
+    return in_steps(docs.sparkSession, steps)
+
+
+def count_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per ``doc_id``: its ``representative``, and as ``n_links`` the documents similar to it.
+
+    ``pairs`` are the ``similar_pairs`` of ``docs``. Copies count, without being paired up. A null
+    or blank text represents itself and has no links; rows without an id are left out.
+    """
+    is_copy = F.col("similarity") == 1
+    members = materialize(
+        docs.select("doc_id")
+        .dropna()
+        .distinct()
+        .join(pairs.where(is_copy), "doc_id", "left")
+        .select("doc_id", F.coalesce("other_doc", "doc_id").alias("representative"))
+    )
+    classes = materialize(members.groupBy("representative").count())
+    near = pairs.where(~is_copy).select("doc_id", F.col("other_doc").alias("representative"))
+    both_ways = near.union(near.select("representative", "doc_id"))
+    totals = (
+        classes.withColumn("count", F.col("count") - 1)
+        .union(lookup(both_ways, classes, "representative").select("doc_id", "count"))
+        .groupBy("representative")
+        .agg(F.sum("count").alias("n_links"))
+    )
+    counted = lookup(members, materialize(totals), "representative")
+    return counted.select("doc_id", "representative", "n_links")
+
+
+def _shingle_join(
+    width: int, similarity: float, class_bounds: Sequence[float], slice_sets: int
+) -> SimilarityJoin:
+    split, sign = partial(_shingle_sets, width), partial(token_combinations, class_bounds)
+    return SimilarityJoin(split, F.array, sign, Threshold.of(similarity), slice_sets)
+
+
 def _shingle_sets(width: int, batch: pa.RecordBatch, rarity: Rarity | None) -> TokenSets:
     docs = batch["doc_id"].to_numpy()
     shingles = Words.of(batch["text"], WHITESPACE).shingles(width)

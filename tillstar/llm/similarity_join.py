@@ -3,10 +3,10 @@
 Sets meet on their prefix signatures, pairs that pass the filters are verified on the whole sets,
 and equal sets take part only once. Texts stay where they are until a pair needs verifying.
 
-A group of near copies would make its members' pairs grow with its square. But no caller needs
+A group of near copies would make its members' pairs grow with its square. But few callers need
 them all: connecting the group, or finding each member one earlier match, takes about one link per
-member. So each set first tries its most promising partners, and only the sets which that leaves
-unsettled go on, against ever more partners, until no pair that could matter is untried.
+member. For such a goal each set first tries its most promising partners, and only the sets which
+that leaves unsettled go on, against ever more partners, until no pair that could matter is untried.
 
 Joins on a signature or a much-wanted partner read stored tables on both sides, which lets adaptive
 execution split their heavy keys.
@@ -64,6 +64,7 @@ _ENTRIES = pa.schema(
 _SET, _OTHER = ["doc_id", "unit"], ["other_doc", "other_unit"]
 _PAIRS = pa.schema(dict.fromkeys((*_SET, *_OTHER), pa.int64()))
 _PROPOSALS = _PAIRS.append(pa.field("mismatches", pa.int64()))
+_LINKS = _PAIRS.append(pa.field("similarity", pa.float64()))
 _UNFINISHED = pa.schema({"signature": pa.int64()})
 
 
@@ -101,18 +102,32 @@ class SimilarityJoin:
         """Tell ``goal`` every link that matters to it, between the first copies of all sets."""
         pairs, crowded = self._first_pairs(texts, census)
         wordings = self._wordings(texts, pairs, crowded)
-        self._verify(goal, pairs, wordings)
+        goal.learn(self._verified(pairs, wordings))
 
         partners = _WIDENING
-        while (tiles := self._tiles_to_search(goal, crowded)) is not None:
+        while True:
+            tiles = self._tiles_to_search(materialize(goal.grouped(crowded)), goal.resting_group())
+            if tiles is None:
+                return
             search = partial(self._pair_tiles, goal.earlier_partners_only, partners)
             pairs, unfinished = map_to_tables(tiles, search, _PAIRS, _UNFINISHED)
-            self._verify(goal, materialize(pairs.distinct()), wordings)
+            goal.learn(self._verified(materialize(pairs.distinct()), wordings))
             if unfinished.isEmpty():
                 return
             crowded = crowded.join(materialize(unfinished.distinct()), "signature", "left_semi")
             partners *= _WIDENING
 
+    def all_links(self, texts: DataFrame, census: Census) -> DataFrame:
+        """Every link from the first copy of a set to an earlier one's, with its ``similarity``."""
+        pairs, crowded = self._first_pairs(texts, census)
+        wordings = self._wordings(texts, pairs, crowded)
+        no_group = F.lit(None).cast("struct<count: long, group: int>")
+        tiles = self._tiles_to_search(crowded.withColumn("group", F.lit(0)), no_group)
+        if tiles is not None:
+            in_crowds = map_batches(tiles, self._pair_tiles_fully, _PAIRS)
+            pairs = materialize(pairs.union(in_crowds).distinct())
+        return self._verified(pairs, wordings)
+
     def _first_pairs(self, texts: DataFrame, census: Census) -> tuple[DataFrame, DataFrame]:
         """The pairs to verify first, and the entries of crowded signatures."""
         spark = texts.sparkSession
@@ -138,13 +153,12 @@ class SimilarityJoin:
         )
         return materialize(pairs.select(*_SET, *_OTHER)), crowded
 
-    def _tiles_to_search(self, goal: Goal, crowded: DataFrame) -> DataFrame | None:
+    def _tiles_to_search(self, entries: DataFrame, resting_group: Column) -> DataFrame | None:
         """The entries of the signatures in which some set still asks for partners, if any do.
 
         A signature's askers and members are each cut into blocks, and every block of the one
         meets every block of the other in a tile of its own.
         """
-        entries = materialize(goal.grouped(crowded))
         size, group, resting = F.col("size"), F.col("group"), F.col("resting")
         askers = F.col("members") - F.coalesce(resting["count"], F.lit(0))
         grid = materialize(
@@ -154,7 +168,7 @@ class SimilarityJoin:
             .agg(
                 F.sum("count").alias("members"),
                 F.min("least").alias("least"),
-                goal.resting_group().alias("resting"),
+                resting_group.alias("resting"),
             )
             .where((F.col("members") > 1) & (askers > 0))
             .withColumn("rows", F.ceil(askers / _TILE_SIDE))
@@ -198,14 +212,14 @@ class SimilarityJoin:
         )
         return materialize(picked)
 
-    def _verify(self, goal: Goal, pairs: DataFrame, wordings: DataFrame) -> None:
+    def _verified(self, pairs: DataFrame, wordings: DataFrame) -> DataFrame:
         both = pairs
         for end, name in ((_SET, "text"), (_OTHER, "other_text")):
             side, needed = wordings.toDF(*end, name), pairs.select(end)
             if fits_broadcast(needed):
                 side = side.join(F.broadcast(needed), end, "left_semi")
             both = both.join(side, end)
-        goal.learn(materialize(map_batches(both, self._keep_links, _PAIRS)))
+        return materialize(map_batches(both, self._keep_links, _LINKS))
 
     def _deal_entries(
         self, rarity: Broadcast, buckets: int, batches: Iterable[pa.RecordBatch]
@@ -242,26 +256,26 @@ class SimilarityJoin:
     def _pair_tiles(
         self, earlier_only: bool, partners: int, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        for table in _whole_tiles(batches):
-            entries = by_tile_and_size(
-                {name: table[name].to_numpy() for name in table.column_names}
-            )
-            sides = np.flatnonzero(entries["is_asker"]), np.flatnonzero(~entries["is_asker"])
+        for entries, *sides in map(_seated, _whole_tiles(batches)):
             best = self._best_pairs(entries, *sides, earlier_only, partners)
             yield _pair_batch(entries, best.pairs[:2])
             unfinished = np.unique(entries["signature"][best.cut_short])
             yield pa.record_batch([unfinished], schema=_UNFINISHED)
 
+    def _pair_tiles_fully(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries, *sides in map(_seated, _whole_tiles(batches)):
+            for ours, theirs, _ in plausible_pairs(entries, *sides, self.threshold):
+                wanted = _is_earlier(entries, theirs, ours)
+                yield _pair_batch(entries, np.stack((ours, theirs))[:, wanted])
+
     def _best_pairs(
         self, entries: Entries, askers: np.ndarray, members: np.ndarray, earlier: bool, limit: int
     ) -> _Best:
         """Each asker's ``limit`` closest partners: ``earlier`` ones, or else of other groups."""
-        doc, unit = entries["doc_id"], entries["unit"]
-        found, is_paired = [np.empty((4, 0), np.int64)], np.zeros(len(doc), bool)
+        found, is_paired = [np.empty((4, 0), np.int64)], np.zeros(len(entries["doc_id"]), bool)
         for ours, theirs, mismatches in plausible_pairs(entries, askers, members, self.threshold):
             if earlier:
-                same_doc = doc[theirs] == doc[ours]
-                wanted = np.where(same_doc, unit[theirs] < unit[ours], doc[theirs] < doc[ours])
+                wanted = _is_earlier(entries, theirs, ours)
             else:
                 wanted = entries["group"][theirs] != entries["group"][ours]
             pairs = np.stack((ours, theirs, mismatches))[:, wanted]
@@ -278,13 +292,15 @@ class SimilarityJoin:
             sets = self.split(batch.select(["doc_id", text]).rename_columns({text: "text"}), None)
             return np.split(sets.tokens, sets.offsets[1:-1])
 
-        def is_link(ours: np.ndarray, theirs: np.ndarray) -> bool:
-            overlap = len(np.intersect1d(ours, theirs, assume_unique=True))
-            return self.threshold.is_met(overlap, len(ours) + len(theirs))
+        def measure(ours: np.ndarray, theirs: np.ndarray) -> tuple[int, int]:
+            return len(np.intersect1d(ours, theirs, assume_unique=True)), len(ours) + len(theirs)
 
         for batch in chunks(batches):
-            linked = map(is_link, tokens(batch, "text"), tokens(batch, "other_text"))
-            yield batch.select(_PAIRS.names).filter(list(linked))
+            measured = map(measure, tokens(batch, "text"), tokens(batch, "other_text"))
+            overlap, both_sizes = np.fromiter(measured, (np.int64, 2)).T
+            similarity = pa.array(overlap / np.maximum(both_sizes - overlap, 1))
+            links = batch.select(_PAIRS.names).append_column("similarity", similarity)
+            yield links.filter(self.threshold.is_met(overlap, both_sizes))
 
 
 class _Best(NamedTuple):
@@ -299,6 +315,17 @@ class _Best(NamedTuple):
     is_paired: np.ndarray
 
 
+def _seated(tiles: pa.Table) -> tuple[Entries, np.ndarray, np.ndarray]:
+    """The entries of whole tiles in pairing order, and which are askers and which members."""
+    entries = by_tile_and_size({name: tiles[name].to_numpy() for name in tiles.column_names})
+    return entries, np.flatnonzero(entries["is_asker"]), np.flatnonzero(~entries["is_asker"])
+
+
+def _is_earlier(entries: Entries, these: np.ndarray, those: np.ndarray) -> np.ndarray:
+    doc, unit = entries["doc_id"], entries["unit"]
+    return np.where(doc[these] == doc[those], unit[these] < unit[those], doc[these] < doc[those])
+
+
 def _pair_batch(entries: Entries, pairs: np.ndarray) -> pa.RecordBatch:
     names = [entries[name][side] for side in pairs[:2] for name in _SET]
     return pa.record_batch([*names, *pairs[2:]], schema=_PROPOSALS if len(pairs) > 2 else _PAIRS)
