@@ -8,10 +8,10 @@ import pytest
 from tests.support import frame, line, tuples
 from tillstar.plans.customers.duplicates import suspected_duplicates
 from tillstar.plans.customers.jobs import match_duplicate_customers
-from tillstar.schema import CUSTOMER_UPDATES, DIM_CUSTOMERS, FACT_SALES
+from tillstar.schema import CUSTOMER_SIGNUPS, CUSTOMER_UPDATES, DIM_CUSTOMERS, FACT_SALES
 
 
-def kept_keys(spark, people, updates=(), confidence="likely"):
+def kept_keys(spark, people, updates=(), confidence="likely", signups=None):
     """Match (key, name, place, revenue, other columns) and map each member to its kept key."""
     customers = [
         {"customer_key": key, "customer_id": key, "customer_name": name, **others}
@@ -26,6 +26,7 @@ def kept_keys(spark, people, updates=(), confidence="likely"):
         frame(spark, DIM_CUSTOMERS, customers),
         frame(spark, CUSTOMER_UPDATES, updates),
         frame(spark, FACT_SALES, lines),
+        signups and frame(spark, CUSTOMER_SIGNUPS, signups),
     )
     return dict(tuples(found.where(found.confidence == confidence), "customer_key", "keep_key"))
 
@@ -56,6 +57,25 @@ def test_similar_names_match_only_with_further_evidence(spark):
     }
 
 
+def test_signups_match_by_their_place_and_give_way_to_a_customer(spark):
+    people = [("refunded", "Orla Vennick", "north", -5, {})]
+    signups = [
+        ("again", "ORLA VENICK", "north"),
+        ("again", "ORLA VENICK", "north"),
+        ("namesake", "Orla Vennick", "south"),
+        ("relative", "Piet Vennick", "north"),
+        ("new1", "Tamsin Rook", "west"),
+        ("new2", "Rook, Tamsin", "west"),
+        ("nowhere1", "Ines Marlow", " "),
+        ("nowhere2", "Ines Marlow", " "),
+    ]
+    signups = [dict(zip(("customer_key", "customer_name", "location_key"), s)) for s in signups]
+    assert kept_keys(spark, people, signups=signups) == {
+        **dict.fromkeys(["again", "refunded"], "refunded"),
+        **dict.fromkeys(["new1", "new2"], "new1"),
+    }
+
+
 def test_a_typo_in_a_short_name_is_listed_with_doubt(spark):
     people = [
         ("a", "Al Bo", "north", 2, {}),

@@ -12,17 +12,22 @@ from tillstar.operators.components import connected_by_shared_values
 from tillstar.operators.joins import lookup
 from tillstar.operators.reshape import computed_once, union_all
 from tillstar.plans.customers.identity import all_versions, source_id
+from tillstar.schema import CUSTOMER_SIGNUPS
 from tillstar.sources.scratch import materialize
+from tillstar.sources.tables import no_rows
 
 # Legal forms, which are written in many ways and do not tell companies apart.
 LEGAL_FORMS = ("co", "corp", "gmbh", "inc", "limited", "llc", "ltd", "plc")
 # A typo is the likely cause of a difference if it leaves this share of the name intact.
 LIKELY_LIKENESS = 0.85
 
+_ACCOUNT = ("customer_key", "customer_id", "customer_name", "segment")
 _SHOWN = ("customer_id", "customer_name", "segment", "first_order_date", "home_location", "revenue")
 
 
-def suspected_duplicates(customers: DataFrame, updates: DataFrame, fact: DataFrame) -> DataFrame:
+def suspected_duplicates(
+    customers: DataFrame, updates: DataFrame, fact: DataFrame, signups: DataFrame | None = None
+) -> DataFrame:
     """Groups of customer keys that may be one customer, one row per member.
 
     Names are compared without case, accents, punctuation, word order and legal form. Namesakes
@@ -37,10 +42,16 @@ def suspected_duplicates(customers: DataFrame, updates: DataFrame, fact: DataFra
 
     ``keep_key`` is the member with the most revenue, and ``name_distance`` the edits to its name.
     Groups within a single source id are left to ``identity_groups``.
+
+    ``signups`` are accounts that have not ordered yet. They are matched with the customers and
+    with each other by the place that they gave, and kept only in a group without a customer.
     """
-    profiles = materialize(_profiles(customers, updates, fact))
+    if signups is None:
+        signups = no_rows(customers.sparkSession, CUSTOMER_SIGNUPS.schema)
+    profiles = materialize(_profiles(_accounts(customers, updates, signups), fact))
     members = materialize(_in_groups(profiles))
-    best = F.min(F.struct((-F.col("revenue")).alias("rank"), "customer_key", "sorted_name"))
+    by_revenue = (-F.col("revenue")).alias("rank")
+    best = F.min(F.struct("is_signup", by_revenue, "customer_key", "sorted_name"))
     # A key without a source id is an account of its own.
     account = F.struct("source_id", F.when(F.isnull("source_id"), F.col("customer_key")))
     groups = (
@@ -69,7 +80,7 @@ def _in_groups(profiles: DataFrame) -> DataFrame:
     """The newest profile of every key, with the ``group`` that it falls in, perhaps alone."""
     links = connected_by_shared_values(_signatures(profiles), "customer_key", "signature", "root")
     roots = links.select(F.col("root").alias("customer_key"), "root").distinct()
-    newest = F.max(F.struct("update_id", *_SHOWN, "source_id", "sorted_name")).alias("newest")
+    newest = F.max(F.struct("update_id", *_SHOWN, "source_id", "sorted_name", "is_signup"))
 
     def group(confidence: str, *shared: str) -> Column:
         return F.struct(F.lit(confidence).alias("confidence"), F.array(*shared).alias("shared"))
@@ -77,14 +88,22 @@ def _in_groups(profiles: DataFrame) -> DataFrame:
     likely = F.when(F.isnotnull("root"), group("likely", "root"))
     return (
         profiles.groupBy("customer_key")
-        .agg(newest)
+        .agg(newest.alias("newest"))
         .select("customer_key", "newest.*")
         .join(union_all([links, roots]), "customer_key", "left")
         .withColumn("group", likely.otherwise(group("possible", "sorted_name", "segment")))
     )
 
 
-def _profiles(customers: DataFrame, updates: DataFrame, fact: DataFrame) -> DataFrame:
+def _accounts(customers: DataFrame, updates: DataFrame, signups: DataFrame) -> DataFrame:
+    """All versions of the customers, and the sign-ups with their ``given_place``."""
+    given_place = F.when(F.trim("location_key") != "", F.col("location_key"))
+    known = all_versions(customers, updates).withColumn("is_signup", F.lit(False))
+    new = signups.select(*_ACCOUNT, given_place.alias("given_place"))
+    return union_all([known, new.withColumn("is_signup", F.lit(True))])
+
+
+def _profiles(accounts: DataFrame, fact: DataFrame) -> DataFrame:
     """Every distinct version of a named customer, with where they ship to and their revenue."""
     places = fact.groupBy("customer_key", "location_key").agg(
         F.count("*").alias("lines"), total_or_zero("sales_amount").alias("revenue")
@@ -95,8 +114,7 @@ def _profiles(customers: DataFrame, updates: DataFrame, fact: DataFrame) -> Data
         total_or_zero("revenue").alias("revenue"),
     )
     versions = (
-        all_versions(customers, updates)
-        .groupBy("customer_key", "customer_id", "customer_name", "segment", "first_order_date")
+        accounts.groupBy(*_ACCOUNT, "first_order_date", "is_signup", "given_place")
         .agg(F.max("update_id").alias("update_id"))
         .transform(computed_once, "words", _name_words(F.col("customer_name")))
         .where(F.size("words") > 0)
@@ -109,7 +127,9 @@ def _profiles(customers: DataFrame, updates: DataFrame, fact: DataFrame) -> Data
         )
         .drop("words")
     )
-    return lookup(versions, buyers, "customer_key").withColumn("revenue", or_zero("revenue"))
+    return lookup(versions, buyers, "customer_key").withColumns(
+        {"revenue": or_zero("revenue"), "home_location": F.coalesce("home_location", "given_place")}
+    )
 
 
 def _name_words(name: Column) -> Column:

@@ -15,7 +15,7 @@ from tillstar.plans.customers import (
     predictions,
     tiers,
 )
-from tillstar.schema import CUSTOMER_UPDATES, DIM_CUSTOMERS, MARKETING_SPEND
+from tillstar.schema import CUSTOMER_SIGNUPS, CUSTOMER_UPDATES, DIM_CUSTOMERS, MARKETING_SPEND
 from tillstar.sources.tables import read_fact, read_table
 
 
@@ -103,11 +103,17 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_groups(customers, read_table(spark, data_dir, CUSTOMER_UPDATES), fact)
 
 
-def match_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers entered twice under different ids and similar names, and which key to keep."""
+def match_duplicate_customers(
+    spark: SparkSession, data_dir: str, signups_dir: str | None = None
+) -> DataFrame:
+    """Customers entered twice under different ids and similar names, and which key to keep.
+
+    With ``signups_dir``, that folder's ``customer_signups`` are screened along with them.
+    """
     fact, customers = _sales_and_customers(spark, data_dir)
     updates = read_table(spark, data_dir, CUSTOMER_UPDATES)
-    return duplicates.suspected_duplicates(customers, updates, fact)
+    signups = read_table(spark, signups_dir, CUSTOMER_SIGNUPS) if signups_dir else None
+    return duplicates.suspected_duplicates(customers, updates, fact, signups)
 
 
 def predict_customer_lapse(

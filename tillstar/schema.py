@@ -225,6 +225,23 @@ CUSTOMER_UPDATES = TableSpec(
     ),
 )
 
+CUSTOMER_SIGNUPS = TableSpec(
+    "customer_signups",
+    "Newly opened accounts that are not yet in the customer dimension",
+    _columns(
+        "signup_id",
+        "signed_up_at",
+        "customer_key",
+        signup_id=INTEGER,
+        signed_up_at=INSTANT,
+        customer_key=TEXT,
+        customer_id=TEXT,
+        customer_name=TEXT,
+        segment=TEXT,
+        location_key=TEXT,
+    ),
+)
+
 MARKETING_SPEND = TableSpec(
     "marketing_spend",
     "Booked costs of acquiring customers; credit notes are negative",
