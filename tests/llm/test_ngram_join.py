@@ -55,13 +55,13 @@ def test_crowds_chains_and_odd_texts_equal_brute_force(
 
 
 def test_a_crowd_of_near_copies_is_connected_without_verifying_its_pairs(spark, monkeypatch):
-    verified, verify = [], similarity_join.SimilarityJoin._verify
+    verified, verify = [], similarity_join.SimilarityJoin._verified
 
-    def counting(join, goal, pairs, wordings):
+    def counting(join, pairs, wordings):
         verified.append(pairs.count())
-        verify(join, goal, pairs, wordings)
+        return verify(join, pairs, wordings)
 
-    monkeypatch.setattr(similarity_join.SimilarityJoin, "_verify", counting)
+    monkeypatch.setattr(similarity_join.SimilarityJoin, "_verified", counting)
     draw = random.Random(0)
     original = prose(draw, 200)
     rows = [(doc, edited(draw, original, 1)) for doc in range(1500)]
