@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.operators.sizing import SLICE, in_slices, tasks_for
+
 ROLLED_UP = "rolled_up"
 
 
@@ -16,14 +18,18 @@ def cube_distinct_count(
     """``rows.cube(*attributes)`` with ``grouping_id()`` as ``rolled_up`` and a distinct count.
 
     The built-in cube shuffles every row once per subset, 16 times for four attributes. This
-    shuffles the distinct rows twice. With all cells of one value in the same task, repeats are
-    removed there, and only along attributes that vary for that value: an order has one month
-    and one region, so over those its counts simply add up. However many rows a value has, it
-    brings at most one per cell of the cube to its task.
+    shuffles the rows once and their distinct cells once. With all cells of one value in the same
+    task, repeats are removed there, and only along attributes that vary for that value: an order
+    has one month and one region, so over those its counts simply add up. However many rows a value
+    has, it brings a bounded number per cell of the cube to its task. The rows are counted first,
+    to give a larger input more tasks, so they are best read from storage.
     """
     bits = {attribute: 1 << place for place, attribute in enumerate(reversed(attributes))}
     masks = range(1 << len(attributes))
-    cells = rows.where(F.col(counted).isNotNull()).select(counted, *attributes).distinct()
+    tasks = tasks_for(rows)
+    known = rows.where(F.col(counted).isNotNull()).select(counted, *attributes)
+    cells = in_slices(known, tasks, counted, *attributes).distinct().drop(SLICE)
+    cells = cells.repartition(tasks, counted)
 
     same_value = Window.partitionBy(counted)
     differing = sum(

@@ -7,6 +7,7 @@ walk-in customer, is either summed up beforehand or spread over many tasks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -24,6 +25,8 @@ SKEW_PROBE_FRACTION = 0.01
 SLICES_PER_TASK = 4
 # The leading columns that tell the rows of a heavy key apart. Hashing all would stop their pruning.
 SALT_COLUMNS = 2
+# The rows of each table that one task of a tiled lookup holds in memory.
+TILE_ROWS = 500_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -53,14 +56,25 @@ def lookup(
     return _balanced_join(rows, table, key, how, _heavy_keys(rows, {key: table}).get(key), hint)
 
 
-def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def lookup_each(
+    rows: DataFrame, tables: Mapping[str, DataFrame], *, tiled: bool = False
+) -> DataFrame:
     """Left ``lookup`` in several tables, given by their key columns.
 
     One pass over ``rows`` themselves finds the heavy keys of all, so no join has to run twice.
+
+    ``tiled`` suits stored rows and tables of short attributes, and counts both first. The rows are
+    then never sorted, and meet all large tables in one shuffle if that moves less than one each.
     """
     heavy_keys = _heavy_keys(rows, tables)
+    large = {key: table for key, table in tables.items() if tiled and _can_tile(rows, table, key)}
+    if large:
+        sizes = {key: table.count() for key, table in large.items()}
+        for sides in _tilings(sizes, rows.count(), shuffle_partitions(rows.sparkSession)):
+            rows = _tiled_join(rows, large, sides, heavy_keys)
     for key, table in tables.items():
-        rows = _balanced_join(rows, table, key, "left", heavy_keys.get(key))
+        if key not in large:
+            rows = _balanced_join(rows, table, key, "left", heavy_keys.get(key))
     return rows
 
 
@@ -132,10 +146,69 @@ def _balanced_join(
         marked = side.join(heavy, F.xxhash64(key) == F.col("_hash"), "left")
         return marked.withColumn("_salt", salt).drop("_hash", "_slices")
 
-    # A retried task repeats both parts of the salt. The input partition splits identical rows,
-    # and the other columns split a key that lies in one partition.
-    others = [f.name for f in rows.schema if f.name != key and isinstance(f.dataType, AtomicType)]
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *others[:SALT_COLUMNS]), slices)
+    salt = F.pmod(_row_hash(rows, key), slices)
     repeated = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
     repeated = repeated.hint(hint) if hint else repeated
     return salted(rows, salt).join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def _row_hash(rows: DataFrame, key: str) -> Column:
+    """A number that tells the rows of a heavy key apart."""
+    # A retried task repeats both parts of it. The input partition splits identical rows, and the
+    # other columns split a key that lies in one partition.
+    others = [f.name for f in rows.schema if f.name != key and isinstance(f.dataType, AtomicType)]
+    return F.xxhash64(F.spark_partition_id(), *others[:SALT_COLUMNS])
+
+
+def _can_tile(rows: DataFrame, table: DataFrame, key: str) -> bool:
+    """Whether the join needs a shuffle, and equal keys have equal hashes on both sides."""
+    return rows.schema[key].dataType == table.schema[key].dataType and not fits_broadcast(table)
+
+
+def _tilings(sizes: Mapping[str, int], row_count: int, tasks: int) -> list[dict[str, int]]:
+    """Per shuffle of the rows: the keys that it serves, and how many strips each is cut into."""
+    sides = {key: max(1, math.ceil(size / TILE_ROWS)) for key, size in sizes.items()}
+    while (tiles := math.prod(sides.values())) < tasks:
+        sides[max(sides, key=lambda key: sizes[key] / sides[key])] += 1
+    extra_copies = sum(size * (tiles // sides[key] - 1) for key, size in sizes.items())
+    if extra_copies <= row_count * (len(sizes) - 1):
+        return [sides]
+    return [{key: max(side, tasks)} for key, side in sides.items()]
+
+
+def _tiled_join(
+    rows: DataFrame,
+    tables: Mapping[str, DataFrame],
+    sides: Mapping[str, int],
+    heavy_keys: Mapping[str, pa.Table],
+) -> DataFrame:
+    """Left joins on all keys of ``sides`` after a single shuffle of ``rows``.
+
+    Each key's hash picks a strip, and a row goes to the tile where its strips cross. A table's row
+    is copied to every tile of its strip. A heavy key belongs to all strips, which share its rows.
+    """
+    tiles = math.prod(sides.values())
+    tile, stride, copies = F.lit(0), 1, {}
+    for key, side in sides.items():
+        heavy = heavy_keys[key]["_hash"].to_pylist() if key in heavy_keys else []
+        is_heavy = F.xxhash64(key).isin(heavy)
+        strip = F.pmod(F.hash(F.lit(key), key), F.lit(side))
+        any_strip = F.pmod(F.hash(F.lit(key), _row_hash(rows, key)), F.lit(side))
+        tile += F.when(is_heavy, any_strip).otherwise(strip) * stride
+
+        strips = F.when(is_heavy, F.sequence(F.lit(0), F.lit(side - 1))).otherwise(F.array(strip))
+        first_strip = [number for number in range(tiles) if number // stride % side == 0]
+        copies[key] = (
+            tables[key]
+            .withColumn("_strip", F.explode(strips))
+            .withColumn("_tile", F.explode(F.lit(first_strip)))
+            .withColumn("_tile", F.col("_tile") + F.col("_strip") * stride)
+            .drop("_strip")
+            .repartitionById(tiles, "_tile")
+        )
+        stride *= side
+
+    joined = rows.withColumn("_tile", tile).repartitionById(tiles, "_tile")
+    for key, copied in copies.items():
+        joined = joined.join(copied.hint("shuffle_hash"), ["_tile", key], "left")
+    return joined.drop("_tile")

@@ -61,9 +61,11 @@ def filter_cube(star: Star) -> DataFrame:
         "product_key": one_row_per_key(star.dim_products, "product_key", ["category"]),
         "customer_key": one_row_per_key(star.dim_customers, "customer_key", ["segment"]),
     }
-    dated = star.fact_sales.withColumn("sales_month", month_of("order_date"))
-    needed = [*FILTERS, *DISTINCT_COUNTS.values(), "sales_amount", "profit_amount"]
-    lines = materialize(lookup_each(dated, attributes).select(needed))
+    amounts = ["sales_amount", "profit_amount"]
+    month = month_of("order_date").alias("sales_month")
+    dated = star.fact_sales.select("order_id", *amounts, month, *attributes)
+    needed = [*FILTERS, *DISTINCT_COUNTS.values(), *amounts]
+    lines = materialize(lookup_each(dated, attributes, tiled=True).select(needed))
 
     finest = lines.groupBy(*FILTERS).agg(
         F.count("*").alias("line_count"),
