@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import percent, total
 from tillstar.operators.joins import with_attributes
 from tillstar.operators.reshape import as_rows
+from tillstar.operators.sizing import SLICE, in_slices, tasks_for
 
 LEVELS = ("market", "country", "region", "state")
 
@@ -27,11 +28,13 @@ def revenue_by_area(
     lines = fact.withColumnsRenamed({"sales_amount": "revenue", "profit_amount": "profit"})
 
     # With an order's places in one task, the distinct counts of all levels need no more shuffles.
-    # However many lines the order has, it is down to a row per place before it gets there.
-    per_place = lines.groupBy("order_id", "location_key").agg(*sums)
+    # However many lines the order has, it is down to a few rows per place before it gets there.
+    tasks, keys = tasks_for(fact), ("order_id", "location_key")
+    sliced = in_slices(lines.select(*keys, "revenue", "profit"), tasks, *keys)
+    per_place = sliced.groupBy(*keys, SLICE).agg(*sums).drop(SLICE)
     areas = (
         with_attributes(per_place, locations, "location_key", *levels)
-        .repartition("order_id")
+        .repartition(tasks, "order_id")
         .select("order_id", "revenue", "profit", each_level)
         .groupBy("order_id", "level", "area")
         .agg(*sums)
