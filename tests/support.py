@@ -149,5 +149,24 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(tuples(result), expected.fetchall())
 
 
+def executed_nodes(rows: DataFrame) -> list[tuple[str, dict[str, int]]]:
+    """Compute ``rows``; return the description and the metrics of each step of the plan."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        plan = rows.select("*")._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+    pending, nodes = [plan], []
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+        names = node.metrics().keys().mkString(" ").split()
+        nodes.append((node.simpleString(100), {n: node.longMetric(n).value() for n in names}))
+    return nodes
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """The rows that all shuffles move to compute ``rows``."""
+    return sum(metrics.get("shuffleRecordsWritten", 0) for _, metrics in executed_nodes(rows))
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows.sparkSession.sql("EXPLAIN SELECT * FROM {rows}", rows=rows).first()[0]

@@ -26,7 +26,8 @@ def wide_lines(star: Star) -> DataFrame:
         for link in RELATIONSHIPS
     }
     attributes = [name for link in RELATIONSHIPS for name in link.dimension.attributes]
-    return lookup_each(star.fact_sales, dimensions).select(*star.fact_sales.columns, *attributes)
+    lines = lookup_each(star.fact_sales, dimensions, tiled=True)
+    return lines.select(*star.fact_sales.columns, *attributes)
 
 
 def export_csv(
