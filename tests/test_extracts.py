@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import line, physical_plan, shuffled_rows, tuples, write_tables
 from tillstar.plans.publishing import jobs
+from tillstar.sources.stored import store
 
 LINES = 4000
 
@@ -33,3 +34,17 @@ def test_the_star_join_moves_each_line_once_and_sorts_none(spark, like_a_cluster
     assert LINES < shuffled_rows(joined) < 1.5 * LINES
     assert "SortMergeJoin" not in physical_plan(joined)
     assert_joined(joined)
+
+
+def test_the_extract_is_written_after_one_move_of_each_line(
+    spark, like_a_cluster, star_dir, monkeypatch
+):
+    moved = []
+
+    def measuring_store(rows, path):
+        moved.append(shuffled_rows(rows))
+        return store(rows, path)
+
+    monkeypatch.setattr(jobs, "store", measuring_store)
+    assert_joined(jobs.export_bi_extract(spark, star_dir))
+    assert LINES < sum(moved) < 1.5 * LINES
