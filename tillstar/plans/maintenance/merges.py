@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_of
 from tillstar.functions.money import TOTAL, or_zero, total_or_zero
-from tillstar.operators.joins import lookup, one_row_per_key, sum_by_attributes
+from tillstar.operators.joins import one_row_per_key, sum_by_attributes
 from tillstar.operators.reshape import union_all
+from tillstar.operators.sieve import sifted_lookup
 from tillstar.plans.maintenance.feeds import accepted_updates, winning_updates
 from tillstar.plans.maintenance.ledger import Ledger
 from tillstar.schema import CUSTOMER_UPDATES, DIM_CUSTOMERS, FACT_SALES, LINE_UPDATES
@@ -110,7 +111,7 @@ def _new_lines(winners: DataFrame) -> DataFrame:
 
 
 def _updated(fact: DataFrame, winners: DataFrame) -> DataFrame:
-    untouched = lookup(fact, winners.select(FACT_SALES.key), FACT_SALES.key, "left_anti")
+    untouched = sifted_lookup(fact, winners.select(FACT_SALES.key), FACT_SALES.key, "left_anti")
     return untouched.unionByName(_new_lines(winners))
 
 
@@ -119,6 +120,6 @@ def _touched_periods(fact: DataFrame, winners: DataFrame, period: Column) -> lis
 
     A deletion names only its key, so finding its day takes a scan of the fact's key column.
     """
-    replaced = lookup(fact, winners.select(FACT_SALES.key), FACT_SALES.key, "left_semi")
+    replaced = sifted_lookup(fact, winners.select(FACT_SALES.key), FACT_SALES.key, "left_semi")
     periods = replaced.select(period).union(_new_lines(winners).select(period)).distinct()
     return sorted(row[0] for row in periods.collect())

@@ -55,9 +55,10 @@ def refresh_warehouse(warehouse: Warehouse, delivery_dir: str) -> Star:
             table.name: one_row_per_key(merged[table], table.key, table.attributes)
             for table in (DIM_PRODUCTS, DIM_LOCATIONS)
         }
-        sound, faulty = quarantine_faulty_lines(merged, scratch_folder(spark))
+        sound, faulty = quarantine_faulty_lines(merged, scratch_folder(spark), store_clean=False)
         warehouse.publish("quarantined_lines", "Merged lines kept out of the clean star", faulty)
-        clean = warehouse.write_star(replace(merged, fact_sales=sound, **unique))
+        cleaned = replace(merged, fact_sales=sound, **unique)
+        clean = warehouse.write_star(cleaned, fact_arranged=True)
         require_passed(store_verdict(clean, warehouse))
         publish_reports(clean, warehouse)
     return clean

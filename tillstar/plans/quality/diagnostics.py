@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import or_zero, total_or_zero
 from tillstar.operators.joins import fits_broadcast, lookup, lookup_each
 from tillstar.operators.reshape import any_of, names_of_true, union_all
+from tillstar.operators.sieve import sift
 from tillstar.plans.quality.checks import key_usage, link_label, repeated_values
 from tillstar.schema import DIM_DATE, FACT_SALES, RELATIONSHIPS, Relationship, Star
 from tillstar.sources.scratch import materialize
-from tillstar.sources.stored import store
+from tillstar.sources.stored import clustered, store
 from tillstar.sources.tables import table_path
 
 ORPHAN_FLAGS = {link: f"no_{link.role}" for link in RELATIONSHIPS}
@@ -66,23 +67,36 @@ def key_conflicts(star: Star) -> DataFrame:
     return union_all(_conflicts_in(star, link) for link in links)
 
 
-def quarantine_faulty_lines(star: Star, folder: str) -> tuple[DataFrame, DataFrame]:
+def quarantine_faulty_lines(
+    star: Star, folder: str, *, store_clean: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """Split the distinct fact lines into a clean fact and a quarantine, both under ``folder``.
 
     Returns the two as stored. Quarantined lines carry their number of ``copies`` and all their
-    ``reasons``. Being repeated is no fault: the clean fact holds such a line once.
+    ``reasons``. Being repeated is no fault: the clean fact holds such a line once. Without
+    ``store_clean``, the clean fact is left for the caller to store.
+
+    Only lines that may be repeated or faulty are shuffled. The others stay in the tasks that read
+    them, so the clean lines of a fact that is stored by day are still arranged by day.
     """
-    key = FACT_SALES.key
-    columns = star.fact_sales.columns
-    lines = materialize(star.fact_sales.groupBy(columns).agg(F.count("*").alias("copies")))
+    fact, key = star.fact_sales, FACT_SALES.key
+    columns = fact.columns
+    bad_amounts = {
+        "null_amount": F.col("sales_amount").isNull(),
+        "null_profit": F.col("profit_amount").isNull(),
+        "negative_amount": F.col("sales_amount") < 0,
+    }
+    bad_keys = {link.fact_column: _unknown_keys(star, link) for link in RELATIONSHIPS}
+    bad_keys[key] = repeated_values(fact, key)
+    doubtful, sound = sift(fact, bad_keys, *bad_amounts.values())
+
+    lines = materialize(doubtful.groupBy(columns).agg(F.count("*").alias("copies")))
     contested = materialize(repeated_values(lines, key))
     reasons = names_of_true(
         {
             "conflicting_key": F.col("occurrences").isNotNull(),
             **{f"orphan_{link.role}": F.col(flag) for link, flag in ORPHAN_FLAGS.items()},
-            "null_amount": F.col("sales_amount").isNull(),
-            "null_profit": F.col("profit_amount").isNull(),
-            "negative_amount": F.col("sales_amount") < 0,
+            **bad_amounts,
         }
     )
     judged = lookup(flag_orphans(lines, star), contested, key).withColumn("reasons", reasons)
@@ -90,8 +104,15 @@ def quarantine_faulty_lines(star: Star, folder: str) -> tuple[DataFrame, DataFra
     quarantine = store(faulty, f"{folder}/quarantine")
 
     # Lines that share a key are all quarantined, so the key alone tells which lines are left.
-    clean = lookup(lines, quarantine.select(key).distinct(), key, "left_anti").select(columns)
-    return store(clean, table_path(folder, FACT_SALES)), quarantine
+    cleared = lookup(lines, quarantine.select(key).distinct(), key, "left_anti").select(columns)
+    clean = sound.unionByName(clustered(cleared, FACT_SALES.partition_by, *FACT_SALES.cluster_by))
+    return (store(clean, table_path(folder, FACT_SALES)) if store_clean else clean), quarantine
+
+
+def _unknown_keys(star: Star, link: Relationship) -> DataFrame:
+    """The fact's keys that have no parent, which null never has."""
+    key = link.fact_column
+    return star.fact_sales.select(key).distinct().exceptAll(star.parent(link).select(key).dropna())
 
 
 def _conflicts_in(star: Star, link: Relationship) -> DataFrame:

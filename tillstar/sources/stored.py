@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstar.operators.sizing import tasks_for
 from tillstar.schema import TableSpec
 from tillstar.session import shuffle_partitions
 from tillstar.sources import files
@@ -19,6 +20,8 @@ from tillstar.sources.tables import no_rows, read_parquet, table_path
 
 # Marks a table that a stream appends to, in folders of its own.
 STREAM_MARKER = "_STREAMED"
+# Rows that one task sorts without spilling, given a few hundred MB.
+SORTED_ROWS_PER_TASK = 1_000_000
 
 
 def replacing(rows: DataFrame, *, only_written_partitions: bool = False) -> DataFrameWriter:
@@ -28,7 +31,7 @@ def replacing(rows: DataFrame, *, only_written_partitions: bool = False) -> Data
     return writer.options(**files.WRITE_SUCCESS_MARKER)
 
 
-def clustered(rows: DataFrame, *columns: str) -> DataFrame:
+def clustered(rows: DataFrame, *columns: str, tasks: int | None = None) -> DataFrame:
     """Arrange rows so that every file written from them holds its own run of ``columns``.
 
     Ranges split a heavy date or customer over several tasks, and adding the input partition
@@ -36,7 +39,7 @@ def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     """
     return (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(shuffle_partitions(rows.sparkSession), *columns, "_origin")
+        .repartitionByRange(tasks or shuffle_partitions(rows.sparkSession), *columns, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*columns)
     )
@@ -71,12 +74,17 @@ class StoredTable:
         """The stored rows."""
         return read_parquet(self.spark, self.path, self.schema)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all contents with ``rows``, which must not be read from this table."""
+    def overwrite(self, rows: DataFrame, *, arranged: bool = False) -> None:
+        """Replace all contents with ``rows``, which must not be read from this table.
+
+        Rows are ``arranged`` if each date already lies in a few tasks, as when they come from a
+        table of the same layout. They are not shuffled: every file is sorted, but the files of one
+        date may overlap.
+        """
         if self._read_journal():
             self._write_journal()
         self._end_generation()
-        self._write(rows)
+        self._write(rows, arranged=arranged)
 
     def generation(self) -> str:
         """A name that lasts through rewrites, and changes when the table is loaded anew."""
@@ -91,7 +99,8 @@ class StoredTable:
         if "seeding" in journal or not (journal or files.exists(self.spark, self.path)):
             self._write_journal(seeding=True)
             self._end_generation()
-            self._write(initial_rows())
+            rows = initial_rows()
+            self._write(rows, tasks=self._sorting_tasks(rows))
             self._write_journal()
 
     def rewrite(self, rows: DataFrame, partitions: Sequence[date] | None = None) -> None:
@@ -118,7 +127,8 @@ class StoredTable:
             return
         staged = read_parquet(self.spark, self._staged, self.schema)
         days = journal["partitions"]
-        self._write(staged, only_written_partitions=days is not None)
+        tasks = self._sorting_tasks(staged)
+        self._write(staged, only_written_partitions=days is not None, tasks=tasks)
         if days is not None:
             filled = staged.select(F.col(self.partition_by).cast("string")).distinct().collect()
             nothing = no_rows(self.spark, self.schema).drop(self.partition_by)
@@ -161,11 +171,23 @@ class StoredTable:
     def _write_journal(self, **unfinished: object) -> None:
         files.write_text(self.spark, self._journal, json.dumps(unfinished))
 
-    def _write(self, rows: DataFrame, only_written_partitions: bool = False) -> None:
+    def _sorting_tasks(self, rows: DataFrame) -> int | None:
+        return tasks_for(rows, SORTED_ROWS_PER_TASK) if self.cluster_by else None
+
+    def _write(
+        self,
+        rows: DataFrame,
+        only_written_partitions: bool = False,
+        *,
+        tasks: int | None = None,
+        arranged: bool = False,
+    ) -> None:
         partitioning = [self.partition_by] if self.partition_by else []
         layout = [*partitioning, *self.cluster_by]
         rows = rows.select(self.schema.fieldNames())
-        if layout:
-            rows = clustered(rows, *layout)
+        if layout and arranged:
+            rows = rows.sortWithinPartitions(*layout)
+        elif layout:
+            rows = clustered(rows, *layout, tasks=tasks)
         writer = replacing(rows, only_written_partitions=only_written_partitions)
         writer.partitionBy(*partitioning).parquet(self.path)

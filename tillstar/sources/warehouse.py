@@ -74,13 +74,16 @@ class Warehouse:
         empty = {name: no_rows(self.spark, schema) for name, schema in schemas.items()}
         side_by_side(self.spark, [partial(self.write, t, empty[t.name]) for t in STAR_TABLES])
 
-    def write(self, table: TableSpec, rows: DataFrame) -> DataFrame:
-        """Create or replace a table with the columns of ``rows``; return them as stored."""
+    def write(self, table: TableSpec, rows: DataFrame, *, arranged: bool = False) -> DataFrame:
+        """Create or replace a table with the columns of ``rows``; return them as stored.
+
+        ``arranged`` is as for ``StoredTable.overwrite``.
+        """
         required = table.required
         fields = [StructField(f.name, f.dataType, f.name not in required) for f in rows.schema]
         table = replace(table, schema=StructType(fields))
         stored = StoredTable.of(self.spark, self.location, table)
-        stored.overwrite(rows)
+        stored.overwrite(rows, arranged=arranged)
         self.register(table, stored.path)
         return stored.read()
 
@@ -89,13 +92,13 @@ class Warehouse:
         optional = StructType([StructField(f.name, f.dataType) for f in rows.schema])
         return self.write(TableSpec(name, description, optional), rows)
 
-    def write_star(self, star: Star) -> Star:
+    def write_star(self, star: Star, *, fact_arranged: bool = False) -> Star:
         """Replace the four dimensions and then the fact; return the star as stored."""
         dimensions = [table for table in STAR_TABLES if table is not FACT_SALES]
         stored = side_by_side(self.spark, [partial(self.write, t, star[t]) for t in dimensions])
         return Star(
             **{table.name: rows for table, rows in zip(dimensions, stored)},
-            fact_sales=self.write(FACT_SALES, star.fact_sales),
+            fact_sales=self.write(FACT_SALES, star.fact_sales, arranged=fact_arranged),
         )
 
     def attach(self, table: TableSpec, path: str) -> None:
