@@ -97,3 +97,11 @@ def test_schema_files_read_back_unchanged(table):
 def test_a_schema_file_with_an_unsupported_column_is_refused(column):
     with pytest.raises(ValueError, match="price"):
         schema_from_json(json.dumps([{"name": "price", **column}]))
+
+
+def test_a_large_partition_is_exported_as_files_of_bounded_size(spark, tmp_path):
+    rows = spark.range(600_000, numPartitions=1).selectExpr("id", "'two\\nlines' AS note")
+    read_back = export_csv(rows, str(tmp_path), "notes")
+    per_file = read_back.selectExpr("input_file_name() AS file", "note").groupBy("file", "note")
+    found = sorted(tuples(per_file.count(), "count", "note"))
+    assert found == [(size, "two\nlines") for size in (100_000, 250_000, 250_000)]

@@ -20,6 +20,8 @@ from tillstar.sources.stored import replacing
 _CSV_GLOB = "*.{[cC][sS][vV],[tT][xX][tT]}{,.gz,.bz2}"
 _CSV_NAME = r"\.(?i:csv|txt)(\.gz|\.bz2)?\z"
 _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+# Quoted fields may span lines, so no reader can split an exported file between tasks.
+RECORDS_PER_FILE = 250_000
 
 # Standard CSV: inner quotes are doubled, and backslashes, NULs and spaces are data.
 _DIALECT = {
@@ -108,10 +110,12 @@ def stray_files(lines: DataFrame) -> DataFrame:
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace ``folder`` with CSV files that ``read_csv`` reads back unchanged.
 
-    The one exception is empty text, which CSV cannot tell from null.
+    The one exception is empty text, which CSV cannot tell from null. A larger table gives more
+    files, not larger ones.
     """
     instants = {f.name: utc_text(f.name) for f in rows.schema if f.dataType == INSTANT}
-    replacing(rows.withColumns(instants)).options(**_DIALECT, quoteAll=True).csv(folder)
+    writer = replacing(rows.withColumns(instants)).option("maxRecordsPerFile", RECORDS_PER_FILE)
+    writer.options(**_DIALECT, quoteAll=True).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
