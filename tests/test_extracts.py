@@ -1,8 +1,11 @@
 """What joining the whole star moves when its dimensions are too large to broadcast."""
 
+from hashlib import sha256
+
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import line, physical_plan, shuffled_rows, tuples, write_tables
+from tests.support import line, physical_plan, settings, shuffled_rows, tuples, write_tables
 from tillstar.plans.publishing import jobs
 from tillstar.sources.stored import store
 
@@ -48,3 +51,39 @@ def test_the_extract_is_written_after_one_move_of_each_line(
     monkeypatch.setattr(jobs, "store", measuring_store)
     assert_joined(jobs.export_bi_extract(spark, star_dir))
     assert LINES < sum(moved) < 1.5 * LINES
+
+
+def stored_chunks(folder, column):
+    footers = [pq.read_metadata(path) for path in folder.glob("bi_extract/*.parquet")]
+    return [
+        footer.row_group(group).column(footer.schema.names.index(column))
+        for footer in footers
+        for group in range(footer.num_row_groups)
+    ]
+
+
+def test_the_extract_does_not_repeat_the_names_of_a_large_dimension(spark, tmp_path):
+    # Made up for the test: names that do not compress, 1.6 MB in all.
+    names = {f"p{n}": sha256(str(n).encode()).hexdigest()[:40] for n in range(40_000)}
+    data_dir = write_tables(
+        tmp_path / "in",
+        fact_sales=[line("2024-01-01", 1, product_key=key) for key in names] * 4,
+        dim_products=[{"product_key": key, "product_name": name} for key, name in names.items()],
+    )
+    jobs.export_bi_extract(spark, data_dir, str(tmp_path))
+
+    size = sum(chunk.total_uncompressed_size for chunk in stored_chunks(tmp_path, "product_name"))
+    assert size < 1.5 * sum(map(len, names.values()))
+    stored = spark.read.parquet(str(tmp_path / "bi_extract"))
+    assert sorted(tuples(stored, "product_key", "product_name")) == sorted([*names.items()] * 4)
+
+
+@pytest.mark.parametrize(
+    ("chosen", "codec"), [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")]
+)
+def test_the_extract_respects_the_settings_of_the_session(spark, star_dir, tmp_path, chosen, codec):
+    with settings(spark, chosen):
+        before = spark.conf.getAll
+        assert_joined(jobs.export_bi_extract(spark, star_dir, str(tmp_path)))
+        assert spark.conf.getAll == before
+    assert {chunk.compression for chunk in stored_chunks(tmp_path, "segment")} == {codec}

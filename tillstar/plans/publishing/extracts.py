@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstar.operators.joins import lookup, lookup_each, one_row_per_key
+from tillstar.operators.joins import TILE_ROWS, lookup, lookup_each, one_row_per_key
 from tillstar.schema import DIM_DATE, FACT_SALES, RELATIONSHIPS, STAR_TABLES, Relationship, Star
 from tillstar.session import side_by_side
 from tillstar.sources.csv_files import read_csv, write_csv
@@ -16,6 +16,21 @@ from tillstar.sources.schema_files import read_schema, write_schema
 from tillstar.sources.stored import store
 from tillstar.sources.tables import table_path
 
+# The room that a name takes in a Parquet dictionary.
+_NAME_BYTES = 32
+_SELDOM_EQUAL = ("order_line_key", "order_id", "order_timestamp", "sales_amount", "profit_amount")
+# Settings under which wide lines do not grow wider on disk as the dimensions grow. Parquet spells
+# out a name in every line once its dictionary is full, or if the first page shows too few repeats.
+# So pages are long, and a dictionary has room for the rows that one task of the lookup holds.
+# Columns that would only fill that memory go without one.
+WIDE_LINES_ENCODING = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.dictionary.page.size": str(TILE_ROWS * _NAME_BYTES),
+    "parquet.page.row.count.limit": "100000",
+    "parquet.page.size": str(4 * 1024**2),
+    **{f"parquet.enable.dictionary#{name}": "false" for name in _SELDOM_EQUAL},
+}
+
 
 def wide_lines(star: Star) -> DataFrame:
     """Every fact line with the attributes of all four dimensions, so totals stay the fact's."""

@@ -15,7 +15,7 @@ from tillstar.plans.publishing import dashboard, extracts
 from tillstar.plans.publishing.reports import REPORTS, sliced
 from tillstar.plans.quality.profile import profile_star
 from tillstar.schema import DIM_PRODUCTS
-from tillstar.session import side_by_side
+from tillstar.session import preferring, side_by_side
 from tillstar.sources.files import require_apart
 from tillstar.sources.scratch import output_folder
 from tillstar.sources.stored import store
@@ -86,7 +86,9 @@ def export_bi_extract(
 ) -> DataFrame:
     """Store one wide snapshot of the star; return its most used columns as read back."""
     wide = extracts.wide_lines(read_star(spark, data_dir))
-    return store(wide, f"{output_folder(spark, output_dir)}/bi_extract").select(
+    with preferring(spark, extracts.WIDE_LINES_ENCODING):
+        stored = store(wide, f"{output_folder(spark, output_dir)}/bi_extract")
+    return stored.select(
         "order_line_key",
         "order_id",
         "order_date",
